@@ -13,8 +13,9 @@ from launchlens.functions.sqltext import literal
 
 def action_list(json_text: str, *extra_members: str) -> str:
     """The list kept as JSON text; anything but a well-formed array is an empty list."""
-    members = ", ".join(f"`{name}`: STRING" for name in ("action_type", "value", *extra_members))
-    return f"coalesce({read_json(json_text, f'ARRAY<STRUCT<{members}>>')}, array())"
+    amounts = ("value", *extra_members)
+    members = ", ".join(f"`{name}`: STRING" for name in ("action_type", *amounts))
+    return f"coalesce({read_json(json_text, f'ARRAY<STRUCT<{members}>>', amounts)}, array())"
 
 
 def list_json(actions: str) -> str:

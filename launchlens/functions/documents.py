@@ -2,33 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-_END_MARK = "end of the enclosed document"
+# Spark's parsers ignore whatever follows the first value. So a document is parsed inside a
+# wrapper, and counts only if this mark is found right behind it.
+_END = "end_of_enclosed_document"
 
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'misfit')"""
 
-def read_json(text: str, kind: str) -> str:
+
+def read_json(text: str, kind: str, exact_numbers: Sequence[str] = ()) -> str:
     """The document in `text` as a value of the SQL type `kind`.
 
     The result is null unless `text` is exactly one well-formed JSON value of that outer shape.
-    Inside it, a member or element of the wrong shape is null and leaves its neighbours intact,
-    which `from_json` does not promise. Spark's parser ignores whatever follows the first value,
-    so the text is parsed inside an array whose second element must be the end mark.
+    Inside it, a member or element of the wrong shape is null and leaves its neighbours intact.
+    A bare number in one of the members `exact_numbers` reads as the text it was written as.
+
+    `from_json` is fast but lets one misshapen part spoil others, so documents that do not fit
+    `kind` throughout are read again as variants.
     """
-    enclosed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    return (
-        f"transform(array({enclosed}), doc -> "
-        f"CASE WHEN try_variant_get(doc, '$[1]', 'STRING') = '{_END_MARK}' "
-        f"THEN try_variant_get(doc, '$[0]', '{kind}') END)[0]"
-    )
+    quoted = _quote_numbers(text, exact_numbers) if exact_numbers else text
+    wrapped = f"""concat('{{"docs":[', {quoted}, ',null],"{_END}":true}}')"""
+    typed = f"from_json({wrapped}, 'docs ARRAY<{kind}>, {_END} BOOLEAN, misfit STRING', {_STRICT})"
+    loose = f"try_cast(try_parse_json(typed.misfit) AS STRUCT<docs: ARRAY<{kind}>, {_END}: BOOLEAN>)"
+    second_reading = _let("loose", loose, _unwrap("loose"))
+    return _let("typed", typed, f"IF(typed.misfit IS NULL, {_unwrap('typed')}, {second_reading})")
+
+
+def _unwrap(wrapper: str) -> str:
+    return f"CASE WHEN {wrapper}.{_END} AND size({wrapper}.docs) = 2 THEN {wrapper}.docs[0] END"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body` with `name` bound to `value`, which is evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def quote_numbers(text: str, members: Iterable[str]) -> str:
+def _quote_numbers(text: str, members: Sequence[str]) -> str:
     """Put quotes around bare numbers of the named members, so that 12.50 is not read as 12.5.
 
     An unescaped quote between a name and a colon can only close a key, so the pattern never
-    matches inside a string.
+    matches inside a string. It looks back for the name only once it has found a number.
     """
-    key = rf'"(?:{"|".join(members)})"\s*+:\s*+'
+    after_name = rf'(?<="(?:{"|".join(members)})"\s{{0,99}}:)'
     number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-    return f"""regexp_replace({text}, r'({key})({number})', '$1"$2"')"""
+    return rf"""regexp_replace({text}, r':(?=\s*+[-\d]){after_name}(\s*+)({number})', ':$1"$2"')"""

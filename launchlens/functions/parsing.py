@@ -4,10 +4,13 @@ from __future__ import annotations
 
 # ASCII decimal text, with optional sign, fraction, exponent and surrounding spaces.
 _DECIMAL_TEXT = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
-_PLAIN_TEXT = r"\A\d{1,11}+(?:\.\d++)?+\z"
 _NON_FINITE_TEXT = r"(?i)\A *[+-]?(?:nan|inf|infinity) *\z"
 _ISO_DATE_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
+# Nearly all numbers have one of these forms, which need no further check.
+_WHOLE_TEXT = r"\A\d{1,12}+\z"
+_PLAIN_TEXT = r"\A\d{1,11}+(?:\.\d++)?+\z"
+
 
 def is_blank(text: str) -> str:
     """True for null and for empty text."""
@@ -36,12 +39,13 @@ def spells_non_finite(text: str) -> str:
 
 def to_count(text: str) -> str:
     """The number truncated toward zero, as a bigint."""
-    return f"CAST({_as_decimal(text, 26)} AS BIGINT)"
+    return f"IF({text} RLIKE r'{_WHOLE_TEXT}', bigint({text}), bigint({_as_decimal(text, 26)}))"
 
 
 def to_money(text: str) -> str:
     """The number to six places, halves going away from zero, as a decimal(18, 6)."""
-    return _as_decimal(text, 6)
+    plain = f"CAST({text} AS DECIMAL(18, 6))"
+    return f"IF({text} RLIKE r'{_PLAIN_TEXT}', {plain}, {_as_decimal(text, 6)})"
 
 
 def to_rate(text: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 
 from launchlens.functions.metrics import ratio
 from launchlens.functions.sqltext import array_of, exprs
-from launchlens.runtime import stage
+from launchlens.runtime import stage_for_passes
 from launchlens.settings import WEEKS
 
 SHARES = tuple(f"share_{week}" for week in WEEKS)
@@ -45,7 +45,7 @@ def cluster_shares(shares: DataFrame) -> DataFrame:
 
     Several starts improve side by side in one scan per pass, until the best stops gaining.
     """
-    points = stage(shares, "spend-shares")
+    points = stage_for_passes(shares, "spend-shares")
     fits = _assess(points, [_EVEN_RUNS, *_sampled_starts(points)])
     best = min(fits)
     for _ in range(_MAX_PASSES):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from launchlens.functions.metrics import ratio, ratio_or_zero
 from launchlens.functions.sqltext import array_of, exprs, literal
-from launchlens.runtime import stage
+from launchlens.runtime import stage_for_passes
 from launchlens.settings import WINDOW_DAYS
 
 
@@ -20,7 +20,7 @@ def age_factors(window: DataFrame, iterations: int = 20) -> DataFrame:
     sums and shuffles no ad.
     """
     day = "struct(age_days, double(spend) AS spend, greatest(purchases, 0) AS purchases)"
-    ads = stage(
+    ads = stage_for_passes(
         window.where("spend > 0")
         .groupBy("ad_id")
         .agg(*exprs(f"collect_list({day}) AS days", "sum(greatest(purchases, 0)) AS ad_purchases"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.functions.documents import quote_numbers, read_json
+from launchlens.functions.documents import read_json
 from launchlens.functions.parsing import to_count, to_day, to_money
 from launchlens.functions.sqltext import exprs
+from launchlens.operators.cohorts import build_weeks
 from launchlens.operators.reports import (
     SOURCE,
     dated_in,
@@ -15,8 +18,18 @@ from launchlens.operators.reports import (
     purchase_count,
     purchase_value,
 )
-from launchlens.operators.rows import latest_per_key, null_non_finite
-from launchlens.schemas import ACTION_FIELDS, ACTION_LIST, COHORT_INPUT, DAY_KEY, DIMENSIONS
+from launchlens.operators.rows import conform, latest_per_key, null_non_finite
+from launchlens.runtime import spread
+from launchlens.schemas import (
+    ACTION_FIELDS,
+    ACTION_LIST,
+    AD_WEEKS,
+    COHORT_INPUT,
+    DAY_KEY,
+    DIMENSIONS,
+    LONG,
+    pick,
+)
 from launchlens.settings import DateRange, Settings
 
 _LINE = ("line_id", "frame_id")
@@ -46,13 +59,15 @@ def audit_days(reports: DataFrame, period: DateRange, settings: Settings) -> Dat
     return latest_per_key(typed, DAY_KEY, version).select(*COHORT_INPUT)
 
 
-def read_lines(audit_rows: DataFrame) -> DataFrame:
-    """The members of each audit line that matter: the eleven fields as text, and both lists."""
-    members = [f"{name}: STRING" for name in COHORT_INPUT]
-    members += [f"{name}: {ACTION_LIST.simpleString()}" for name in ACTION_FIELDS]
-    record = read_json(quote_numbers("record_json", COHORT_INPUT), f"STRUCT<{', '.join(members)}>")
+def read_lines(
+    audit_rows: DataFrame, fields: Sequence[str] = COHORT_INPUT, lists: Sequence[str] = ACTION_FIELDS
+) -> DataFrame:
+    """The named members of each audit line: `fields` as text and `lists` as action lists."""
+    members = [f"{name}: STRING" for name in fields]
+    members += [f"{name}: {ACTION_LIST.simpleString()}" for name in lists]
+    record = read_json("record_json", f"STRUCT<{', '.join(members)}>", (*fields, "value"))
     # Behind a generator, later filters cannot be pushed down and parse the record again.
-    return audit_rows.selectExpr(*_LINE, f"inline(array({record}))")
+    return spread(audit_rows, "line_id").selectExpr(*_LINE, f"inline(array({record}))")
 
 
 def _choose_metrics(lines: DataFrame, settings: Settings) -> DataFrame:
@@ -67,17 +82,19 @@ def _choose_metrics(lines: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def settle_metrics(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Give each line typed `purchases` and `revenue`.
+def settle_metrics(audit_rows: DataFrame, settings: Settings) -> DataFrame:
+    """The lines of `read_lines` with typed `purchases` and `revenue`.
 
     A frame in which no line states the metric has it derived from the lists. In any other frame
     each line keeps its own value, so the two ways of counting are never mixed.
     """
-    stated = lines.groupBy("frame_id").agg(
-        *exprs(*(f"count({name}) > 0 AS has_{name}" for name in _DERIVABLE))
+    stated = (
+        read_lines(audit_rows, _DERIVABLE, lists=())
+        .groupBy("frame_id")
+        .agg(*exprs(*(f"count({name}) > 0 AS has_{name}" for name in _DERIVABLE)))
     )
     # A join, unlike a window over the frame, lets adaptive execution split a very large frame.
-    return _choose_metrics(lines.join(stated, "frame_id"), settings)
+    return _choose_metrics(read_lines(audit_rows).join(stated, "frame_id"), settings)
 
 
 def with_usable_key(lines: DataFrame) -> DataFrame:
@@ -87,10 +104,17 @@ def with_usable_key(lines: DataFrame) -> DataFrame:
 
 def conform_frames(audit_rows: DataFrame, settings: Settings) -> DataFrame:
     """Force loosely shaped audit lines into the eleven columns of the cohort build."""
-    settled = settle_metrics(read_lines(audit_rows), settings)
+    settled = settle_metrics(audit_rows, settings)
     return with_usable_key(settled).selectExpr(*_LINE, *_cohort_input(*_DERIVABLE))
 
 
+def frame_weeks(lines: DataFrame, settings: Settings) -> DataFrame:
+    """The ad-weeks of each conformed frame on its own. Of repeated ad-days the last line counts."""
+    days = latest_per_key(lines, ("frame_id", *DAY_KEY), ["line_id"])
+    weeks = build_weeks(days, settings, within=["frame_id"])
+    return conform(weeks, pick(AD_WEEKS, AD_WEEKS.names, frame_id=LONG))
+
+
 def conform_table(rows: DataFrame, settings: Settings) -> DataFrame:
     """Force a DataFrame with any columns and types into those eleven, as a single frame."""
     kinds = dict(rows.dtypes)

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from launchlens.functions.sqltext import exprs
-from launchlens.runtime import stage
+from launchlens.runtime import stage_for_passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,15 +20,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for salt in count():
-        merged = stage(_merge_targets(edges, salt), "merges")
+        merged = stage_for_passes(_merge_targets(edges, salt), "merges")
         merges.append(merged)
-        edges = stage(_contract(edges, merged), "edges")
+        edges = stage_for_passes(_contract(edges, merged), "edges")
         if edges.isEmpty():
             break
     labels = merges.pop()
     for earlier in reversed(merges):
         onward = labels.selectExpr("node AS component", "component AS onward")
-        labels = earlier.join(onward, "component", "left").selectExpr(
+        labels = earlier.join(onward.hint("merge"), "component", "left").selectExpr(
             "node", "coalesce(onward, component) AS component"
         )
     return labels
@@ -46,9 +46,10 @@ def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    # Nodes and edges are about equally many, so neither side is worth broadcasting.
     return (
-        edges.join(merged.toDF("a", "x"), "a")
-        .join(merged.toDF("b", "y"), "b")
+        edges.join(merged.toDF("a", "x").hint("merge"), "a")
+        .join(merged.toDF("b", "y").hint("merge"), "b")
         .where("x <> y")
         .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
         .distinct()

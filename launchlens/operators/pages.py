@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from launchlens.functions.documents import quote_numbers, read_json
+from launchlens.functions.documents import read_json
 from launchlens.functions.sqltext import exprs
+from launchlens.runtime import spread
 from launchlens.schemas import ACTION_FIELDS, ACTION_LIST, REPORT_FIELDS
 
 _ROW_MEMBERS = ", ".join(
@@ -14,12 +15,12 @@ _ROW_MEMBERS = ", ".join(
 _WITH_ROWS = f"STRUCT<data: ARRAY<STRUCT<{_ROW_MEMBERS}>>>"
 
 # Enough of a page to count its rows and see whether another page follows.
-_OUTLINE = "STRUCT<data: ARRAY<BOOLEAN>, paging: STRUCT<next: VARIANT>>"
+_OUTLINE = "STRUCT<data: ARRAY<STRUCT<ad_id: STRING>>, paging: STRUCT<next: VARIANT>>"
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each response once, however often it was delivered."""
-    return pages.dropDuplicates(["page_id"])
+    return spread(pages, "page_id").dropDuplicates(["page_id"])
 
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def page_reports(pages: DataFrame) -> DataFrame:
 
     An action field that is not an array is a null list, and its JSON is kept as it came.
     """
-    rows = f"{read_json(quote_numbers('body', REPORT_FIELDS), _WITH_ROWS)}.data"
+    rows = f"{read_json('body', _WITH_ROWS, REPORT_FIELDS)}.data"
     return (
         pages.where("http_status = 200")
         .selectExpr("page_id", "pull_id", "fetched_at", f"posexplode({rows}) AS (index, report)")
@@ -61,7 +62,7 @@ def page_reports(pages: DataFrame) -> DataFrame:
 
 
 def pull_statuses(inspected: DataFrame) -> DataFrame:
-    """Judge each pull by its last attempt, given its distinct, inspected pages.
+    """Assess each pull by its last attempt, given its distinct, inspected pages.
 
     The status is 'failed' with an unreadable page, 'gap' unless the pages are numbered 1 to n,
     'unfinished' when the last page points to another, and otherwise 'complete'.
@@ -86,6 +87,11 @@ def pull_statuses(inspected: DataFrame) -> DataFrame:
     )
 
 
+def check_pulls(pages: DataFrame) -> DataFrame:
+    """`pull_statuses` of landed pages. Copies go after inspection, so no body is shuffled."""
+    return pull_statuses(inspect_pages(spread(pages, "page_id")).dropDuplicates(["page_id"]))
+
+
 def complete_pulls(inspected: DataFrame) -> DataFrame:
     """The pages of the last attempt of every pull that arrived whole."""
     whole = pull_statuses(inspected).where("status = 'complete'")

@@ -32,8 +32,7 @@ def scan_insight_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_page_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which paged pulls arrived whole and which must be fetched again."""
-    inspected = pages.inspect_pages(read_table(spark, data_dir, "insight_pages"))
-    return pages.pull_statuses(pages.distinct_pages(inspected))
+    return pages.check_pulls(read_table(spark, data_dir, "insight_pages"))
 
 
 def project_ad_daily(
@@ -53,6 +52,13 @@ def conform_audit_frames(
     return audits.conform_frames(read_table(spark, data_dir, "audit_rows"), settings)
 
 
+def audit_frame_weeks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run every audit input through the cohort build at once, each as a separate audit."""
+    return audits.frame_weeks(conform_audit_frames(spark, data_dir, settings), settings)
+
+
 def launch_dims(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each ad's launch day, its cohort, and the names and parent ids it had that day."""
     return cohorts.launches(read_scanned_days(spark, data_dir, settings))

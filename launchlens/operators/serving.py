@@ -135,29 +135,27 @@ def answer_requests(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
         f"{_plain_text('ad_pattern')} AS ad_text",
         f"explode(sequence({first}, least({last}, {first} + {_WEEK_SLOTS - 1}))) AS week",
     )
-    rows = snapshot.selectExpr(
-        "cohort_week",
-        "ad_id",
-        "hit_bucket",
-        f"{finite('spend')} AS spend",
-        "lower(campaign_name_at_launch) AS campaign",
-        "lower(ad_name_at_launch) AS ad",
-    )
-    matches = f"""pmod({_week_number("cohort_week")}, {_WEEK_SLOTS}) = pmod(week, {_WEEK_SLOTS})
-                  AND cohort_week >= since AND cohort_week <= until
-                  AND {_passes("campaign")} AND {_passes("ad")}"""
-    figures = (
-        rows.join(slots, F.expr(matches))
-        .groupBy("request_id")
+    names = ("lower(campaign_name_at_launch) AS campaign", "lower(ad_name_at_launch) AS ad")
+    # An ad's weeks are summed before they meet the requests, and its matches stay in its partition.
+    launches = (
+        snapshot.repartition("ad_id")
+        .groupBy(*exprs("ad_id", "cohort_week", *names))
         .agg(
             *exprs(
                 "count(*) AS row_count",
-                "count(DISTINCT ad_id) AS ad_count",
                 "count_if(hit_bucket = 1) AS hit_rows",
-                *sums("spend"),
+                f"sum({finite('spend')}) AS spend",
             )
         )
     )
+    matches = f"""pmod({_week_number("cohort_week")}, {_WEEK_SLOTS}) = pmod(week, {_WEEK_SLOTS})
+                  AND cohort_week >= since AND cohort_week <= until
+                  AND {_passes("campaign")} AND {_passes("ad")}"""
+    figures = (
+        launches.join(slots, F.expr(matches))
+        .groupBy("request_id")
+        .agg(*exprs("count(DISTINCT ad_id) AS ad_count", *sums("row_count", "hit_rows", "spend")))
+    )
     valid = "since IS NOT NULL AND until IS NOT NULL"
     return asked.join(figures, "request_id", "left").selectExpr(
         "request_id",

@@ -248,6 +248,14 @@ SELECT line_id, frame_id, ad_id, {DIMENSIONS}, {day("date_start")} AS date_start
        coalesce({money("spend")}, 0) AS spend, purchases, revenue
 FROM settled WHERE ad_id IS NOT NULL AND {day("date_start")} IS NOT NULL"""
 
+AUDIT_FRAME_WEEKS_SQL = f"""
+WITH framed AS (
+    SELECT * REPLACE ({{'frame': frame_id, 'ad': ad_id}} AS ad_id) FROM ({CONFORM_AUDIT_FRAMES_SQL})
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY frame_id, ad_id, date_start)),
+{cohorts_of("framed", "true")}
+SELECT * REPLACE (ad_id.ad AS ad_id), ad_id.frame AS frame_id
+FROM (SELECT {SNAPSHOT_COLUMNS} FROM weeks)"""
+
 LAUNCH_DIMS_SQL = f"WITH {COHORTS} SELECT * FROM launches"
 
 COHORT_AD_WEEK_SQL = f"WITH {COHORTS} SELECT {SNAPSHOT_COLUMNS} FROM weeks"

@@ -18,6 +18,10 @@ from launchlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Conversions keep arriving for about this many days after the report day.
+ROLLING_DAYS = 14
+BACKFILL_WINDOW_DAYS = 30
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -29,11 +33,12 @@ class LoadCounts:
     rejected: int
 
 
-def count_outcomes(rows: DataFrame) -> LoadCounts:
-    """Count reports by outcome, each once however often it was delivered."""
-    outcomes = rows.selectExpr(*reports.SOURCE, f"{reports.OUTCOME} AS outcome").distinct()
-    tallies = [f"count_if(outcome = '{kind}') AS {kind}" for kind in reports.OUTCOMES]
-    return LoadCounts(**outcomes.selectExpr("count(*) AS total", *tallies).first().asDict())
+def _quarantine(warehouse: Warehouse, rows: DataFrame) -> tuple[int, int]:
+    """Store the reports that cannot be loaded; return how many were skipped and rejected."""
+    with cached(reports.rejected(rows)) as faulty:
+        warehouse.rejected_rows.insert_new(faulty)
+        total, skipped = faulty.selectExpr("count(*)", f"count_if({reports.LACKS_KEY})").first()
+    return skipped, total - skipped
 
 
 def load_reports(warehouse: Warehouse, rows: DataFrame, settings: Settings) -> LoadCounts:
@@ -42,12 +47,13 @@ def load_reports(warehouse: Warehouse, rows: DataFrame, settings: Settings) -> L
     A load is authoritative: its facts replace stored rows however recent those are.
     """
     wanted = reports.in_campaigns(rows, settings)
-    counts, _, _ = side_by_side(
+    total, (skipped, rejected), _ = side_by_side(
         warehouse.spark,
-        lambda: count_outcomes(wanted),
-        lambda: warehouse.rejected_rows.insert_new(reports.rejected(wanted)),
+        lambda: wanted.select(*reports.SOURCE).distinct().count(),
+        lambda: _quarantine(warehouse, wanted),
         lambda: warehouse.ad_daily.upsert(reports.latest_facts(reports.to_facts(wanted, settings))),
     )
+    counts = LoadCounts(total, total - skipped - rejected, skipped, rejected)
     log.info("Loaded %s", counts)
     return counts
 
@@ -89,7 +95,7 @@ def backfill(
     rows: DataFrame,
     days: DateRange,
     settings: Settings,
-    window_days: int = 30,
+    window_days: int = BACKFILL_WINDOW_DAYS,
 ) -> DataFrame:
     """Load a stretch of history and report what it did in each window of `window_days`.
 

@@ -23,7 +23,6 @@ from launchlens.sources.inputs import read_table
 from launchlens.sources.views import read_reports
 from launchlens.sources.warehouse import Warehouse
 
-ROLLING_DAYS = 14
 BACKFILL_DAYS = 365
 AUDIT_PERIOD = DateRange(date(2024, 10, 28), date(2024, 11, 8))
 EXPORTED_READ = ReadFilter("2024-06-03", "2025-10-27", campaign="testing", ad="")
@@ -56,7 +55,7 @@ def restate_late_rows(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
-    rolling_days: int = ROLLING_DAYS,
+    rolling_days: int = loads.ROLLING_DAYS,
 ) -> DataFrame:
     """Reload the last days and return the daily table, marking rows whose figures changed."""
     warehouse = Warehouse.scratch(spark, data_dir)
@@ -106,7 +105,7 @@ def rebuild_changed_ads(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
-    rolling_days: int = ROLLING_DAYS,
+    rolling_days: int = loads.ROLLING_DAYS,
 ) -> DataFrame:
     """Rebuild only the ads that a rolling reload touches, and return the snapshot."""
     warehouse = Warehouse.scratch(spark, data_dir)

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from launchlens.operators import cohorts, grid
-from launchlens.plans.loads import LoadCounts, load_recent
+from launchlens.operators import cohorts, grid, reports
+from launchlens.plans.loads import ROLLING_DAYS, LoadCounts, load_recent
 from launchlens.runtime import cached, side_by_side
 from launchlens.schemas import HISTORY_ORDER
 from launchlens.settings import WEEK_COUNT, Settings
@@ -79,6 +79,17 @@ def rebuild_ads(snapshot: Table, daily: DataFrame, ads: DataFrame, settings: Set
         snapshot.replace_matching(touched, cohorts.as_snapshot(weeks))
 
 
+def restate(
+    warehouse: Warehouse, rows: DataFrame, settings: Settings, rolling_days: int = ROLLING_DAYS
+) -> LoadCounts:
+    """Reload the last days, then rebuild the snapshot rows of the ads that were reloaded."""
+    counts = load_recent(warehouse, rows, settings, rolling_days)
+    reloaded = reports.campaign_facts(rows, settings, settings.past_days(rolling_days))
+    daily = warehouse.ad_daily.read(settings.scan_range)
+    rebuild_ads(warehouse.ad_weeks, daily, reloaded, settings)
+    return counts
+
+
 def publish_grid(warehouse: Warehouse, settings: Settings, by_campaign: bool = False) -> None:
     """Rebuild the cohort grid, check that no percentage falls, and replace the table with it."""
     weeks = cohorts.ad_weeks(warehouse.ad_daily.read(settings.scan_range), settings)

@@ -10,6 +10,7 @@ from launchlens.functions.metrics import FIGURES, is_hit, sums
 from launchlens.functions.sqltext import exprs, literal
 from launchlens.operators import cohorts, dashboard
 from launchlens.operators.rows import top_per_key
+from launchlens.runtime import spread
 from launchlens.settings import WEEKS, Settings
 
 
@@ -43,7 +44,7 @@ def single_type_recount(
     purchases = total_count(types_equal_to(action_list("raw_actions"), action_type))
     revenue = total_money(types_equal_to(action_list("raw_action_values"), action_type))
     # The lists are summed before the shuffle, so two numbers travel instead of the JSON.
-    recounted = days.selectExpr(
+    recounted = spread(days, "ad_id").selectExpr(
         "*", f"{purchases} AS single_purchases", f"{revenue} AS single_revenue"
     )
     figures = sums("purchases", "revenue", "single_purchases", "single_revenue")

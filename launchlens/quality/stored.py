@@ -9,6 +9,7 @@ from launchlens.functions.dates import cohort_of
 from launchlens.functions.metrics import finite
 from launchlens.functions.sqltext import differs, literal
 from launchlens.operators import reports
+from launchlens.runtime import spread
 from launchlens.schemas import DAY_KEY, WEEK_KEY
 from launchlens.settings import WEEK_COUNT, Settings
 
@@ -21,7 +22,7 @@ def list_mismatches(daily: DataFrame, settings: Settings) -> DataFrame:
     purchases = reports.purchase_count(settings, action_list("raw_actions"))
     revenue = reports.purchase_value(settings, action_list("raw_action_values"))
     # Behind a generator, the filter cannot be pushed down and parse the lists a second time.
-    recounted = daily.selectExpr(
+    recounted = spread(daily, *DAY_KEY).selectExpr(
         *DAY_KEY,
         "purchases",
         "revenue",

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark does not cut a file into splits smaller than this.
+_SPLIT_BYTES = 4 << 20
+
 
 def start_session(app_name: str = "launchlens") -> SparkSession:
     """The session of the command line. Master, memory and parallelism come from spark-submit."""
@@ -64,6 +67,27 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Before costly parsing, deal a scan too small to occupy every core over all of them.
+
+    A larger scan is returned as it is, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _estimated_bytes(rows) * 2 > cores * _SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, *key)
+
+
+def stage_for_passes(rows: DataFrame, label: str) -> DataFrame:
+    """`stage` for rows that are scanned many times, in no more tasks than their size calls for."""
+    staged = stage(rows, label)
+    return staged.coalesce(_estimated_bytes(staged) // _SPLIT_BYTES + 1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory or on disk for the block; a lost part is recomputed from lineage."""

@@ -6,11 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.schemas import INPUT_TABLES
 from launchlens.sources.files import Folder
+from launchlens.sources.tables import Contents, read_folders
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, file or folder, read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table, file or folder, read with its declared schema.
+
+    Where `data_dir` is also a warehouse, the table that its jobs maintain takes precedence.
+    """
+    folder = Folder(spark, f"{data_dir}/{name}")
+    maintained = Contents.newest(folder)
+    paths = maintained.paths(folder) if maintained else [f"{data_dir}/{name}.parquet"]
+    return read_folders(spark, paths, INPUT_TABLES[name])
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether `read_table` would find the table."""
+    landed = Folder(spark, data_dir).names(f"{name}.parquet")
+    return bool(landed or Contents.newest(Folder(spark, f"{data_dir}/{name}")))
 
 
 def stream_table(
@@ -20,7 +33,7 @@ def stream_table(
 
     `files_per_batch` bounds the work between two commits; every file is still read.
     """
-    if not Folder(spark, data_dir).names(f"{name}.parquet"):
+    if not has_table(spark, data_dir, name):
         raise FileNotFoundError(f"{data_dir}/{name}.parquet does not exist")
     # By default Spark passes over a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", "36500d")

@@ -9,14 +9,14 @@ short list of the folders that make up the table:
 
 A run that stops before the list appears has changed nothing, and a DataFrame keeps showing the
 table as it was when it was read. A table takes one writer at a time. No file is ever deleted;
-`Table.superseded_folders` tells a retention job what is no longer part of the table.
+`superseded_folders` tells a retention job what is no longer part of the table.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
 
@@ -57,13 +57,46 @@ class TableSpec:
 
 
 @dataclass(frozen=True)
-class _Contents:
-    """Per partition, the writes whose files it consists of. Number 0 is the unwritten table."""
+class Contents:
+    """One state of a table: per partition, the writes whose files it consists of."""
 
     number: int
     period: str
     partitions: dict[str, list[str]]
 
+    @classmethod
+    def newest(cls, folder: Folder) -> Contents | None:
+        name = folder.last_name("contents/*.json")
+        return cls(**json.loads(folder.read_text(f"contents/{name}"))) if name else None
+
+    def publish(self, folder: Folder) -> None:
+        text = json.dumps(asdict(self), sort_keys=True)
+        folder.publish_text(f"contents/{self.number:08d}.json", text)
+
+    def paths(self, folder: Folder, labels: Iterable[str] | None = None) -> list[str]:
+        """The data folders of the named partitions, or of all."""
+        return [
+            f"{folder.path}/data/{write}/period={label}"
+            for label in (self.partitions if labels is None else labels)
+            for write in self.partitions.get(label, ())
+        ]
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The Parquet files in `paths`, of which there may be none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
+def superseded_folders(folder: Folder) -> list[str]:
+    """The data folders that are not part of a table. Ask while no job is writing to it."""
+    contents = Contents.newest(folder)
+    present = {
+        f"{folder.path}/data/{write}/{partition}"
+        for write in folder.names("data/*")
+        for partition in folder.names(f"data/{write}/period=*")
+    }
+    return sorted(present.difference(contents.paths(folder))) if contents else []
+
 
 class Table:
     """A date-partitioned table with a key.
@@ -158,51 +191,30 @@ class Table:
         if labels or not contents.number:
             self._write(contents, change(self._scan(contents, labels)), replacing=labels)
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders that are not part of the table. Ask while no job is writing to it."""
-        contents = self._contents()
-        present = {
-            f"{self._folder.path}/data/{write}/{partition}"
-            for write in self._folder.names("data/*")
-            for partition in self._folder.names(f"data/{write}/period=*")
-        }
-        return sorted(present.difference(self._paths(contents, contents.partitions)))
-
-    def _contents(self) -> _Contents:
-        newest = self._folder.last_name("contents/*.json")
-        if newest is None:
-            return _Contents(0, self._new_period, {})
-        return _Contents(**json.loads(self._folder.read_text(f"contents/{newest}")))
+    def _contents(self) -> Contents:
+        """The current state; number 0 stands for the unwritten table."""
+        return Contents.newest(self._folder) or Contents(0, self._new_period, {})
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.spec.schema, self.spec.defaults)
 
-    def _label(self, contents: _Contents) -> str:
+    def _label(self, contents: Contents) -> str:
         if contents.period == "day":
             return f"string({self.spec.day})"
         return f"string(trunc({self.spec.day}, '{contents.period}'))"
 
-    def _labels(self, contents: _Contents, rows: DataFrame) -> list[str]:
+    def _labels(self, contents: Contents, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall in. An unwritten table has none to choose from."""
         if not contents.number:
             return []
         return [label for (label,) in rows.selectExpr(self._label(contents)).distinct().collect()]
 
-    def _paths(self, contents: _Contents, labels: Iterable[str]) -> list[str]:
-        return [
-            f"{self._folder.path}/data/{write}/period={label}"
-            for label in labels
-            for write in contents.partitions.get(label, ())
-        ]
-
-    def _scan(self, contents: _Contents, labels: Iterable[str]) -> DataFrame:
+    def _scan(self, contents: Contents, labels: Iterable[str]) -> DataFrame:
         if not contents.number and self._seed is not None:
             return self._conform(self._seed())
-        if paths := self._paths(contents, labels):
-            return self.spark.read.schema(self.spec.schema).parquet(*paths)
-        return no_rows(self.spark, self.spec.schema)
+        return read_folders(self.spark, contents.paths(self._folder, labels), self.spec.schema)
 
-    def _write(self, contents: _Contents, rows: DataFrame, replacing: Iterable[str]) -> None:
+    def _write(self, contents: Contents, rows: DataFrame, replacing: Iterable[str]) -> None:
         write = uuid.uuid4().hex
         # Rebalancing lets adaptive execution split a heavy period over many tasks and merge
         # light ones, so file sizes follow the data.
@@ -218,7 +230,4 @@ class Table:
         for name in self._folder.names(f"data/{write}/period=*"):
             label = name.removeprefix("period=")
             partitions[label] = [*partitions.get(label, ()), write]
-        following = _Contents(contents.number + 1, contents.period, partitions)
-        self._folder.publish_text(
-            f"contents/{following.number:08d}.json", json.dumps(asdict(following), sort_keys=True)
-        )
+        Contents(contents.number + 1, contents.period, partitions).publish(self._folder)

@@ -13,8 +13,9 @@ from launchlens.functions.dates import utc_day
 from launchlens.operators.rows import null_non_finite, stack_rows
 from launchlens.runtime import scratch_path, side_by_side
 from launchlens.schemas import DATE, DOUBLE, INT, LONG, TEXT, pick, schema_of
-from launchlens.sources.inputs import read_table
-from launchlens.sources.tables import Table, TableSpec
+from launchlens.sources.files import Folder
+from launchlens.sources.inputs import has_table, read_table
+from launchlens.sources.tables import Table, TableSpec, superseded_folders
 
 # `updated_at` is the time the report was fetched, so that loading it again changes nothing.
 # The two source columns name the report row; they are null for rows the table was started from.
@@ -77,7 +78,7 @@ class Warehouse:
         spark: The session.
         root: A folder that every executor can reach.
         seed_dir: A folder of input tables. The daily table and the snapshot start from its
-            `ad_daily` and `ad_week_snapshots`; without it they start empty.
+            `ad_daily` and `ad_week_snapshots`; without those they start empty.
         period: The partition width of new tables. With "day", loading one day rewrites one day.
     """
 
@@ -103,12 +104,12 @@ class Warehouse:
     @property
     def ad_daily(self) -> Table:
         """One row per ad and report day."""
-        return self.table(AD_DAILY, self._seed_days if self.seed_dir else None)
+        return self.table(AD_DAILY, self._seed(AD_DAILY))
 
     @property
     def ad_weeks(self) -> Table:
         """The snapshot: one row per cohort, week and ad, free of NaN and infinities."""
-        return self.table(AD_WEEKS, self._seed_weeks if self.seed_dir else None)
+        return self.table(AD_WEEKS, self._seed(AD_WEEKS, null_non_finite))
 
     @property
     def cohort_grid(self) -> Table:
@@ -157,8 +158,15 @@ class Warehouse:
         """Where a stream records the files it has loaded; it belongs with the tables it fills."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def _seed_days(self) -> DataFrame:
-        return read_table(self.spark, self.seed_dir, "ad_daily")
-
-    def _seed_weeks(self) -> DataFrame:
-        return null_non_finite(read_table(self.spark, self.seed_dir, "ad_week_snapshots"))
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no table uses any more. Ask while no job is running."""
+        names = Folder(self.spark, self.root).names("*")
+        tables = [Folder(self.spark, f"{self.root}/{name}") for name in names]
+        return [path for table in tables for path in superseded_folders(table)]
+
+    def _seed(
+        self, spec: TableSpec, clean: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> Callable[[], DataFrame] | None:
+        if self.seed_dir is None or not has_table(self.spark, self.seed_dir, spec.name):
+            return None
+        return lambda: clean(read_table(self.spark, self.seed_dir, spec.name))

@@ -18,10 +18,6 @@ def _page_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_reports(pages.distinct_pages(read_table(spark, data_dir, "insight_pages")))
 
 
-def _audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.read_lines(read_table(spark, data_dir, "audit_rows"))
-
-
 def scan_insights_range(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days: DateRange | None = None
 ) -> DataFrame:
@@ -96,14 +92,15 @@ def derive_missing_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each audit line's purchases and revenue, and whether its frame states them."""
-    return audits.settle_metrics(_audit_lines(spark, data_dir), settings).select(
+    return audits.settle_metrics(read_table(spark, data_dir, "audit_rows"), settings).select(
         "line_id", "frame_id", "has_purchases", "purchases", "has_revenue", "revenue"
     )
 
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit lines with an ad id and a real date."""
-    return audits.with_usable_key(_audit_lines(spark, data_dir)).select("line_id", *DAY_KEY)
+    lines = audits.read_lines(read_table(spark, data_dir, "audit_rows"))
+    return audits.with_usable_key(lines).select("line_id", *DAY_KEY)
 
 
 def conform_schema(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from launchlens.functions.sqltext import exprs, literal
 from launchlens.operators import reports, rows, serving
 from launchlens.operators.queries import cohort_ad_week
-from launchlens.plans.loads import window_bounds
+from launchlens.plans.loads import BACKFILL_WINDOW_DAYS, window_bounds
 from launchlens.plans.queries import BACKFILL_DAYS
 from launchlens.runtime import scratch_path
 from launchlens.schemas import AD_WEEKS, COHORT_INPUT, DATE_ORDER, HISTORY_ORDER, WEEK_KEY
@@ -31,7 +31,10 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_windows(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window_days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    window_days: int = BACKFILL_WINDOW_DAYS,
 ) -> DataFrame:
     """The windows of a year's backfill and the landed rows waiting in each, without loading."""
     days = settings.past_days(BACKFILL_DAYS)

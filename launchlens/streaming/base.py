@@ -31,9 +31,13 @@ class StreamJob(ABC):
     def output(self) -> Table:
         """The table that readers look at."""
 
+    @abstractmethod
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        """The row-wise part of the job. Only here do filters and column choices reach the scan."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with a batch. Applying it again must change nothing."""
+        """Update the tables with a batch of prepared rows. Doing so again must change nothing."""
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start or resume the stream.
@@ -43,7 +47,7 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream_table(self.spark, self.data_dir, self.source, files_per_batch)
+            self.prepare(stream_table(self.spark, self.data_dir, self.source, files_per_batch))
             .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", self.warehouse.checkpoint_path(self.name))
             .trigger(**trigger)

@@ -25,11 +25,13 @@ class DailyStream(StreamJob):
     def output(self) -> Table:
         return self.warehouse.ad_daily
 
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        return reports.in_campaigns(landed, self.settings)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._load(reports.landed_reports(batch))
 
-    def _load(self, rows: DataFrame) -> None:
-        wanted = reports.in_campaigns(rows, self.settings)
+    def _load(self, wanted: DataFrame) -> None:
         side_by_side(
             self.spark,
             lambda: merge_latest(self.warehouse.ad_daily, reports.to_facts(wanted, self.settings)),
@@ -43,10 +45,13 @@ class PageStream(DailyStream):
     name = "pages"
     source = "insight_pages"
 
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        return landed
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         landed = pages.distinct_pages(batch)
         unreadable = pages.inspect_pages(landed).where("reason IS NOT NULL")
-        with cached(pages.page_reports(landed)) as rows:
+        with cached(reports.in_campaigns(pages.page_reports(landed), self.settings)) as rows:
             side_by_side(
                 self.spark,
                 lambda: self._load(rows),
@@ -65,7 +70,7 @@ class SnapshotStream(DailyStream):
 
     @property
     def output(self) -> Table:
-        spec = replace(AD_WEEKS, name=f"live_ad_weeks/{self.settings.run_date}")
+        spec = replace(AD_WEEKS, name=f"live_ad_weeks_{self.settings.run_date:%Y%m%d}")
         return self.warehouse.table(spec, seed=self._full_build)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

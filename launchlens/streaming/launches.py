@@ -84,10 +84,13 @@ class LaunchStream(StreamJob):
     def events(self) -> Table:
         return self.warehouse.table(LAUNCH_EVENTS)
 
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        facts = reports.campaign_facts(reports.landed_reports(landed), self.settings)
+        return facts.select(*REPORTED_SPEND.schema.names)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         latest = self.warehouse.table(REPORTED_SPEND)
-        arrived = reports.campaign_facts(reports.landed_reports(batch), self.settings)
-        with cached(arrived.select(*REPORTED_SPEND.schema.names)) as facts:
+        with cached(batch) as facts:
             merge_latest(latest, facts)
             with cached(self._affected_ads(facts)) as ads:
                 (earliest,) = ads.selectExpr("min(first_day)").first()

@@ -83,13 +83,20 @@ class LoadMonitorStream(StreamJob):
     def output(self) -> Table:
         return self.warehouse.table(LOAD_MONITOR)
 
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        return landed.selectExpr(
+            "row_id",
+            "load_id",
+            "loaded_at",
+            f"{_WINDOW_START} AS window_start",
+            f"{LACKS_KEY} AS skipped",
+        )
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         delivered = self.warehouse.table(DELIVERIES)
         load_runs = read_table(self.spark, self.data_dir, "load_runs")
-        counted = (
-            batch.groupBy(*exprs("row_id", "load_id", "loaded_at", f"{LACKS_KEY} AS skipped"))
-            .agg(*exprs("count(*) AS copies"))
-            .selectExpr("*", f"{_WINDOW_START} AS window_start", f"bigint({batch_id}) AS batch_id")
+        counted = batch.groupBy(*batch.columns).agg(
+            *exprs("count(*) AS copies", f"bigint({batch_id}) AS batch_id")
         )
         with cached(counted) as deliveries:
             delivered.insert_new(deliveries)

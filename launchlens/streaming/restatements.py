@@ -64,10 +64,13 @@ class RestatementStream(StreamJob):
     def output(self) -> Table:
         return self.warehouse.table(RESTATEMENTS)
 
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        facts = reports.to_facts(reports.landed_reports(landed), self.settings)
+        return facts.select(*REPORTED_FIGURES.schema.names)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.warehouse.table(REPORTED_FIGURES)
-        arrived = reports.to_facts(reports.landed_reports(batch), self.settings)
-        with cached(arrived.select(*REPORTED_FIGURES.schema.names).distinct()) as facts:
+        with cached(batch.distinct()) as facts:
             seen.insert_new(facts)
             days = facts.select("date_start").distinct()
             self.output.replace_matching(days, revised_days(seen.read_matching(days)))

@@ -59,10 +59,13 @@ class CampaignTotalsStream(StreamJob):
     def output(self) -> Table:
         return self.warehouse.table(CAMPAIGN_TOTALS)
 
+    def prepare(self, landed: DataFrame) -> DataFrame:
+        facts = reports.campaign_facts(reports.landed_reports(landed), self.settings)
+        return facts.select(*CONTRIBUTIONS.schema.names)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         latest = self.warehouse.table(CONTRIBUTIONS)
-        arrived = reports.campaign_facts(reports.landed_reports(batch), self.settings)
-        with cached(arrived.select(*CONTRIBUTIONS.schema.names)) as facts:
+        with cached(batch) as facts:
             merge_latest(latest, facts)
             days = facts.select("date_start").distinct()
             self.output.replace_matching(days, campaign_days(latest.read_matching(days)))

@@ -2,6 +2,7 @@
 
 import importlib
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -71,3 +72,15 @@ def assert_same(frame: DataFrame, expected: pa.Table) -> None:
 
 def assert_matches_sql(frame: DataFrame, name: str, data_dir) -> None:
     assert_same(frame, run_sql(sql_for(name), data_dir))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(frame: DataFrame) -> None:
+    """No join of everything with everything, no Python in tasks, no window over a whole table."""
+    plan = plan_of(frame)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan), plan
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from launchlens.sources.warehouse import Warehouse
 from tests.builders import Inputs
+from tests.oddities import fill_with_oddities
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +39,24 @@ def data_root():
 def inputs(tmp_path):
     """A folder of empty input tables for a test to fill."""
     return Inputs(tmp_path / "inputs")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return fill_with_oddities(Inputs(tmp_path_factory.mktemp("odd"))).dir
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return Inputs(tmp_path_factory.mktemp("empty")).dir
+
+
+@pytest.fixture
+def warehouse(spark, inputs, tmp_path):
+    """A day-partitioned warehouse that starts from `inputs`."""
+    return Warehouse(spark, str(tmp_path / "warehouse"), inputs.dir)
