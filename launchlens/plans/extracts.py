@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from launchlens.operators import audits, cohorts, dashboard, serving
-from launchlens.runtime import cached, side_by_side
+from launchlens.runtime import cached
 from launchlens.schemas import COHORT_INPUT, DATE_ORDER, DAY_KEY, HISTORY_ORDER, WEEK_KEY
 from launchlens.settings import DateRange, Settings
 from launchlens.sources.exports import read_csv, read_manifest, read_records, write_csv, write_json
@@ -20,11 +20,8 @@ def audit_period(rows: DataFrame, period: DateRange, path: str, settings: Settin
     """
     with cached(audits.audit_days(rows, period, settings)) as days:
         weeks = cohorts.as_snapshot(cohorts.build_weeks(days, settings))
-        side_by_side(
-            rows.sparkSession,
-            lambda: write_csv(days, f"{path}/days", DATE_ORDER),
-            lambda: write_csv(weeks, f"{path}/ad_weeks", HISTORY_ORDER),
-        )
+        write_csv(days, f"{path}/days", DATE_ORDER)
+        write_csv(weeks, f"{path}/ad_weeks", HISTORY_ORDER)
     return read_csv(rows.sparkSession, f"{path}/ad_weeks", weeks.schema)
 
 

@@ -11,7 +11,7 @@ from launchlens.functions.metrics import sums
 from launchlens.functions.sqltext import exprs, literal
 from launchlens.operators import pages, reports
 from launchlens.operators.rows import calendar, stack_rows
-from launchlens.runtime import cached, side_by_side
+from launchlens.runtime import cached
 from launchlens.schemas import DAY_KEY
 from launchlens.settings import DateRange, Settings
 from launchlens.sources.warehouse import Warehouse
@@ -33,12 +33,11 @@ class LoadCounts:
     rejected: int
 
 
-def _quarantine(warehouse: Warehouse, rows: DataFrame) -> tuple[int, int]:
-    """Store the reports that cannot be loaded; return how many were skipped and rejected."""
-    with cached(reports.rejected(rows)) as faulty:
-        warehouse.rejected_rows.insert_new(faulty)
-        total, skipped = faulty.selectExpr("count(*)", f"count_if({reports.LACKS_KEY})").first()
-    return skipped, total - skipped
+def count_outcomes(rows: DataFrame) -> LoadCounts:
+    """Count reports by outcome, each once however often it was delivered."""
+    outcomes = rows.selectExpr(*reports.SOURCE, f"{reports.OUTCOME} AS outcome").distinct()
+    tallies = [f"count_if(outcome = '{kind}') AS {kind}" for kind in reports.OUTCOMES]
+    return LoadCounts(**outcomes.selectExpr("count(*) AS total", *tallies).first().asDict())
 
 
 def load_reports(warehouse: Warehouse, rows: DataFrame, settings: Settings) -> LoadCounts:
@@ -47,13 +46,9 @@ def load_reports(warehouse: Warehouse, rows: DataFrame, settings: Settings) -> L
     A load is authoritative: its facts replace stored rows however recent those are.
     """
     wanted = reports.in_campaigns(rows, settings)
-    total, (skipped, rejected), _ = side_by_side(
-        warehouse.spark,
-        lambda: wanted.select(*reports.SOURCE).distinct().count(),
-        lambda: _quarantine(warehouse, wanted),
-        lambda: warehouse.ad_daily.upsert(reports.latest_facts(reports.to_facts(wanted, settings))),
-    )
-    counts = LoadCounts(total, total - skipped - rejected, skipped, rejected)
+    counts = count_outcomes(wanted)
+    warehouse.rejected_rows.insert_new(reports.rejected(wanted))
+    warehouse.ad_daily.upsert(reports.latest_facts(reports.to_facts(wanted, settings)))
     log.info("Loaded %s", counts)
     return counts
 
@@ -76,19 +71,11 @@ def load_recent(
 
 def load_pages(warehouse: Warehouse, landed: DataFrame, settings: Settings) -> LoadCounts:
     """Load the last attempt of every pull that arrived whole, and quarantine unreadable pages."""
-
-    def load_whole_pulls() -> LoadCounts:
+    with cached(pages.inspect_pages(pages.distinct_pages(landed))) as inspected:
+        warehouse.rejected_pages.insert_new(inspected.where("reason IS NOT NULL"))
         with cached(pages.page_reports(pages.complete_pulls(inspected))) as rows:
             return load_reports(warehouse, rows, settings)
 
-    with cached(pages.inspect_pages(pages.distinct_pages(landed))) as inspected:
-        counts, _ = side_by_side(
-            warehouse.spark,
-            load_whole_pulls,
-            lambda: warehouse.rejected_pages.insert_new(inspected.where("reason IS NOT NULL")),
-        )
-    return counts
-
 
 def backfill(
     warehouse: Warehouse,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from launchlens.operators import cohorts, grid, reports
 from launchlens.plans.loads import ROLLING_DAYS, LoadCounts, load_recent
-from launchlens.runtime import cached, side_by_side
+from launchlens.runtime import cached
 from launchlens.schemas import HISTORY_ORDER
 from launchlens.settings import WEEK_COUNT, Settings
 from launchlens.sources.exports import write_csv
@@ -52,11 +52,8 @@ def refresh(warehouse: Warehouse, settings: Settings) -> Refresh:
         raise CheckFailed(f"No daily rows of the chosen campaigns from {scan.first} to {scan.last}")
     with cached(cohorts.as_snapshot(cohorts.build_weeks(days, settings))) as weeks:
         result = Refresh(count_checked_weeks(weeks), warehouse.new_output_path("ad_weeks"))
-        side_by_side(
-            warehouse.spark,
-            lambda: write_csv(weeks, result.csv_path, HISTORY_ORDER),
-            lambda: warehouse.ad_weeks.upsert(weeks),
-        )
+        write_csv(weeks, result.csv_path, HISTORY_ORDER)
+        warehouse.ad_weeks.upsert(weeks)
     log.info("Published %s", result)
     return result
 

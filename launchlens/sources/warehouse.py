@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from launchlens import schemas
 from launchlens.functions.dates import utc_day
 from launchlens.operators.rows import null_non_finite, stack_rows
-from launchlens.runtime import scratch_path, side_by_side
+from launchlens.runtime import scratch_path
 from launchlens.schemas import DATE, DOUBLE, INT, LONG, TEXT, pick, schema_of
 from launchlens.sources.files import Folder
 from launchlens.sources.inputs import has_table, read_table
@@ -138,7 +138,8 @@ class Warehouse:
 
     def create_tables(self) -> None:
         """Create those of the standard tables that do not exist yet."""
-        side_by_side(self.spark, *(table.create_if_absent for table in self.standard_tables()))
+        for table in self.standard_tables():
+            table.create_if_absent()
 
     def row_counts(self) -> DataFrame:
         """The number of rows in each standard table."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from launchlens.functions.sqltext import exprs
 from launchlens.operators import cohorts, pages, reports
 from launchlens.plans.snapshots import rebuild_ads
-from launchlens.runtime import cached, side_by_side
+from launchlens.runtime import cached
 from launchlens.settings import WINDOW_DAYS, DateRange
 from launchlens.sources.tables import Table
 from launchlens.sources.warehouse import AD_WEEKS
@@ -32,11 +32,8 @@ class DailyStream(StreamJob):
         self._load(reports.landed_reports(batch))
 
     def _load(self, wanted: DataFrame) -> None:
-        side_by_side(
-            self.spark,
-            lambda: merge_latest(self.warehouse.ad_daily, reports.to_facts(wanted, self.settings)),
-            lambda: self.warehouse.rejected_rows.insert_new(reports.rejected(wanted)),
-        )
+        self.warehouse.rejected_rows.insert_new(reports.rejected(wanted))
+        merge_latest(self.warehouse.ad_daily, reports.to_facts(wanted, self.settings))
 
 
 class PageStream(DailyStream):
@@ -51,12 +48,9 @@ class PageStream(DailyStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         landed = pages.distinct_pages(batch)
         unreadable = pages.inspect_pages(landed).where("reason IS NOT NULL")
+        self.warehouse.rejected_pages.insert_new(unreadable)
         with cached(reports.in_campaigns(pages.page_reports(landed), self.settings)) as rows:
-            side_by_side(
-                self.spark,
-                lambda: self._load(rows),
-                lambda: self.warehouse.rejected_pages.insert_new(unreadable),
-            )
+            self._load(rows)
 
 
 class SnapshotStream(DailyStream):

@@ -37,10 +37,3 @@ def test_an_inner_block_leaves_the_cache_of_an_outer_one(spark):
             pass
         assert rows.storageLevel.useDisk
     assert not rows.storageLevel.useDisk
-
-
-def test_a_failing_action_is_raised_after_the_others_have_ended(spark):
-    counts = []
-    with pytest.raises(ZeroDivisionError):
-        runtime.side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
-    assert counts == [5]
