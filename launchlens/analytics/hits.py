@@ -35,7 +35,8 @@ def threshold_sweep(
     thresholds at once; only the finished cohort rows are multiplied.
     """
     best_weeks = [
-        f"max(purchases) FILTER (WHERE {pays(level)}) AS best_{n}" for n, level in enumerate(min_roas)
+        f"max(purchases) FILTER (WHERE {pays(level)}) AS best_{n}"
+        for n, level in enumerate(min_roas)
     ]
     cells = ", ".join(
         f"""struct({literal(count)} AS min_purchases, {literal(level)} AS min_roas,

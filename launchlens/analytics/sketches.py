@@ -28,16 +28,17 @@ def trailing_activity(daily: DataFrame, days: DateRange, trailing_days: int = 28
     Each day is sketched once; the trailing spans merge sketches, not rows.
     """
 
-    def sketch(column: str) -> str:
+    def sketch(column: str, name: str) -> str:
         # The sketch passes over empty text, so it is given a hash of each id.
-        return f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_HLL_BITS})"
+        hashed = f"IF({column} IS NULL, NULL, xxhash64({column}))"
+        return f"hll_sketch_agg({hashed}, {_HLL_BITS}) AS {name}"
 
     reach = literal(trailing_days - 1)
     first, last = literal(days.first), literal(days.last)
     spans = (
         daily.where(f"spend > 0 AND date_start BETWEEN date_sub({first}, {reach}) AND {last}")
         .groupBy("date_start")
-        .agg(*exprs("count(*) AS n", f"{sketch('ad_id')} AS ads", f"{sketch('adset_id')} AS adsets"))
+        .agg(*exprs("count(*) AS n", sketch("ad_id", "ads"), sketch("adset_id", "adsets")))
         .selectExpr(
             f"explode(sequence(date_start, date_add(date_start, {reach}))) AS date_start",
             "n",
@@ -95,11 +96,11 @@ def frequent_creatives(daily: DataFrame, min_share: float = 0.002) -> DataFrame:
         .where("creative IS NOT NULL")
         .selectExpr("creative", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
-        .agg(*exprs("count(*) AS n", f"approx_top_k_accumulate(creative, {tracked}) AS sketch"))
+        .agg(*exprs("count(*) AS n", f"approx_top_k_accumulate(creative, {tracked}) AS top"))
         # Combining no sketches is an error; under a constant key no input gives no row instead.
         .groupBy(*exprs("'all' AS scope"))
-        .agg(*exprs("sum(n) AS total_ad_days", f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .selectExpr("total_ad_days", f"inline(approx_top_k_estimate(sketch, {listed}))")
+        .agg(*exprs("sum(n) AS total_ad_days", f"approx_top_k_combine(top, {tracked}) AS top"))
+        .selectExpr("total_ad_days", f"inline(approx_top_k_estimate(top, {listed}))")
         .where(f"count >= {literal(0.75 * min_share)} * total_ad_days")
         .selectExpr("item AS creative", "count AS ad_days", "total_ad_days")
     )

@@ -192,7 +192,8 @@ FROM elements WHERE a.action_type IS NOT NULL GROUP BY 1, 2"""
 
 
 def _stage(action_type: str) -> str:
-    return f"""sum({core.list_count("actions", f"lower(a.action_type) = '{action_type}'")})::BIGINT"""
+    of_type = f"lower(a.action_type) = '{action_type}'"
+    return f"sum({core.list_count('actions', of_type)})::BIGINT"
 
 
 ACTION_FUNNEL_SQL = f"""

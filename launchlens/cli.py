@@ -85,6 +85,11 @@ class Run:
         return path
 
 
+def _show_calendar_report(report: DataFrame) -> None:
+    """Print all of a report that has at most one line per calendar day."""
+    report.show(DateRange().day_count, truncate=False)
+
+
 def init(run: Run) -> None:
     """Create the warehouse's tables, starting them from the stored ones in the data folder."""
     run.warehouse.create_tables()
@@ -114,8 +119,9 @@ def load_pages(run: Run) -> None:
 
 def backfill(run: Run) -> None:
     """Load a stretch of history and report on it window by window."""
-    report = loads.backfill(run.warehouse, run.reports, run.days, run.settings, run.args.window_days)
-    report.orderBy("window_start").show(max(run.days.day_count, 1), truncate=False)
+    window_days = run.args.window_days
+    report = loads.backfill(run.warehouse, run.reports, run.days, run.settings, window_days)
+    _show_calendar_report(report.orderBy("window_start"))
 
 
 def restate(run: Run) -> None:
@@ -136,7 +142,7 @@ def grid(run: Run) -> None:
 def show_dashboard(run: Run) -> None:
     """Print the conversion dashboard."""
     days = dashboard.spending_days(run.warehouse.ad_daily.read(), run.settings)
-    dashboard.conversion_dashboard(days).show(DateRange().day_count, truncate=False)
+    _show_calendar_report(dashboard.conversion_dashboard(days))
 
 
 def audit(run: Run) -> None:

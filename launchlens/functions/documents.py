@@ -24,8 +24,9 @@ def read_json(text: str, kind: str, exact_numbers: Sequence[str] = ()) -> str:
     """
     quoted = _quote_numbers(text, exact_numbers) if exact_numbers else text
     wrapped = f"""concat('{{"docs":[', {quoted}, ',null],"{_END}":true}}')"""
-    typed = f"from_json({wrapped}, 'docs ARRAY<{kind}>, {_END} BOOLEAN, misfit STRING', {_STRICT})"
-    loose = f"try_cast(try_parse_json(typed.misfit) AS STRUCT<docs: ARRAY<{kind}>, {_END}: BOOLEAN>)"
+    members = f"docs: ARRAY<{kind}>, {_END}: BOOLEAN"
+    typed = f"from_json({wrapped}, 'STRUCT<{members}, misfit: STRING>', {_STRICT})"
+    loose = f"try_cast(try_parse_json(typed.misfit) AS STRUCT<{members}>)"
     second_reading = _let("loose", loose, _unwrap("loose"))
     return _let("typed", typed, f"IF(typed.misfit IS NULL, {_unwrap('typed')}, {second_reading})")
 

@@ -92,6 +92,7 @@ def _assign(points: DataFrame, starts: Sequence[Centres]) -> DataFrame:
 
 
 def _assess(points: DataFrame, starts: Sequence[Centres]) -> list[_Fit]:
+    share_sums = ", ".join(f"sum(bigint({name} * {_UNITS}))" for name in SHARES)
     clusters = (
         _assign(points, starts)
         .groupBy("start", "cluster")
@@ -99,7 +100,7 @@ def _assess(points: DataFrame, starts: Sequence[Centres]) -> list[_Fit]:
             *exprs(
                 "count(*) AS size",
                 f"sum(bigint(distance * {_UNITS})) AS cost",
-                f"array({', '.join(f'sum(bigint({name} * {_UNITS}))' for name in SHARES)}) AS total",
+                f"array({share_sums}) AS total",
                 "max(distance) AS reach",
             )
         )
@@ -112,7 +113,7 @@ def _assess(points: DataFrame, starts: Sequence[Centres]) -> list[_Fit]:
 
 
 def _improve(points: DataFrame, centres: Centres, clusters: dict[int, Row]) -> _Fit:
-    """Move an unused centre onto the worst-served point or, if none is unused, all to their means."""
+    """Move an unused centre onto the worst-served point, or else all centres to their means."""
     cost = sum(cluster.cost for cluster in clusters.values())
     following = list(centres)
     unused = [n for n in range(_CLUSTERS) if n not in clusters]

@@ -41,7 +41,8 @@ def age_factors(window: DataFrame, iterations: int = 20) -> DataFrame:
 
 def _refit(ads: DataFrame, factors: Sequence[float]) -> list[float]:
     """Fit the ad factors to the given age factors, and new age factors to those."""
-    exposure = f"aggregate(days, 0D, (total, d) -> total + d.spend * {array_of(factors)}[d.age_days])"
+    weighted_spend = f"d.spend * {array_of(factors)}[d.age_days]"
+    exposure = f"aggregate(days, 0D, (total, d) -> total + {weighted_spend})"
     fitted = dict(
         ads.selectExpr("days", "ad_purchases", f"{exposure} AS exposure")
         .selectExpr(f"{ratio_or_zero('ad_purchases', 'exposure')} AS ad_factor", "inline(days)")

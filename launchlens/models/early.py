@@ -27,7 +27,7 @@ _MAX_LOG_REVENUE = 31
 
 
 def early_signals(window: DataFrame, days_seen: int, settings: Settings) -> DataFrame:
-    """Per ad, `features` from its first `days_seen` days, and the outcomes `hit`, `later_revenue`."""
+    """Per ad: `features` from its first `days_seen` days, `hit` and `later_revenue`."""
     seen = f"age_days < {days_seen}"
     late = f"age_days >= {days_seen - days_seen // 2} AND {seen}"
     parts = {

@@ -45,7 +45,8 @@ class _Likelihood:
 
     def slope(self, strength: float) -> float:
         prior = strength * self.share
-        return math.fsum(self.weight * self.share * (_digamma(self.count + prior) - _digamma(prior)))
+        growth = _digamma(self.count + prior) - _digamma(prior)
+        return math.fsum(self.weight * self.share * growth)
 
     def peak_between(self, low: float, high: float) -> float:
         for _ in range(_BISECTIONS):
@@ -71,10 +72,9 @@ def fit_prior(campaigns: DataFrame) -> tuple[float, float]:
     Distinct numbers that add up to at most n ads are fewer than sqrt(2n) + 1, which bounds what
     is collected.
     """
+    counts = "'hits', hit_ads, 'misses', total_ads - hit_ads, 'ads', total_ads"
     tallies = (
-        campaigns.selectExpr(
-            "stack(3, 'hits', hit_ads, 'misses', total_ads - hit_ads, 'ads', total_ads) AS (kind, n)"
-        )
+        campaigns.selectExpr(f"stack(3, {counts}) AS (kind, n)")
         .groupBy("kind", "n")
         .agg(*exprs("count(*) AS campaigns"))
         .collect()
@@ -99,8 +99,9 @@ def shrunk_hit_rates(ads: DataFrame) -> DataFrame:
         "campaign-hits",
     )
     rate, strength = fit_prior(campaigns)
+    prior_ads, prior_hits = literal(strength), literal(strength * rate)
     return campaigns.selectExpr(
         "*",
-        f"{literal(strength)} AS prior_strength",
-        f"(hit_ads + {literal(strength * rate)}) / (total_ads + {literal(strength)}) AS shrunk_rate",
+        f"{prior_ads} AS prior_strength",
+        f"(hit_ads + {prior_hits}) / (total_ads + {prior_ads}) AS shrunk_rate",
     )

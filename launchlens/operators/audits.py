@@ -12,7 +12,7 @@ from launchlens.functions.parsing import to_count, to_day, to_money
 from launchlens.functions.sqltext import exprs
 from launchlens.operators.cohorts import build_weeks
 from launchlens.operators.reports import (
-    SOURCE,
+    REPORT_VERSION,
     dated_in,
     in_campaigns,
     purchase_count,
@@ -52,15 +52,16 @@ def _cohort_input(purchases: str, revenue: str) -> list[str]:
 def audit_days(reports: DataFrame, period: DateRange, settings: Settings) -> DataFrame:
     """The cohort build's input for `period`, from the latest report of each ad and day."""
     wanted = dated_in(in_campaigns(reports, settings), period).where("ad_id IS NOT NULL")
-    version = ("loaded_at", *SOURCE)
     typed = wanted.selectExpr(
-        *version, *_cohort_input(purchase_count(settings), purchase_value(settings))
+        *REPORT_VERSION, *_cohort_input(purchase_count(settings), purchase_value(settings))
     )
-    return latest_per_key(typed, DAY_KEY, version).select(*COHORT_INPUT)
+    return latest_per_key(typed, DAY_KEY, REPORT_VERSION).select(*COHORT_INPUT)
 
 
 def read_lines(
-    audit_rows: DataFrame, fields: Sequence[str] = COHORT_INPUT, lists: Sequence[str] = ACTION_FIELDS
+    audit_rows: DataFrame,
+    fields: Sequence[str] = COHORT_INPUT,
+    lists: Sequence[str] = ACTION_FIELDS,
 ) -> DataFrame:
     """The named members of each audit line: `fields` as text and `lists` as action lists."""
     members = [f"{name}: STRING" for name in fields]

@@ -38,8 +38,9 @@ def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
     def ranked(node: str) -> str:
         return f"struct(xxhash64({salt}, {node}) AS rank, {node} AS node)"
 
+    lower_end = f"least({ranked('a')}, {ranked('b')})"
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked('a')}, {ranked('b')}) AS low")
+        edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS low")
         .groupBy("node")
         .agg(*exprs("min(low).node AS component"))
     )

@@ -10,6 +10,8 @@ from launchlens.functions.metrics import percent
 from launchlens.functions.sqltext import exprs
 from launchlens.settings import WEEKS
 
+_CAMPAIGN = ("campaign_id", "campaign_name")
+
 
 def cumulative_hits(ads: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each group of `ad_outcomes` and each week: `total_ads`, `hit_ads` and `hit_pct`.
@@ -33,7 +35,7 @@ def cumulative_hits(ads: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def hit_grid(ads: DataFrame, by_campaign: bool = False) -> DataFrame:
     """The front end's grid, for whole cohorts or for each campaign (id and name at launch)."""
-    campaign = ["campaign_id", "campaign_name"] if by_campaign else []
+    campaign = _CAMPAIGN if by_campaign else ()
     named = ads.withColumnRenamed("campaign_name_at_launch", "campaign_name")
     return cumulative_hits(named, ["cohort_week", *campaign]).selectExpr(
         "cohort_week", "week_offset", "hit_pct", "int(total_ads) AS total_ads", *campaign
@@ -42,6 +44,6 @@ def hit_grid(ads: DataFrame, by_campaign: bool = False) -> DataFrame:
 
 def falling_cells(grid: DataFrame) -> DataFrame:
     """The cells whose percentage is below that of the week before; a sound grid has none."""
-    line = [name for name in ("cohort_week", "campaign_id", "campaign_name") if name in grid.columns]
+    line = [name for name in ("cohort_week", *_CAMPAIGN) if name in grid.columns]
     before = f"lag(hit_pct) OVER (PARTITION BY {', '.join(line)} ORDER BY week_offset)"
     return grid.selectExpr("*", f"{before} AS previous_pct").where("hit_pct < previous_pct")

@@ -9,10 +9,9 @@ from launchlens.functions.sqltext import exprs
 from launchlens.runtime import spread
 from launchlens.schemas import ACTION_FIELDS, ACTION_LIST, REPORT_FIELDS
 
-_ROW_MEMBERS = ", ".join(
-    [*(f"{name}: STRING" for name in REPORT_FIELDS), *(f"{name}: VARIANT" for name in ACTION_FIELDS)]
-)
-_WITH_ROWS = f"STRUCT<data: ARRAY<STRUCT<{_ROW_MEMBERS}>>>"
+_TEXTS = ", ".join(f"{name}: STRING" for name in REPORT_FIELDS)
+_LISTS = ", ".join(f"{name}: VARIANT" for name in ACTION_FIELDS)
+_WITH_ROWS = f"STRUCT<data: ARRAY<STRUCT<{_TEXTS}, {_LISTS}>>>"
 
 # Enough of a page to count its rows and see whether another page follows.
 _OUTLINE = "STRUCT<data: ARRAY<STRUCT<ad_id: STRING>>, paging: STRUCT<next: VARIANT>>"
@@ -44,6 +43,7 @@ def page_reports(pages: DataFrame) -> DataFrame:
 
     An action field that is not an array is a null list, and its JSON is kept as it came.
     """
+    list_type = ACTION_LIST.simpleString()
     rows = f"{read_json('body', _WITH_ROWS, REPORT_FIELDS)}.data"
     return (
         pages.where("http_status = 200")
@@ -55,7 +55,7 @@ def page_reports(pages: DataFrame) -> DataFrame:
             "pull_id AS load_id",
             "fetched_at AS loaded_at",
             *(f"report.{name}" for name in REPORT_FIELDS),
-            *(f"try_cast(report.{n} AS {ACTION_LIST.simpleString()}) AS {n}" for n in ACTION_FIELDS),
+            *(f"try_cast(report.{n} AS {list_type}) AS {n}" for n in ACTION_FIELDS),
             *(f"nullif(to_json(report.{n}), 'null') AS raw_{n}" for n in ACTION_FIELDS),
         )
     )

@@ -19,7 +19,8 @@ from launchlens.settings import DateRange, Settings
 
 SOURCE = ("source_id", "source_position")
 
-# Among facts of one ad and day, the greatest of these wins.
+# Among the reports, or the facts, of one ad and day, the greatest of these wins.
+REPORT_VERSION = ("loaded_at", *SOURCE)
 VERSION = ("updated_at", *SOURCE)
 
 LACKS_KEY = f"({is_blank('ad_id')} OR {is_blank('date_start')})"
@@ -46,13 +47,12 @@ _FAULTS = (
 
 # Null for a row that can be loaded.
 REASON = f"CASE {' '.join(f'WHEN {fault} THEN {why!r}' for why, _, fault in _FAULTS)} END"
+ACCEPTED = f"({REASON} IS NULL)"
 
-_BAD_VALUE = f"CASE reason {' '.join(f'WHEN {why!r} THEN {field}' for why, field, _ in _FAULTS)} END"
+_BAD_VALUE = f"CASE reason {' '.join(f'WHEN {why!r} THEN {text}' for why, text, _ in _FAULTS)} END"
 
 OUTCOMES = ("skipped", "rejected", "sent")
-OUTCOME = (
-    f"CASE WHEN {LACKS_KEY} THEN 'skipped' WHEN {REASON} IS NULL THEN 'sent' ELSE 'rejected' END"
-)
+OUTCOME = f"CASE WHEN {LACKS_KEY} THEN 'skipped' WHEN {ACCEPTED} THEN 'sent' ELSE 'rejected' END"
 
 
 def landed_reports(raw_insights: DataFrame) -> DataFrame:
@@ -117,11 +117,19 @@ def to_facts(reports: DataFrame, settings: Settings) -> DataFrame:
 
     Blank metrics are 0, and a spend or click-through rate that spells NaN or infinity is null.
     """
+    return _typed(reports.where(ACCEPTED), settings)
+
+
+def winning_facts(reports: DataFrame, settings: Settings) -> DataFrame:
+    """`latest_facts` of `to_facts`, for a load: only the winners' lists are summed and encoded."""
+    return _typed(latest_per_key(reports.where(ACCEPTED), DAY_KEY, REPORT_VERSION), settings)
+
 
+def _typed(accepted: DataFrame, settings: Settings) -> DataFrame:
     def metric(field: str, value: str) -> str:
         return f"IF({is_blank(field)}, 0, {value}) AS {field}"
 
-    return reports.where(f"{REASON} IS NULL").selectExpr(
+    return accepted.selectExpr(
         "ad_id",
         "try_cast(date_start AS DATE) AS date_start",
         *DIMENSIONS,

@@ -109,16 +109,20 @@ def _read_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _plain_text(pattern: str) -> str:
-    """The text between the outer % signs if it has no wildcard or escape, otherwise empty."""
-    return rf"regexp_extract({pattern}, r'\A%([^%_\\]+)%\z')"
+def _shortcuts(name: str) -> list[str]:
+    """A pattern's longest literal text, and whether containing that text is all it asks."""
+    runs = rf"regexp_extract_all({name}_pattern, r'[^%_\\]*', 0)"
+    return [
+        f"array_max(transform({runs}, run -> struct(length(run), run))).run AS {name}_text",
+        rf"{name}_pattern RLIKE r'\A%+[^%_\\]*%+\z' AS {name}_plain",
+    ]
 
 
 def _passes(name: str) -> str:
-    # LIKE compiles a pattern that varies by row anew each time, so plain text bypasses it.
+    # LIKE compiles a pattern that varies by row anew each time, so it is the last resort.
     return f"""CASE WHEN {name}_pattern IS NULL THEN true
-                    WHEN {name}_text <> '' THEN contains({name}, {name}_text)
-                    ELSE {name} LIKE {name}_pattern END"""
+                    WHEN contains({name}, {name}_text)
+                    THEN {name}_plain OR {name} LIKE {name}_pattern END"""
 
 
 def answer_requests(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -131,8 +135,8 @@ def answer_requests(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
     first, last = _week_number("since"), _week_number("until")
     slots = asked.where("since <= until").selectExpr(
         "*",
-        f"{_plain_text('campaign_pattern')} AS campaign_text",
-        f"{_plain_text('ad_pattern')} AS ad_text",
+        *_shortcuts("campaign"),
+        *_shortcuts("ad"),
         f"explode(sequence({first}, least({last}, {first} + {_WEEK_SLOTS - 1}))) AS week",
     )
     names = ("lower(campaign_name_at_launch) AS campaign", "lower(ad_name_at_launch) AS ad")

@@ -60,10 +60,12 @@ TESTING = "contains(lower(campaign_name), 'testing')"
 IN_LOOKBACK = "date_start BETWEEN DATE '2024-11-23' AND DATE '2025-11-23'"
 DIMENSIONS = "ad_name, adset_id, adset_name, campaign_id, campaign_name"
 TEXT_FIELDS = f"date_start, date_stop, ad_id, {DIMENSIONS}, impressions, reach, spend, ctr"
-FACT_COLUMNS = f"ad_id, date_start, {DIMENSIONS}, impressions, reach, spend, ctr, purchases, revenue"
+FACT_COLUMNS = f"""ad_id, date_start, {DIMENSIONS}, impressions, reach, spend, ctr,
+    purchases, revenue"""
 COHORT_INPUT = f"ad_id, {DIMENSIONS}, date_start, impressions, spend, purchases, revenue"
 WEEK_KEY = "cohort_week, week_offset, ad_id"
-AT_LAUNCH = "ad_name_at_launch, adset_id, adset_name_at_launch, campaign_id, campaign_name_at_launch"
+AT_LAUNCH = """ad_name_at_launch, adset_id, adset_name_at_launch, campaign_id,
+    campaign_name_at_launch"""
 FIGURES = "spend::DOUBLE AS spend, purchases, revenue::DOUBLE AS revenue"
 SNAPSHOT_COLUMNS = f"{WEEK_KEY}, {AT_LAUNCH}, {FIGURES}, roas, hit_bucket, hit_cum"
 SERVED_COLUMNS = f"""{WEEK_KEY}, adset_name_at_launch, ad_name_at_launch, campaign_id,

@@ -48,7 +48,7 @@ def load_reports(warehouse: Warehouse, rows: DataFrame, settings: Settings) -> L
     wanted = reports.in_campaigns(rows, settings)
     counts = count_outcomes(wanted)
     warehouse.rejected_rows.insert_new(reports.rejected(wanted))
-    warehouse.ad_daily.upsert(reports.latest_facts(reports.to_facts(wanted, settings)))
+    warehouse.ad_daily.upsert(reports.winning_facts(wanted, settings))
     log.info("Loaded %s", counts)
     return counts
 
@@ -94,22 +94,34 @@ def backfill(
     before = warehouse.ad_daily.read(days)
     load_range(warehouse, rows, days, settings)
     fetched = reports.dated_in(reports.in_campaigns(rows, settings), days)
-    tallies = _daily_tallies(fetched, before, warehouse.ad_daily.read(days), settings)
+    tallies = _daily_tallies(fetched, before, warehouse.ad_daily.read(days))
     return _by_window(tallies, days, window_days)
 
 
-def _daily_tallies(
-    fetched: DataFrame, before: DataFrame, after: DataFrame, settings: Settings
-) -> DataFrame:
+def _daily_tallies(fetched: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows of `date_start` and amounts whose sums are the figures of the backfill report."""
-    loaded_keys = reports.to_facts(fetched, settings).select(*DAY_KEY).distinct()
-    known_keys = before.selectExpr(*DAY_KEY, "1 AS replaced")
+    ad_days = (
+        fetched.selectExpr(
+            *reports.SOURCE,
+            "ad_id",
+            "try_cast(date_start AS DATE) AS date_start",
+            f"{reports.ACCEPTED} AS accepted",
+        )
+        .groupBy(*DAY_KEY)
+        .agg(
+            *exprs(
+                f"count(DISTINCT {', '.join(reports.SOURCE)}) AS fetched_rows",
+                "bool_or(accepted) AS loaded",
+            )
+        )
+        .join(before.selectExpr(*DAY_KEY, "true AS known"), list(DAY_KEY), "left")
+    )
     return stack_rows(
-        fetched.selectExpr(*reports.SOURCE, "try_cast(date_start AS DATE) AS date_start")
-        .distinct()
-        .selectExpr("date_start", "1 AS fetched_rows"),
-        loaded_keys.join(known_keys, list(DAY_KEY), "left").selectExpr(
-            "date_start", "int(replaced IS NULL) AS inserted", "replaced"
+        ad_days.selectExpr(
+            "date_start",
+            "fetched_rows",
+            "int(loaded AND known IS NULL) AS inserted",
+            "int(loaded AND known IS NOT NULL) AS replaced",
         ),
         after.selectExpr("date_start", "1 AS stored_rows", "spend", "purchases", "revenue"),
     )

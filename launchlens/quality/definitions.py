@@ -10,7 +10,7 @@ from launchlens.functions.metrics import FIGURES, is_hit, sums
 from launchlens.functions.sqltext import exprs, literal
 from launchlens.operators import cohorts, dashboard
 from launchlens.operators.rows import top_per_key
-from launchlens.runtime import spread
+from launchlens.runtime import spread, stage
 from launchlens.settings import WEEKS, Settings
 
 
@@ -104,9 +104,10 @@ def stratified_sample(ads: DataFrame, per_stratum: int = 5) -> DataFrame:
     Ads are chosen by a digest of their id, so the same ads come up on every run.
     """
     stratum = ["cohort_week", "hit"]
-    sizes = ads.groupBy(*stratum).agg(*exprs("count(*) AS stratum_ads"))
+    population = stage(ads.select("ad_id", *stratum, *cohorts.METRICS), "population")
+    sizes = population.groupBy(*stratum).agg(*exprs("count(*) AS stratum_ads"))
     return (
-        top_per_key(ads, stratum, "sha2(ad_id, 256)", per_stratum)
+        top_per_key(population, stratum, "sha2(ad_id, 256)", per_stratum)
         .join(sizes, stratum)
         .selectExpr(
             "ad_id",

@@ -85,9 +85,8 @@ def cohort_grid_history(
 ) -> DataFrame:
     """Reproduce the cohort grid as of the end of the run date and of the three weeks before."""
     cutoffs = [settings.run_date + timedelta(days=1, weeks=-n) for n in range(HISTORY_WEEKS)]
-    facts = reports.campaign_facts(read_reports(spark, data_dir), settings, settings.scan_range)
-    days = read_scanned_days(spark, data_dir, settings)
-    return revisions.grid_history(facts, days, cutoffs, settings)
+    facts = reports.to_facts(read_reports(spark, data_dir), settings)
+    return revisions.grid_history(facts, read_table(spark, data_dir, "ad_daily"), cutoffs, settings)
 
 
 def false_launches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

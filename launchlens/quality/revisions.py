@@ -69,13 +69,12 @@ def moved_launches(facts: DataFrame, daily: DataFrame, settings: Settings) -> Da
     )
 
 
-def days_as_of(facts: DataFrame, daily: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """The daily table as it stood at each `cutoff_date`, with the facts fetched before that day.
+def _days_by_step(facts: DataFrame, daily: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """The daily table as it stood at each `step`, the index of a cutoff in the sorted `cutoffs`.
 
-    Each version of an ad-day is shuffled once with the span of cutoffs it is valid for, and is
-    copied to those cutoffs only after it has reached its ad's partition.
+    An ad appears up to its `last_step`, after which nothing more was fetched for it. Each version
+    of an ad-day is shuffled once and copied to its steps only inside its ad's partition.
     """
-    cutoffs = sorted(cutoffs)
     fetched = utc_day("updated_at")
     steps = " ".join(f"WHEN {fetched} < {literal(day)} THEN {n}" for n, day in enumerate(cutoffs))
     visible = facts.selectExpr("*", f"CASE {steps} END AS since").where("since IS NOT NULL")
@@ -83,25 +82,31 @@ def days_as_of(facts: DataFrame, daily: DataFrame, cutoffs: Sequence[date]) -> D
     versions = loaded.select(*COHORT_INPUT, "since").unionByName(
         daily.selectExpr(*COHORT_INPUT, "-1 AS since")
     )
-    in_order = "OVER (PARTITION BY ad_id, date_start ORDER BY since)"
-    spans = versions.repartition("ad_id").selectExpr(
-        *COHORT_INPUT,
-        "greatest(since, 0) AS valid_from",
-        f"lead(since, 1, {len(cutoffs)}) {in_order} AS valid_to",
+    replaced_at = "lead(since) OVER (PARTITION BY ad_id, date_start ORDER BY since)"
+    return (
+        versions.selectExpr("*", "greatest(max(since) OVER (PARTITION BY ad_id), 0) AS last_step")
+        .selectExpr("*", f"coalesce({replaced_at} - 1, last_step) AS valid_to")
+        .where("valid_to >= 0")
+        .selectExpr(
+            *COHORT_INPUT, "last_step", "explode(sequence(greatest(since, 0), valid_to)) AS step"
+        )
     )
-    valid_cutoffs = f"slice({array_of(cutoffs)}, valid_from + 1, valid_to - valid_from)"
-    return spans.selectExpr(*COHORT_INPUT, f"explode({valid_cutoffs}) AS cutoff_date")
 
 
 def grid_history(
     facts: DataFrame, daily: DataFrame, cutoffs: Sequence[date], settings: Settings
 ) -> DataFrame:
-    """The cohort grid at each cutoff, with the change in hits since the cutoff a week before."""
-    per_cutoff = ["cutoff_date"]
-    days = cohorts.scan_days(days_as_of(facts, daily, cutoffs), settings)
-    ads = cohorts.ad_outcomes(cohorts.build_weeks(days, settings, per_cutoff), per_cutoff)
+    """The cohort grid from the facts fetched before each cutoff, and its change over a week."""
+    cutoffs = sorted(set(cutoffs))
+    per_step = ["step", "last_step"]
+    days = _days_by_step(
+        cohorts.scan_days(facts, settings), cohorts.scan_days(daily, settings), cutoffs
+    )
+    ads = cohorts.ad_outcomes(cohorts.build_weeks(days, settings, per_step), per_step)
+    stands_for = f"slice({array_of(cutoffs)}, step + 1, IF(step = last_step, {len(cutoffs)}, 1))"
+    dated = ads.selectExpr("*", f"explode({stands_for}) AS cutoff_date")
     week_before = """OVER (PARTITION BY cohort_week, week_offset ORDER BY unix_date(cutoff_date)
                            RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"""
-    return grid.cumulative_hits(ads, ["cutoff_date", "cohort_week"]).selectExpr(
+    return grid.cumulative_hits(dated, ["cutoff_date", "cohort_week"]).selectExpr(
         "*", f"hit_ads - max(hit_ads) {week_before} AS hit_ads_change"
     )

@@ -28,9 +28,8 @@ def list_mismatches(daily: DataFrame, settings: Settings) -> DataFrame:
         "revenue",
         f"inline(array(struct({purchases} AS list_purchases, {revenue} AS list_revenue)))",
     )
-    return recounted.where("NOT (purchases <=> list_purchases AND revenue <=> list_revenue)").select(
-        *DAY_KEY, "purchases", "list_purchases", "revenue", "list_revenue"
-    )
+    differing = recounted.where("NOT (purchases <=> list_purchases AND revenue <=> list_revenue)")
+    return differing.select(*DAY_KEY, "purchases", "list_purchases", "revenue", "list_revenue")
 
 
 def snapshot_violations(snapshot: DataFrame, settings: Settings) -> DataFrame:

@@ -33,7 +33,6 @@ PERIODS: Mapping[str, Callable[[date], date]] = {
     "day": lambda day: day,
     "week": lambda day: day - timedelta(day.weekday()),
     "month": lambda day: day.replace(day=1),
-    "quarter": lambda day: day.replace(month=day.month - (day.month - 1) % 3, day=1),
 }
 
 

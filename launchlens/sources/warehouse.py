@@ -96,7 +96,7 @@ class Warehouse:
 
         Its tables are written once and read whole, so narrow partitions would only add files.
         """
-        return cls(spark, scratch_path(spark, "warehouse"), seed_dir, period="quarter")
+        return cls(spark, scratch_path(spark, "warehouse"), seed_dir, period="month")
 
     def table(self, spec: TableSpec, seed: Callable[[], DataFrame] | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{spec.name}", spec, self.period, seed)
@@ -143,12 +143,11 @@ class Warehouse:
 
     def row_counts(self) -> DataFrame:
         """The number of rows in each standard table."""
-        return stack_rows(
-            *(
-                table.read().selectExpr(f"'{table.spec.name}' AS table_name", "count(*) AS row_count")
-                for table in self.standard_tables()
-            )
-        )
+        counts = [
+            table.read().selectExpr(f"'{table.spec.name}' AS table_name", "count(*) AS row_count")
+            for table in self.standard_tables()
+        ]
+        return stack_rows(*counts)
 
     def new_output_path(self, name: str) -> str:
         """An unused folder for one run's export; folders of the same name sort by time."""

@@ -38,7 +38,7 @@ RESTATEMENTS = TableSpec(
 
 
 def revised_days(facts: DataFrame) -> DataFrame:
-    """Of distinct facts, the ad-days whose last figures differ from their first, and by how much."""
+    """From distinct facts, how far each revised ad-day has moved since its first report."""
     figures = ", ".join(f"coalesce({name}, 0) AS {name}" for name in METRICS)
     report = f"struct({', '.join(reports.VERSION)}, {figures})"
     return (

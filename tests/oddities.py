@@ -50,7 +50,8 @@ CAMPAIGNS = [("c1", "Always Testing")] * 4 + [
 AMOUNTS = [None, 0, 0, -3, "0.000001", "4.15", "5.81", 10, 10, 25, 30, 140]
 
 # Deliberately corrupted text, made up for the tests.
-ODD_NUMBERS = [None, "", " 3 ", "2e0", ".5", "5.", "-1.9", "0.0000005", "nan", "-Inf", "1,5", "1e12"]
+NON_NUMBERS = [None, "", "nan", "-Inf", "1,5", "1e12"]
+ODD_NUMBERS = [*NON_NUMBERS, " 3 ", "2e0", ".5", "5.", "-1.9", "0.0000005"]
 ODD_DATES = [None, "", "2025-02-30", "2025-11-2", "05.11.2025", "2025-11-22 "]
 ODD_LISTS = [None, 0, "none", {"action_type": "purchase", "value": "3"}, "[1]"]
 ODD_DOCUMENTS = [None, "", "[]", "7", "<html></html>", '{"data":[{"ad_id":"a', '{"data":[]} x']
@@ -78,7 +79,8 @@ class _Account:
 
     def loose_list(self, top):
         bare = {"action_type": "purchase", "value": 2.5}
-        elements = self.action_list(top, "7d_click", "1d_view") + self.mostly([], [[7], [bare]], 0.2)
+        elements = self.action_list(top, "7d_click", "1d_view")
+        elements += self.mostly([], [[7], [bare]], 0.2)
         return self.mostly(elements, ODD_LISTS)
 
     def names(self, ad_id):
@@ -124,9 +126,13 @@ class _Account:
                     **self.names(ad_id),
                 )
 
+    def fetch_minute(self):
+        """On one of the last 25 days, now and then just before or exactly at midnight."""
+        return -self.random.randrange(25) * 1440 + self.mostly(0, [-421, -420])
+
     def landed(self):
         rows = [
-            landed_row(row_id, minute=-self.random.randrange(25) * 1440 + self.mostly(0, [-421, -420]))
+            landed_row(row_id, minute=self.fetch_minute())
             | self.text_fields()
             | self.mostly({}, [{"ad_id": "ad8", "date_start": "2025-11-22"}], 0.3)
             | {"actions": self.action_list(6), "action_values": self.action_list(90)}

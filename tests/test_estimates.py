@@ -24,9 +24,8 @@ def _cohort_frame(spark, cohorts):
 
 def test_intervals_match_a_plain_bootstrap_in_one_block_and_in_many(spark):
     pick = np.random.default_rng(7)
-    cohorts = [
-        (pick.lognormal((3, 3), (1, 1.5), (size, 2)) + 1).round(2) for size in (1, 2, 3, 4, 30, 1500)
-    ]
+    sizes = (1, 2, 3, 4, 30, 1500)
+    cohorts = [(pick.lognormal((3, 3), (1, 1.5), (size, 2)) + 1).round(2) for size in sizes]
     ads = _cohort_frame(spark, cohorts)
     found = rows_of(bootstrap.roas_intervals(ads, block_ads=256))
     for values, (_, total, roas, low, high) in zip(cohorts, found, strict=True):
@@ -83,7 +82,10 @@ def test_the_prior_strength_maximises_the_likelihood(spark):
             return math.fsum(math.log(start + step) for step in range(steps))
 
         alpha, beta = strength * rate, strength * (1 - rate)
-        return sum(rising(alpha, h) + rising(beta, n - h) - rising(strength, n) for h, n in campaigns)
+        return sum(
+            rising(alpha, hits) + rising(beta, total - hits) - rising(strength, total)
+            for hits, total in campaigns
+        )
 
     found = _shrink(spark, campaigns).collect()
     (strength,) = {row.prior_strength for row in found}

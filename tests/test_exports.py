@@ -56,8 +56,11 @@ def test_an_export_never_replaces_a_folder(spark, tmp_path):
 def test_json_records_are_complete_ordered_and_counted(spark, inputs, tmp_path):
     names = awkward_names()[:200]
     odd = {"spend": float("nan"), "revenue": float("-inf"), "roas": None}
-    weeks = [stored_week(f"{n:018d}", ad_name_at_launch=name, **odd) for n, name in enumerate(names)]
-    snapshot = read_table(spark, inputs.land("ad_week_snapshots", weeks[::-1]).dir, "ad_week_snapshots")
+    weeks = [
+        stored_week(f"{n:018d}", ad_name_at_launch=name, **odd) for n, name in enumerate(names)
+    ]
+    inputs.land("ad_week_snapshots", weeks[::-1])
+    snapshot = read_table(spark, inputs.dir, "ad_week_snapshots")
     local_time = FETCHED.astimezone(timezone(timedelta(hours=1)))
     back = export_snapshot(snapshot, ReadFilter(), str(tmp_path / "out"), local_time)
 

@@ -13,6 +13,8 @@ from launchlens.functions import actions, dates, metrics, names, parsing
 from launchlens.functions.documents import read_json
 from launchlens.functions.sqltext import literal
 
+AS_NUMBERS = (parsing.to_count("t"), parsing.to_money("t"), parsing.to_rate("t"))
+
 
 def evaluate(spark, texts, *expressions):
     """The expressions over a text column `t`, one result (or tuple of results) per text."""
@@ -31,8 +33,7 @@ def test_numbers_agree_with_exact_arithmetic(spark, any_ansi_mode):
     texts = ["0", "12.9", "-1.9", " 3 ", "+.5", "5.", "1.e2", "25E-1", "0e99", "1e-999999999"]
     texts += ["0.0000005", "-0.0000005", "0.00000049999999999999", "0.99999999999999999999"]
     texts += ["999999999999", "-999999999999.999999", "0000000000000000007", "123456789012.3456785"]
-    found = evaluate(spark, texts, parsing.to_count("t"), parsing.to_money("t"), parsing.to_rate("t"))
-    assert found == [
+    assert evaluate(spark, texts, *AS_NUMBERS) == [
         (int(Decimal(text)), Decimal(text).quantize(Decimal("1e-6"), ROUND_HALF_UP), float(text))
         for text in texts
     ]
@@ -42,8 +43,7 @@ def test_other_text_is_no_number(spark, any_ansi_mode):
     # Deliberately corrupted numbers, made up for the test.
     texts = [None, "", " ", ".", "e5", "1e", "1,5", "1_0", "0x10", "1d", "1f", "--1", "1 2", "\t1"]
     texts += ["1\n", "١٢", "nan", "Infinity", "1e12", "-1e12", "1000000000000", "1e99999999999"]
-    rules = (parsing.to_count, parsing.to_money, parsing.to_rate)
-    found = evaluate(spark, texts, f"{parsing.is_number('t')} IS TRUE", *(f("t") for f in rules))
+    found = evaluate(spark, texts, f"{parsing.is_number('t')} IS TRUE", *AS_NUMBERS)
     assert set(found) == {(False, None, None, None)}
 
 
@@ -73,15 +73,16 @@ def test_purchases_truncate_one_by_one_and_skip_what_is_no_number(spark):
 
 def test_a_document_must_be_one_well_formed_value(spark):
     # Deliberately corrupted JSON, made up for the test.
-    texts = ['{"a":"x"} x', '{"a":"x"}{"a":"y"}', '{"a":"x"},{"a":"y"}', '{"a":"x"}]}', '{"a":"x",}']
-    texts += ["{'a':'x'}", '{"a":NaN}', '{"a":01}', '{"a":"x"', '{"a":[1', '[{"a":"x"}]', "", "null"]
+    texts = ['{"a":"x"} x', '{"a":"x"}{"a":"y"}', '{"a":"x"},{"a":"y"}', '{"a":"x"}]}']
+    texts += ["{'a':'x'}", '{"a":NaN}', '{"a":01}', '{"a":"x"', '{"a":[1', '{"a":"x",}']
+    texts += ['[{"a":"x"}]', "", "null"]
     assert set(evaluate(spark, texts, read_json("t", "STRUCT<a: STRING>", ["a"]))) == {None}
 
 
 def test_bare_numbers_keep_their_digits_and_strings_stay_whole(spark):
     numbers = ["12.50", "1e3", "-0", "730000000000000001", "1" * 50]
     tricky = 'say "a": 1.50, or :2'
-    texts = [f'{{"a" :\n {number}, "list": {shape}}}' for number in numbers for shape in ("[]", "5")]
+    texts = [f'{{"a" :\n {n}, "list": {shape}}}' for n in numbers for shape in ("[]", "5")]
     texts += [json.dumps({"a": tricky, "list": "[{}]"})]
     document = read_json("t", "STRUCT<a: STRING, list: ARRAY<STRUCT<b: STRING>>>", ["a"])
     expected = [(number, size) for number in numbers for size in (0, None)] + [(tricky, None)]
@@ -102,8 +103,8 @@ def test_name_patterns_agree_with_a_plain_matcher(spark):
 
     pairs = [(text(8), text(3)) for _ in range(3000)]
     frame = spark.createDataFrame(pairs, "name STRING, text STRING")
-    found = [row[0] for row in frame.selectExpr(f"lower(name) LIKE {names.like_pattern('text')}").collect()]
-    assert found == [_matches_in_python(*pair) for pair in pairs]
+    found = frame.selectExpr(f"lower(name) LIKE {names.like_pattern('text')}").collect()
+    assert [row[0] for row in found] == [_matches_in_python(*pair) for pair in pairs]
 
     ad_names, filters = [name for name, _ in pairs[:200]], [text for _, text in pairs[:40]]
     found = evaluate(spark, ad_names, *(names.name_matches("t", text) for text in filters))

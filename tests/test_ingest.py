@@ -73,7 +73,8 @@ def test_pulls_are_assessed_by_their_last_attempt(spark, inputs):
         page(9, more, pull_id=5),
         page(10, {"paging": {"next": 5}}, pull_id=6),
     ]
-    assert rows_of(queries.check_page_pulls(spark, inputs.land("insight_pages", landed * 2).dir)) == [
+    inputs.land("insight_pages", landed * 2)
+    assert rows_of(queries.check_page_pulls(spark, inputs.dir)) == [
         (1, 2, 1, 2, 3, "complete"),
         (2, 1, 0, 1, 0, "failed"),
         (3, 1, 0, 1, 2, "gap"),
@@ -96,8 +97,8 @@ def test_a_misshapen_element_keeps_its_place_and_spoils_no_other(spark, inputs):
 
 def test_a_page_of_many_megabytes_is_read_whole(spark, inputs):
     data = [report(f"ad{n}", ad_name="x" * 4000) for n in range(5000)]
-    landed = [page(1, data), page(2, [*data, 5])]
-    assert queries.scan_insight_pages(spark, inputs.land("insight_pages", landed).dir).count() == 10001
+    inputs.land("insight_pages", [page(1, data), page(2, [*data, 5])])
+    assert queries.scan_insight_pages(spark, inputs.dir).count() == 10001
 
 
 def test_metrics_are_derived_only_in_frames_that_never_state_them(spark, inputs):

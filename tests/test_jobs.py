@@ -138,7 +138,8 @@ def test_a_restatement_moves_or_clears_the_rows_of_its_ads(spark, inputs, wareho
     inputs.land("ad_daily", [*days, stored_day("lost", sunday, 5)])
     weeks = [stored_week(ad, cohort_week=old_cohort) for ad in ("moved", "lost")]
     inputs.land("ad_week_snapshots", [*weeks, stored_week("other")])
-    inputs.land("raw_insights", [landed_row(1, "moved", sunday, "0"), landed_row(2, "lost", sunday, "")])
+    corrections = [landed_row(1, "moved", sunday, "0"), landed_row(2, "lost", sunday, "")]
+    inputs.land("raw_insights", corrections)
     warehouse.create_tables()
     reports = read_reports(spark, inputs.dir)
     with stop_at("ad_week_snapshots"), pytest.raises(Stopped):

@@ -58,9 +58,10 @@ def _training_days(hit_share):
     pick = random.Random(9)
     for ad in range(40):
         good = pick.random() < hit_share
+        name = "Video" if good else "Still"
         for day in range(10):
             revenue = pick.randint(20, 40) * good
-            yield stored_day(f"t{ad}", day, 5, 3 * good, revenue, ad_name="Video" if good else "Still")
+            yield stored_day(f"t{ad}", day, 5, 3 * good, revenue, ad_name=name)
 
 
 def _odd_scored_days():
@@ -79,7 +80,8 @@ def _odd_scored_days():
 )
 def test_odd_ads_are_scored_and_their_later_days_change_nothing(spark, tmp_path, query, days_seen):
     days = [*_training_days(0.5), *_odd_scored_days()]
-    later = [stored_day(ad, on_day(days_seen, SCORED_LAUNCH), 9, 50, 900) for ad in ("nulls", "unseen")]
+    first_unseen = on_day(days_seen, SCORED_LAUNCH)
+    later = [stored_day(ad, first_unseen, 9, 50, 900) for ad in ("nulls", "unseen")]
     scores = []
     for name, rows in (("without", days), ("with", (days + later)[::-1])):
         data_dir = Inputs(tmp_path / name).land("ad_daily", rows).dir
@@ -92,7 +94,8 @@ def test_odd_ads_are_scored_and_their_later_days_change_nothing(spark, tmp_path,
 
 def test_case_and_spaces_in_names_do_not_matter(spark, inputs):
     inputs.land("ad_daily", [*_training_days(0.5), *_odd_scored_days()])
-    scores = dict(rows_of(queries.predict_hit_from_names(spark, inputs.dir), "ad_id", "hit_probability"))
+    scored = queries.predict_hit_from_names(spark, inputs.dir)
+    scores = dict(rows_of(scored, "ad_id", "hit_probability"))
     assert scores["negative"] == scores["huge"] > scores["unseen"] == scores["nulls"]
 
 
@@ -107,7 +110,8 @@ def test_one_outcome_in_training_is_the_prediction(spark, inputs, query, hit_sha
 
 def test_a_single_training_ad_is_enough(spark, inputs):
     training = [stored_day("t", 0, 1), stored_day("t", 7, 1, 1, 30)]
-    forecast = queries.forecast_revenue(spark, inputs.land("ad_daily", training + _odd_scored_days()).dir)
+    inputs.land("ad_daily", training + _odd_scored_days())
+    forecast = queries.forecast_revenue(spark, inputs.dir)
     assert [row[-1] for row in forecast.collect()] == pytest.approx([30] * 4)
 
 

@@ -71,4 +71,5 @@ def test_a_bound_that_is_no_date_is_refused(spark, inputs, text):
     "name", ["sort_daily", "sort_ad_history", "sort_snapshot", "cohorts_newest_first"]
 )
 def test_sorted_results_come_in_order(spark, odd_dir, name):
-    assert QUERIES[name](spark, odd_dir).toArrow().to_pylist() == run_sql(sql_for(name), odd_dir).to_pylist()
+    found, expected = QUERIES[name](spark, odd_dir).toArrow(), run_sql(sql_for(name), odd_dir)
+    assert found.to_pylist() == expected.to_pylist()

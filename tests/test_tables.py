@@ -77,9 +77,9 @@ def test_a_stop_before_publishing_changes_nothing(table, frame):
 
 
 def test_a_failing_task_changes_nothing(table, frame):
-    failing = frame(*START).selectExpr("ad", "day", "IF(ad = 'b', raise_error('lost'), 1) AS clicks")
+    clicks = "IF(ad = 'b', raise_error('lost'), 1) AS clicks"
     with pytest.raises(Exception, match="lost"):
-        table.overwrite(failing)
+        table.overwrite(frame(*START).selectExpr("ad", "day", clicks))
     assert rows_of(table.read()) == START
 
 
