@@ -8,6 +8,7 @@ from launchlens.functions.metrics import sums
 from launchlens.functions.names import named_creative
 from launchlens.functions.sqltext import exprs
 from launchlens.operators.components import connected_components
+from launchlens.operators.rows import join_totals
 from launchlens.runtime import stage
 
 NAMES = ("ad_name", "adset_name", "campaign_name")
@@ -96,4 +97,4 @@ def families(daily: DataFrame) -> DataFrame:
         "double(spend) AS family_spend",
         "launch AS family_launch",
     )
-    return alone.unionByName(linked.join(totals, "family").select(*alone.columns))
+    return alone.unionByName(join_totals(linked, totals, ["family"]).select(*alone.columns))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from launchlens.functions.metrics import finite, is_hit, ratio, roas, sums
 from launchlens.functions.sqltext import exprs, literal
 from launchlens.operators.cohorts import METRICS, window_days
+from launchlens.operators.rows import join_totals
 from launchlens.settings import WINDOW_DAYS, Settings
 
 SPEND_LIMITS = (25, 50, 100, 200, 400)
@@ -164,7 +165,7 @@ def first_week_versus_peers(days: DataFrame) -> DataFrame:
         )
     )
     spend, revenue = "coalesce(all_spend - own_spend, 0)", "coalesce(all_revenue - own_revenue, 0)"
-    return own.join(campaign, ["campaign_id", "first_spend_date"], "left").selectExpr(
+    return join_totals(own, campaign, ["campaign_id", "first_spend_date"]).selectExpr(
         "ad_id",
         "campaign_id",
         "first_spend_date",

@@ -119,8 +119,8 @@ def load_pages(run: Run) -> None:
 
 def backfill(run: Run) -> None:
     """Load a stretch of history and report on it window by window."""
-    window_days = run.args.window_days
-    report = loads.backfill(run.warehouse, run.reports, run.days, run.settings, window_days)
+    windows = (run.args.window_days, run.args.windows_per_write)
+    report = loads.backfill(run.warehouse, run.reports, run.days, run.settings, *windows)
     _show_calendar_report(report.orderBy("window_start"))
 
 
@@ -219,6 +219,7 @@ _OPTIONS: dict[str, dict] = {
     "--start": {**_DAY, "required": True},
     "--end": {**_DAY, "required": True},
     "--window-days": {"type": int, "default": loads.BACKFILL_WINDOW_DAYS},
+    "--windows-per-write": {"type": int, "help": "publish in steps (default: all at once)"},
     "--by-campaign": {"action": "store_true"},
     "--out": {"help": "a folder that does not exist yet"},
     "--since": {"metavar": "YYYY-MM-DD", "help": "first cohort week"},
@@ -249,7 +250,7 @@ _COMMANDS: dict[Callable[[Run], None], Sequence[str]] = {
     load_daily: (*_JOB, "--rolling-days"),
     load_all: _JOB,
     load_pages: _JOB,
-    backfill: (*_JOB, "--start", "--end", "--window-days"),
+    backfill: (*_JOB, "--start", "--end", "--window-days", "--windows-per-write"),
     restate: (*_JOB, "--days"),
     refresh: _JOB,
     grid: (*_JOB, "--by-campaign"),

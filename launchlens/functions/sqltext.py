@@ -35,6 +35,15 @@ def differs(left: str, right: str, names: Iterable[str]) -> str:
     return f"NOT ({' AND '.join(f'{left}.{name} <=> {right}.{name}' for name in names)})"
 
 
+def once(costly_struct: str) -> str:
+    """The fields of a struct as columns that are computed once per row.
+
+    Spark copies an ordinary column's expression into every filter on it. It cannot push a filter
+    through a generator.
+    """
+    return f"inline(array({costly_struct}))"
+
+
 def exprs(*texts: str) -> list[Column]:
     """SQL expressions as columns, for `agg`."""
     return [F.expr(text) for text in texts]

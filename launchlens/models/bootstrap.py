@@ -28,10 +28,11 @@ def roas_intervals(
     cohort = cohorts.columns
     block = f"pmod(xxhash64(ad_id), ceil(total_ads / {literal(block_ads)})) AS block"
     member = "struct(double(spend) AS spend, double(revenue) AS revenue)"
+    # There is at most one cohort per calendar week, which bounds the broadcast.
+    sized = spending.join(cohorts.hint("broadcast"), "cohort_week")
     # A block is few bytes but much work, so the partition count is fixed, not sized by bytes.
     blocks = (
-        spending.join(cohorts, "cohort_week")
-        .selectExpr("*", block)
+        sized.selectExpr("*", block)
         .repartition(shuffle_width(ads.sparkSession), "cohort_week", "block")
         .groupBy(*cohort, "block")
         .agg(*exprs(f"sort_array(collect_list({member})) AS members"))

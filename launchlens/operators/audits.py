@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from launchlens.functions.documents import read_json
 from launchlens.functions.parsing import to_count, to_day, to_money
-from launchlens.functions.sqltext import exprs
+from launchlens.functions.sqltext import exprs, once
 from launchlens.operators.cohorts import build_weeks
 from launchlens.operators.reports import (
     REPORT_VERSION,
@@ -18,7 +18,7 @@ from launchlens.operators.reports import (
     purchase_count,
     purchase_value,
 )
-from launchlens.operators.rows import conform, latest_per_key, null_non_finite
+from launchlens.operators.rows import conform, join_totals, latest_per_key, null_non_finite
 from launchlens.runtime import spread
 from launchlens.schemas import (
     ACTION_FIELDS,
@@ -67,8 +67,7 @@ def read_lines(
     members = [f"{name}: STRING" for name in fields]
     members += [f"{name}: {ACTION_LIST.simpleString()}" for name in lists]
     record = read_json("record_json", f"STRUCT<{', '.join(members)}>", (*fields, "value"))
-    # Behind a generator, later filters cannot be pushed down and parse the record again.
-    return spread(audit_rows, "line_id").selectExpr(*_LINE, f"inline(array({record}))")
+    return spread(audit_rows, "line_id").selectExpr(*_LINE, once(record))
 
 
 def _choose_metrics(lines: DataFrame, settings: Settings) -> DataFrame:
@@ -94,8 +93,7 @@ def settle_metrics(audit_rows: DataFrame, settings: Settings) -> DataFrame:
         .groupBy("frame_id")
         .agg(*exprs(*(f"count({name}) > 0 AS has_{name}" for name in _DERIVABLE)))
     )
-    # A join, unlike a window over the frame, lets adaptive execution split a very large frame.
-    return _choose_metrics(read_lines(audit_rows).join(stated, "frame_id"), settings)
+    return _choose_metrics(join_totals(read_lines(audit_rows), stated, ["frame_id"]), settings)
 
 
 def with_usable_key(lines: DataFrame) -> DataFrame:

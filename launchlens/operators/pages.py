@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from launchlens.functions.documents import read_json
-from launchlens.functions.sqltext import exprs
+from launchlens.functions.sqltext import exprs, once
 from launchlens.runtime import spread
 from launchlens.schemas import ACTION_FIELDS, ACTION_LIST, REPORT_FIELDS
 
@@ -13,8 +13,8 @@ _TEXTS = ", ".join(f"{name}: STRING" for name in REPORT_FIELDS)
 _LISTS = ", ".join(f"{name}: VARIANT" for name in ACTION_FIELDS)
 _WITH_ROWS = f"STRUCT<data: ARRAY<STRUCT<{_TEXTS}, {_LISTS}>>>"
 
-# Enough of a page to count its rows and see whether another page follows.
-_OUTLINE = "STRUCT<data: ARRAY<STRUCT<ad_id: STRING>>, paging: STRUCT<next: VARIANT>>"
+# Enough of a page to know that its rows can be read, count them and see whether more follow.
+_OUTLINE = f"STRUCT<data: ARRAY<STRUCT<{_LISTS}>>, paging: STRUCT<next: VARIANT>>"
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -23,18 +23,25 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
-    """Add `reason` (null if the page is readable), `row_count` and `has_next` to each page."""
-    outlined = pages.selectExpr(
-        "*", f"CASE WHEN http_status = 200 THEN {read_json('body', _OUTLINE)} END AS outline"
-    )
-    return outlined.selectExpr(
-        *pages.columns,
-        """CASE WHEN http_status IS NULL THEN 'no_response'
-                WHEN http_status <> 200 THEN 'http_error'
-                WHEN outline IS NULL THEN 'malformed_body' END AS reason""",
-        "coalesce(array_size(outline.data), 0) AS row_count",
-        """coalesce(schema_of_variant(outline.paging.next) = 'STRING'
-                    AND string(outline.paging.next) <> '', false) AS has_next""",
+    """Each page once, with `reason` (null if it is readable), `row_count` and `has_next`.
+
+    Only unreadable pages keep their `body`, so the bulk of the data is not shuffled.
+    """
+    outline = f"CASE WHEN http_status = 200 THEN {read_json('body', _OUTLINE)} END"
+    return (
+        spread(pages, "page_id")
+        .selectExpr("*", once(f"struct({outline} AS outline)"))
+        .selectExpr(
+            *(name for name in pages.columns if name != "body"),
+            "IF(outline IS NULL, body, NULL) AS body",
+            """CASE WHEN http_status IS NULL THEN 'no_response'
+                    WHEN http_status <> 200 THEN 'http_error'
+                    WHEN outline IS NULL THEN 'malformed_body' END AS reason""",
+            "coalesce(array_size(outline.data), 0) AS row_count",
+            """coalesce(schema_of_variant(outline.paging.next) = 'STRING'
+                        AND string(outline.paging.next) <> '', false) AS has_next""",
+        )
+        .distinct()
     )
 
 
@@ -62,7 +69,7 @@ def page_reports(pages: DataFrame) -> DataFrame:
 
 
 def pull_statuses(inspected: DataFrame) -> DataFrame:
-    """Assess each pull by its last attempt, given its distinct, inspected pages.
+    """Assess each pull by its last attempt, given its inspected pages.
 
     The status is 'failed' with an unreadable page, 'gap' unless the pages are numbered 1 to n,
     'unfinished' when the last page points to another, and otherwise 'complete'.
@@ -87,13 +94,10 @@ def pull_statuses(inspected: DataFrame) -> DataFrame:
     )
 
 
-def check_pulls(pages: DataFrame) -> DataFrame:
-    """`pull_statuses` of landed pages. Copies go after inspection, so no body is shuffled."""
-    return pull_statuses(inspect_pages(spread(pages, "page_id")).dropDuplicates(["page_id"]))
-
-
-def complete_pulls(inspected: DataFrame) -> DataFrame:
-    """The pages of the last attempt of every pull that arrived whole."""
+def complete_pulls(pages: DataFrame, inspected: DataFrame) -> DataFrame:
+    """The distinct pages of the last attempt of every pull that arrived whole."""
     whole = pull_statuses(inspected).where("status = 'complete'")
     attempts = whole.selectExpr("pull_id", "last_attempt AS attempt")
-    return inspected.join(attempts, ["pull_id", "attempt"], "left_semi")
+    # Bodies are joined by page, not by pull, so that a very long pull stays spread out.
+    wanted = inspected.join(attempts, ["pull_id", "attempt"], "left_semi")
+    return distinct_pages(pages).join(wanted.select("page_id"), "page_id", "left_semi")

@@ -32,7 +32,7 @@ def scan_insight_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_page_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which paged pulls arrived whole and which must be fetched again."""
-    return pages.check_pulls(read_table(spark, data_dir, "insight_pages"))
+    return pages.pull_statuses(pages.inspect_pages(read_table(spark, data_dir, "insight_pages")))
 
 
 def project_ad_daily(

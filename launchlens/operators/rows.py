@@ -70,6 +70,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return top_per_key(rows, key, newest_first, 1).drop("place")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join each row to the aggregated `totals` of its group, however large the group is.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
+    aggregate on the join key would reuse its partitioning, so the totals are dealt out afresh.
+    """
+    return rows.join(totals.hint("rebalance"), list(key), "left")
+
+
 def replace_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """`stored` after an upsert: an incoming row replaces the whole row of its key or is added."""
     untouched = stored.join(incoming.select(*key), list(key), "left_anti")

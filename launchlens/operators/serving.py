@@ -140,7 +140,8 @@ def answer_requests(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
         f"explode(sequence({first}, least({last}, {first} + {_WEEK_SLOTS - 1}))) AS week",
     )
     names = ("lower(campaign_name_at_launch) AS campaign", "lower(ad_name_at_launch) AS ad")
-    # An ad's weeks are summed before they meet the requests, and its matches stay in its partition.
+    # An ad has a few rows per cohort. They are summed before they meet the requests, and all its
+    # matches stay in one partition, so counting distinct ads needs no further shuffle.
     launches = (
         snapshot.repartition("ad_id")
         .groupBy(*exprs("ad_id", "cohort_week", *names))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from launchlens.operators.rows import calendar, stack_rows
 from launchlens.runtime import cached
 from launchlens.schemas import DAY_KEY
 from launchlens.settings import DateRange, Settings
+from launchlens.sources.files import Folder
 from launchlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,37 +45,38 @@ def count_outcomes(rows: DataFrame) -> LoadCounts:
 def load_reports(warehouse: Warehouse, rows: DataFrame, settings: Settings) -> LoadCounts:
     """Upsert the latest fact of each ad and day, and quarantine the reports that give none.
 
-    A load is authoritative: its facts replace stored rows however recent those are.
+    A load is authoritative: its facts replace stored rows however recent those are. Its counts
+    are returned, logged and kept in the warehouse's outputs.
     """
     wanted = reports.in_campaigns(rows, settings)
     counts = count_outcomes(wanted)
     warehouse.rejected_rows.insert_new(reports.rejected(wanted))
     warehouse.ad_daily.upsert(reports.winning_facts(wanted, settings))
+    Folder(warehouse.spark, warehouse.new_output_path("loads")).publish_text(
+        "counts.json", json.dumps(asdict(counts))
+    )
     log.info("Loaded %s", counts)
     return counts
 
 
-def load_range(
-    warehouse: Warehouse, rows: DataFrame, days: DateRange, settings: Settings
-) -> LoadCounts:
-    """Load the reports of `days`. Only the partitions of those days are read and rewritten."""
-    return load_reports(warehouse, reports.possibly_dated_in(rows, days), settings)
-
-
 def load_recent(
     warehouse: Warehouse, rows: DataFrame, settings: Settings, rolling_days: int = 1
 ) -> LoadCounts:
-    """Load yesterday, or the last `rolling_days` so that late conversions replace early figures."""
+    """Load yesterday, or the last `rolling_days` so that late conversions replace early figures.
+
+    The landed rows are scanned once, and only the partitions of those days are rewritten.
+    """
     if rolling_days < 1:
         raise ValueError(f"rolling_days must be positive, got {rolling_days}")
-    return load_range(warehouse, rows, settings.past_days(rolling_days), settings)
+    with cached(reports.possibly_dated_in(rows, settings.past_days(rolling_days))) as recent:
+        return load_reports(warehouse, recent, settings)
 
 
 def load_pages(warehouse: Warehouse, landed: DataFrame, settings: Settings) -> LoadCounts:
     """Load the last attempt of every pull that arrived whole, and quarantine unreadable pages."""
-    with cached(pages.inspect_pages(pages.distinct_pages(landed))) as inspected:
+    with cached(pages.inspect_pages(landed)) as inspected:
         warehouse.rejected_pages.insert_new(inspected.where("reason IS NOT NULL"))
-        with cached(pages.page_reports(pages.complete_pulls(inspected))) as rows:
+        with cached(pages.page_reports(pages.complete_pulls(landed, inspected))) as rows:
             return load_reports(warehouse, rows, settings)
 
 
@@ -83,16 +86,20 @@ def backfill(
     days: DateRange,
     settings: Settings,
     window_days: int = BACKFILL_WINDOW_DAYS,
+    windows_per_write: int | None = None,
 ) -> DataFrame:
     """Load a stretch of history and report what it did in each window of `window_days`.
 
-    All windows load in parallel and are published together, so a stopped backfill has loaded all
-    of them or none, and the window length only shapes the report.
+    Windows load in parallel and are published together, all of them or `windows_per_write` at a
+    time. So a stop never leaves part of a window, and the window length never changes the table.
+    A stopped backfill can be run again whole, or from the day after the last one it logged.
     """
     if window_days < 1:
         raise ValueError(f"window_days must be positive, got {window_days}")
     before = warehouse.ad_daily.read(days)
-    load_range(warehouse, rows, days, settings)
+    for stretch in days.split(window_days * (windows_per_write or max(days.day_count, 1))):
+        load_reports(warehouse, reports.possibly_dated_in(rows, stretch), settings)
+        log.info("Backfilled up to %s", stretch.last)
     fetched = reports.dated_in(reports.in_campaigns(rows, settings), days)
     tallies = _daily_tallies(fetched, before, warehouse.ad_daily.read(days))
     return _by_window(tallies, days, window_days)

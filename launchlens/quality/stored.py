@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from launchlens.functions.actions import action_list
 from launchlens.functions.dates import cohort_of
-from launchlens.functions.metrics import finite
-from launchlens.functions.sqltext import differs, literal
+from launchlens.functions.metrics import finite, sums
+from launchlens.functions.sqltext import differs, exprs, literal, once
 from launchlens.operators import reports
 from launchlens.runtime import spread
 from launchlens.schemas import DAY_KEY, WEEK_KEY
@@ -21,12 +21,11 @@ def list_mismatches(daily: DataFrame, settings: Settings) -> DataFrame:
     """The stored days whose purchases or revenue disagree with the lists kept beside them."""
     purchases = reports.purchase_count(settings, action_list("raw_actions"))
     revenue = reports.purchase_value(settings, action_list("raw_action_values"))
-    # Behind a generator, the filter cannot be pushed down and parse the lists a second time.
     recounted = spread(daily, *DAY_KEY).selectExpr(
         *DAY_KEY,
         "purchases",
         "revenue",
-        f"inline(array(struct({purchases} AS list_purchases, {revenue} AS list_revenue)))",
+        once(f"struct({purchases} AS list_purchases, {revenue} AS list_revenue)"),
     )
     differing = recounted.where("NOT (purchases <=> list_purchases AND revenue <=> list_revenue)")
     return differing.select(*DAY_KEY, "purchases", "list_purchases", "revenue", "list_revenue")
@@ -38,26 +37,33 @@ def snapshot_violations(snapshot: DataFrame, settings: Settings) -> DataFrame:
     bad_metric = " OR ".join(f"{figure} IS NULL" for figure in figures)
     expected_hit = f"""int(purchases >= {literal(settings.min_purchases)}
                            AND roas >= {literal(float(settings.min_roas))})"""
-    violations = {
-        "week_range": f"count_if(week_offset NOT BETWEEN 1 AND {WEEK_COUNT})",
-        "not_monday": "count_if(weekday(cohort_week) <> 0)",
-        "bad_metric": f"count_if({bad_metric})",
-        "wrong_hit": f"count_if(NOT ({bad_metric}) AND hit_bucket <> {expected_hit})",
-        "hit_cum_falls": "count_if(hit_cum < earlier_hit_cum)",
-        "several_cohorts": "count_if(several_cohorts)",
-        "empty_table": "bigint(count(*) = 0)",
+    broken_by = {
+        "week_range": f"week_offset NOT BETWEEN 1 AND {WEEK_COUNT}",
+        "not_monday": "weekday(cohort_week) <> 0",
+        "bad_metric": bad_metric,
+        "wrong_hit": f"NOT ({bad_metric}) AND hit_bucket <> {expected_hit}",
+        "hit_cum_falls": "hit_cum < earlier_hit_cum",
     }
-    lines = ", ".join(f"'{name}', checked_rows, {name}" for name in violations)
-    same_ad = "OVER (PARTITION BY ad_id)"
+    row_checks = (*broken_by, "several_cohorts")
+    lines = [f"'{name}', checked_rows, {name}" for name in (*row_checks, "empty_table")]
     earlier_weeks = """OVER (PARTITION BY ad_id, cohort_week ORDER BY week_offset
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    return (
-        snapshot.selectExpr(
-            "*", f"min(cohort_week) {same_ad} < max(cohort_week) {same_ad} AS several_cohorts"
+    per_ad = (
+        snapshot.selectExpr("*", f"max(hit_cum) {earlier_weeks} AS earlier_hit_cum")
+        .groupBy("ad_id")
+        .agg(
+            *exprs(
+                "count(*) AS checked_rows",
+                *(f"count_if({broken}) AS {name}" for name, broken in broken_by.items()),
+                "IF(min(cohort_week) < max(cohort_week), count(*), 0) AS several_cohorts",
+            )
         )
-        .selectExpr("*", f"max(hit_cum) {earlier_weeks} AS earlier_hit_cum")
-        .selectExpr("count(*) AS checked_rows", *(f"{n} AS {c}" for c, n in violations.items()))
-        .selectExpr(f"stack({len(violations)}, {lines}) AS (check_name, checked_rows, violations)")
+    )
+    totals = per_ad.selectExpr(
+        *sums("checked_rows", *row_checks), "bigint(count(*) = 0) AS empty_table"
+    )
+    return totals.selectExpr(
+        f"stack({len(lines)}, {', '.join(lines)}) AS (check_name, checked_rows, violations)"
     )
 
 

@@ -22,6 +22,18 @@ class DateRange:
     def day_count(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 
+    def split(self, length: int) -> list[DateRange]:
+        """Adjacent ranges of `length` days from the start, the last one clipped."""
+        if length < 1:
+            raise ValueError(f"A range cannot be split into parts of {length} days")
+        return [
+            DateRange(
+                self.first + timedelta(start),
+                self.first + timedelta(min(start + length, self.day_count) - 1),
+            )
+            for start in range(0, self.day_count, length)
+        ]
+
     def covers(self, day: str) -> str:
         """SQL condition that the date expression `day` lies in the range."""
         return f"({day} >= DATE'{self.first}' AND {day} <= DATE'{self.last}')"

@@ -35,6 +35,9 @@ PERIODS: Mapping[str, Callable[[date], date]] = {
     "month": lambda day: day.replace(day=1),
 }
 
+# The most writes that one partition consists of.
+MAX_WRITES = 32
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -150,16 +153,25 @@ class Table:
         self._write(contents, rows, replacing=contents.partitions)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add the `rows`, one per key, whose key is not stored yet. Nothing is rewritten."""
-        contents = self._contents()
-        if not contents.number and self._seed is None:
-            self._write(contents, rows, replacing=())
+        """Add the `rows`, one per key, whose key is not stored yet.
+
+        Stored files stay in place, except that a partition made of many small writes is merged.
+        """
+        if self._is_blank():
+            self.overwrite(rows)
             return
         self.create_if_absent()
         contents = self._contents()
-        if labels := self._labels(contents, rows):
+        with cached(rows):
+            labels = self._labels(contents, rows)
+            if not labels:
+                return
             unseen = rows.join(self._scan(contents, labels), list(self.spec.key), "left_anti")
-            self._write(contents, unseen, replacing=())
+            crowded = [
+                label for label in labels if len(contents.partitions.get(label, ())) >= MAX_WRITES
+            ]
+            merged = self._conform(unseen).unionByName(self._scan(contents, crowded))
+            self._write(contents, merged, replacing=crowded)
 
     def upsert(self, rows: DataFrame) -> None:
         """Let each of `rows`, one per key, replace the stored row of its key or be inserted."""
@@ -169,7 +181,7 @@ class Table:
 
     def replace_matching(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the rows equal to a row of `keys` in all its columns, and add `rows` instead."""
-        if not self.exists() and self._seed is None:
+        if self._is_blank():
             self.overwrite(rows)
             return
         with cached(keys), cached(rows):
@@ -190,6 +202,9 @@ class Table:
         if labels or not contents.number:
             self._write(contents, change(self._scan(contents, labels)), replacing=labels)
 
+    def _is_blank(self) -> bool:
+        return self._seed is None and not self.exists()
+
     def _contents(self) -> Contents:
         """The current state; number 0 stands for the unwritten table."""
         return Contents.newest(self._folder) or Contents(0, self._new_period, {})

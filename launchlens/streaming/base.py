@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from launchlens.operators.reports import latest_facts
+from launchlens.runtime import cached
 from launchlens.settings import Settings
 from launchlens.sources.inputs import stream_table
 from launchlens.sources.tables import Table
@@ -66,3 +68,11 @@ def merge_latest(table: Table, facts: DataFrame) -> None:
     table.rewrite(
         facts, lambda stored: latest_facts(facts.select(*stored.columns).unionByName(stored))
     )
+
+
+def resummarize(
+    output: Table, state: Table, touched: DataFrame, summarize: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the `touched` days or windows of `output` by a new summary of their `state` rows."""
+    with cached(touched.distinct()) as keys:
+        output.replace_matching(keys, summarize(state.read_matching(keys)))

@@ -46,11 +46,11 @@ class PageStream(DailyStream):
         return landed
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        landed = pages.distinct_pages(batch)
-        unreadable = pages.inspect_pages(landed).where("reason IS NOT NULL")
+        unreadable = pages.inspect_pages(batch).where("reason IS NOT NULL")
         self.warehouse.rejected_pages.insert_new(unreadable)
-        with cached(reports.in_campaigns(pages.page_reports(landed), self.settings)) as rows:
-            self._load(rows)
+        rows = pages.page_reports(pages.distinct_pages(batch))
+        with cached(reports.in_campaigns(rows, self.settings)) as wanted:
+            self._load(wanted)
 
 
 class SnapshotStream(DailyStream):

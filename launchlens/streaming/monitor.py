@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from launchlens.functions.dates import utc_day
@@ -11,7 +13,7 @@ from launchlens.runtime import cached
 from launchlens.schemas import FLAG, INSTANT, LONG, TEXT, schema_of
 from launchlens.sources.inputs import read_table
 from launchlens.sources.tables import Table, TableSpec
-from launchlens.streaming.base import StreamJob
+from launchlens.streaming.base import StreamJob, resummarize
 
 _WINDOW_MICROS = 10 * 60 * 1_000_000
 _WINDOW_START = (
@@ -100,6 +102,5 @@ class LoadMonitorStream(StreamJob):
         )
         with cached(counted) as deliveries:
             delivered.insert_new(deliveries)
-            windows = deliveries.select("window_start").distinct()
-            volumes = window_volumes(delivered.read_matching(windows), load_runs)
-            self.output.replace_matching(windows, volumes)
+            volumes = partial(window_volumes, load_runs=load_runs)
+            resummarize(self.output, delivered, deliveries.select("window_start"), volumes)

@@ -11,7 +11,7 @@ from launchlens.runtime import cached
 from launchlens.schemas import DAY_KEY, DOUBLE, INSTANT, LONG, pick
 from launchlens.sources.tables import Table, TableSpec
 from launchlens.sources.warehouse import AD_DAILY
-from launchlens.streaming.base import StreamJob
+from launchlens.streaming.base import StreamJob, resummarize
 
 REPORTED_FIGURES = TableSpec(
     name="reported_figures",
@@ -72,5 +72,4 @@ class RestatementStream(StreamJob):
         seen = self.warehouse.table(REPORTED_FIGURES)
         with cached(batch.distinct()) as facts:
             seen.insert_new(facts)
-            days = facts.select("date_start").distinct()
-            self.output.replace_matching(days, revised_days(seen.read_matching(days)))
+            resummarize(self.output, seen, facts.select("date_start"), revised_days)

@@ -12,7 +12,7 @@ from launchlens.runtime import cached
 from launchlens.schemas import DATE, DAY_KEY, DOUBLE, LONG, TEXT, pick, schema_of
 from launchlens.sources.tables import Table, TableSpec
 from launchlens.sources.warehouse import AD_DAILY
-from launchlens.streaming.base import StreamJob, merge_latest
+from launchlens.streaming.base import StreamJob, merge_latest, resummarize
 
 CONTRIBUTIONS = TableSpec(
     name="campaign_contributions",
@@ -67,5 +67,4 @@ class CampaignTotalsStream(StreamJob):
         latest = self.warehouse.table(CONTRIBUTIONS)
         with cached(batch) as facts:
             merge_latest(latest, facts)
-            days = facts.select("date_start").distinct()
-            self.output.replace_matching(days, campaign_days(latest.read_matching(days)))
+            resummarize(self.output, latest, facts.select("date_start"), campaign_days)

@@ -21,10 +21,11 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
@@ -60,3 +61,18 @@ def empty_dir(tmp_path_factory):
 def warehouse(spark, inputs, tmp_path):
     """A day-partitioned warehouse that starts from `inputs`."""
     return Warehouse(spark, str(tmp_path / "warehouse"), inputs.dir)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change `spark.sql.` settings, named without that prefix, until the test ends."""
+    previous = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            previous.setdefault(f"spark.sql.{name}", spark.conf.get(f"spark.sql.{name}"))
+            spark.conf.set(f"spark.sql.{name}", value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)

@@ -23,10 +23,8 @@ def evaluate(spark, texts, *expressions):
 
 
 @pytest.fixture(params=["true", "false"])
-def any_ansi_mode(request, spark):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+def any_ansi_mode(request, configure):
+    configure({"ansi.enabled": request.param})
 
 
 def test_numbers_agree_with_exact_arithmetic(spark, any_ansi_mode):

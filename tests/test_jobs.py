@@ -56,6 +56,8 @@ def test_a_daily_load_upserts_quarantines_counts_and_repeats(spark, inputs, ware
     (loaded,) = warehouse.ad_daily.read().where("ad_id = 'a'").toArrow().to_pylist()
     assert json.loads(loaded["raw_actions"]) == actions("2", None)
     assert loaded["updated_at"] == FETCHED
+    kept = Path(warehouse.root).glob("outputs/loads/*/counts.json")
+    assert [LoadCounts(**json.loads(path.read_text())) for path in kept] == [counts] * 2
 
 
 def test_only_whole_pulls_load_and_lists_keep_their_extra_keys(spark, inputs, warehouse):
@@ -92,6 +94,17 @@ def test_backfill_clips_its_last_window_and_resumes(spark, inputs, warehouse):
     assert rows_of(warehouse.ad_daily.read()) == table
 
 
+def test_a_backfill_in_steps_keeps_its_finished_windows(spark, inputs, warehouse):
+    rows = [landed_row(n, day=on_day(n)) for n in range(6)]
+    reports = read_reports(spark, inputs.land("raw_insights", rows).dir)
+    arguments = (warehouse, reports, DateRange(MONDAY, on_day(4)), DEFAULTS)
+    with stop_at("ad_daily", passing=1), pytest.raises(Stopped):
+        loads.backfill(*arguments, window_days=3, windows_per_write=1)
+    assert rows_of(warehouse.ad_daily.read(), "source_id") == [(0,), (1,), (2,)]
+    resumed = loads.backfill(*arguments, window_days=3, windows_per_write=1)
+    assert rows_of(resumed, "window_start", "stored_rows") == [(MONDAY, 3), (on_day(3), 2)]
+
+
 def test_a_backfill_that_starts_after_its_end_loads_nothing(spark, inputs, warehouse):
     reports = read_reports(spark, inputs.land("raw_insights", [landed_row(1, day=MONDAY)]).dir)
     assert loads.backfill(warehouse, reports, DateRange(on_day(1), MONDAY), DEFAULTS).isEmpty()

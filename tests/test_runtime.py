@@ -15,7 +15,8 @@ def _session_on(master, settings):
 
 def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
     staged = runtime.stage(spark.range(3), "numbers")
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
+    shared = runtime.shared_folder(spark).removeprefix("file:")
+    assert all(shared in path for path in staged.inputFiles())
     assert staged.count() == 3
 
 

@@ -15,11 +15,9 @@ from tests.comparing import QUERIES, plan_of, rows_of, run_sql, sql_for
 
 
 @pytest.fixture
-def many_slices(spark):
+def many_slices(configure):
     """Keep small shuffles from being merged into one partition."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"adaptive.coalescePartitions.enabled": "false"})
 
 
 def test_positions_and_running_sums_carry_across_slices(spark, many_slices):

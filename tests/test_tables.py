@@ -62,6 +62,15 @@ def test_inserting_keeps_stored_rows(table, frame):
     assert rows_of(table.read()) == [*START, ("c", MONDAY, 5)]
 
 
+def test_many_small_inserts_are_merged(table, frame, monkeypatch):
+    monkeypatch.setattr("launchlens.sources.tables.MAX_WRITES", 2)
+    added = [(ad, LATER, 1) for ad in "cdef"]
+    for row in added:
+        table.insert_new(frame(row))
+    assert rows_of(table.read()) == START + added
+    assert len(table.read(DateRange(LATER)).inputFiles()) == 1
+
+
 def test_a_partition_that_loses_all_rows_ends_up_empty(table, frame):
     moved = frame(("a", on_day(1), 1))
     table.replace_matching(moved.select("ad"), moved)
