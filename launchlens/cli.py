@@ -18,7 +18,7 @@ from launchlens.operators import dashboard
 from launchlens.operators.serving import ReadFilter
 from launchlens.plans import extracts, loads, snapshots
 from launchlens.runtime import start_session
-from launchlens.settings import DateRange, Settings
+from launchlens.settings import ALL_DAYS, DateRange, Settings
 from launchlens.sources.inputs import read_table
 from launchlens.sources.tables import PERIODS
 from launchlens.sources.views import read_reports
@@ -87,7 +87,7 @@ class Run:
 
 def _show_calendar_report(report: DataFrame) -> None:
     """Print all of a report that has at most one line per calendar day."""
-    report.show(DateRange().day_count, truncate=False)
+    report.show(ALL_DAYS.day_count, truncate=False)
 
 
 def init(run: Run) -> None:

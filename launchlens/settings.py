@@ -39,6 +39,9 @@ class DateRange:
         return f"({day} >= DATE'{self.first}' AND {day} <= DATE'{self.last}')"
 
 
+ALL_DAYS = DateRange()
+
+
 @dataclass(frozen=True)
 class Settings:
     """What a run looks at and what it calls a hit.

@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.schemas import INPUT_TABLES
+from launchlens.settings import ALL_DAYS, DateRange
 from launchlens.sources.files import Folder
 from launchlens.sources.tables import Contents, read_folders
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, needed: DateRange = ALL_DAYS
+) -> DataFrame:
     """An input table, file or folder, read with its declared schema.
 
-    Where `data_dir` is also a warehouse, the table that its jobs maintain takes precedence.
+    Where `data_dir` is also a warehouse, the table that its jobs maintain takes precedence, and
+    its partitions outside the `needed` days are left out.
     """
     folder = Folder(spark, f"{data_dir}/{name}")
-    maintained = Contents.newest(folder)
-    paths = maintained.paths(folder) if maintained else [f"{data_dir}/{name}.parquet"]
+    if maintained := Contents.newest(folder):
+        paths = maintained.paths(folder, maintained.labels_in(needed))
+    else:
+        paths = [f"{data_dir}/{name}.parquet"]
     return read_folders(spark, paths, INPUT_TABLES[name])
 
 

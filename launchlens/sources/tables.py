@@ -75,6 +75,11 @@ class Contents:
         text = json.dumps(asdict(self), sort_keys=True)
         folder.publish_text(f"contents/{self.number:08d}.json", text)
 
+    def labels_in(self, days: DateRange) -> list[str]:
+        """The partitions that can hold rows dated in `days`."""
+        first, last = str(PERIODS[self.period](days.first)), str(days.last)
+        return [label for label in self.partitions if first <= label <= last]
+
     def paths(self, folder: Folder, labels: Iterable[str] | None = None) -> list[str]:
         """The data folders of the named partitions, or of all."""
         return [
@@ -132,9 +137,7 @@ class Table:
         contents = self._contents()
         if days is None:
             return self._scan(contents, contents.partitions)
-        first, last = str(PERIODS[contents.period](days.first)), str(days.last)
-        wanted = [label for label in contents.partitions if first <= label <= last]
-        return self._scan(contents, wanted).where(days.covers(self.spec.day))
+        return self._scan(contents, contents.labels_in(days)).where(days.covers(self.spec.day))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows equal to a row of `keys` in all its columns, which must include the date."""

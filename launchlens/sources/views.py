@@ -16,7 +16,7 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_scanned_days(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The stored daily rows that cohorts are built from."""
-    return cohorts.scan_days(read_table(spark, data_dir, "ad_daily"), settings)
+    return cohorts.scan_days(read_table(spark, data_dir, "ad_daily", settings.scan_range), settings)
 
 
 def read_window_days(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -26,7 +26,7 @@ def read_window_days(spark: SparkSession, data_dir: str, settings: Settings) ->
 
 def read_ad_weeks(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Ad-weeks built from the stored daily rows, with exact money."""
-    return cohorts.ad_weeks(read_table(spark, data_dir, "ad_daily"), settings)
+    return cohorts.build_weeks(read_scanned_days(spark, data_dir, settings), settings)
 
 
 def read_ad_outcomes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
