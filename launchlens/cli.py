@@ -19,7 +19,7 @@ from launchlens.operators.serving import ReadFilter
 from launchlens.plans import extracts, loads, snapshots
 from launchlens.runtime import start_session
 from launchlens.settings import ALL_DAYS, DateRange, Settings
-from launchlens.sources.inputs import read_table
+from launchlens.sources.inputs import read_page_files, read_table
 from launchlens.sources.tables import PERIODS
 from launchlens.sources.views import read_reports
 from launchlens.sources.warehouse import Warehouse
@@ -113,7 +113,10 @@ def load_all(run: Run) -> None:
 
 def load_pages(run: Run) -> None:
     """Load the paged pulls that arrived whole into the daily table."""
-    pages = read_table(run.spark, run.args.data, "insight_pages")
+    if run.args.page_files:
+        pages = read_page_files(run.spark, run.args.page_files)
+    else:
+        pages = read_table(run.spark, run.args.data, "insight_pages")
     print(loads.load_pages(run.warehouse, pages, run.settings))
 
 
@@ -170,7 +173,10 @@ def export_launch_days(run: Run) -> None:
 def stream(run: Run) -> None:
     """Run a streaming job until the landed files are loaded, or for good with --every."""
     job = STREAMS[run.args.job](run.warehouse, run.args.data, run.settings)
-    job.start(run.args.every, run.args.files_per_batch).awaitTermination()
+    if run.args.every:
+        job.start(run.args.every, run.args.files_per_batch).awaitTermination()
+    else:
+        job.drain(run.args.files_per_batch)
 
 
 def superseded(run: Run) -> None:
@@ -216,6 +222,7 @@ _OPTIONS: dict[str, dict] = {
     "--period": {"choices": PERIODS, "default": "day", "help": "partition width of new tables"},
     "--rolling-days": {"type": int, "default": 1, "help": "days to load, ending yesterday"},
     "--days": {"type": int, "default": loads.ROLLING_DAYS, "help": "days to reload"},
+    "--page-files": {"help": "read <folder>/<pull>/<page number>.json instead of insight_pages"},
     "--start": {**_DAY, "required": True},
     "--end": {**_DAY, "required": True},
     "--window-days": {"type": int, "default": loads.BACKFILL_WINDOW_DAYS},
@@ -249,7 +256,7 @@ _COMMANDS: dict[Callable[[Run], None], Sequence[str]] = {
     daily_job: (*_JOB, "--rolling-days"),
     load_daily: (*_JOB, "--rolling-days"),
     load_all: _JOB,
-    load_pages: _JOB,
+    load_pages: (*_JOB, "--page-files"),
     backfill: (*_JOB, "--start", "--end", "--window-days", "--windows-per-write"),
     restate: (*_JOB, "--days"),
     refresh: _JOB,

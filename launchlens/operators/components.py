@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for salt in count():
         merged = stage_for_passes(_merge_targets(edges, salt), "merges")
         merges.append(merged)
-        edges = stage_for_passes(_contract(edges, merged), "edges")
+        edges = stage_for_passes(_merged_edges(edges, merged), "edges")
         if edges.isEmpty():
             break
     labels = merges.pop()
@@ -46,7 +46,7 @@ def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merged: DataFrame) -> DataFrame:
     # Nodes and edges are about equally many, so neither side is worth broadcasting.
     return (
         edges.join(merged.toDF("a", "x").hint("merge"), "a")

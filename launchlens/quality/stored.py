@@ -27,7 +27,8 @@ def list_mismatches(daily: DataFrame, settings: Settings) -> DataFrame:
         "revenue",
         once(f"struct({purchases} AS list_purchases, {revenue} AS list_revenue)"),
     )
-    differing = recounted.where("NOT (purchases <=> list_purchases AND revenue <=> list_revenue)")
+    agrees = "purchases = list_purchases AND revenue = list_revenue"
+    differing = recounted.where(f"({agrees}) IS NOT TRUE")
     return differing.select(*DAY_KEY, "purchases", "list_purchases", "revenue", "list_revenue")
 
 

@@ -32,6 +32,25 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return bool(landed or Contents.newest(Folder(spark, f"{data_dir}/{name}")))
 
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses saved as `<folder>/<pull>/<page number>.json`, in the shape of `insight_pages`.
+
+    Ids are hashes of the paths and the fetch time is the file's. A file without a page number in
+    its name is page 0, which leaves its pull incomplete.
+    """
+    number = r"regexp_extract(path, r'(\d+)\.json\z')"
+    files = spark.read.load(f"{folder}/*/", format="binaryFile", pathGlobFilter="*.json")
+    return files.selectExpr(
+        "xxhash64(path, modificationTime) AS page_id",
+        r"xxhash64(regexp_replace(path, r'[^/]*\z', '')) AS pull_id",
+        "1 AS attempt",
+        f"coalesce(try_cast({number} AS INT), 0) AS page_no",
+        "modificationTime AS fetched_at",
+        "200 AS http_status",
+        "string(content) AS body",
+    )
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -56,6 +56,20 @@ def test_the_other_ways_of_loading(inputs, run, tmp_path):
     assert (tmp_path / "audit/ad_weeks/_SUCCESS").exists()
 
 
+def test_saved_responses_load_when_their_pull_is_whole(run, tmp_path):
+    saved = {
+        "whole/page-1.json": {"data": [report("a", ad_name="Crème")], "paging": {"next": "more"}},
+        "whole/page-2.json": {"data": [report("b")]},
+        "partial/2.json": {"data": [report("c")]},
+    }
+    for name, body in saved.items():
+        path = tmp_path / "responses" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(json.dumps(body, indent=1, ensure_ascii=False), encoding="utf-8")
+    assert "total=2, sent=2" in run("load-pages", "--page-files", tmp_path / "responses")
+    assert "Crème" in run("query", "scan_table")
+
+
 def test_a_failed_check_is_an_exit_status(run):
     assert "No daily rows" in run("refresh", status=1)
 
