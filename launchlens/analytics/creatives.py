@@ -74,22 +74,9 @@ def families(daily: DataFrame) -> DataFrame:
         "creative-uses",
     )
     renames = uses.where("creative <> anchor").selectExpr("anchor AS a", "creative AS b")
-    groups = connected_components(renames).toDF("anchor", "component")
     ads = uses.groupBy("ad_id", "anchor").agg(*exprs(*sums("spend"), "min(launch) AS launch"))
-
-    linked = (
-        ads.where("anchor IS NOT NULL")
-        .join(groups, "anchor", "left")
-        .selectExpr("ad_id", "spend", "launch", "coalesce(component, anchor) AS family")
-    )
-    totals = linked.groupBy("family").agg(
-        *exprs(
-            "min(ad_id) AS family_id",
-            "count(*) AS family_ads",
-            "double(sum(spend)) AS family_spend",
-            "min(launch) AS family_launch",
-        )
-    )
+    named = ads.where("anchor IS NOT NULL")
+    by_anchor = _family_totals(named, connected_components(renames).toDF("anchor", "component"))
     alone = ads.where("anchor IS NULL").selectExpr(
         "ad_id",
         "ad_id AS family_id",
@@ -97,4 +84,24 @@ def families(daily: DataFrame) -> DataFrame:
         "double(spend) AS family_spend",
         "launch AS family_launch",
     )
-    return alone.unionByName(join_totals(linked, totals, ["family"]).select(*alone.columns))
+    return alone.unionByName(join_totals(named, by_anchor, ["anchor"]).select(*alone.columns))
+
+
+def _family_totals(ads: DataFrame, components: DataFrame) -> DataFrame:
+    """For each creative that ads hang on, the figures of its whole family."""
+    anchors = (
+        ads.groupBy("anchor")
+        .agg(*exprs("min(ad_id) AS id", "count(*) AS ads", *sums("spend"), "min(launch) AS launch"))
+        .join(components, "anchor", "left")
+        .selectExpr("*", "coalesce(component, anchor) AS family")
+    )
+    members = stage(anchors, "family-members")
+    totals = members.groupBy("family").agg(
+        *exprs(
+            "min(id) AS family_id",
+            "sum(ads) AS family_ads",
+            "double(sum(spend)) AS family_spend",
+            "min(launch) AS family_launch",
+        )
+    )
+    return join_totals(members.select("anchor", "family"), totals, ["family"])

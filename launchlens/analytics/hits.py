@@ -13,9 +13,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchlens.functions.dates import finished_weeks
-from launchlens.functions.metrics import FIGURES, pays, percent, ratio, ratio_or_zero, roas, sums
+from launchlens.functions.metrics import (
+    FIGURES,
+    METRICS,
+    pays,
+    percent,
+    ratio,
+    ratio_or_zero,
+    roas,
+    sums,
+)
 from launchlens.functions.sqltext import exprs, literal
-from launchlens.operators.cohorts import METRICS
 from launchlens.operators.ranking import number_rows
 from launchlens.operators.rows import stack_rows, top_per_key
 from launchlens.settings import WEEKS

@@ -6,14 +6,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.functions.metrics import finite, is_hit, ratio, roas, sums
-from launchlens.functions.sqltext import exprs, literal
-from launchlens.operators.cohorts import METRICS, window_days
-from launchlens.operators.rows import join_totals
+from launchlens.functions.metrics import (
+    METRICS,
+    doubles,
+    finite,
+    hits_in_any_week,
+    ratio,
+    roas,
+    sums,
+)
+from launchlens.functions.sqltext import array_of, exprs, literal
+from launchlens.operators.cohorts import window_days
+from launchlens.operators.rows import join_totals, stack_rows
 from launchlens.settings import WINDOW_DAYS, Settings
 
 SPEND_LIMITS = (25, 50, 100, 200, 400)
@@ -39,6 +48,31 @@ def payback(window: DataFrame) -> DataFrame:
     )
 
 
+def return_curves(window: DataFrame, run_date: date) -> DataFrame:
+    """Each cohort's running spend, revenue and return on every day since launch.
+
+    A curve ends at the age that the cohort's youngest ad has completed, so each of its points
+    covers all ads and cohorts can be compared at equal age.
+    """
+    so_far = "OVER (PARTITION BY cohort_week ORDER BY age_days)"
+    completed = f"datediff({literal(run_date)}, max(last_launch) OVER (PARTITION BY cohort_week))"
+    ages = window.groupBy("cohort_week", "age_days").agg(
+        *exprs("max(first_spend_date) AS last_launch", *sums("spend", "revenue"))
+    )
+    return (
+        ages.selectExpr(
+            "cohort_week",
+            f"sequence(age_days, lead(age_days, 1, {WINDOW_DAYS}) {so_far} - 1) AS until_next",
+            f"{completed} AS completed_days",
+            f"sum(spend) {so_far} AS spend",
+            f"sum(revenue) {so_far} AS revenue",
+        )
+        .selectExpr("*", "explode(until_next) AS age_days")
+        .where("age_days < completed_days")
+        .selectExpr("cohort_week", "age_days", *doubles("spend", "revenue"), f"{roas()} AS roas")
+    )
+
+
 def click_rate_trends(window: DataFrame, min_points: int = 5) -> DataFrame:
     """Per ad, the least-squares line of click-through rate on days since launch."""
     return (
@@ -60,38 +94,34 @@ def stop_rule_outcomes(
     window: DataFrame, settings: Settings, limits: Sequence[int] = SPEND_LIMITS
 ) -> DataFrame:
     """For each limit, the effect of stopping ads that have spent that much without a purchase."""
-    running = window.selectExpr(
-        "*", *(f"sum({name}) {_SO_FAR} AS running_{name}" for name in METRICS)
+
+    def stopping_at(limit: int) -> str:
+        """What follows an ad's stop day; null if it has none."""
+        stops = f"FILTER (WHERE running_spend >= {literal(limit)} AND running_purchases <= 0)"
+        return f"""struct({literal(limit)} AS spend_limit,
+                          sum(spend) - min_by(running_spend, age_days) {stops} AS saved,
+                          sum(revenue) - min_by(running_revenue, age_days) {stops} AS lost)"""
+
+    rules = f"array({', '.join(map(stopping_at, limits))}) AS rules"
+    ads = (
+        window.selectExpr("*", *(f"sum({name}) {_SO_FAR} AS running_{name}" for name in METRICS))
+        .groupBy("ad_id")
+        .agg(*exprs(f"{hits_in_any_week(settings)} AS hit", rules))
+        .selectExpr("ad_id", "hit", "inline(rules)")
     )
-    stop_days = [
-        f"""min(IF(running_spend >= {literal(limit)} AND running_purchases <= 0, age_days, NULL))
-            {_SO_FAR} AS stop_day_{n}"""
-        for n, limit in enumerate(limits)
-    ]
-    per_week, per_ad, lines = [], [], []
-    for n, limit in enumerate(limits):
-        per_week += [
-            f"count(stop_day_{n}) AS stopped_{n}",
-            f"sum(IF(age_days > stop_day_{n}, spend, 0)) AS saved_{n}",
-            f"sum(IF(age_days > stop_day_{n}, revenue, 0)) AS lost_{n}",
-        ]
-        per_ad += sums(f"stopped_{n}", f"saved_{n}", f"lost_{n}")
-        lines.append(
-            f"""struct({literal(limit)} AS spend_limit,
-                       count(*) AS total_ads,
-                       count_if(stopped_{n} > 0) AS stopped_ads,
-                       count_if(stopped_{n} > 0 AND hit) AS stopped_hits,
-                       double(coalesce(sum(saved_{n}), 0)) AS saved_spend,
-                       double(coalesce(sum(lost_{n}), 0)) AS lost_revenue)"""
-        )
+    every_limit = window.sparkSession.sql(f"SELECT explode({array_of(limits)}) AS spend_limit")
     return (
-        running.selectExpr("*", *stop_days)
-        .groupBy("ad_id", "week_offset")
-        .agg(*exprs(*sums(*METRICS), *per_week))
-        .groupBy("ad_id")
-        .agg(*exprs(f"bool_or({is_hit(settings)}) AS hit", *per_ad))
-        .selectExpr(f"array({', '.join(lines)}) AS lines")
-        .selectExpr("inline(lines)")
+        stack_rows(every_limit, ads)
+        .groupBy("spend_limit")
+        .agg(
+            *exprs(
+                "count(ad_id) AS total_ads",
+                "count(saved) AS stopped_ads",
+                "count(saved) FILTER (WHERE hit) AS stopped_hits",
+                "double(coalesce(sum(saved), 0)) AS saved_spend",
+                "double(coalesce(sum(lost), 0)) AS lost_revenue",
+            )
+        )
     )
 
 

@@ -69,6 +69,13 @@ def days_to_payback(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return lifecycle.payback(read_window_days(spark, data_dir, settings))
 
 
+def cohort_return_curve(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Follow each cohort's running return day by day, to compare cohorts at equal age."""
+    return lifecycle.return_curves(read_window_days(spark, data_dir, settings), settings.run_date)
+
+
 def ctr_fatigue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how fast each ad's click-through rate wears off in its first four weeks."""
     return lifecycle.click_rate_trends(read_window_days(spark, data_dir, settings))

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from launchlens.functions.metrics import FIGURES, doubles, ratio, roas, sums
+from launchlens.functions.metrics import FIGURES, METRICS, doubles, ratio, roas, sums
 from launchlens.functions.sqltext import exprs, literal
-from launchlens.operators.cohorts import METRICS
 
 
 def trailing_campaign_returns(daily: DataFrame) -> DataFrame:

@@ -91,6 +91,13 @@ SELECT ad_id, first_spend_date, payback_day,
        (sum(revenue) - sum(spend))::DOUBLE AS net_return
 FROM paid GROUP BY 1, 2, 3"""
 
+COHORT_RETURN_CURVE_SQL = f"""
+WITH {core.COHORTS}
+SELECT cohort_week, n::INT AS age_days, sum(spend)::DOUBLE AS spend,
+       sum(revenue)::DOUBLE AS revenue, {core.roas("sum(revenue)", "sum(spend)")} AS roas
+FROM kept JOIN range(28) AS numbers(n) ON kept.age_days <= n
+GROUP BY cohort_week, n HAVING max(first_spend_date) + n::INT < DATE '2025-11-23'"""
+
 CTR_FATIGUE_SQL = f"""
 WITH {core.COHORTS}
 SELECT ad_id, count(*)::INT AS point_count, avg(ctr) AS mean_ctr,

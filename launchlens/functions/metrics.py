@@ -9,9 +9,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 from launchlens.functions.sqltext import literal
-from launchlens.settings import Settings
+from launchlens.settings import WEEKS, Settings
 
-# The three summed metrics in their output types.
+# The metrics that the cohort model sums, and the same in their output types.
+METRICS = ("spend", "purchases", "revenue")
 FIGURES = ("double(spend) AS spend", "purchases", "double(revenue) AS revenue")
 
 
@@ -45,10 +46,21 @@ def pays(min_roas: Decimal, revenue: str = "revenue", spend: str = "spend") -> s
     return f"({spend} > 0 AND {revenue} >= {literal(Decimal(str(min_roas)))} * {spend})"
 
 
-def is_hit(settings: Settings, purchases: str = "purchases", revenue: str = "revenue") -> str:
+def is_hit(
+    settings: Settings, spend: str = "spend", purchases: str = "purchases", revenue: str = "revenue"
+) -> str:
     """True when one week's sums meet both hit thresholds."""
     enough = f"{purchases} >= {literal(settings.min_purchases)}"
-    return f"({enough} AND {pays(settings.min_roas, revenue)})"
+    return f"({enough} AND {pays(settings.min_roas, revenue, spend)})"
+
+
+def hits_in_any_week(settings: Settings) -> str:
+    """An aggregate over one ad's days that is true when one of its weeks is a hit."""
+
+    def week_sums(week: int) -> list[str]:
+        return [f"sum(IF(week_offset = {week}, {name}, 0))" for name in METRICS]
+
+    return f"({' OR '.join(is_hit(settings, *week_sums(week)) for week in WEEKS)})"
 
 
 def finite(value: str) -> str:

@@ -8,9 +8,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.functions.metrics import is_hit, roas, sums
+from launchlens.functions.metrics import hits_in_any_week, roas
 from launchlens.functions.sqltext import exprs, literal
-from launchlens.operators.cohorts import METRICS
 from launchlens.runtime import cached
 from launchlens.settings import Settings
 
@@ -40,12 +39,11 @@ def early_signals(window: DataFrame, days_seen: int, settings: Settings) -> Data
         "still_running": f"int(age_days = {days_seen - 1} AND spend > 0)",
         "later_revenue": "IF(week_offset > 1, revenue, 0)",
     }
+    totals = [f"sum({part}) AS {name}" for name, part in parts.items()]
     ad = ("ad_id", "cohort_week", "first_spend_date")
     return (
-        window.groupBy(*ad, "week_offset")
-        .agg(*exprs(*sums(*METRICS), *(f"sum({part}) AS {name}" for name, part in parts.items())))
-        .groupBy(*ad)
-        .agg(*exprs(f"max(int({is_hit(settings)})) AS hit", *sums(*parts)))
+        window.groupBy(*ad)
+        .agg(*exprs(f"int({hits_in_any_week(settings)}) AS hit", *totals))
         .selectExpr(
             *ad,
             "hit",

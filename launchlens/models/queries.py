@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from launchlens.functions.sqltext import literal
 from launchlens.models import (
     bootstrap,
+    calibration,
     curves,
     decay,
     early,
@@ -46,6 +47,13 @@ def predict_hit(
     return scored.select("ad_id", "cohort_week", "hit", "hit_probability")
 
 
+def hit_model_calibration(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, split: LaunchSplit = SPLIT
+) -> DataFrame:
+    """Check on held-out ads whether predicted hit probabilities can be taken at face value."""
+    return calibration.reliability(predict_hit(spark, data_dir, settings, split))
+
+
 def forecast_revenue(
     spark: SparkSession,
     data_dir: str,

@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.functions.dates import cohort_of, week_of
-from launchlens.functions.metrics import is_hit, roas, sums
+from launchlens.functions.metrics import METRICS, is_hit, roas, sums
 from launchlens.functions.names import name_matches
 from launchlens.functions.sqltext import exprs
 from launchlens.operators.rows import conform, top_per_key
 from launchlens.schemas import AD_WEEKS, AT_LAUNCH
 from launchlens.settings import WINDOW_DAYS, Settings
 
-METRICS = ("spend", "purchases", "revenue")
-
 # The columns that are the same on all rows of a launched ad.
 LAUNCH = ("ad_id", "first_spend_date", "cohort_week", *AT_LAUNCH.values())
 

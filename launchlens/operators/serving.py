@@ -125,24 +125,25 @@ def _passes(name: str) -> str:
                     THEN {name}_plain OR {name} LIKE {name}_pattern END"""
 
 
-def answer_requests(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Counts and total spend for every read request, in one pass over the snapshot.
-
-    Each request is listed under the week slots that its range covers, which turns the range
-    condition into an equi-join: a row meets only requests that can want its cohort.
-    """
-    asked = _read_requests(requests)
+def _by_week_slot(asked: DataFrame) -> DataFrame:
+    """Each answerable request once for every week slot that its range covers."""
     first, last = _week_number("since"), _week_number("until")
-    slots = asked.where("since <= until").selectExpr(
+    return asked.where("since <= until").selectExpr(
         "*",
         *_shortcuts("campaign"),
         *_shortcuts("ad"),
         f"explode(sequence({first}, least({last}, {first} + {_WEEK_SLOTS - 1}))) AS week",
     )
+
+
+def _stored_launches(snapshot: DataFrame) -> DataFrame:
+    """The snapshot summed over weeks, which no filter tells apart.
+
+    An ad has a few rows per cohort. With all of them in one partition, counting the distinct ads
+    of a request needs no shuffle of the matches.
+    """
     names = ("lower(campaign_name_at_launch) AS campaign", "lower(ad_name_at_launch) AS ad")
-    # An ad has a few rows per cohort. They are summed before they meet the requests, and all its
-    # matches stay in one partition, so counting distinct ads needs no further shuffle.
-    launches = (
+    return (
         snapshot.repartition("ad_id")
         .groupBy(*exprs("ad_id", "cohort_week", *names))
         .agg(
@@ -153,11 +154,21 @@ def answer_requests(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def answer_requests(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Counts and total spend for every read request, in one pass over the snapshot.
+
+    Week slots turn the range condition into an equi-join, so a row meets only the requests that
+    can want its cohort.
+    """
+    asked = _read_requests(requests)
     matches = f"""pmod({_week_number("cohort_week")}, {_WEEK_SLOTS}) = pmod(week, {_WEEK_SLOTS})
                   AND cohort_week >= since AND cohort_week <= until
                   AND {_passes("campaign")} AND {_passes("ad")}"""
     figures = (
-        launches.join(slots, F.expr(matches))
+        _stored_launches(snapshot)
+        .join(_by_week_slot(asked), F.expr(matches))
         .groupBy("request_id")
         .agg(*exprs("count(DISTINCT ad_id) AS ad_count", *sums("row_count", "hit_rows", "spend")))
     )

@@ -10,9 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from launchlens.functions.metrics import METRICS
 from launchlens.functions.sqltext import differs
 from launchlens.operators import reports
-from launchlens.operators.cohorts import METRICS
 from launchlens.operators.rows import replace_rows
 from launchlens.operators.serving import ReadFilter
 from launchlens.plans import extracts, loads, snapshots

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from launchlens.functions.actions import action_list, total_count, total_money, types_equal_to
 from launchlens.functions.dates import cohort_of
-from launchlens.functions.metrics import FIGURES, is_hit, sums
+from launchlens.functions.metrics import FIGURES, METRICS, is_hit, sums
 from launchlens.functions.sqltext import exprs, literal
 from launchlens.operators import cohorts, dashboard
 from launchlens.operators.rows import top_per_key
@@ -48,7 +48,7 @@ def single_type_recount(
         "*", f"{purchases} AS single_purchases", f"{revenue} AS single_revenue"
     )
     figures = sums("purchases", "revenue", "single_purchases", "single_revenue")
-    single_hit = is_hit(settings, "single_purchases", "single_revenue")
+    single_hit = is_hit(settings, purchases="single_purchases", revenue="single_revenue")
     weeks = (
         cohorts.window_days(recounted)
         .groupBy("ad_id", "cohort_week", "week_offset")
@@ -104,7 +104,7 @@ def stratified_sample(ads: DataFrame, per_stratum: int = 5) -> DataFrame:
     Ads are chosen by a digest of their id, so the same ads come up on every run.
     """
     stratum = ["cohort_week", "hit"]
-    population = stage(ads.select("ad_id", *stratum, *cohorts.METRICS), "population")
+    population = stage(ads.select("ad_id", *stratum, *METRICS), "population")
     sizes = population.groupBy(*stratum).agg(*exprs("count(*) AS stratum_ads"))
     return (
         top_per_key(population, stratum, "sha2(ad_id, 256)", per_stratum)

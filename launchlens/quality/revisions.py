@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from launchlens.functions.dates import cohort_of, utc_day
+from launchlens.functions.metrics import METRICS
 from launchlens.functions.sqltext import array_of, differs, exprs, literal
 from launchlens.operators import cohorts, grid, reports
 from launchlens.operators.rows import latest_per_key
@@ -21,7 +22,7 @@ def pending_changes(facts: DataFrame, daily: DataFrame) -> DataFrame:
     def delta(name: str) -> str:
         return f"coalesce(new.{name}, 0) - coalesce(old.{name}, 0)"
 
-    figures = ("impressions", "reach", *cohorts.METRICS)
+    figures = ("impressions", "reach", *METRICS)
     stored = daily.selectExpr(*DAY_KEY, *figures, *DIMENSIONS, "true AS stored")
     return (
         reports.latest_facts(facts)

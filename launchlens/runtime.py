@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,6 +23,8 @@ def start_session(app_name: str = "launchlens") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.variant.allowDuplicateKeys", "true")
+        # A stream batch generates more classes than the default cache holds, and reuses them all.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .getOrCreate()
     )
 
@@ -88,7 +91,7 @@ def stage_for_passes(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory or on disk for the block; a lost part is recomputed from lineage."""
-    if rows.is_cached:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     rows.persist()

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from launchlens.functions.metrics import METRICS
 from launchlens.functions.sqltext import differs, exprs
 from launchlens.operators import reports
-from launchlens.operators.cohorts import METRICS
 from launchlens.runtime import cached
 from launchlens.schemas import DAY_KEY, DOUBLE, INSTANT, LONG, pick
 from launchlens.sources.tables import Table, TableSpec

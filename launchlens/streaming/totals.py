@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from launchlens.functions.metrics import roas, sums
+from launchlens.functions.metrics import METRICS, roas, sums
 from launchlens.functions.sqltext import exprs
 from launchlens.operators import reports
-from launchlens.operators.cohorts import METRICS
 from launchlens.runtime import cached
 from launchlens.schemas import DATE, DAY_KEY, DOUBLE, LONG, TEXT, pick, schema_of
 from launchlens.sources.tables import Table, TableSpec

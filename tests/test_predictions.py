@@ -6,7 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from launchlens.models import queries
+from launchlens.models import calibration, queries
 from launchlens.models.split import LaunchSplit
 from launchlens.operators.sql import COHORTS
 from launchlens.settings import DateRange
@@ -121,6 +121,19 @@ def test_no_training_ads_predict_zero(spark, inputs, query):
     assert [row[-1] for row in query(spark, inputs.dir).collect()] == [0] * 4
 
 
+def test_calibration_compares_each_band_with_its_outcomes(spark):
+    scored = [(0, 0.0), (0, 0.05), (1, 0.1), (0, 0.1), (1, 0.9), (1, 1.0)]
+    frame = spark.createDataFrame(scored, "hit INT, hit_probability DOUBLE")
+    expected = [(0.0, 2, 0.025, 0, 0.00125), (0.1, 2, 0.1, 0.5, 0.41), (0.9, 2, 0.95, 1, 0.005)]
+    np.testing.assert_allclose(rows_of(calibration.reliability(frame)), expected)
+
+
+def test_the_hit_model_is_calibrated_on_held_out_ads(spark, large_dir):
+    bands = queries.hit_model_calibration(spark, large_dir).toPandas()
+    gaps = (bands.mean_probability - bands.hit_rate).abs()
+    assert np.average(gaps, weights=bands.total_ads) <= 0.05
+
+
 def test_a_split_may_not_score_ads_before_the_training_outcomes_are_known():
     with pytest.raises(ValueError):
         LaunchSplit(MONDAY, DateRange(on_day(7), on_day(70)))
