@@ -1,8 +1,9 @@
 """From report rows in text to typed daily facts.
 
 Landed rows and rows of response pages share one shape here, called reports: the twelve text
-fields, both action lists (as arrays and as JSON), `loaded_at`, and the `source_kind`, `source_id`
-and `source_position` that identify the row. Rows equal in those three are copies.
+fields, both action lists, `loaded_at`, and the `source_kind`, `source_id` and `source_position`
+that identify the row. Rows equal in those three are copies. Lists that came as JSON also keep that
+text in `raw_actions` and `raw_action_values`, since it may hold extra keys.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from launchlens.functions.actions import list_json, total_count, total_money, ty
 from launchlens.functions.names import name_matches
 from launchlens.functions.parsing import is_blank, is_number, spells_non_finite, to_day
 from launchlens.operators.rows import latest_per_key
-from launchlens.schemas import DAY_KEY, DIMENSIONS
+from launchlens.schemas import ACTION_FIELDS, DAY_KEY, DIMENSIONS
 from launchlens.settings import DateRange, Settings
 
 SOURCE = ("source_id", "source_position")
@@ -23,6 +24,9 @@ SOURCE = ("source_id", "source_position")
 REPORT_VERSION = ("loaded_at", *SOURCE)
 VERSION = ("updated_at", *SOURCE)
 
+# Both lists as the JSON that is stored. Encoding waits until it is known which rows are kept.
+STORED_LISTS = tuple(f"coalesce(raw_{n}, {list_json(n)}) AS raw_{n}" for n in ACTION_FIELDS)
+
 LACKS_KEY = f"({is_blank('ad_id')} OR {is_blank('date_start')})"
 
 
@@ -62,8 +66,7 @@ def landed_reports(raw_insights: DataFrame) -> DataFrame:
         "'row' AS source_kind",
         "row_id AS source_id",
         "0 AS source_position",
-        f"{list_json('actions')} AS raw_actions",
-        f"{list_json('action_values')} AS raw_action_values",
+        *(f"string(NULL) AS raw_{name}" for name in ACTION_FIELDS),
     )
 
 
@@ -98,7 +101,9 @@ def possibly_dated_in(reports: DataFrame, days: DateRange) -> DataFrame:
 def rejected(reports: DataFrame) -> DataFrame:
     """The reports that cannot be loaded, once each, with their `reason` and `bad_value`."""
     faulty = reports.selectExpr("*", f"{REASON} AS reason").where("reason IS NOT NULL")
-    return faulty.dropDuplicates(list(SOURCE)).selectExpr("*", f"{_BAD_VALUE} AS bad_value")
+    return faulty.dropDuplicates(list(SOURCE)).selectExpr(
+        "* EXCEPT (raw_actions, raw_action_values)", *STORED_LISTS, f"{_BAD_VALUE} AS bad_value"
+    )
 
 
 def purchase_count(settings: Settings, actions: str = "actions") -> str:
@@ -139,8 +144,7 @@ def _typed(accepted: DataFrame, settings: Settings) -> DataFrame:
         metric("ctr", parsing.to_rate("ctr")),
         f"{purchase_count(settings)} AS purchases",
         f"{purchase_value(settings)} AS revenue",
-        "raw_actions",
-        "raw_action_values",
+        *STORED_LISTS,
         "loaded_at AS updated_at",
         "load_id",
         *SOURCE,
@@ -156,5 +160,5 @@ def campaign_facts(
 
 
 def latest_facts(facts: DataFrame) -> DataFrame:
-    """The winning fact of each ad and day. A row that came from no report loses to any that did."""
-    return latest_per_key(facts, DAY_KEY, ("source_id IS NOT NULL", *VERSION))
+    """The winning fact of each ad and day."""
+    return latest_per_key(facts, DAY_KEY, VERSION)

@@ -15,6 +15,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark does not cut a file into splits smaller than this.
 _SPLIT_BYTES = 4 << 20
 
+# In a repeated pass, a task with fewer stored bytes costs more to start than it saves.
+_PASS_TASK_BYTES = 512 << 10
+
 
 def start_session(app_name: str = "launchlens") -> SparkSession:
     """The session of the command line. Master, memory and parallelism come from spark-submit."""
@@ -85,7 +88,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 def stage_for_passes(rows: DataFrame, label: str) -> DataFrame:
     """`stage` for rows that are scanned many times, in no more tasks than their size calls for."""
     staged = stage(rows, label)
-    return staged.coalesce(_estimated_bytes(staged) // _SPLIT_BYTES + 1)
+    return staged.coalesce(_estimated_bytes(staged) // _PASS_TASK_BYTES + 1)
 
 
 @contextmanager

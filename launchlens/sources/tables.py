@@ -178,6 +178,9 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> None:
         """Let each of `rows`, one per key, replace the stored row of its key or be inserted."""
+        if self._is_blank():
+            self.overwrite(rows)
+            return
         with cached(rows):
             fitted = self._conform(rows)
             self.rewrite(rows, lambda stored: replace_rows(stored, fitted, self.spec.key))

@@ -79,7 +79,7 @@ def purchase_value(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def retain_raw_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed row's two lists as the JSON that a load stores."""
-    return read_reports(spark, data_dir).select("row_id", "raw_actions", "raw_action_values")
+    return read_reports(spark, data_dir).selectExpr("row_id", *reports.STORED_LISTS)
 
 
 def coerce_action_list(spark: SparkSession, data_dir: str) -> DataFrame:

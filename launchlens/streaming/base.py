@@ -8,8 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from launchlens.operators.reports import latest_facts
+from launchlens.operators.reports import VERSION
 from launchlens.runtime import cached
+from launchlens.schemas import DAY_KEY
 from launchlens.settings import Settings
 from launchlens.sources.inputs import stream_table
 from launchlens.sources.tables import Table
@@ -63,11 +64,20 @@ class StreamJob(ABC):
         return self.output.read()
 
 
-def merge_latest(table: Table, facts: DataFrame) -> None:
-    """Merge facts into a table of ad-days. The latest report wins, whichever arrived first."""
-    table.rewrite(
-        facts, lambda stored: latest_facts(facts.select(*stored.columns).unionByName(stored))
-    )
+def upsert_newer(table: Table, winners: DataFrame) -> None:
+    """Upsert a batch's winning facts, except where the same or a later report is already stored.
+
+    Rows that the table was started from came from no report and always give way.
+    """
+    if not table.exists():
+        table.upsert(winners)
+        return
+    version = f"struct({', '.join(VERSION)})"
+    with cached(winners), cached(winners.select("date_start").distinct()) as days:
+        reported = table.read_matching(days).where("source_id IS NOT NULL")
+        held = reported.selectExpr(*DAY_KEY, f"{version} AS held")
+        compared = winners.join(held, list(DAY_KEY), "left")
+        table.upsert(compared.where(f"held IS NULL OR {version} > held").drop("held"))
 
 
 def resummarize(

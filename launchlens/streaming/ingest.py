@@ -13,7 +13,7 @@ from launchlens.runtime import cached
 from launchlens.settings import WINDOW_DAYS, DateRange
 from launchlens.sources.tables import Table
 from launchlens.sources.warehouse import AD_WEEKS
-from launchlens.streaming.base import StreamJob, merge_latest
+from launchlens.streaming.base import StreamJob, upsert_newer
 
 
 class DailyStream(StreamJob):
@@ -33,7 +33,7 @@ class DailyStream(StreamJob):
 
     def _load(self, wanted: DataFrame) -> None:
         self.warehouse.rejected_rows.insert_new(reports.rejected(wanted))
-        merge_latest(self.warehouse.ad_daily, reports.to_facts(wanted, self.settings))
+        upsert_newer(self.warehouse.ad_daily, reports.winning_facts(wanted, self.settings))
 
 
 class PageStream(DailyStream):

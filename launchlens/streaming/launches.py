@@ -13,7 +13,7 @@ from launchlens.schemas import DATE, DAY_KEY, DOUBLE, LONG, TEXT, pick, schema_o
 from launchlens.settings import DateRange
 from launchlens.sources.tables import Table, TableSpec
 from launchlens.sources.warehouse import AD_DAILY
-from launchlens.streaming.base import StreamJob, merge_latest
+from launchlens.streaming.base import StreamJob, upsert_newer
 
 REPORTED_SPEND = TableSpec(
     name="reported_spend",
@@ -90,8 +90,8 @@ class LaunchStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         latest = self.warehouse.table(REPORTED_SPEND)
-        with cached(batch) as facts:
-            merge_latest(latest, facts)
+        with cached(reports.latest_facts(batch)) as facts:
+            upsert_newer(latest, facts)
             with cached(self._affected_ads(facts)) as ads:
                 (earliest,) = ads.selectExpr("min(first_day)").first()
                 if earliest is not None:

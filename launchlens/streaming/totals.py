@@ -11,7 +11,7 @@ from launchlens.runtime import cached
 from launchlens.schemas import DATE, DAY_KEY, DOUBLE, LONG, TEXT, pick, schema_of
 from launchlens.sources.tables import Table, TableSpec
 from launchlens.sources.warehouse import AD_DAILY
-from launchlens.streaming.base import StreamJob, merge_latest, resummarize
+from launchlens.streaming.base import StreamJob, resummarize, upsert_newer
 
 CONTRIBUTIONS = TableSpec(
     name="campaign_contributions",
@@ -64,6 +64,6 @@ class CampaignTotalsStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         latest = self.warehouse.table(CONTRIBUTIONS)
-        with cached(batch) as facts:
-            merge_latest(latest, facts)
+        with cached(reports.latest_facts(batch)) as facts:
+            upsert_newer(latest, facts)
             resummarize(self.output, latest, facts.select("date_start"), campaign_days)

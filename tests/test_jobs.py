@@ -33,7 +33,7 @@ def test_a_daily_load_upserts_quarantines_counts_and_repeats(spark, inputs, ware
     inputs.land("ad_daily", [stored_day("a", YESTERDAY, 10), stored_day("b", YESTERDAY, None)])
     rows = [
         landed_row(1, "a", spend="15", actions=actions("2", None)),
-        landed_row(2, "b", spend="junk"),
+        landed_row(2, "b", spend="junk", actions=actions("4")),
         landed_row(3, None),
         landed_row(4, "c", day="n/a"),
         landed_row(5, "c", day=on_day(-1, YESTERDAY)),
@@ -53,6 +53,8 @@ def test_a_daily_load_upserts_quarantines_counts_and_repeats(spark, inputs, ware
             (3, "1", "missing_ad_id"),
             (4, "1", "bad_date"),
         ]
+    quarantined = warehouse.rejected_rows.read().where("source_id = 2").first()
+    assert json.loads(quarantined.raw_actions) == actions("4")
     (loaded,) = warehouse.ad_daily.read().where("ad_id = 'a'").toArrow().to_pylist()
     assert json.loads(loaded["raw_actions"]) == actions("2", None)
     assert loaded["updated_at"] == FETCHED

@@ -51,9 +51,10 @@ def deliver(inputs):
 
 def test_an_older_report_that_arrives_later_does_not_win(inputs, warehouse, deliver):
     job = DailyStream(warehouse, inputs.dir, DEFAULTS)
-    deliver(job, landed_row(1, spend="7", minute=5), landed_row(3, spend="junk"))
+    first = deliver(job, landed_row(1, spend="7", minute=5), landed_row(3, spend="junk"))
     table = deliver(job, landed_row(2, spend="1"), landed_row(3, spend="junk"))
     assert rows_of(table, "spend") == [(7,)]
+    assert table.inputFiles() == first.inputFiles()
     assert rows_of(warehouse.rejected_rows.read(), "source_id", "reason") == [(3, "bad_spend")]
 
 
