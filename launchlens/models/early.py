@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.functions.metrics import hits_in_any_week, roas
+from launchlens.functions.metrics import hits_in_any_week, is_hit, roas
 from launchlens.functions.sqltext import exprs, literal
 from launchlens.runtime import cached
 from launchlens.settings import Settings
@@ -48,28 +48,33 @@ def early_signals(window: DataFrame, days_seen: int, settings: Settings) -> Data
             *ad,
             "hit",
             "double(greatest(later_revenue, 0)) AS later_revenue",
-            f"array({', '.join(_features(settings))}) AS features",
+            f"array({', '.join(_features(days_seen, settings))}) AS features",
         )
         .withColumn("features", array_to_vector(F.col("features")))
     )
 
 
-def _features(settings: Settings) -> list[str]:
+def _features(days_seen: int, settings: Settings) -> list[str]:
+    """Volume and return so far, whether the ad still runs, and how near it is to a hit."""
+
     def log(amount: str) -> str:
         return f"log1p(greatest(double({amount}), 0))"
 
     def progress(amount: str, goal: float) -> str:
         return f"least(greatest(try_divide(double({amount}), {literal(goal)}), 0), 1)"
 
-    seen_roas = roas("seen_revenue", "seen_spend")
+    purchases_reached = progress("seen_purchases", float(settings.min_purchases))
+    roas_reached = progress(roas("seen_revenue", "seen_spend"), float(settings.min_roas))
+    weekly_pace = f"seen_purchases * 7 / {days_seen}"
     return [
         *map(log, ("seen_spend", "seen_purchases", "seen_revenue", "late_spend", "late_revenue")),
         log("double(seen_revenue) / greatest(double(seen_spend), 1)"),
         "double(spending_days)",
         "double(still_running)",
         f"still_running * {log('seen_revenue')}",
-        f"{progress('seen_purchases', float(settings.min_purchases))}"
-        f" * {progress(seen_roas, float(settings.min_roas))}",
+        f"{purchases_reached} * {roas_reached}",
+        f"double({is_hit(settings, 'seen_spend', 'seen_purchases', 'seen_revenue')})",
+        f"double({is_hit(settings, 'seen_spend', weekly_pace, 'seen_revenue')})",
     ]
 
 

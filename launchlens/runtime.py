@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Spark does not cut a file into splits smaller than this.
-_SPLIT_BYTES = 4 << 20
+# Spark reads a scan of up to this size in at most four tasks.
+_SMALL_SCAN_BYTES = 16 << 20
 
 # In a repeated pass, a task with fewer stored bytes costs more to start than it saves.
 _PASS_TASK_BYTES = 512 << 10
@@ -77,12 +77,11 @@ def _estimated_bytes(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Before costly parsing, deal a scan too small to occupy every core over all of them.
 
-    A larger scan is returned as it is, without a shuffle.
+    A larger scan is returned as it is, so this never shuffles much, however skewed `key` is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) * 2 > cores * _SPLIT_BYTES:
+    if _estimated_bytes(rows) > _SMALL_SCAN_BYTES:
         return rows
-    return rows.repartition(cores, *key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
 def stage_for_passes(rows: DataFrame, label: str) -> DataFrame:

@@ -32,7 +32,7 @@ def csv_records(folder) -> list[dict]:
 def awkward_names():
     """Made-up names from the characters that CSV treats specially."""
     pick = random.Random(2)
-    pieces = [*'",\\ \t\n\r#aé🌱\u2028', "\r\n", '""', "\\N", "null"]
+    pieces = [*'",\\ \t\n\r\0#aé🌱\u2028', "\r\n", '""', "\\N", "null"]
     return [None, ""] + ["".join(pick.choices(pieces, k=pick.randint(1, 4))) for _ in range(3000)]
 
 
