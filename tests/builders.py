@@ -31,7 +31,9 @@ class Inputs:
     def land(self, name: str, rows: list[dict]) -> "Inputs":
         """Add one file of rows to a table; members that a row lacks are null."""
         table = pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[name]))
-        pq.write_table(table, self.root / f"{name}.parquet/{next(self._file_numbers):04d}.parquet")
+        draft = self.root / "draft"
+        pq.write_table(table, draft)
+        draft.rename(self.root / f"{name}.parquet/{next(self._file_numbers):04d}.parquet")
         return self
 
 

@@ -1,11 +1,11 @@
-"""Stopping a job at a chosen point."""
+"""Failures to inject into a running job."""
 
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
-from launchlens.sources.tables import Contents
+from launchlens.sources.tables import Contents, Table
 
 
 class Stopped(Exception):
@@ -29,5 +29,21 @@ def stop_at(table: str, after_publishing: bool = False, passing: int = 0):
         yield
 
 
+@contextmanager
+def losing_executors(spark):
+    """Before every table write, forget all shuffle files and cached blocks, as lost nodes would."""
+    write = Table._write
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def after_a_loss(table, *arguments, **options):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cache_id in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cache_id, True)
+        write(table, *arguments, **options)
+
+    with patch.object(Table, "_write", after_a_loss):
+        yield
+
+
 def data_files(root) -> set[Path]:
     return set(Path(root).rglob("*.parquet"))

@@ -25,8 +25,8 @@ from tests.builders import (
     stored_day,
     stored_week,
 )
-from tests.comparing import assert_matches_sql, rows_of
-from tests.failures import Stopped, stop_at
+from tests.comparing import QUERIES, assert_matches_sql, rows_of
+from tests.failures import Stopped, losing_executors, stop_at
 
 
 def test_a_daily_load_upserts_quarantines_counts_and_repeats(spark, inputs, warehouse):
@@ -147,6 +147,12 @@ def test_the_daily_job_survives_a_stop_at_every_write(spark, odd_dir, tmp_path):
     assert_matches_sql(warehouse.ad_daily.read().select(*FACT_COLUMNS), "daily_increment", odd_dir)
 
 
+@pytest.mark.parametrize("name", ["daily_job", "ingest_insight_pages", "stream_launches"])
+def test_jobs_recompute_what_lost_executors_held(spark, odd_dir, name):
+    with losing_executors(spark):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+
 def test_a_restatement_moves_or_clears_the_rows_of_its_ads(spark, inputs, warehouse):
     sunday, old_cohort = on_day(-6, YESTERDAY), on_day(-12, YESTERDAY)
     days = [stored_day("moved", sunday, 5), stored_day("moved", YESTERDAY, 5)]

@@ -104,6 +104,20 @@ def test_a_day_revised_back_is_no_restatement(inputs, warehouse, deliver):
     assert deliver(job, landed_row(3, spend="5")).isEmpty()
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(inputs, warehouse):
+    job = DailyStream(warehouse, inputs.dir, DEFAULTS)
+    running = job.start(every="1 second")
+    try:
+        running.processAllAvailable()
+        inputs.land("raw_insights", [landed_row(1)])
+        # The first wait may end with a listing that was taken just before the file landed.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.output.read(), "ad_id") == [("a",)]
+
+
 def test_a_missing_source_is_an_error(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         DailyStream(warehouse, str(tmp_path), DEFAULTS).drain()
