@@ -8,8 +8,6 @@ from launchlens.functions.actions import action_list
 from launchlens.functions.metrics import doubles, ratio, roas, sums
 from launchlens.functions.parsing import to_count, to_money
 from launchlens.functions.sqltext import exprs, literal
-from launchlens.runtime import spread
-from launchlens.schemas import DAY_KEY
 from launchlens.settings import Settings
 
 # The funnel after impressions: each stage's column, its action type and the name of its rate.
@@ -35,8 +33,7 @@ def totals_by_type(daily: DataFrame, settings: Settings) -> DataFrame:
     amounts = entries("raw_action_values", "string(NULL)", "a.value")
     # Sorting puts a day's repeats of a type side by side, so days are counted without a shuffle.
     return (
-        spread(daily, *DAY_KEY)
-        .selectExpr(f"sort_array(concat({counts}, {amounts})) AS entries")
+        daily.selectExpr(f"sort_array(concat({counts}, {amounts})) AS entries")
         .selectExpr("entries", "posexplode_outer(entries) AS (index, entry)")
         .where("entry.kind IS NOT NULL")
         .groupBy(*exprs("entry.kind AS action_type"))
@@ -60,8 +57,7 @@ def totals_by_type(daily: DataFrame, settings: Settings) -> DataFrame:
 def _by_element(daily: DataFrame, elements: str) -> DataFrame:
     """A row per list element with its lower-cased `kind`; `day_once` marks one row of each day."""
     return (
-        spread(daily, *DAY_KEY)
-        .selectExpr("*", f"posexplode_outer({elements}) AS (index, element)")
+        daily.selectExpr("*", f"posexplode_outer({elements}) AS (index, element)")
         .selectExpr("*", "lower(element.action_type) AS kind", "coalesce(index, 0) = 0 AS day_once")
     )
 

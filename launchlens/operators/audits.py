@@ -19,7 +19,6 @@ from launchlens.operators.reports import (
     purchase_value,
 )
 from launchlens.operators.rows import conform, join_totals, latest_per_key, null_non_finite
-from launchlens.runtime import spread
 from launchlens.schemas import (
     ACTION_FIELDS,
     ACTION_LIST,
@@ -67,7 +66,7 @@ def read_lines(
     members = [f"{name}: STRING" for name in fields]
     members += [f"{name}: {ACTION_LIST.simpleString()}" for name in lists]
     record = read_json("record_json", f"STRUCT<{', '.join(members)}>", (*fields, "value"))
-    return spread(audit_rows, "line_id").selectExpr(*_LINE, once(record))
+    return audit_rows.selectExpr(*_LINE, once(record))
 
 
 def _choose_metrics(lines: DataFrame, settings: Settings) -> DataFrame:

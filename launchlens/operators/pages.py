@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from launchlens.functions.documents import read_json
 from launchlens.functions.sqltext import exprs, once
-from launchlens.runtime import spread
 from launchlens.schemas import ACTION_FIELDS, ACTION_LIST, REPORT_FIELDS
 
 _TEXTS = ", ".join(f"{name}: STRING" for name in REPORT_FIELDS)
@@ -19,7 +18,7 @@ _OUTLINE = f"STRUCT<data: ARRAY<STRUCT<{_LISTS}>>, paging: STRUCT<next: VARIANT>
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each response once, however often it was delivered."""
-    return spread(pages, "page_id").dropDuplicates(["page_id"])
+    return pages.dropDuplicates(["page_id"])
 
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
@@ -29,8 +28,7 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
     """
     outline = f"CASE WHEN http_status = 200 THEN {read_json('body', _OUTLINE)} END"
     return (
-        spread(pages, "page_id")
-        .selectExpr("*", once(f"struct({outline} AS outline)"))
+        pages.selectExpr("*", once(f"struct({outline} AS outline)"))
         .selectExpr(
             *(name for name in pages.columns if name != "body"),
             "IF(outline IS NULL, body, NULL) AS body",

@@ -12,12 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Spark reads a scan of up to this size in at most four tasks.
-_SMALL_SCAN_BYTES = 16 << 20
-
-# In a repeated pass, a task with fewer stored bytes costs more to start than it saves.
-_PASS_TASK_BYTES = 512 << 10
-
 
 def start_session(app_name: str = "launchlens") -> SparkSession:
     """The session of the command line. Master, memory and parallelism come from spark-submit."""
@@ -70,24 +64,9 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Before costly parsing, deal a scan too small to occupy every core over all of them.
-
-    A larger scan is returned as it is, so this never shuffles much, however skewed `key` is.
-    """
-    if _estimated_bytes(rows) > _SMALL_SCAN_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
-
-
 def stage_for_passes(rows: DataFrame, label: str) -> DataFrame:
-    """`stage` for rows that are scanned many times, in no more tasks than their size calls for."""
-    staged = stage(rows, label)
-    return staged.coalesce(_estimated_bytes(staged) // _PASS_TASK_BYTES + 1)
+    """`stage` for rows that are scanned many times, in as few files as their size calls for."""
+    return stage(rows.hint("rebalance"), label)
 
 
 @contextmanager

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 import pytest
 
 from launchlens import runtime
-from tests.comparing import plan_of
 
 
 def _session_on(master, settings):
@@ -27,9 +26,9 @@ def test_a_cluster_must_name_a_shared_folder(master):
     assert runtime.shared_folder(_session_on(master, {"spark.checkpoint.dir": "/mnt"})) == "/mnt"
 
 
-def test_only_small_scans_are_spread(spark):
-    assert "Exchange" in plan_of(runtime.spread(spark.range(10), "id"))
-    assert "Exchange" not in plan_of(runtime.spread(spark.range(10**12), "id"))
+def test_rows_for_many_passes_are_written_in_few_files(spark):
+    staged = runtime.stage_for_passes(spark.range(100, numPartitions=20), "numbers")
+    assert len(staged.inputFiles()) == 1 and staged.count() == 100
 
 
 def test_an_inner_block_leaves_the_cache_of_an_outer_one(spark):
