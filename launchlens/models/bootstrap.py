@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from launchlens.functions.metrics import ratio, sums
@@ -14,10 +18,10 @@ def roas_intervals(
 ) -> DataFrame:
     """Per cohort, the return of its ads with positive spend and a percentile interval around it.
 
-    A cohort is dealt by hash into blocks of about `block_ads`, and each block redraws as many ads
-    as it holds, so a large cohort spreads over many tasks and no draw is shuffled. With one block
-    this is the plain bootstrap. With more, blocks are random strata, which narrows the variance
-    by about one part in `block_ads`. Draws are hashes of their coordinates and so repeat exactly.
+    This is the plain bootstrap at every size. A cohort is dealt by hash into blocks of about
+    `block_ads`. A multinomial says how many of a resample's draws fall into each block, and the
+    block makes them, so a large cohort spreads over many tasks and no draw is shuffled. All draws
+    are seeded by their coordinates and so repeat exactly.
     """
     spending = stage(
         ads.where("spend > 0").select("cohort_week", "ad_id", "spend", "revenue"), "ad-returns"
@@ -29,17 +33,17 @@ def roas_intervals(
     block = f"pmod(xxhash64(ad_id), ceil(total_ads / {literal(block_ads)})) AS block"
     member = "struct(double(spend) AS spend, double(revenue) AS revenue)"
     # There is at most one cohort per calendar week, which bounds the broadcast.
-    sized = spending.join(cohorts.hint("broadcast"), "cohort_week")
+    dealt = spending.join(cohorts.hint("broadcast"), "cohort_week").selectExpr("*", block)
     # A block is few bytes but much work, so the partition count is fixed, not sized by bytes.
     blocks = (
-        sized.selectExpr("*", block)
-        .repartition(shuffle_width(ads.sparkSession), "cohort_week", "block")
+        dealt.repartition(shuffle_width(ads.sparkSession), "cohort_week", "block")
         .groupBy(*cohort, "block")
         .agg(*exprs(f"sort_array(collect_list({member})) AS members"))
+        .join(share_draws(dealt, resamples).hint("merge"), ["cohort_week", "block"])
     )
     tail = (1 - level) / 2
     return (
-        _resample_blocks(blocks, [*cohort, "block"], resamples)
+        _resample_blocks(blocks, [*cohort, "block"])
         .groupBy(*cohort, "resample")
         .agg(*exprs(f"{ratio('sum(revenue)', 'sum(spend)')} AS drawn_roas"))
         .groupBy(*cohort)
@@ -48,12 +52,38 @@ def roas_intervals(
     )
 
 
-def _resample_blocks(blocks: DataFrame, key: list[str], resamples: int) -> DataFrame:
+def share_draws(dealt: DataFrame, resamples: int) -> DataFrame:
+    """Per `cohort_week` and `block`, its number of `draws` in each resample.
+
+    The multinomial is drawn as a chain of binomials, from the sizes of a cohort's blocks alone.
+    """
+
+    def chain_binomials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cohort in (row for batch in batches for row in batch.to_pylist()):
+            week, ads_left = cohort["cohort_week"], sum(size["count"] for size in cohort["sizes"])
+            chance, draws_left = np.random.default_rng(week.toordinal()), np.full(resamples, ads_left)
+            for size in cohort["sizes"]:
+                draws = chance.binomial(draws_left, size["count"] / ads_left)
+                draws_left, ads_left = draws_left - draws, ads_left - size["count"]
+                share = {"cohort_week": week, "block": size["block"], "draws": draws}
+                yield pa.RecordBatch.from_pylist([share])
+
+    return (
+        dealt.groupBy("cohort_week", "block")
+        .count()
+        .groupBy("cohort_week")
+        .agg(*exprs("sort_array(collect_list(struct(block, count))) AS sizes"))
+        .mapInArrow(chain_binomials, "cohort_week DATE, block BIGINT, draws ARRAY<BIGINT>")
+    )
+
+
+def _resample_blocks(blocks: DataFrame, key: list[str]) -> DataFrame:
     """The spend and revenue of each block's draws per resample, as decimals that add exactly."""
     drawn = "members[int(pmod(xxhash64(cohort_week, block, resample, draw), size(members)))]"
     return (
-        blocks.selectExpr("*", f"explode(sequence(1, {literal(resamples)})) AS resample")
-        .selectExpr("*", "explode(sequence(1, size(members))) AS draw")
+        blocks.selectExpr(*key, "members", "posexplode(draws) AS (resample, count)")
+        .where("count > 0")
+        .selectExpr("*", "explode(sequence(1, int(count))) AS draw")
         .selectExpr(*key, "resample", f"{drawn} AS ad")
         .selectExpr(*key, "resample", "ad.*")
         .groupBy(*key, "resample")

@@ -24,7 +24,6 @@ Centres = Sequence[Sequence[float]]
 _EVEN_RUNS = [[1 / length if week <= length else 0.0 for week in WEEKS] for length in WEEKS]
 _CLUSTERS = len(_EVEN_RUNS)
 _SAMPLED_STARTS = 5
-_MAX_PASSES = 50
 _MIN_GAIN = 0.01
 
 # Shares and distances are summed as whole multiples of 1 / _UNITS.
@@ -43,12 +42,13 @@ def spend_shares(window: DataFrame) -> DataFrame:
 def cluster_shares(shares: DataFrame) -> DataFrame:
     """Add `cluster_no`, from 1, to `spend_shares`.
 
-    Several starts improve side by side in one scan per pass, until the best stops gaining.
+    Several starts improve side by side in one scan per pass, until the best stops gaining. Every
+    further pass fills an unused cluster or cuts a whole-numbered cost by a share, so that is soon.
     """
     points = stage_for_passes(shares, "spend-shares")
     fits = _assess(points, [_EVEN_RUNS, *_sampled_starts(points)])
     best = min(fits)
-    for _ in range(_MAX_PASSES):
+    while True:
         fits = _assess(points, [fit.following for fit in fits])
         previous, best = best, min(best, *fits)
         if not previous.leaves_cluster_unused and best.cost >= previous.cost * (1 - _MIN_GAIN):

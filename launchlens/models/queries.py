@@ -1,7 +1,7 @@
 """Named model queries. Each reads the daily table in `data_dir`.
 
 Fitted models are saved to `model_path`, or else to the cluster's shared folder, and ads are scored
-with the saved copy.
+with the saved copy. Unless a split is given, the training and scored launches follow the run date.
 """
 
 from __future__ import annotations
@@ -24,23 +24,22 @@ from launchlens.models import (
 )
 from launchlens.models.split import LaunchSplit
 from launchlens.runtime import scratch_path, stage
-from launchlens.settings import DEFAULTS, DateRange, Settings
+from launchlens.settings import DEFAULTS, Settings
 from launchlens.sources.inputs import read_table
 from launchlens.sources.views import read_ad_outcomes, read_window_days
 
-SPLIT = LaunchSplit(date(2025, 6, 1), scored=DateRange(date(2025, 6, 29), date(2025, 10, 7)))
-
 
 def predict_hit(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
-    split: LaunchSplit = SPLIT,
+    split: LaunchSplit | None = None,
     model_path: str | None = None,
 ) -> DataFrame:
     """Learn from an ad's first three days how likely it is to become a hit."""
     window = read_window_days(spark, data_dir, settings)
     ads = stage(early.early_signals(window, early.HIT_DAYS_SEEN, settings), "signals")
+    split = split or LaunchSplit.for_run(settings.run_date)
     path = model_path or scratch_path(spark, "hit-model")
     saved = early.fit_hit_model(split.training_ads(ads), path)
     scored = early.score_hits(split.scored_ads(ads), saved)
@@ -48,7 +47,10 @@ def predict_hit(
 
 
 def hit_model_calibration(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, split: LaunchSplit = SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    split: LaunchSplit | None = None,
 ) -> DataFrame:
     """Check on held-out ads whether predicted hit probabilities can be taken at face value."""
     return calibration.reliability(predict_hit(spark, data_dir, settings, split))
@@ -58,12 +60,13 @@ def forecast_revenue(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
-    split: LaunchSplit = SPLIT,
+    split: LaunchSplit | None = None,
     model_path: str | None = None,
 ) -> DataFrame:
     """Learn from an ad's first week how much revenue it will bring in weeks 2 to 4."""
     window = read_window_days(spark, data_dir, settings)
     ads = stage(early.early_signals(window, early.REVENUE_DAYS_SEEN, settings), "signals")
+    split = split or LaunchSplit.for_run(settings.run_date)
     path = model_path or scratch_path(spark, "revenue-model")
     saved = early.fit_revenue_model(split.training_ads(ads), path)
     scored = early.score_revenue(split.scored_ads(ads), saved)
@@ -74,11 +77,12 @@ def predict_hit_from_names(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
-    split: LaunchSplit = SPLIT,
+    split: LaunchSplit | None = None,
     model_path: str | None = None,
 ) -> DataFrame:
     """Learn from the words in names which launches are likely to hit, before any results."""
     ads = stage(read_ad_outcomes(spark, data_dir, settings), "outcomes")
+    split = split or LaunchSplit.for_run(settings.run_date)
     path = model_path or scratch_path(spark, "word-model")
     wording.fit_word_model(split.training_ads(ads), path)
     return wording.score_wording(split.scored_ads(ads), path)
@@ -88,10 +92,11 @@ def cluster_launch_curves(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
-    launched_by: date = SPLIT.scored.last,
+    launched_by: date | None = None,
 ) -> DataFrame:
     """Sort finished launches into four patterns by how their spend is spread over the weeks."""
     window = read_window_days(spark, data_dir, settings)
+    launched_by = launched_by or LaunchSplit.for_run(settings.run_date).scored.last
     finished = window.where(f"first_spend_date <= {literal(launched_by)}")
     return curves.cluster_shares(curves.spend_shares(finished))
 

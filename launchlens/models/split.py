@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from launchlens.functions.sqltext import literal
 from launchlens.settings import WINDOW_DAYS, DateRange
 
+# By default, the ads scored are those launched in this span of days before the run date. The
+# youngest have finished their four weeks, and their late conversions have arrived.
+_OLDEST_SCORED, _YOUNGEST_SCORED = 147, 47
+
 
 @dataclass(frozen=True)
 class LaunchSplit:
@@ -22,6 +26,12 @@ class LaunchSplit:
         if self.scored.first < self.train_before + timedelta(WINDOW_DAYS - 1):
             raise ValueError("Scored ads must launch after the training ads' outcomes are known")
 
+    @classmethod
+    def for_run(cls, run_date: date) -> LaunchSplit:
+        """Score recent finished launches, and train on those that had finished before them."""
+        first, last = run_date - timedelta(_OLDEST_SCORED), run_date - timedelta(_YOUNGEST_SCORED)
+        return cls(first - timedelta(WINDOW_DAYS), DateRange(first, last))
+
     def training_ads(self, ads: DataFrame) -> DataFrame:
         return ads.where(f"first_spend_date < {literal(self.train_before)}")
 

@@ -1,7 +1,7 @@
 """A naive Bayes model of hits from the words in an ad's three names at launch.
 
 The model is a table of log-odds weights, one per word and name, that may be as large as the
-vocabulary. Every ad also has the empty word, whose weight is the prior.
+vocabulary. Its row without a word holds the prior.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from launchlens.functions.sqltext import exprs, literal
+from launchlens.operators.rows import stack_rows
+from launchlens.runtime import stage
 
 _NAMES = ("ad", "adset", "campaign")
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -19,6 +21,10 @@ _PRIOR_ADS = 100
 # Log-odds that give a probability of exactly 0 or 1.
 _CERTAIN = 1000.0
 
+# The weights of this many of the most used words are broadcast. No other word can then hold more
+# than that part of the rows, so joining the rest by shuffle has no hot key.
+_COMMON_WORDS = 10_000
+
 
 def _ad_words(ads: DataFrame) -> DataFrame:
     """One row per ad and distinct `word`, prefixed with the name that it stands in."""
@@ -27,7 +33,7 @@ def _ad_words(ads: DataFrame) -> DataFrame:
                       word -> concat('{name}:', word))"""
         for name in _NAMES
     )
-    return ads.selectExpr("*", f"explode(array_distinct(concat(array(''), {words}))) AS word")
+    return ads.selectExpr("*", f"explode(array_distinct(concat({words}))) AS word")
 
 
 def _log_odds(rate: str) -> str:
@@ -38,22 +44,29 @@ def fit_word_model(training: DataFrame, path: str) -> None:
     """Save the word weights learned from ad outcomes; with one class, or none, just a prior."""
     (hit_rate,) = training.selectExpr("coalesce(avg(hit), 0)").first()
     if hit_rate in (0, 1):
-        weight = f"IF(word = '', {literal(_CERTAIN if hit_rate else -_CERTAIN)}, 0)"
+        prior, weight = literal(_CERTAIN if hit_rate else -_CERTAIN), "0"
     else:
         prior = _log_odds(literal(hit_rate))
         word_rate = f"(sum(hit) + {literal(_PRIOR_ADS * hit_rate)}) / (count(*) + {_PRIOR_ADS})"
-        weight = f"IF(word = '', {prior}, {_log_odds(word_rate)} - {prior})"
+        weight = f"{_log_odds(word_rate)} - {prior}"
+    words = _ad_words(training).groupBy("word").agg(*exprs(f"{weight} AS weight"))
+    model = stack_rows(words, training.sparkSession.range(1).selectExpr(f"{prior} AS weight"))
     # Decimal weights add up to the same score in any order.
-    weights = _ad_words(training).groupBy("word")
-    weights.agg(*exprs(f"CAST({weight} AS DECIMAL(14, 9)) AS weight")).write.parquet(path)
+    model.selectExpr("word", "CAST(weight AS DECIMAL(14, 9)) AS weight").write.parquet(path)
 
 
-def score_wording(ads: DataFrame, model_path: str) -> DataFrame:
+def score_wording(ads: DataFrame, model_path: str, common_words: int = _COMMON_WORDS) -> DataFrame:
     """Each ad's `hit_probability` from a saved model. Unseen words weigh nothing."""
     weights = ads.sparkSession.read.schema("word STRING, weight DECIMAL(14, 9)").parquet(model_path)
+    prior = literal(weights.where("word IS NULL").first().weight)
+    words = _ad_words(ads)
+    most_used = words.groupBy("word").count().orderBy(["count", "word"], ascending=False)
+    common = most_used.limit(common_words).join(weights, "word", "left").drop("count")
+    common = stage(common, "common-words").hint("broadcast")
+    rare = words.join(common, "word", "left_anti").join(weights, "word")
+    log_odds = f"double({prior} + coalesce(sum(weight), 0))"
     return (
-        _ad_words(ads)
-        .join(weights, "word", "left")
+        stack_rows(ads, words.join(common, "word"), rare)
         .groupBy("ad_id", "cohort_week", "hit")
-        .agg(*exprs("coalesce(1 / (1 + exp(-double(sum(weight)))), 0) AS hit_probability"))
+        .agg(*exprs(f"1 / (1 + exp(-{log_odds})) AS hit_probability"))
     )

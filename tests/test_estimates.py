@@ -2,13 +2,16 @@
 
 import math
 import random
+from datetime import date
 
 import numpy as np
 import pytest
 
 from launchlens.models import bootstrap, curves, queries, shrinkage
+from launchlens.models.split import LaunchSplit
 from launchlens.operators.sql import COHORTS
-from tests.builders import money, on_day, stored_day
+from launchlens.settings import DateRange, Settings
+from tests.builders import hit_day, money, on_day, stored_day
 from tests.comparing import rows_of, run_sql
 
 
@@ -38,6 +41,24 @@ def test_intervals_match_a_plain_bootstrap_in_one_block_and_in_many(spark):
     assert rows_of(bootstrap.roas_intervals(ads.repartition(5), block_ads=256)) == found
 
 
+def test_draws_fall_into_blocks_as_in_one_plain_resample(spark):
+    dealt = spark.range(400).selectExpr("DATE'2025-03-03' AS cohort_week", "least(id DIV 100, 1) block")
+    draws = np.array([draws for _, _, draws in rows_of(bootstrap.share_draws(dealt, 4000))])
+    assert set(draws.sum(axis=0)) == {400}
+    assert (draws[0].mean(), draws[0].var()) == pytest.approx((100, 75), rel=0.1)
+
+
+def test_the_training_split_follows_the_run_date(spark, inputs):
+    assert LaunchSplit.for_run(date(2025, 11, 23)) == LaunchSplit(
+        date(2025, 6, 1), DateRange(date(2025, 6, 29), date(2025, 10, 7))
+    )
+    trained, scored = date(2025, 12, 1), date(2026, 3, 2)
+    days = [hit_day("a", trained), stored_day("b", trained, 1), stored_day("new", scored, 1)]
+    later = Settings(run_date=date(2026, 6, 15))
+    found = queries.predict_hit_from_names(spark, inputs.land("ad_daily", days).dir, later)
+    assert rows_of(found, "ad_id", "hit_probability") == [("new", 0.5)]
+
+
 def test_age_factors_match_alternating_sums(spark, odd_dir):
     days = run_sql(
         f"""WITH {COHORTS} SELECT ad_id, age_days, spend::DOUBLE AS spend,
