@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.catalog import named_queries
 from launchlens.operators import dashboard
-from launchlens.operators.serving import ReadFilter
-from launchlens.plans import extracts, loads, snapshots
+from launchlens.operators.serving import ReadFilter, fetch_page
+from launchlens.plans import extracts, inventory, loads, snapshots
 from launchlens.runtime import start_session
 from launchlens.settings import ALL_DAYS, DateRange, Settings
 from launchlens.sources.inputs import read_page_files, read_table
@@ -45,6 +46,10 @@ STREAMS = {
 _SHOWN_ROWS = 200
 
 
+def _today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
 class Run:
     """What a command works with, made from its arguments on first use."""
 
@@ -59,7 +64,7 @@ class Run:
     def settings(self) -> Settings:
         args = self.args
         return Settings(
-            run_date=args.run_date or datetime.now(timezone.utc).date(),
+            run_date=args.run_date or _today(),
             lookback_days=None if args.all_history else args.lookback_days,
             campaign_filter=args.campaign_filter,
             purchase_marker=args.purchase_marker,
@@ -79,6 +84,17 @@ class Run:
     def days(self) -> DateRange:
         return DateRange(self.args.start, self.args.end)
 
+    @property
+    def read_filter(self) -> ReadFilter:
+        return ReadFilter(self.args.since, self.args.until, self.args.campaign, self.args.ad)
+
+    def deliver(self, result: DataFrame) -> None:
+        """Write all of a result as Parquet if a folder was named, or else preview it."""
+        if self.args.out:
+            result.write.parquet(self.args.out)
+        else:
+            result.show(_SHOWN_ROWS, truncate=40)
+
     def output_path(self) -> str:
         path = self.args.out or self.warehouse.new_output_path(self.args.command)
         print(f"Writing to {path}")
@@ -120,6 +136,13 @@ def load_pages(run: Run) -> None:
     print(loads.load_pages(run.warehouse, pages, run.settings))
 
 
+def catch_up(run: Run) -> None:
+    """Load all landed rows and pages, then rebuild the snapshot and the grid."""
+    pages = read_table(run.spark, run.args.data, "insight_pages")
+    inventory.catch_up(run.warehouse, run.reports, pages, run.settings)
+    run.warehouse.row_counts().show(truncate=False)
+
+
 def backfill(run: Run) -> None:
     """Load a stretch of history and report on it window by window."""
     windows = (run.args.window_days, run.args.windows_per_write)
@@ -153,9 +176,34 @@ def audit(run: Run) -> None:
     extracts.audit_period(run.reports, run.days, run.output_path(), run.settings)
 
 
+def build_frame(run: Run) -> None:
+    """Build one audit input's ad-weeks as CSV, refusing it if it holds a junk date."""
+    lines = read_table(run.spark, run.args.data, "audit_rows")
+    extracts.export_frame_weeks(lines, run.args.frame, run.output_path(), run.settings)
+
+
+def table(run: Run) -> None:
+    """Read a maintained table by name; write it as Parquet with --out, or else preview it."""
+    run.deliver(run.warehouse.read(run.args.table))
+
+
+def sql(run: Run) -> None:
+    """Query the maintained tables by name in Spark SQL."""
+    run.warehouse.register_views()
+    run.deliver(run.spark.sql(run.args.statement))
+
+
+def page(run: Run) -> None:
+    """Print one page of a filtered read of the snapshot, one JSON record per line."""
+    wanted = run.read_filter
+    rows = fetch_page(run.warehouse.ad_weeks.read(wanted.cohorts), wanted, run.args.page_no)
+    for row in rows.collect():
+        print(json.dumps(row.asDict(), default=str))
+
+
 def export_weeks(run: Run) -> None:
     """Export a filtered read of the snapshot as JSON records with a manifest."""
-    wanted = ReadFilter(run.args.since, run.args.until, run.args.campaign, run.args.ad)
+    wanted = run.read_filter
     extracts.export_snapshot(run.warehouse.ad_weeks.read(wanted.cohorts), wanted, run.output_path())
 
 
@@ -172,7 +220,8 @@ def export_launch_days(run: Run) -> None:
 
 def stream(run: Run) -> None:
     """Run a streaming job until the landed files are loaded, or for good with --every."""
-    job = STREAMS[run.args.job](run.warehouse, run.args.data, run.settings)
+    today = None if run.args.run_date else _today
+    job = STREAMS[run.args.job](run.warehouse, run.args.data, run.settings, today)
     if run.args.every:
         job.start(run.args.every, run.args.files_per_batch).awaitTermination()
     else:
@@ -190,11 +239,7 @@ def query(run: Run) -> None:
     function = named_queries()[run.args.name]
     takes_settings = "settings" in inspect.signature(function).parameters
     options = {"settings": run.settings} if takes_settings else {}
-    result = function(run.spark, run.args.data, **options)
-    if run.args.out:
-        result.write.parquet(run.args.out)
-    else:
-        result.show(_SHOWN_ROWS, truncate=40)
+    run.deliver(function(run.spark, run.args.data, **options))
 
 
 def list_queries(run: Run) -> None:
@@ -235,6 +280,10 @@ _OPTIONS: dict[str, dict] = {
     "--ad": {"help": "pattern for the ad name at launch"},
     "--every": {"help": "keep running, with an interval such as '5 minutes'"},
     "--files-per-batch": {"type": int},
+    "--frame": {"type": int, "required": True, "help": "the frame_id of an audit input"},
+    "page_no": {"type": int, "help": "counts from 1"},
+    "table": {},
+    "statement": {},
     "job": {"choices": STREAMS},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "see list-queries"},
 }
@@ -250,6 +299,7 @@ _RULES = (
     "--min-roas",
 )
 _JOB = (*_RULES, "--warehouse", "--period")
+_READ = (*_JOB, "--since", "--until", "--campaign", "--ad")
 
 _COMMANDS: dict[Callable[[Run], None], Sequence[str]] = {
     init: _JOB,
@@ -257,13 +307,18 @@ _COMMANDS: dict[Callable[[Run], None], Sequence[str]] = {
     load_daily: (*_JOB, "--rolling-days"),
     load_all: _JOB,
     load_pages: (*_JOB, "--page-files"),
+    catch_up: _JOB,
     backfill: (*_JOB, "--start", "--end", "--window-days", "--windows-per-write"),
     restate: (*_JOB, "--days"),
     refresh: _JOB,
     grid: (*_JOB, "--by-campaign"),
     show_dashboard: _JOB,
     audit: (*_JOB, "--start", "--end", "--out"),
-    export_weeks: (*_JOB, "--since", "--until", "--campaign", "--ad", "--out"),
+    build_frame: (*_JOB, "--frame", "--out"),
+    table: ("table", *_JOB, "--out"),
+    sql: ("statement", *_JOB, "--out"),
+    page: ("page_no", *_READ),
+    export_weeks: (*_READ, "--out"),
     export_days: (*_JOB, "--out"),
     export_launch_days: (*_JOB, "--out"),
     stream: ("job", *_JOB, "--every", "--files-per-batch"),

@@ -6,16 +6,18 @@ Every matching element counts. Null elements, null types and values that are no
 
 from __future__ import annotations
 
+from pyspark.sql.types import ArrayType
+
 from launchlens.functions.documents import read_json
 from launchlens.functions.parsing import to_count, to_money
 from launchlens.functions.sqltext import literal
+from launchlens.schemas import TEXT, schema_of
 
 
 def action_list(json_text: str, *extra_members: str) -> str:
     """The list kept as JSON text; anything but a well-formed array is an empty list."""
-    amounts = ("value", *extra_members)
-    members = ", ".join(f"`{name}`: STRING" for name in ("action_type", *amounts))
-    return f"coalesce({read_json(json_text, f'ARRAY<STRUCT<{members}>>', amounts)}, array())"
+    element = schema_of(**dict.fromkeys(("action_type", "value", *extra_members), TEXT))
+    return f"coalesce({read_json(json_text, ArrayType(element))}, array())"
 
 
 def list_json(actions: str) -> str:
@@ -23,24 +25,24 @@ def list_json(actions: str) -> str:
     return f"to_json({actions}, map('ignoreNullFields', 'false'))"
 
 
-def types_containing(actions: str, marker: str) -> str:
-    """The elements whose type contains `marker` in any case."""
-    return f"filter({actions}, a -> contains(lower(a.action_type), {literal(marker.lower())}))"
+def type_contains(marker: str) -> str:
+    """Chooses the elements whose type contains `marker` in any case."""
+    return f"contains(lower(a.action_type), {literal(marker.lower())})"
 
 
-def types_equal_to(actions: str, action_type: str) -> str:
-    """The elements whose type is `action_type` in any case."""
-    return f"filter({actions}, a -> lower(a.action_type) = {literal(action_type.lower())})"
+def type_equals(action_type: str) -> str:
+    """Chooses the elements whose type is `action_type` in any case."""
+    return f"lower(a.action_type) = {literal(action_type.lower())}"
 
 
-def total_count(actions: str) -> str:
-    """The sum of the values, each truncated toward zero first; 0 for a null or empty list."""
-    add = f"(total, a) -> total + coalesce({to_count('a.value')}, 0)"
+def total_count(actions: str, chosen: str) -> str:
+    """The sum of the chosen values, each truncated toward zero first; 0 if there are none."""
+    add = f"(total, a) -> IF({chosen}, total + coalesce({to_count('a.value')}, 0), total)"
     return f"coalesce(aggregate({actions}, 0L, {add}), 0)"
 
 
-def total_money(actions: str, member: str = "value") -> str:
-    """The exact sum of `member`, each taken to six places first; 0 for a null or empty list."""
-    amount = to_money(f"a.`{member}`")
-    add = f"(total, a) -> CAST(total + coalesce({amount}, 0) AS DECIMAL(28, 6))"
+def total_money(actions: str, chosen: str) -> str:
+    """The exact sum of the chosen values, each taken to six places first; 0 if there are none."""
+    more = f"CAST(total + coalesce({to_money('a.value')}, 0) AS DECIMAL(28, 6))"
+    add = f"(total, a) -> IF({chosen}, {more}, total)"
     return f"coalesce(aggregate({actions}, CAST(0 AS DECIMAL(28, 6)), {add}), 0)"

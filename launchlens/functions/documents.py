@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from launchlens.functions.sqltext import let
+
 # Spark's parsers ignore whatever follows the first value. So a document is parsed inside a
 # wrapper, and counts only if this mark is found right behind it.
 _END = "end_of_enclosed_document"
@@ -12,40 +16,91 @@ _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'
                  'columnNameOfCorruptRecord', 'misfit')"""
 
 
-def read_json(text: str, kind: str, exact_numbers: Sequence[str] = ()) -> str:
-    """The document in `text` as a value of the SQL type `kind`.
+def read_json(text: str, kind: DataType, any_value: Sequence[str] = ()) -> str:
+    """The document in `text` as a value of `kind`, which consists of structs, arrays and text.
 
     The result is null unless `text` is exactly one well-formed JSON value of that outer shape.
     Inside it, a member or element of the wrong shape is null and leaves its neighbours intact.
-    A bare number in one of the members `exact_numbers` reads as the text it was written as.
+    A bare number reads as the text it was written as, and of repeated keys the last one counts.
 
-    `from_json` is fast but lets one misshapen part spoil others, so documents that do not fit
-    `kind` throughout are read again as variants.
+    The members named in `any_value` may hold anything. A list or object there reads as its JSON,
+    and a string gets a quote in front, so that it cannot be mistaken for one.
+
+    `from_json` is fast but lets one misshapen element spoil others, so documents that do not fit
+    `kind` throughout are read again, one level at a time.
     """
-    quoted = _quote_numbers(text, exact_numbers) if exact_numbers else text
-    wrapped = f"""concat('{{"docs":[', {quoted}, ',null],"{_END}":true}}')"""
-    members = f"docs: ARRAY<{kind}>, {_END}: BOOLEAN"
-    typed = f"from_json({wrapped}, 'STRUCT<{members}, misfit: STRING>', {_STRICT})"
-    loose = f"try_cast(try_parse_json(typed.misfit) AS STRUCT<{members}>)"
-    second_reading = _let("loose", loose, _unwrap("loose"))
-    return _let("typed", typed, f"IF(typed.misfit IS NULL, {_unwrap('typed')}, {second_reading})")
+    prepared = _quote_numbers(_mark_strings(text, any_value) if any_value else text)
+    wrapped = f"""concat('{{"docs":[', {prepared}, ',null],"{_END}":true}}')"""
+    whole = let("checked", _parse("typed.misfit", "STRING"), _unwrap("checked"))
+    outer = let("whole", whole, _by_level(_blank_string_elements("whole"), kind, 0))
+    # A document that is a string may hold what looks like JSON.
+    second_reading = rf"""IF(typed.misfit RLIKE r'\A\{{"docs":\[\s*+"', NULL, {outer})"""
+    return let(
+        "typed",
+        _parse(wrapped, _ddl(kind, deep=True)),
+        f"IF(typed.misfit IS NULL, {_unwrap('typed')}, {second_reading})",
+    )
+
+
+def _ddl(kind: DataType, deep: bool) -> str:
+    """`kind` as SQL; unless `deep`, the elements of its arrays are left as text."""
+    if isinstance(kind, ArrayType):
+        return f"ARRAY<{_ddl(kind.elementType, deep) if deep else 'STRING'}>"
+    if isinstance(kind, StructType):
+        return f"STRUCT<{', '.join(f'`{m.name}`: {_ddl(m.dataType, deep)}' for m in kind)}>"
+    return "STRING"
+
+
+def _parse(wrapped: str, kind: str) -> str:
+    members = f"docs: ARRAY<{kind}>, {_END}: BOOLEAN, misfit: STRING"
+    return f"from_json({wrapped}, 'STRUCT<{members}>', {_STRICT})"
 
 
 def _unwrap(wrapper: str) -> str:
-    return f"CASE WHEN {wrapper}.{_END} AND size({wrapper}.docs) = 2 THEN {wrapper}.docs[0] END"
+    whole = f"{wrapper}.misfit IS NULL AND {wrapper}.{_END} AND size({wrapper}.docs) = 2"
+    return f"CASE WHEN {whole} THEN {wrapper}.docs[0] END"
+
+
+def _by_level(text: str, kind: DataType, depth: int) -> str:
+    """Well-formed JSON as `kind`, with every array element parsed on its own."""
+    opening = "[" if isinstance(kind, ArrayType) else "{"
+    source, value = f"source_{depth}", f"value_{depth}"
+    parsed = f"from_json({source}, '{_ddl(kind, deep=False)}')"
+    typed = let(value, parsed, _parse_elements(value, kind, depth + 1))
+    return let(source, text, f"IF(startswith({source}, '{opening}'), {typed}, NULL)")
+
+
+def _parse_elements(value: str, kind: DataType, depth: int) -> str:
+    if isinstance(kind, ArrayType):
+        element = f"element_{depth}"
+        return f"transform({value}, {element} -> {_by_level(element, kind.elementType, depth)})"
+    if isinstance(kind, StructType):
+        members = ", ".join(
+            f"'{m.name}', {_parse_elements(f'{value}.`{m.name}`', m.dataType, depth)}" for m in kind
+        )
+        return f"IF({value} IS NULL, NULL, named_struct({members}))"
+    return value
+
+
+def _blank_string_elements(text: str) -> str:
+    """Empty the strings that are array elements, since their content could pass for an object."""
+    content = r'(?:[^"\\]++|\\.)*+'
+    key_or_member = rf':\s*+"{content}"|"{content}"(?=\s*+:)'
+    return f"""regexp_replace({text}, r'({key_or_member})|("){content}(")', '$1$2$3')"""
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """`body` with `name` bound to `value`, which is evaluated once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _mark_strings(text: str, members: Sequence[str]) -> str:
+    opened = rf'"(?:{"|".join(members)})"\s*+:\s*+"'
+    return rf"""regexp_replace({text}, r'{opened}', r'$0\\"')"""
 
 
-def _quote_numbers(text: str, members: Sequence[str]) -> str:
-    """Put quotes around bare numbers of the named members, so that 12.50 is not read as 12.5.
+def _quote_numbers(text: str) -> str:
+    """Put quotes around members' bare numbers, but for small integers, so 12.50 stays 12.50.
 
-    An unescaped quote between a name and a colon can only close a key, so the pattern never
-    matches inside a string. It looks back for the name only once it has found a number.
+    A quote between a letter or digit and a colon can only close a key, so the pattern never
+    matches inside a string.
     """
-    after_name = rf'(?<="(?:{"|".join(members)})"\s{{0,99}}:)'
+    key_end = r'"(?<=\w")\s*+:\s*+(?=[-\d])'
+    small_integer = r"(?:0|-?[1-9]\d{0,17}+)[^\d.eE]"
     number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-    return rf"""regexp_replace({text}, r':(?=\s*+[-\d]){after_name}(\s*+)({number})', ':$1"$2"')"""
+    return f"""regexp_replace({text}, r'({key_end})(?!{small_integer})({number})', '$1"$2"')"""

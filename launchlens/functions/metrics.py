@@ -43,7 +43,9 @@ def display_percent(part: str, whole: str) -> str:
 
 def pays(min_roas: Decimal, revenue: str = "revenue", spend: str = "spend") -> str:
     """True when there is spend and it returned at least `min_roas`, compared exactly."""
-    return f"({spend} > 0 AND {revenue} >= {literal(Decimal(str(min_roas)))} * {spend})"
+    # Whole factors add no decimal places, so Spark never rounds a product, however wide it is.
+    top, bottom = (literal(Decimal(part)) for part in Decimal(str(min_roas)).as_integer_ratio())
+    return f"({spend} > 0 AND {revenue} * {bottom} >= {spend} * {top})"
 
 
 def is_hit(
@@ -63,6 +65,11 @@ def hits_in_any_week(settings: Settings) -> str:
     return f"({' OR '.join(is_hit(settings, *week_sums(week)) for week in WEEKS)})"
 
 
+def as_money(amount: str) -> str:
+    """A decimal of any width as a money column holds it; null if it is too large."""
+    return f"try_cast({amount} AS DECIMAL(18, 6))"
+
+
 def finite(value: str) -> str:
     """The floating-point value, or null for NaN and the infinities."""
     return f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END"

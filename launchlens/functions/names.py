@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from launchlens.functions.sqltext import literal
 
 # The name given to an ad that nobody named; it says nothing about the creative.
 PLACEHOLDER_NAME = "untitled ad"
 
+# In a name filter: an escaped wildcard or backslash, another escaped character, a final backslash.
+_ESCAPES = r"(?s)(\\[%_\\])|\\(.)|(\\)"
+
 
 def like_pattern(filter_text: str) -> str:
     """A caller's name filter as a lower-case LIKE pattern that matches anywhere in a name.
@@ -16,15 +21,16 @@ def like_pattern(filter_text: str) -> str:
     ordinary character, so that one is dropped.
     """
     wild = f"replace(lower({filter_text}), '*', '%')"
-    escapes = r"(?s)(\\[%_\\])|\\(.)|(\\)\z"
-    return f"concat('%', regexp_replace({wild}, r'{escapes}', '$1$2$3$3'), '%')"
+    return f"concat('%', regexp_replace({wild}, r'{_ESCAPES}', '$1$2$3$3'), '%')"
 
 
 def name_matches(name: str, filter_text: str | None) -> str:
     """True when `name` matches the filter in any case. Without a filter even null names pass."""
     if not filter_text:
         return "true"
-    return f"(lower({name}) LIKE {like_pattern(literal(filter_text))})"
+    # This is `like_pattern`. Spark must not fold it: regexp_replace keeps state that threads share.
+    pattern = re.sub(_ESCAPES, r"\1\2\3\3", filter_text.replace("*", "%"))
+    return f"(lower({name}) LIKE lower({literal(f'%{pattern}%')}))"
 
 
 def creative_key(ad_name: str) -> str:

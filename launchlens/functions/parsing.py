@@ -17,19 +17,30 @@ def is_blank(text: str) -> str:
     return f"({text} IS NULL OR {text} = '')"
 
 
-def _as_decimal(text: str, scale: int) -> str:
+def _as_money(text: str) -> str:
     # Twelve integer digits make the cast itself refuse magnitudes from 1e12 up. Zero is settled
     # first because a decimal cast refuses 0e99 and would expand 1e-999999999 digit by digit.
-    kind = f"DECIMAL({12 + scale}, {scale})"
     return (
         f"CASE WHEN {text} RLIKE r'{_DECIMAL_TEXT}' THEN "
-        f"try_cast(IF(try_cast({text} AS DOUBLE) = 0, '0', {text}) AS {kind}) END"
+        f"try_cast(IF(try_cast({text} AS DOUBLE) = 0, '0', {text}) AS DECIMAL(18, 6)) END"
     )
 
 
+def _just_below(text: str) -> str:
+    """For a number whose double is whole and not 0: whether it was rounded away from zero to it.
+
+    If so, the significant digits of the text do not begin with those of the whole number.
+    """
+    digits = rf"regexp_replace({text}, r'\A[^1-9]++|[eE].*+|\D', '')"
+    whole = f"TRIM(TRAILING '0' FROM string(bigint(abs(try_cast({text} AS DOUBLE)))))"
+    return f"NOT startswith({digits}, {whole})"
+
+
 def is_number(text: str) -> str:
     """True for decimal text of magnitude below 1e12; not true for anything else."""
-    return f"({text} RLIKE r'{_PLAIN_TEXT}' OR {_as_decimal(text, 26)} IS NOT NULL)"
+    size = f"abs(try_cast({text} AS DOUBLE))"
+    small = rf"{size} < 1e12 OR {size} = 1e12 AND {text} RLIKE r'\A[^1-9]*+9'"
+    return f"({text} RLIKE r'{_PLAIN_TEXT}' OR {text} RLIKE r'{_DECIMAL_TEXT}' AND ({small}))"
 
 
 def spells_non_finite(text: str) -> str:
@@ -38,14 +49,19 @@ def spells_non_finite(text: str) -> str:
 
 
 def to_count(text: str) -> str:
-    """The number truncated toward zero, as a bigint."""
-    return f"IF({text} RLIKE r'{_WHOLE_TEXT}', bigint({text}), bigint({_as_decimal(text, 26)}))"
+    """The number truncated toward zero, as a bigint; exact for any number of digits."""
+    near = f"try_cast({text} AS DOUBLE)"
+    overshoot = f"IF({near} % 1 = 0 AND {_just_below(text)}, sign({near}), 0)"
+    return (
+        f"CASE WHEN {text} RLIKE r'{_WHOLE_TEXT}' THEN bigint({text})"
+        f" WHEN {is_number(text)} THEN bigint({near} - {overshoot}) END"
+    )
 
 
 def to_money(text: str) -> str:
     """The number to six places, halves going away from zero, as a decimal(18, 6)."""
     plain = f"CAST({text} AS DECIMAL(18, 6))"
-    return f"IF({text} RLIKE r'{_PLAIN_TEXT}', {plain}, {_as_decimal(text, 6)})"
+    return f"IF({text} RLIKE r'{_PLAIN_TEXT}', {plain}, {_as_money(text)})"
 
 
 def to_rate(text: str) -> str:

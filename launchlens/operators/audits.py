@@ -1,4 +1,7 @@
-"""Lenient reading for manual audits: a bad metric becomes 0 and never costs the row."""
+"""Lenient reading for manual audits: a bad metric becomes 0 and never costs the row.
+
+A junk date does cost the row, unless the caller asks for the strict build, which refuses the input.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.functions.documents import read_json
-from launchlens.functions.parsing import to_count, to_day, to_money
+from launchlens.functions.metrics import as_money
+from launchlens.functions.parsing import is_blank, to_count, to_day, to_money
 from launchlens.functions.sqltext import exprs, once
 from launchlens.operators.cohorts import build_weeks
 from launchlens.operators.reports import (
@@ -16,7 +20,7 @@ from launchlens.operators.reports import (
     dated_in,
     in_campaigns,
     purchase_count,
-    purchase_value,
+    purchase_total,
 )
 from launchlens.operators.rows import conform, join_totals, latest_per_key, null_non_finite
 from launchlens.schemas import (
@@ -27,12 +31,25 @@ from launchlens.schemas import (
     DAY_KEY,
     DIMENSIONS,
     LONG,
+    TEXT,
     pick,
+    schema_of,
 )
 from launchlens.settings import DateRange, Settings
 
 _LINE = ("line_id", "frame_id")
 _DERIVABLE = ("purchases", "revenue")
+_JUNK_DATE = f"(date_start <> '' AND {to_day('date_start')} IS NULL)"
+_USABLE_KEY = f"(ad_id IS NOT NULL AND {to_day('date_start')} IS NOT NULL)"
+
+LENIENT_METRICS = (
+    f"coalesce({to_count('impressions')}, 0) AS impressions",
+    f"coalesce({to_money('spend')}, 0) AS spend",
+)
+
+
+class JunkDate(ValueError):
+    """A strict build met a date that is neither missing nor a real day."""
 
 
 def _cohort_input(purchases: str, revenue: str) -> list[str]:
@@ -41,8 +58,7 @@ def _cohort_input(purchases: str, revenue: str) -> list[str]:
         "ad_id",
         *DIMENSIONS,
         f"{to_day('date_start')} AS date_start",
-        f"coalesce({to_count('impressions')}, 0) AS impressions",
-        f"coalesce({to_money('spend')}, 0) AS spend",
+        *LENIENT_METRICS,
         f"coalesce({purchases}, 0) AS purchases",
         f"coalesce({revenue}, 0) AS revenue",
     ]
@@ -52,7 +68,7 @@ def audit_days(reports: DataFrame, period: DateRange, settings: Settings) -> Dat
     """The cohort build's input for `period`, from the latest report of each ad and day."""
     wanted = dated_in(in_campaigns(reports, settings), period).where("ad_id IS NOT NULL")
     typed = wanted.selectExpr(
-        *REPORT_VERSION, *_cohort_input(purchase_count(settings), purchase_value(settings))
+        *REPORT_VERSION, *_cohort_input(purchase_count(settings), purchase_total(settings))
     )
     return latest_per_key(typed, DAY_KEY, REPORT_VERSION).select(*COHORT_INPUT)
 
@@ -63,16 +79,15 @@ def read_lines(
     lists: Sequence[str] = ACTION_FIELDS,
 ) -> DataFrame:
     """The named members of each audit line: `fields` as text and `lists` as action lists."""
-    members = [f"{name}: STRING" for name in fields]
-    members += [f"{name}: {ACTION_LIST.simpleString()}" for name in lists]
-    record = read_json("record_json", f"STRUCT<{', '.join(members)}>", (*fields, "value"))
+    members = dict.fromkeys(fields, TEXT) | dict.fromkeys(lists, ACTION_LIST)
+    record = read_json("record_json", schema_of(**members))
     return audit_rows.selectExpr(*_LINE, once(record))
 
 
 def _choose_metrics(lines: DataFrame, settings: Settings) -> DataFrame:
     """Type `purchases` and `revenue`: as stated where `has_<metric>`, else from the lists."""
     purchases = f"IF(has_purchases, {to_count('purchases')}, {purchase_count(settings)})"
-    revenue = f"IF(has_revenue, {to_money('revenue')}, {purchase_value(settings)})"
+    revenue = f"IF(has_revenue, {to_money('revenue')}, {purchase_total(settings)})"
     return lines.withColumns(
         {
             "purchases": F.expr(f"coalesce({purchases}, 0)"),
@@ -97,7 +112,12 @@ def settle_metrics(audit_rows: DataFrame, settings: Settings) -> DataFrame:
 
 def with_usable_key(lines: DataFrame) -> DataFrame:
     """The lines with an ad id, even an empty one, and a real date."""
-    return lines.where(f"ad_id IS NOT NULL AND {to_day('date_start')} IS NOT NULL")
+    return lines.where(_USABLE_KEY)
+
+
+def storable(lines: DataFrame) -> DataFrame:
+    """With `revenue` as a money column: a sum too large for one is null, never 0."""
+    return lines.withColumn("revenue", F.expr(as_money("revenue")))
 
 
 def conform_frames(audit_rows: DataFrame, settings: Settings) -> DataFrame:
@@ -113,8 +133,46 @@ def frame_weeks(lines: DataFrame, settings: Settings) -> DataFrame:
     return conform(weeks, pick(AD_WEEKS, AD_WEEKS.names, frame_id=LONG))
 
 
-def conform_table(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Force a DataFrame with any columns and types into those eleven, as a single frame."""
+def date_verdicts(audit_rows: DataFrame) -> DataFrame:
+    """Per frame, whether the strict build takes it, and if not, the first line with a junk date."""
+    frames = (
+        read_lines(audit_rows, DAY_KEY, lists=())
+        .groupBy("frame_id")
+        .agg(
+            *exprs(
+                "count(*) AS line_count",
+                f"count_if({is_blank('date_start')}) AS missing_dates",
+                f"count_if({_JUNK_DATE}) AS junk_dates",
+                f"min(struct(line_id, date_start)) FILTER (WHERE {_JUNK_DATE}) AS first_junk",
+                f"count_if({_USABLE_KEY}) AS usable_lines",
+            )
+        )
+    )
+    return frames.selectExpr(
+        "frame_id",
+        "IF(junk_dates > 0, 'refused', 'passed') AS status",
+        "line_count",
+        "missing_dates",
+        "junk_dates",
+        "first_junk.line_id AS first_junk_line",
+        "first_junk.date_start AS junk_value",
+        "IF(junk_dates > 0, 0, usable_lines) AS passed_lines",
+    )
+
+
+def strict_frame_weeks(audit_rows: DataFrame, frame_id: int, settings: Settings) -> DataFrame:
+    """The `frame_weeks` of one frame; raises `JunkDate` at once if it holds a junk date."""
+    lines = audit_rows.where(F.col("frame_id") == frame_id)
+    if refused := date_verdicts(lines).where("status = 'refused'").first():
+        raise JunkDate(f"Line {refused.first_junk_line} has the date {refused.junk_value!r}")
+    return frame_weeks(conform_frames(lines, settings), settings)
+
+
+def conform_table(rows: DataFrame, settings: Settings, strict: bool = False) -> DataFrame:
+    """Force a DataFrame with any columns and types into those eleven, as a single frame.
+
+    With `strict`, a junk date raises `JunkDate` instead of costing its row.
+    """
     kinds = dict(rows.dtypes)
     fields = [f"string({name if name in kinds else 'NULL'}) AS {name}" for name in COHORT_INPUT]
     for name in ACTION_FIELDS:
@@ -122,6 +180,8 @@ def conform_table(rows: DataFrame, settings: Settings) -> DataFrame:
         elements = f"transform({name}, a -> struct(a.action_type, a.value))" if is_list else "NULL"
         fields.append(f"CAST({elements} AS {ACTION_LIST.simpleString()}) AS {name}")
     lines = null_non_finite(rows).selectExpr(*fields)
+    if strict and (junk := lines.where(_JUNK_DATE).select("date_start").first()):
+        raise JunkDate(f"A row has the date {junk.date_start!r}")
     stated = {f"has_{name}": lines.selectExpr(f"count({name}) > 0").scalar() for name in _DERIVABLE}
     settled = _choose_metrics(lines.withColumns(stated), settings)
     return with_usable_key(settled).selectExpr(*_cohort_input(*_DERIVABLE))

@@ -1,78 +1,88 @@
-"""Landed JSON response pages, and the paged requests (pulls) that they belong to."""
+"""Landed JSON response pages, and the paged requests (pulls) that they belong to.
+
+A body is parsed once, where it is read. Only its rows and a short outline of the page move on.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType
 
 from launchlens.functions.documents import read_json
 from launchlens.functions.sqltext import exprs, once
-from launchlens.schemas import ACTION_FIELDS, ACTION_LIST, REPORT_FIELDS
-
-_TEXTS = ", ".join(f"{name}: STRING" for name in REPORT_FIELDS)
-_LISTS = ", ".join(f"{name}: VARIANT" for name in ACTION_FIELDS)
-_WITH_ROWS = f"STRUCT<data: ARRAY<STRUCT<{_TEXTS}, {_LISTS}>>>"
-
-# Enough of a page to know that its rows can be read, count them and see whether more follow.
-_OUTLINE = f"STRUCT<data: ARRAY<STRUCT<{_LISTS}>>, paging: STRUCT<next: VARIANT>>"
+from launchlens.operators.reports import distinct_reports
+from launchlens.schemas import ACTION_FIELDS, ACTION_LIST, REPORT_FIELDS, TEXT, schema_of
 
+_RESPONSE = schema_of(
+    data=ArrayType(schema_of(**dict.fromkeys((*REPORT_FIELDS, *ACTION_FIELDS), TEXT))),
+    paging=schema_of(next=TEXT),
+)
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Each response once, however often it was delivered."""
-    return pages.dropDuplicates(["page_id"])
 
+def unpack_pages(pages: DataFrame) -> DataFrame:
+    """One line per element of a page's `data`, in the shape of a report, or one for a page without.
 
-def inspect_pages(pages: DataFrame) -> DataFrame:
-    """Each page once, with `reason` (null if it is readable), `row_count` and `has_next`.
-
-    Only unreadable pages keep their `body`, so the bulk of the data is not shuffled.
+    `source_position` counts elements from 1. A page's first line also has its outline in `page`.
+    An action field that is not an array is a null list; a list's JSON is kept with all its keys.
     """
-    outline = f"CASE WHEN http_status = 200 THEN {read_json('body', _OUTLINE)} END"
+    parsed = read_json("body", _RESPONSE, any_value=(*ACTION_FIELDS, "next"))
+    outline = f"""struct(
+        {", ".join(name for name in pages.columns if name != "body")},
+        IF(response IS NULL, body, NULL) AS body,
+        CASE WHEN http_status IS NULL THEN 'no_response'
+             WHEN http_status <> 200 THEN 'http_error'
+             WHEN response IS NULL THEN 'malformed_body' END AS reason,
+        coalesce(array_size(response.data), 0) AS row_count,
+        coalesce(response.paging.next LIKE '"_%', false) AS has_next)"""
     return (
-        pages.selectExpr("*", once(f"struct({outline} AS outline)"))
+        pages.selectExpr("*", once(f"struct(IF(http_status = 200, {parsed}, NULL) AS response)"))
+        .selectExpr(f"{outline} AS outline", "response.data")
+        .selectExpr("outline", "posexplode_outer(data) AS (index, report)")
         .selectExpr(
-            *(name for name in pages.columns if name != "body"),
-            "IF(outline IS NULL, body, NULL) AS body",
-            """CASE WHEN http_status IS NULL THEN 'no_response'
-                    WHEN http_status <> 200 THEN 'http_error'
-                    WHEN outline IS NULL THEN 'malformed_body' END AS reason""",
-            "coalesce(array_size(outline.data), 0) AS row_count",
-            """coalesce(schema_of_variant(outline.paging.next) = 'STRING'
-                        AND string(outline.paging.next) <> '', false) AS has_next""",
+            "IF(index > 0, NULL, outline) AS page",
+            "'page' AS source_kind",
+            "outline.page_id AS source_id",
+            "index + 1 AS source_position",
+            "outline.pull_id AS load_id",
+            "outline.fetched_at AS loaded_at",
+            *(f"report.{name}" for name in REPORT_FIELDS),
+            *(f"{read_json(f'report.{name}', ACTION_LIST)} AS {name}" for name in ACTION_FIELDS),
+            *(f"{_as_json(f'report.{name}')} AS raw_{name}" for name in ACTION_FIELDS),
         )
-        .distinct()
     )
 
 
-def page_reports(pages: DataFrame) -> DataFrame:
-    """One report per element of a readable page's `data`; `source_position` counts from 1.
+def _as_json(value: str) -> str:
+    """A member that `read_json` read as any value, with a string quoted and escaped again."""
+    quoted = f"btrim(to_json(array(substr({value}, 2))), '[]')"
+    return f"""IF(startswith({value}, '"'), {quoted}, {value})"""
+
 
-    An action field that is not an array is a null list, and its JSON is kept as it came.
+def page_outlines(lines: DataFrame) -> DataFrame:
+    """Each unpacked page once, with `reason` (null if it is readable), `row_count` and `has_next`.
+
+    Only unreadable pages keep their `body`.
     """
-    list_type = ACTION_LIST.simpleString()
-    rows = f"{read_json('body', _WITH_ROWS, REPORT_FIELDS)}.data"
-    return (
-        pages.where("http_status = 200")
-        .selectExpr("page_id", "pull_id", "fetched_at", f"posexplode({rows}) AS (index, report)")
-        .selectExpr(
-            "'page' AS source_kind",
-            "page_id AS source_id",
-            "index + 1 AS source_position",
-            "pull_id AS load_id",
-            "fetched_at AS loaded_at",
-            *(f"report.{name}" for name in REPORT_FIELDS),
-            *(f"try_cast(report.{n} AS {list_type}) AS {n}" for n in ACTION_FIELDS),
-            *(f"nullif(to_json(report.{n}), 'null') AS raw_{n}" for n in ACTION_FIELDS),
-        )
-    )
+    return lines.where("page IS NOT NULL").select("page.*").distinct()
+
+
+def report_lines(lines: DataFrame) -> DataFrame:
+    """The reports among unpacked lines, as often as their page was delivered."""
+    return lines.where("source_position IS NOT NULL").drop("page")
+
+
+def page_reports(pages: DataFrame) -> DataFrame:
+    """The reports of all readable pages, each once."""
+    return distinct_reports(report_lines(unpack_pages(pages)))
 
 
-def pull_statuses(inspected: DataFrame) -> DataFrame:
-    """Assess each pull by its last attempt, given its inspected pages.
+def pull_statuses(outlines: DataFrame) -> DataFrame:
+    """Assess each pull by its last attempt, given the outlines of its pages.
 
     The status is 'failed' with an unreadable page, 'gap' unless the pages are numbered 1 to n,
     'unfinished' when the last page points to another, and otherwise 'complete'.
     """
-    attempts = inspected.groupBy("pull_id", "attempt").agg(
+    attempts = outlines.groupBy("pull_id", "attempt").agg(
         *exprs(
             "count(*) AS page_count",
             "sum(row_count) AS report_rows",
@@ -92,10 +102,10 @@ def pull_statuses(inspected: DataFrame) -> DataFrame:
     )
 
 
-def complete_pulls(pages: DataFrame, inspected: DataFrame) -> DataFrame:
-    """The distinct pages of the last attempt of every pull that arrived whole."""
-    whole = pull_statuses(inspected).where("status = 'complete'")
+def from_complete_pulls(rows: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The reports of the last attempt of every pull that arrived whole."""
+    whole = pull_statuses(outlines).where("status = 'complete'")
     attempts = whole.selectExpr("pull_id", "last_attempt AS attempt")
-    # Bodies are joined by page, not by pull, so that a very long pull stays spread out.
-    wanted = inspected.join(attempts, ["pull_id", "attempt"], "left_semi")
-    return distinct_pages(pages).join(wanted.select("page_id"), "page_id", "left_semi")
+    # Reports are joined by page, not by pull, so that a very long pull stays spread out.
+    wanted = outlines.join(attempts, ["pull_id", "attempt"], "left_semi")
+    return rows.join(wanted.selectExpr("page_id AS source_id"), "source_id", "left_semi")

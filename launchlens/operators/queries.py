@@ -20,8 +20,7 @@ PAGED_READ = serving.ReadFilter("2024-03-04", "2025-10-27", campaign="t_sting",
 
 def scan_insight_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the readable response pages into report rows, with their text untouched."""
-    landed = pages.distinct_pages(read_table(spark, data_dir, "insight_pages"))
-    return pages.page_reports(landed).selectExpr(
+    return pages.page_reports(read_table(spark, data_dir, "insight_pages")).selectExpr(
         "source_id AS page_id",
         "source_position AS position",
         *REPORT_FIELDS,
@@ -32,7 +31,8 @@ def scan_insight_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_page_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which paged pulls arrived whole and which must be fetched again."""
-    return pages.pull_statuses(pages.inspect_pages(read_table(spark, data_dir, "insight_pages")))
+    lines = pages.unpack_pages(read_table(spark, data_dir, "insight_pages"))
+    return pages.pull_statuses(pages.page_outlines(lines))
 
 
 def project_ad_daily(
@@ -49,14 +49,21 @@ def conform_audit_frames(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Force loosely shaped audit inputs into the eleven columns of the cohort build."""
-    return audits.conform_frames(read_table(spark, data_dir, "audit_rows"), settings)
+    lines = audits.conform_frames(read_table(spark, data_dir, "audit_rows"), settings)
+    return audits.storable(lines)
+
+
+def check_frame_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refuse every audit input that holds a junk date, naming the line, instead of dropping it."""
+    return audits.date_verdicts(read_table(spark, data_dir, "audit_rows"))
 
 
 def audit_frame_weeks(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run every audit input through the cohort build at once, each as a separate audit."""
-    return audits.frame_weeks(conform_audit_frames(spark, data_dir, settings), settings)
+    lines = audits.conform_frames(read_table(spark, data_dir, "audit_rows"), settings)
+    return audits.frame_weeks(lines, settings)
 
 
 def launch_dims(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -98,3 +105,11 @@ def serve_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "read_requests"),
         read_table(spark, data_dir, "ad_week_snapshots"),
     )
+
+
+def page_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every caller's filtered snapshot read into pages, and list what each page holds."""
+    return serving.request_pages(
+        read_table(spark, data_dir, "read_requests"),
+        read_table(spark, data_dir, "ad_week_snapshots"),
+    )

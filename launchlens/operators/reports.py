@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from launchlens.functions import parsing
-from launchlens.functions.actions import list_json, total_count, total_money, types_containing
+from launchlens.functions.actions import list_json, total_count, total_money, type_contains
+from launchlens.functions.metrics import as_money
 from launchlens.functions.names import name_matches
 from launchlens.functions.parsing import is_blank, is_number, spells_non_finite, to_day
-from launchlens.operators.rows import latest_per_key
+from launchlens.functions.sqltext import exprs
+from launchlens.operators.rows import join_totals, latest_per_key
 from launchlens.schemas import ACTION_FIELDS, DAY_KEY, DIMENSIONS
 from launchlens.settings import DateRange, Settings
 
@@ -56,7 +58,9 @@ ACCEPTED = f"({REASON} IS NULL)"
 _BAD_VALUE = f"CASE reason {' '.join(f'WHEN {why!r} THEN {text}' for why, text, _ in _FAULTS)} END"
 
 OUTCOMES = ("skipped", "rejected", "sent")
-OUTCOME = f"CASE WHEN {LACKS_KEY} THEN 'skipped' WHEN {ACCEPTED} THEN 'sent' ELSE 'rejected' END"
+
+# What a load does with a screened report: it skips one without a key and rejects one with junk.
+OUTCOME = "IF(reason IS NULL, 'sent', IF(startswith(reason, 'missing'), 'skipped', 'rejected'))"
 
 
 def landed_reports(raw_insights: DataFrame) -> DataFrame:
@@ -75,9 +79,9 @@ def in_campaigns(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.where(name_matches("campaign_name", settings.campaign_filter))
 
 
-def _text_between(days: DateRange) -> str:
+def _text_between(days: DateRange, day: str = "date_start") -> str:
     """ISO dates sort as text, and a comparison of the raw text reaches the Parquet scan."""
-    return f"(date_start >= '{days.first}' AND date_start <= '{days.last}')"
+    return f"({day} >= '{days.first}' AND {day} <= '{days.last}')"
 
 
 def dated_in(reports: DataFrame, days: DateRange) -> DataFrame:
@@ -88,7 +92,7 @@ def dated_in(reports: DataFrame, days: DateRange) -> DataFrame:
 def possibly_dated_in(reports: DataFrame, days: DateRange) -> DataFrame:
     """`dated_in`, plus the reports without a usable date that were fetched since `days` began.
 
-    Those may belong to a load of `days`, which should count and quarantine them.
+    Those may belong to a load of `days`; `belonging_to` decides.
     """
     if not days.day_count:
         return reports.where("false")
@@ -98,36 +102,69 @@ def possibly_dated_in(reports: DataFrame, days: DateRange) -> DataFrame:
     return reports.where(f"({in_range} OR {recent}) AND IF({undated}, {recent}, {in_range})")
 
 
-def rejected(reports: DataFrame) -> DataFrame:
-    """The reports that cannot be loaded, once each, with their `reason` and `bad_value`."""
-    faulty = reports.selectExpr("*", f"{REASON} AS reason").where("reason IS NOT NULL")
-    return faulty.dropDuplicates(list(SOURCE)).selectExpr(
+def belonging_to(screened: DataFrame, days: DateRange) -> DataFrame:
+    """The screened reports dated in `days`, and those without a usable date that came with them.
+
+    An undated report goes with the last day that its load has in `screened`, so the steps of a
+    backfill count it once. It must have been fetched within a day of that load's dated reports,
+    so what lands later cannot change the counts of a rerun.
+    """
+    no_day = f"reason IS NOT NULL AND {to_day('date_start')} IS NULL"
+    dated = screened.where(f"NOT ({no_day})")
+    deliveries = dated.groupBy("load_id").agg(
+        *exprs("max(date_start) AS last_day", "max(loaded_at) AS last_fetch")
+    )
+    undated = join_totals(screened.where(no_day), deliveries, ["load_id"]).where(
+        f"{_text_between(days, 'last_day')} AND loaded_at <= last_fetch + INTERVAL 24 HOURS"
+    )
+    return dated.where(_text_between(days)).unionByName(undated.select(*screened.columns))
+
+
+def distinct_reports(reports: DataFrame) -> DataFrame:
+    """Each report once, however often it was delivered."""
+    return latest_per_key(reports, SOURCE, ["loaded_at"])
+
+
+def screen(reports: DataFrame) -> DataFrame:
+    """Add the `reason` why a report cannot be loaded, which is null if it can."""
+    return reports.selectExpr("*", f"{REASON} AS reason")
+
+
+def rejected(screened: DataFrame) -> DataFrame:
+    """The screened reports that cannot be loaded, once each, with their `bad_value`."""
+    return distinct_reports(screened.where("reason IS NOT NULL")).selectExpr(
         "* EXCEPT (raw_actions, raw_action_values)", *STORED_LISTS, f"{_BAD_VALUE} AS bad_value"
     )
 
 
 def purchase_count(settings: Settings, actions: str = "actions") -> str:
     """The purchases in a report's `actions`."""
-    return total_count(types_containing(actions, settings.purchase_marker))
+    return total_count(actions, type_contains(settings.purchase_marker))
+
+
+def purchase_total(settings: Settings, action_values: str = "action_values") -> str:
+    """The revenue in a report's `action_values`, however large."""
+    return total_money(action_values, type_contains(settings.purchase_marker))
 
 
 def purchase_value(settings: Settings, action_values: str = "action_values") -> str:
-    """The revenue in a report's `action_values`; null if it is too large for a money column."""
-    total = total_money(types_containing(action_values, settings.purchase_marker))
-    return f"try_cast({total} AS DECIMAL(18, 6))"
+    """`purchase_total` for a money column; null if it is too large for one."""
+    return as_money(purchase_total(settings, action_values))
 
 
 def to_facts(reports: DataFrame, settings: Settings) -> DataFrame:
     """A typed fact for each report that can be loaded; copies stay.
 
-    Blank metrics are 0, and a spend or click-through rate that spells NaN or infinity is null.
+    Blank metrics are 0, and a spend or click-through rate that spells NaN or infinity is null. So is
+    an amount that reaches 1e12 by rounding or summing, and the fact is then marked `overflowed`.
     """
     return _typed(reports.where(ACCEPTED), settings)
 
 
-def winning_facts(reports: DataFrame, settings: Settings) -> DataFrame:
+def winning_facts(screened: DataFrame, settings: Settings) -> DataFrame:
     """`latest_facts` of `to_facts`, for a load: only the winners' lists are summed and encoded."""
-    return _typed(latest_per_key(reports.where(ACCEPTED), DAY_KEY, REPORT_VERSION), settings)
+    accepted = screened.where("reason IS NULL")
+    return _typed(latest_per_key(accepted, DAY_KEY, REPORT_VERSION), settings)
 
 
 def _typed(accepted: DataFrame, settings: Settings) -> DataFrame:
@@ -148,6 +185,9 @@ def _typed(accepted: DataFrame, settings: Settings) -> DataFrame:
         "loaded_at AS updated_at",
         "load_id",
         *SOURCE,
+        f"{spells_non_finite('spend')} AS no_amount",
+    ).selectExpr(
+        "* EXCEPT (no_amount)", "revenue IS NULL OR spend IS NULL AND NOT no_amount AS overflowed"
     )
 
 

@@ -14,7 +14,8 @@ from launchlens.functions.names import like_pattern, name_matches
 from launchlens.functions.parsing import is_blank, to_day
 from launchlens.functions.sqltext import exprs, literal
 from launchlens.operators.ranking import number_rows
-from launchlens.operators.rows import null_non_finite
+from launchlens.operators.rows import join_totals, null_non_finite, stack_rows
+from launchlens.runtime import stage
 from launchlens.schemas import WEEK_KEY
 from launchlens.settings import DateRange
 
@@ -37,6 +38,9 @@ SERVED_COLUMNS = (
 # Requests meet snapshot rows on the cohort's week number modulo this, about two and a half years.
 _WEEK_SLOTS = 128
 
+_FILTERED_NAMES = ("lower(campaign_name_at_launch) AS campaign", "lower(ad_name_at_launch) AS ad")
+_VALID = "since IS NOT NULL AND until IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class ReadFilter:
@@ -87,6 +91,34 @@ def paginate(weeks: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def fetch_page(
+    snapshot: DataFrame, wanted: ReadFilter, page_no: int, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """One page of a filtered read, in serving order; a page past the end is empty.
+
+    Matches are counted per cohort and week, a few numbers for each calendar week. Only the groups
+    that the page falls in are then sorted.
+    """
+    if page_no < 1 or page_size < 1:
+        raise ValueError(f"page_no and page_size must be positive, got {page_no} and {page_size}")
+    weeks = select_weeks(snapshot, wanted)
+    first, seen, skipped, holding = (page_no - 1) * page_size, 0, 0, []
+    for cohort, week, count in sorted(weeks.groupBy(*WEEK_KEY[:2]).count().collect()):
+        if seen + count <= first:
+            skipped += count
+        elif seen < first + page_size:
+            holding.append((cohort, week))
+        seen += count
+    if not holding:
+        return weeks.where("false")
+    low, high = (f"({literal(cohort)}, {week})" for cohort, week in (holding[0], holding[-1]))
+    nearby = weeks.where(DateRange(holding[0][0], holding[-1][0]).covers("cohort_week")).where(
+        f"(cohort_week, week_offset) >= {low} AND (cohort_week, week_offset) <= {high}"
+    )
+    on_page = f"position + {skipped} BETWEEN {first + 1} AND {first + page_size}"
+    return number_rows(nearby, WEEK_KEY).where(on_page).select(*SERVED_COLUMNS).orderBy(*WEEK_KEY)
+
+
 def _week_number(day: str) -> str:
     return f"floor(unix_date({day}) / 7)"
 
@@ -142,10 +174,9 @@ def _stored_launches(snapshot: DataFrame) -> DataFrame:
     An ad has a few rows per cohort. With all of them in one partition, counting the distinct ads
     of a request needs no shuffle of the matches.
     """
-    names = ("lower(campaign_name_at_launch) AS campaign", "lower(ad_name_at_launch) AS ad")
     return (
         snapshot.repartition("ad_id")
-        .groupBy(*exprs("ad_id", "cohort_week", *names))
+        .groupBy(*exprs("ad_id", "cohort_week", *_FILTERED_NAMES))
         .agg(
             *exprs(
                 "count(*) AS row_count",
@@ -156,28 +187,68 @@ def _stored_launches(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Counts and total spend for every read request, in one pass over the snapshot.
+def _matches(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each row, which needs a `cohort_week` and `_FILTERED_NAMES`, with every request it matches.
 
     Week slots turn the range condition into an equi-join, so a row meets only the requests that
     can want its cohort.
     """
-    asked = _read_requests(requests)
     matches = f"""pmod({_week_number("cohort_week")}, {_WEEK_SLOTS}) = pmod(week, {_WEEK_SLOTS})
                   AND cohort_week >= since AND cohort_week <= until
                   AND {_passes("campaign")} AND {_passes("ad")}"""
+    return rows.join(_by_week_slot(asked), F.expr(matches))
+
+
+def answer_requests(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Counts and total spend for every read request, in one pass over the snapshot."""
+    asked = _read_requests(requests)
     figures = (
-        _stored_launches(snapshot)
-        .join(_by_week_slot(asked), F.expr(matches))
+        _matches(_stored_launches(snapshot), asked)
         .groupBy("request_id")
         .agg(*exprs("count(DISTINCT ad_id) AS ad_count", *sums("row_count", "hit_rows", "spend")))
     )
-    valid = "since IS NOT NULL AND until IS NOT NULL"
     return asked.join(figures, "request_id", "left").selectExpr(
         "request_id",
-        f"IF({valid}, 'ok', 'bad_date') AS status",
+        f"IF({_VALID}, 'ok', 'bad_date') AS status",
         *(
-            f"IF({valid}, coalesce({name}, 0), NULL) AS {name}"
+            f"IF({_VALID}, coalesce({name}, 0), NULL) AS {name}"
             for name in ("row_count", "ad_count", "hit_rows", "spend")
         ),
     )
+
+
+def request_pages(requests: DataFrame, snapshot: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The pages of every request with real dates: their first and last keys, rows and spend.
+
+    A request's pages end with the first one that is not full, so the last one may be empty.
+    Matches are numbered in range slices, so a request for everything is spread over all tasks.
+    """
+    asked = _read_requests(requests).where(_VALID)
+    weeks = snapshot.selectExpr(*WEEK_KEY, f"{finite('spend')} AS spend", *_FILTERED_NAMES)
+    matched = stage(_matches(weeks, asked).select("request_id", *WEEK_KEY, "spend"), "matches")
+    numbered = number_rows(matched, ["request_id", *WEEK_KEY])
+    totals = (
+        stack_rows(numbered, asked.select("request_id"))
+        .groupBy("request_id")
+        .agg(*exprs("count(position) AS total_rows", "min(position) AS first_position"))
+    )
+    size, key = literal(page_size), f"IF(position IS NULL, NULL, struct({', '.join(WEEK_KEY)}))"
+    lines = stack_rows(
+        join_totals(numbered, totals, ["request_id"]).selectExpr(
+            "*", f"(position - first_position) div {size} + 1 AS page_no"
+        ),
+        totals.selectExpr("*", f"total_rows div {size} + 1 AS page_no"),
+    )
+    figures = ("count(position) AS row_count", f"min({key}) AS first", f"max({key}) AS last")
+    return (
+        lines.groupBy("request_id", "page_no", "total_rows")
+        .agg(*exprs(*figures, *sums("spend")))
+        .selectExpr(
+            "request_id",
+            "page_no",
+            "total_rows",
+            "row_count",
+            *(f"{end}.{name} AS {end}_{name}" for end in ("first", "last") for name in WEEK_KEY),
+            "spend",
+        )
+    )

@@ -250,6 +250,19 @@ SELECT line_id, frame_id, ad_id, {DIMENSIONS}, {day("date_start")} AS date_start
        coalesce({money("spend")}, 0) AS spend, purchases, revenue
 FROM settled WHERE ad_id IS NOT NULL AND {day("date_start")} IS NOT NULL"""
 
+CHECK_FRAME_DATES_SQL = f"""
+WITH {AUDIT_LINES},
+judged AS (
+    SELECT *, coalesce(date_start, '') = '' AS missing,
+           NOT missing AND {day("date_start")} IS NULL AS junk
+    FROM lines)
+SELECT frame_id, IF(bool_or(junk), 'refused', 'passed') AS status, count(*) AS line_count,
+       count(*) FILTER (missing) AS missing_dates, count(*) FILTER (junk) AS junk_dates,
+       min(line_id) FILTER (junk) AS first_junk_line,
+       arg_min(date_start, line_id) FILTER (junk) AS junk_value,
+       IF(bool_or(junk), 0, count(ad_id) FILTER (NOT missing)) AS passed_lines
+FROM judged GROUP BY frame_id"""
+
 AUDIT_FRAME_WEEKS_SQL = f"""
 WITH framed AS (
     SELECT * REPLACE ({{'frame': frame_id, 'ad': ad_id}} AS ad_id) FROM ({CONFORM_AUDIT_FRAMES_SQL})
@@ -287,20 +300,42 @@ def _like(name: str, text: str) -> str:
     return rf"(coalesce({text}, '') = '' OR lower({name}) LIKE ({pattern}) ESCAPE '\')"
 
 
-SERVE_READ_REQUESTS_SQL = f"""
-WITH {STORED_WEEKS},
+REQUEST_MATCHES = f"""{STORED_WEEKS},
 requests AS (
     SELECT *, {day("coalesce(nullif(since_iso, ''), '0001-01-01')")} AS first_week,
            {day("coalesce(nullif(until_iso, ''), '9999-12-31')")} AS last_week,
            first_week IS NOT NULL AND last_week IS NOT NULL AS ok
     FROM read_requests),
 matches AS (
-    SELECT request_id, ad_id, hit_bucket, spend FROM requests, stored_weeks
+    SELECT request_id, {WEEK_KEY}, hit_bucket, spend FROM requests, stored_weeks
     WHERE cohort_week BETWEEN first_week AND last_week
       AND {_like("campaign_name_at_launch", "campaign_like")}
-      AND {_like("ad_name_at_launch", "ad_like")})
+      AND {_like("ad_name_at_launch", "ad_like")})"""
+
+SERVE_READ_REQUESTS_SQL = f"""
+WITH {REQUEST_MATCHES}
 SELECT request_id, IF(ok, 'ok', 'bad_date') AS status,
        IF(ok, count(ad_id), NULL) AS row_count, IF(ok, count(DISTINCT ad_id), NULL) AS ad_count,
        IF(ok, count(*) FILTER (hit_bucket = 1), NULL) AS hit_rows,
        IF(ok, coalesce(sum(spend), 0), NULL) AS spend
 FROM requests LEFT JOIN matches USING (request_id) GROUP BY request_id, ok"""
+
+_PAGE_ENDS = ", ".join(
+    f"{pick}({name}, n) AS {end}_{name}"
+    for end, pick in (("first", "arg_min"), ("last", "arg_max"))
+    for name in WEEK_KEY.split(", ")
+)
+
+PAGE_READ_REQUESTS_SQL = f"""
+WITH {REQUEST_MATCHES},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY {WEEK_KEY}) AS n,
+           (n - 1) // 1000 + 1 AS page_no
+    FROM matches),
+pages AS (
+    SELECT request_id, count(ad_id) AS total_rows,
+           unnest(range(1, count(ad_id) // 1000 + 2)) AS page_no
+    FROM requests LEFT JOIN matches USING (request_id) WHERE ok GROUP BY request_id)
+SELECT request_id, page_no, total_rows, count(n) AS row_count, {_PAGE_ENDS},
+       coalesce(sum(spend), 0) AS spend
+FROM pages LEFT JOIN numbered USING (request_id, page_no) GROUP BY ALL"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from launchlens.operators import audits, cohorts, dashboard, serving
 from launchlens.runtime import cached
-from launchlens.schemas import COHORT_INPUT, DATE_ORDER, DAY_KEY, HISTORY_ORDER, WEEK_KEY
+from launchlens.schemas import COHORT_INPUT, DATE_ORDER, HISTORY_ORDER, WEEK_KEY
 from launchlens.settings import DateRange, Settings
 from launchlens.sources.exports import read_csv, read_manifest, read_records, write_csv, write_json
 
@@ -25,10 +25,19 @@ def audit_period(rows: DataFrame, period: DateRange, path: str, settings: Settin
     return read_csv(rows.sparkSession, f"{path}/ad_weeks", weeks.schema)
 
 
+def export_frame_weeks(
+    audit_rows: DataFrame, frame_id: int, path: str, settings: Settings
+) -> DataFrame:
+    """Build one audit input's ad-weeks strictly and write them as CSV; a junk date writes nothing."""
+    weeks = audits.strict_frame_weeks(audit_rows, frame_id, settings)
+    write_csv(weeks, path, HISTORY_ORDER)
+    return read_csv(audit_rows.sparkSession, path, weeks.schema)
+
+
 def export_launch_days(daily: DataFrame, path: str, settings: Settings) -> DataFrame:
     """Write each ad's spending days since launch as CSV, and return what the files hold."""
     days = dashboard.spending_days(daily, settings)
-    write_csv(days, path, DAY_KEY)
+    write_csv(days, path)
     return read_csv(daily.sparkSession, path, days.schema)
 
 

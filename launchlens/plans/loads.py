@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from launchlens.functions.metrics import sums
+from launchlens.functions.names import name_matches
 from launchlens.functions.sqltext import exprs, literal
 from launchlens.operators import pages, reports
 from launchlens.operators.rows import calendar, stack_rows
-from launchlens.runtime import cached
+from launchlens.runtime import cached, stage
 from launchlens.schemas import DAY_KEY
 from launchlens.settings import DateRange, Settings
 from launchlens.sources.files import Folder
@@ -27,31 +28,61 @@ BACKFILL_WINDOW_DAYS = 30
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """What became of a load's distinct rows. Skipped ones lack a key, rejected ones hold junk."""
+    """What became of a load's distinct rows. Skipped ones lack a key, rejected ones hold junk.
+
+    `overflowed` counts the ad-days stored with a null because an amount was too large.
+    """
 
     total: int
     sent: int
     skipped: int
     rejected: int
+    overflowed: int = 0
+
+
+def screen_once(rows: DataFrame) -> DataFrame:
+    """Read and validate reports in one pass. Good and bad ones are staged in separate files."""
+    return stage(reports.screen(rows), "reports", split_by=["reason"])
+
+
+def screen_pages(
+    warehouse: Warehouse, landed: DataFrame, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """Parse every page once, and quarantine the unreadable ones.
+
+    Returns the pages' outlines and the screened reports of the chosen campaigns.
+    """
+    wanted = name_matches("campaign_name", settings.campaign_filter)
+    lines = screen_once(pages.unpack_pages(landed).where(f"page IS NOT NULL OR {wanted}"))
+    outlines = pages.page_outlines(lines)
+    warehouse.rejected_pages.insert_new(outlines.where("reason IS NOT NULL"))
+    return outlines, pages.report_lines(lines).where(wanted)
 
 
-def count_outcomes(rows: DataFrame) -> LoadCounts:
-    """Count reports by outcome, each once however often it was delivered."""
-    outcomes = rows.selectExpr(*reports.SOURCE, f"{reports.OUTCOME} AS outcome").distinct()
+def count_outcomes(screened: DataFrame) -> LoadCounts:
+    """Count screened reports by outcome, each once however often it was delivered."""
+    outcomes = screened.selectExpr(*reports.SOURCE, f"{reports.OUTCOME} AS outcome").distinct()
     tallies = [f"count_if(outcome = '{kind}') AS {kind}" for kind in reports.OUTCOMES]
     return LoadCounts(**outcomes.selectExpr("count(*) AS total", *tallies).first().asDict())
 
 
-def load_reports(warehouse: Warehouse, rows: DataFrame, settings: Settings) -> LoadCounts:
+def count_overflows(facts: DataFrame) -> int:
+    """The number of facts that lost an amount for its size; any at all are logged as a warning."""
+    if overflowed := facts.where("overflowed").count():
+        log.warning("%d ad-days have a spend or revenue too large to store", overflowed)
+    return overflowed
+
+
+def load_screened(warehouse: Warehouse, screened: DataFrame, settings: Settings) -> LoadCounts:
     """Upsert the latest fact of each ad and day, and quarantine the reports that give none.
 
     A load is authoritative: its facts replace stored rows however recent those are. Its counts
     are returned, logged and kept in the warehouse's outputs.
     """
-    wanted = reports.in_campaigns(rows, settings)
-    counts = count_outcomes(wanted)
-    warehouse.rejected_rows.insert_new(reports.rejected(wanted))
-    warehouse.ad_daily.upsert(reports.winning_facts(wanted, settings))
+    warehouse.rejected_rows.insert_new(reports.rejected(screened))
+    with cached(reports.winning_facts(screened, settings)) as winners:
+        warehouse.ad_daily.upsert(winners)
+        counts = replace(count_outcomes(screened), overflowed=count_overflows(winners))
     Folder(warehouse.spark, warehouse.new_output_path("loads")).publish_text(
         "counts.json", json.dumps(asdict(counts))
     )
@@ -59,6 +90,11 @@ def load_reports(warehouse: Warehouse, rows: DataFrame, settings: Settings) -> L
     return counts
 
 
+def load_reports(warehouse: Warehouse, rows: DataFrame, settings: Settings) -> LoadCounts:
+    """Load all reports of the chosen campaigns, scanning `rows` once."""
+    return load_screened(warehouse, screen_once(reports.in_campaigns(rows, settings)), settings)
+
+
 def load_recent(
     warehouse: Warehouse, rows: DataFrame, settings: Settings, rolling_days: int = 1
 ) -> LoadCounts:
@@ -68,16 +104,15 @@ def load_recent(
     """
     if rolling_days < 1:
         raise ValueError(f"rolling_days must be positive, got {rolling_days}")
-    with cached(reports.possibly_dated_in(rows, settings.past_days(rolling_days))) as recent:
-        return load_reports(warehouse, recent, settings)
+    days = settings.past_days(rolling_days)
+    recent = screen_once(reports.possibly_dated_in(reports.in_campaigns(rows, settings), days))
+    return load_screened(warehouse, reports.belonging_to(recent, days), settings)
 
 
 def load_pages(warehouse: Warehouse, landed: DataFrame, settings: Settings) -> LoadCounts:
     """Load the last attempt of every pull that arrived whole, and quarantine unreadable pages."""
-    with cached(pages.inspect_pages(landed)) as inspected:
-        warehouse.rejected_pages.insert_new(inspected.where("reason IS NOT NULL"))
-        with cached(pages.page_reports(pages.complete_pulls(landed, inspected))) as rows:
-            return load_reports(warehouse, rows, settings)
+    outlines, screened = screen_pages(warehouse, landed, settings)
+    return load_screened(warehouse, pages.from_complete_pulls(screened, outlines), settings)
 
 
 def backfill(
@@ -93,14 +128,16 @@ def backfill(
     Windows load in parallel and are published together, all of them or `windows_per_write` at a
     time. So a stop never leaves part of a window, and the window length never changes the table.
     A stopped backfill can be run again whole, or from the day after the last one it logged.
+    The landed rows are scanned once, however many steps there are.
     """
     if window_days < 1:
         raise ValueError(f"window_days must be positive, got {window_days}")
     before = warehouse.ad_daily.read(days)
+    screened = screen_once(reports.possibly_dated_in(reports.in_campaigns(rows, settings), days))
     for stretch in days.split(window_days * (windows_per_write or max(days.day_count, 1))):
-        load_reports(warehouse, reports.possibly_dated_in(rows, stretch), settings)
+        load_screened(warehouse, reports.belonging_to(screened, stretch), settings)
         log.info("Backfilled up to %s", stretch.last)
-    fetched = reports.dated_in(reports.in_campaigns(rows, settings), days)
+    fetched = reports.dated_in(screened, days)
     tallies = _daily_tallies(fetched, before, warehouse.ad_daily.read(days))
     return _by_window(tallies, days, window_days)
 
@@ -112,7 +149,7 @@ def _daily_tallies(fetched: DataFrame, before: DataFrame, after: DataFrame) -> D
             *reports.SOURCE,
             "ad_id",
             "try_cast(date_start AS DATE) AS date_start",
-            f"{reports.ACCEPTED} AS accepted",
+            "reason IS NULL AS accepted",
         )
         .groupBy(*DAY_KEY)
         .agg(

@@ -15,7 +15,7 @@ from launchlens.functions.sqltext import differs
 from launchlens.operators import reports
 from launchlens.operators.rows import replace_rows
 from launchlens.operators.serving import ReadFilter
-from launchlens.plans import extracts, loads, snapshots
+from launchlens.plans import extracts, inventory, loads, snapshots
 from launchlens.runtime import cached, scratch_path
 from launchlens.schemas import COHORT_INPUT, DAY_KEY, FACT_COLUMNS
 from launchlens.settings import DEFAULTS, DateRange, Settings
@@ -81,7 +81,7 @@ def backfill_ad_daily(
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed rows that no load can take, each with its reason and bad value."""
     quarantine = Warehouse.scratch(spark).rejected_rows
-    quarantine.insert_new(reports.rejected(read_reports(spark, data_dir)))
+    quarantine.insert_new(reports.rejected(reports.screen(read_reports(spark, data_dir))))
     return quarantine.read().selectExpr("source_id AS row_id", "load_id", "reason", "bad_value")
 
 
@@ -124,6 +124,16 @@ def cohort_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return warehouse.cohort_grid.read().drop("campaign_id", "campaign_name")
 
 
+def warehouse_inventory(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Bring all maintained tables up to date, and list by date what a reader finds in each."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    pages = read_table(spark, data_dir, "insight_pages")
+    inventory.catch_up(warehouse, read_reports(spark, data_dir), pages, settings)
+    return inventory.contents_by_date(warehouse)
+
+
 def audit_ad_week(
     spark: SparkSession,
     data_dir: str,

@@ -66,14 +66,21 @@ def run_daily(
     return counts, refresh(warehouse, settings)
 
 
-def rebuild_ads(snapshot: Table, daily: DataFrame, ads: DataFrame, settings: Settings) -> None:
+def rebuild_ads(
+    snapshot: Table,
+    daily: DataFrame,
+    ads: DataFrame,
+    settings: Settings,
+    old_cohorts: DataFrame | None = None,
+) -> None:
     """Replace all snapshot rows of the `ad_id`s in `ads`, under whichever cohort they are stored.
 
-    An ad that no longer has a launch in `daily` is left without rows.
+    An ad that no longer has a launch in `daily` is left without rows. A caller that knows the
+    `cohort_week`s of their stored rows saves a scan of the snapshot by giving `old_cohorts`.
     """
     with cached(ads.select("ad_id").distinct()) as touched:
         weeks = cohorts.ad_weeks(daily.join(touched, "ad_id", "left_semi"), settings)
-        snapshot.replace_matching(touched, cohorts.as_snapshot(weeks))
+        snapshot.replace_matching(touched, cohorts.as_snapshot(weeks), old_cohorts)
 
 
 def restate(

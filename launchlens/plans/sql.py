@@ -20,13 +20,13 @@ SELECT {core.SNAPSHOT_COLUMNS} FROM weeks
 UNION ALL
 SELECT {core.SNAPSHOT_COLUMNS} FROM stored_weeks ANTI JOIN weeks USING ({core.WEEK_KEY})"""
 
-INGEST_INSIGHT_PAGES_SQL = f"""
-WITH {core.PAGES},
+_PAGE_FACTS = f"""{core.PAGES},
 reports AS (
     SELECT * FROM page_rows SEMI JOIN pulls
     ON load_id = pull_id AND attempt = last_attempt AND status = 'complete'),
-{core.FACTS}, {core.upserted()}
-SELECT * FROM merged"""
+{core.FACTS}"""
+
+INGEST_INSIGHT_PAGES_SQL = f"WITH {_PAGE_FACTS}, {core.upserted()} SELECT * FROM merged"
 
 DAILY_INCREMENT_SQL = f"WITH {core.LANDED_FACTS}, {core.upserted(YESTERDAY)} SELECT * FROM merged"
 
@@ -101,3 +101,35 @@ SELECT {core.SERVED_COLUMNS}, count(*) OVER () AS manifest_count
 FROM stored_weeks
 WHERE cohort_week BETWEEN DATE '2024-06-03' AND DATE '2025-10-27'
   AND contains(lower(campaign_name_at_launch), 'testing')"""
+
+_AMOUNTS = """coalesce(sum(spend), 0)::DOUBLE AS spend,
+    coalesce(sum(purchases), 0)::BIGINT AS purchases,
+    coalesce(sum(revenue), 0)::DOUBLE AS revenue"""
+
+
+def _by_date(name: str, day: str, rows: str, *figures: str) -> str:
+    columns = (f"'{name}' AS table_name", f"{day} AS table_date", "count(*) AS row_count", *figures)
+    return f"SELECT {', '.join(columns)} FROM {rows} GROUP BY ALL"
+
+
+_TABLES_BY_DATE = " UNION ALL BY NAME ".join(
+    [
+        _by_date("ad_daily", "date_start", "daily", _AMOUNTS),
+        _by_date("ad_week_snapshots", "cohort_week", f"({_UPSERTED_SNAPSHOT})", _AMOUNTS),
+        """SELECT 'cohort_grid' AS table_name, cohort_week AS table_date, 4 AS row_count,
+                  100 * sum(hit) / count(*) AS hit_pct FROM ads GROUP BY cohort_week""",
+        _by_date("rejected_rows", "make_timestamp(epoch_us(loaded_at))::DATE", "bad_rows"),
+        _by_date("rejected_pages", "make_timestamp(epoch_us(fetched_at))::DATE", "bad_pages"),
+    ]
+)
+
+WAREHOUSE_INVENTORY_SQL = f"""
+WITH from_pages AS (WITH {_PAGE_FACTS} SELECT * FROM winners),
+daily AS (
+    SELECT {core.FACT_COLUMNS} FROM from_pages
+    UNION ALL
+    SELECT * FROM ({UPSERT_AD_DAILY_SQL}) ANTI JOIN from_pages USING (ad_id, date_start)),
+bad_rows AS (WITH {core.LANDED_FACTS} SELECT * FROM checked WHERE reason IS NOT NULL),
+bad_pages AS (WITH {core.PAGES} SELECT * FROM pages WHERE doc IS NULL),
+{core.cohorts_of("daily")}, {core.STORED_WEEKS}
+{_TABLES_BY_DATE}"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from launchlens.functions.actions import action_list, total_count, total_money, types_equal_to
+from launchlens.functions.actions import action_list, total_count, total_money, type_equals
 from launchlens.functions.dates import cohort_of
 from launchlens.functions.metrics import FIGURES, METRICS, is_hit, sums
 from launchlens.functions.sqltext import exprs, literal
@@ -41,8 +41,8 @@ def single_type_recount(
     days: DataFrame, settings: Settings, action_type: str = "purchase"
 ) -> DataFrame:
     """Each cohort's figures as stored, beside those from counting only one action type."""
-    purchases = total_count(types_equal_to(action_list("raw_actions"), action_type))
-    revenue = total_money(types_equal_to(action_list("raw_action_values"), action_type))
+    purchases = total_count(action_list("raw_actions"), type_equals(action_type))
+    revenue = total_money(action_list("raw_action_values"), type_equals(action_type))
     # The lists are summed before the shuffle, so two numbers travel instead of the JSON.
     recounted = days.selectExpr(
         "*", f"{purchases} AS single_purchases", f"{revenue} AS single_revenue"

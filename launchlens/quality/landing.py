@@ -16,9 +16,11 @@ from launchlens.settings import DateRange
 
 def load_outcomes(raw_insights: DataFrame, load_runs: DataFrame) -> DataFrame:
     """Per load, known or not: the rows that landed, and how many were skipped, rejected or sent."""
-    rows = raw_insights.groupBy(
-        *exprs("row_id", "load_id", *DAY_KEY, f"{reports.OUTCOME} AS outcome")
-    ).agg(*exprs("count(*) AS copies"))
+    rows = (
+        reports.screen(raw_insights)
+        .groupBy(*exprs("row_id", "load_id", *DAY_KEY, f"{reports.OUTCOME} AS outcome"))
+        .agg(*exprs("count(*) AS copies"))
+    )
     counts = rows.groupBy("load_id").agg(
         *exprs(
             "sum(copies) AS landed_rows",
@@ -32,6 +34,36 @@ def load_outcomes(raw_insights: DataFrame, load_runs: DataFrame) -> DataFrame:
     )
 
 
+def reject_outcomes(rows: DataFrame, daily: DataFrame) -> DataFrame:
+    """For each ad-day with a report that holds a junk metric, what has become of it since.
+
+    It is 'recovered' if a later report was accepted, 'stale' if only an earlier one was or the day
+    is stored, and otherwise 'missing'. The last two must be fetched again.
+    """
+    keyed = reports.screen(rows.where(f"ad_id <> '' AND {to_day('date_start')} IS NOT NULL"))
+    junk = "FILTER (WHERE reason IS NOT NULL)"
+    ad_days = (
+        keyed.groupBy(*exprs("ad_id", "try_cast(date_start AS DATE) AS date_start"))
+        .agg(
+            *exprs(
+                "count(DISTINCT IF(reason IS NULL, NULL, row_id)) AS rejected_rows",
+                f"max(struct(struct(loaded_at, row_id) AS version, reason)) {junk} AS bad",
+                "max(struct(loaded_at, row_id)) FILTER (WHERE reason IS NULL) AS good",
+            )
+        )
+        .where("rejected_rows > 0")
+    )
+    stored = daily.selectExpr(*DAY_KEY, "true AS held")
+    return ad_days.join(stored, list(DAY_KEY), "left").selectExpr(
+        *DAY_KEY,
+        "rejected_rows",
+        "bad.version.row_id AS last_row_id",
+        "bad.reason",
+        """CASE WHEN good > bad.version THEN 'recovered'
+                WHEN good IS NOT NULL OR held THEN 'stale' ELSE 'missing' END AS outcome""",
+    )
+
+
 def field_profiles(raw_insights: DataFrame) -> DataFrame:
     """Nulls, empties, distinct values, longest value and invalid values per load and text field.
 

@@ -28,6 +28,12 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def triage_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell which quarantined ad-days a later report made good, and which must be fetched again."""
+    rows = reports.in_campaigns(read_reports(spark, data_dir), settings)
+    return landing.reject_outcomes(rows, read_table(spark, data_dir, "ad_daily"))
+
+
 def profile_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text field of each load, to catch a source that starts sending junk."""
     return landing.field_profiles(read_table(spark, data_dir, "raw_insights"))

@@ -12,6 +12,22 @@ SELECT load_id, job_kind, coalesce(n, 0) AS landed_rows, count(row_id) AS total_
        count(DISTINCT date_start || ad_id) FILTER (reason IS NULL) AS distinct_keys
 FROM checked JOIN landed USING (load_id) FULL JOIN load_runs USING (load_id) GROUP BY ALL"""
 
+TRIAGE_REJECTS_SQL = f"""
+WITH {core.LANDED_FACTS},
+junk AS (
+    SELECT ad_id, {core.day("date_start")} AS date_start, row_id, loaded_at, reason,
+           count(*) OVER (PARTITION BY ad_id, date_start) AS rejected_rows
+    FROM checked WHERE {core.TESTING} AND reason LIKE 'bad%' AND reason <> 'bad_date'
+    QUALIFY row_number() OVER (
+        PARTITION BY ad_id, date_start ORDER BY loaded_at DESC, row_id DESC) = 1)
+SELECT ad_id, date_start, rejected_rows, j.row_id AS last_row_id, reason,
+       CASE WHEN w.loaded_at > j.loaded_at OR w.loaded_at = j.loaded_at AND w.row_id > j.row_id
+            THEN 'recovered'
+            WHEN w.row_id IS NOT NULL OR d.ad_id IS NOT NULL THEN 'stale'
+            ELSE 'missing' END AS outcome
+FROM junk j LEFT JOIN winners w USING (ad_id, date_start)
+LEFT JOIN ad_daily d USING (ad_id, date_start)"""
+
 
 def _profile(field: str) -> str:
     if field.startswith("date_"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -52,15 +52,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage and fixes the content, so losing an executor neither repeats the earlier
-    work nor changes values that depend on how it was partitioned.
+    work nor changes values that depend on how it was partitioned. Rows that differ in `split_by`
+    go to different folders, so a filter on those columns reads only its share.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(split_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -29,12 +29,12 @@ _CSV_FORMAT = {
 _CSV_ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write CSV files that, taken in name order, hold `rows` sorted by `order`.
+def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+    """Write CSV files that, taken in name order, hold `rows` sorted by `order`, if one is given.
 
     Null is an empty field and empty text is `""`.
     """
-    writer = rows.orderBy(*order).write.options(**_CSV_FORMAT)
+    writer = (rows.orderBy(*order) if order else rows).write.options(**_CSV_FORMAT)
     writer.option("maxRecordsPerFile", _CSV_ROWS_PER_FILE).csv(path)
 
 

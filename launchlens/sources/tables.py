@@ -185,8 +185,14 @@ class Table:
             fitted = self._conform(rows)
             self.rewrite(rows, lambda stored: replace_rows(stored, fitted, self.spec.key))
 
-    def replace_matching(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the rows equal to a row of `keys` in all its columns, and add `rows` instead."""
+    def replace_matching(
+        self, keys: DataFrame, rows: DataFrame, stored_on: DataFrame | None = None
+    ) -> None:
+        """Delete the rows equal to a row of `keys` in all its columns, and add `rows` instead.
+
+        If `keys` lack the date, the whole table is searched for them, unless the caller gives the
+        dates that they are `stored_on`.
+        """
         if self._is_blank():
             self.overwrite(rows)
             return
@@ -195,7 +201,9 @@ class Table:
             if self.spec.day in keys.columns:
                 touching = keys
             else:
-                touching = self.read().join(keys, keys.columns, "left_semi").unionByName(fitted)
+                if stored_on is None:
+                    stored_on = self.read().join(keys, keys.columns, "left_semi")
+                touching = self._conform(stored_on).unionByName(fitted)
             self.rewrite(
                 touching,
                 lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(fitted),
@@ -227,7 +235,8 @@ class Table:
         """The partitions that `rows` fall in. An unwritten table has none to choose from."""
         if not contents.number:
             return []
-        return [label for (label,) in rows.selectExpr(self._label(contents)).distinct().collect()]
+        labels = rows.selectExpr(self._label(contents)).distinct().collect()
+        return [label for (label,) in labels if label]
 
     def _scan(self, contents: Contents, labels: Iterable[str]) -> DataFrame:
         if not contents.number and self._seed is not None:

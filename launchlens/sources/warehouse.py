@@ -15,7 +15,7 @@ from launchlens.runtime import scratch_path
 from launchlens.schemas import DATE, DOUBLE, INT, LONG, TEXT, pick, schema_of
 from launchlens.sources.files import Folder
 from launchlens.sources.inputs import has_table, read_table
-from launchlens.sources.tables import Table, TableSpec, superseded_folders
+from launchlens.sources.tables import Contents, Table, TableSpec, superseded_folders
 
 # `updated_at` is the time the report was fetched, so that loading it again changes nothing.
 # The two source columns name the report row; they are null for rows the table was started from.
@@ -136,6 +136,26 @@ class Warehouse:
             self.rejected_pages,
         ]
 
+    def table_names(self) -> list[str]:
+        """The standard tables, then any others with rows, such as those of streams."""
+        standard = [table.spec.name for table in self.standard_tables()]
+        others = set(Folder(self.spark, self.root).names("*")) - set(standard)
+        return standard + [name for name in sorted(others) if self._current_folders(name)]
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of the table called `name`; raises `ValueError` if there is none."""
+        for table in self.standard_tables():
+            if table.spec.name == name:
+                return table.read()
+        if name not in (known := self.table_names()):
+            raise ValueError(f"There is no table {name!r}; choose from {', '.join(known)}")
+        return self.spark.read.parquet(*self._current_folders(name))
+
+    def register_views(self) -> None:
+        """Make every table, as it is now, a temporary view of its name for `spark.sql`."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(name)
+
     def create_tables(self) -> None:
         """Create those of the standard tables that do not exist yet."""
         for table in self.standard_tables():
@@ -164,6 +184,11 @@ class Warehouse:
         tables = [Folder(self.spark, f"{self.root}/{name}") for name in names]
         return [path for table in tables for path in superseded_folders(table)]
 
+    def _current_folders(self, name: str) -> list[str]:
+        folder = Folder(self.spark, f"{self.root}/{name}")
+        contents = Contents.newest(folder)
+        return contents.paths(folder) if contents else []
+
     def _seed(
         self, spec: TableSpec, clean: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> Callable[[], DataFrame] | None:

@@ -8,10 +8,11 @@ from launchlens.functions.metrics import FIGURES
 from launchlens.functions.sqltext import literal
 from launchlens.operators import cohorts, reports
 from launchlens.operators.serving import SERVED_COLUMNS
-from launchlens.schemas import AT_LAUNCH, COHORT_INPUT, DAY_KEY, WEEK_KEY
+from launchlens.schemas import AT_LAUNCH, COHORT_INPUT, DAY_KEY, INPUT_TABLES, WEEK_KEY
 from launchlens.settings import DEFAULTS, WEEK_COUNT, Settings
 from launchlens.sources.inputs import read_table
 from launchlens.sources.views import read_ad_weeks, read_scanned_days, read_window_days
+from launchlens.sources.warehouse import Warehouse
 
 
 def _launched_days(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -20,8 +21,10 @@ def _launched_days(spark: SparkSession, data_dir: str, settings: Settings) -> Da
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str = "ad_daily") -> DataFrame:
-    """An input table as it is stored."""
-    return read_table(spark, data_dir, name)
+    """An input table as it is stored, or any table that jobs maintain in the same folder."""
+    if name in INPUT_TABLES:
+        return read_table(spark, data_dir, name)
+    return Warehouse(spark, data_dir).read(name)
 
 
 def lookback_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.functions.actions import action_list, list_json
-from launchlens.functions.parsing import to_count, to_day, to_money
+from launchlens.functions.parsing import to_day
 from launchlens.operators import audits, pages, reports
 from launchlens.operators.rows import stack_rows
 from launchlens.schemas import DAY_KEY, REPORT_FIELDS, REPORT_METRICS
@@ -15,7 +15,7 @@ from launchlens.sources.views import read_reports
 
 
 def _page_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.page_reports(pages.distinct_pages(read_table(spark, data_dir, "insight_pages")))
+    return pages.page_reports(read_table(spark, data_dir, "insight_pages"))
 
 
 def scan_insights_range(
@@ -58,11 +58,7 @@ def cast_metrics_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_metrics_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of every landed row as an audit reads them, with 0 for junk."""
-    return read_reports(spark, data_dir).selectExpr(
-        "row_id",
-        f"coalesce({to_count('impressions')}, 0) AS impressions",
-        f"coalesce({to_money('spend')}, 0) AS spend",
-    )
+    return read_reports(spark, data_dir).selectExpr("row_id", *audits.LENIENT_METRICS)
 
 
 def purchase_count(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -92,7 +88,8 @@ def derive_missing_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each audit line's purchases and revenue, and whether its frame states them."""
-    return audits.settle_metrics(read_table(spark, data_dir, "audit_rows"), settings).select(
+    settled = audits.settle_metrics(read_table(spark, data_dir, "audit_rows"), settings)
+    return audits.storable(settled).select(
         "line_id", "frame_id", "has_purchases", "purchases", "has_revenue", "revenue"
     )
 
@@ -105,4 +102,5 @@ def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All landed rows, taken as one audit frame, in the eleven columns of the cohort build."""
-    return audits.conform_table(read_table(spark, data_dir, "raw_insights"), settings)
+    rows = read_table(spark, data_dir, "raw_insights")
+    return audits.storable(audits.conform_table(rows, settings))

@@ -74,10 +74,9 @@ def sort_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _served(spark, data_dir).orderBy(*WEEK_KEY)
 
 
-def page_rows(spark: SparkSession, data_dir: str, page_no: int | None = None) -> DataFrame:
-    """The whole snapshot cut into pages, or just the page asked for."""
-    pages = serving.paginate(_served(spark, data_dir))
-    return pages if page_no is None else pages.where(f"page_no = {literal(page_no)}")
+def page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole snapshot cut into pages; `serving.fetch_page` gets a single one."""
+    return serving.paginate(_served(spark, data_dir))
 
 
 def sink_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

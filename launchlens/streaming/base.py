@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,16 +20,26 @@ from launchlens.sources.warehouse import Warehouse
 
 
 class StreamJob(ABC):
-    """A stream from one input table in `data_dir` into tables of a warehouse."""
+    """A stream from one input table in `data_dir` into tables of a warehouse.
+
+    With a clock `today`, every batch takes its run date from it, so the stream can run for days.
+    """
 
     name: str
     source = "raw_insights"
 
-    def __init__(self, warehouse: Warehouse, data_dir: str, settings: Settings) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        data_dir: str,
+        settings: Settings,
+        today: Callable[[], date] | None = None,
+    ) -> None:
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.data_dir = data_dir
         self.settings = settings
+        self._today = today
 
     @property
     @abstractmethod
@@ -51,12 +63,17 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream_table(self.spark, self.data_dir, self.source, files_per_batch))
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(self._apply_today)
             .option("checkpointLocation", self.warehouse.checkpoint_path(self.name))
             .trigger(**trigger)
             .start()
         )
 
+    def _apply_today(self, batch: DataFrame, batch_id: int) -> None:
+        if self._today is not None:
+            self.settings = replace(self.settings, run_date=self._today())
+        self.apply(batch, batch_id)
+
     def drain(self, files_per_batch: int | None = None) -> DataFrame:
         """Load everything that has landed, and return the output table."""
         self.start(files_per_batch=files_per_batch).awaitTermination()

@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from launchlens.functions.sqltext import exprs
-from launchlens.operators import cohorts, pages, reports
+from launchlens.operators import cohorts, reports
+from launchlens.plans import loads
 from launchlens.plans.snapshots import rebuild_ads
 from launchlens.runtime import cached
 from launchlens.settings import WINDOW_DAYS, DateRange
@@ -29,11 +30,16 @@ class DailyStream(StreamJob):
         return reports.in_campaigns(landed, self.settings)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._load(reports.landed_reports(batch))
+        self._load(loads.screen_once(reports.landed_reports(batch)))
 
-    def _load(self, wanted: DataFrame) -> None:
-        self.warehouse.rejected_rows.insert_new(reports.rejected(wanted))
-        upsert_newer(self.warehouse.ad_daily, reports.winning_facts(wanted, self.settings))
+    def _load(self, screened: DataFrame) -> None:
+        self.warehouse.rejected_rows.insert_new(reports.rejected(screened))
+        with cached(reports.winning_facts(screened, self.settings)) as winners:
+            self._store(winners)
+            loads.count_overflows(winners)
+
+    def _store(self, winners: DataFrame) -> None:
+        upsert_newer(self.warehouse.ad_daily, winners)
 
 
 class PageStream(DailyStream):
@@ -46,18 +52,15 @@ class PageStream(DailyStream):
         return landed
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unreadable = pages.inspect_pages(batch).where("reason IS NOT NULL")
-        self.warehouse.rejected_pages.insert_new(unreadable)
-        rows = pages.page_reports(pages.distinct_pages(batch))
-        with cached(reports.in_campaigns(rows, self.settings)) as wanted:
-            self._load(wanted)
+        _, screened = loads.screen_pages(self.warehouse, batch, self.settings)
+        self._load(screened)
 
 
 class SnapshotStream(DailyStream):
     """Maintain the daily table and, after each batch, the ad-weeks of the ads it can change.
 
     Launches depend on where the lookback starts, so each run date has its own live snapshot,
-    which begins as a full build of the daily table.
+    which begins as a full build of the daily table in the first batch of that date.
     """
 
     name = "snapshot"
@@ -67,34 +70,33 @@ class SnapshotStream(DailyStream):
         spec = replace(AD_WEEKS, name=f"live_ad_weeks_{self.settings.run_date:%Y%m%d}")
         return self.warehouse.table(spec, seed=self._full_build)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
+    def _store(self, winners: DataFrame) -> None:
+        super()._store(winners)
         if not self.output.exists():
             self.output.create_if_absent()
             return
-        with cached(self._affected_ads(batch)) as ads:
+        with cached(self._affected_ads(winners)) as ads:
             (earliest,) = ads.selectExpr("min(needed_from)").first()
             if earliest is not None:
                 daily = self.warehouse.ad_daily.read(DateRange(earliest, self.settings.run_date))
-                rebuild_ads(self.output, daily, ads, self.settings)
+                rebuild_ads(self.output, daily, ads, self.settings, ads.select("cohort_week"))
 
     def _full_build(self) -> DataFrame:
         daily = self.warehouse.ad_daily.read(self.settings.scan_range)
         return cohorts.ad_weeks(daily, self.settings)
 
-    def _affected_ads(self, batch: DataFrame) -> DataFrame:
-        """The ads whose weeks the batch can change, and the first day needed to rebuild each.
+    def _affected_ads(self, winners: DataFrame) -> DataFrame:
+        """The ads whose weeks the batch can change, their cohort and the first day needed.
 
         A report from after an ad's last tracked week changes nothing, and the new launch is not
         before both the old one and the earliest reported day. So a batch of recent reports costs
         about five weeks of the daily table instead of the whole lookback.
         """
-        rows = reports.landed_reports(batch)
-        facts = reports.campaign_facts(rows, self.settings, self.settings.scan_range)
+        facts = winners.where(self.settings.scan_range.covers("date_start"))
         reported = facts.groupBy("ad_id").agg(*exprs("min(date_start) AS first_day"))
         launched = self.output.read().where("week_offset = 1").select("ad_id", "cohort_week")
         return (
             reported.join(launched, "ad_id", "left")
             .where(f"cohort_week IS NULL OR first_day < date_add(cohort_week, 6 + {WINDOW_DAYS})")
-            .selectExpr("ad_id", "least(first_day, cohort_week) AS needed_from")
+            .selectExpr("ad_id", "cohort_week", "least(first_day, cohort_week) AS needed_from")
         )

@@ -113,4 +113,5 @@ class LaunchStream(StreamJob):
         with cached(first_spending_days(ad_days.join(ad_ids, "ad_id", "left_semi"))) as launches:
             # Events come first: once the launches are replaced, a replay would see no change.
             self.events.insert_new(launch_events(ads, launches, batch_id))
-            self.output.replace_matching(ad_ids, launches)
+            old_cohorts = ads.selectExpr(f"{cohort_of('old_launch')} AS cohort_week")
+            self.output.replace_matching(ad_ids, launches, old_cohorts)
