@@ -60,10 +60,20 @@ def stored_day(ad_id, day, spend, purchases=0, revenue=0, **others) -> dict:
     }
 
 
+def hit_day(ad_id, day, **others) -> dict:
+    """A stored day that alone makes its week a hit, exactly on both thresholds."""
+    return stored_day(ad_id, day, 10, 10, 14, **others)
+
+
 def actions(*values, kind="purchase") -> list[dict]:
     return [{"action_type": kind, "value": value} for value in values]
 
 
+def listed(*values, kind="purchase") -> str:
+    """An action list as the JSON that the daily table keeps."""
+    return json.dumps(actions(*values, kind=kind))
+
+
 def report(ad_id="a", day=YESTERDAY, spend="1", **others) -> dict:
     """The text fields of a report row."""
     return {

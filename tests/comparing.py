@@ -3,6 +3,7 @@
 import importlib
 import math
 import re
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -79,6 +80,25 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the block, holds the physical plan of every query run in it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList()
+        return (runs.apply(index) for index in reversed(range(runs.size())))
+
+    before = next((run.executionId() for run in newest_first()), -1)
+    plans = []
+    yield plans
+    for run in newest_first():
+        if run.executionId() <= before:
+            break
+        plans.append(run.physicalPlanDescription())
+
+
 def assert_scalable(frame: DataFrame) -> None:
     """No join of everything with everything, no Python in tasks, no window over a whole table."""
     plan = plan_of(frame)

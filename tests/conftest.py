@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from launchlens.sources.warehouse import Warehouse
 from tests.builders import Inputs
+from tests.comparing import QUERIES, rows_of
 from tests.oddities import fill_with_oddities
 
 
@@ -43,6 +44,18 @@ def inputs(tmp_path):
     return Inputs(tmp_path / "inputs")
 
 
+@pytest.fixture
+def answer(spark, inputs):
+    """Add rows to the input tables, given by their names, and return a query's sorted rows."""
+
+    def land_and_run(query, **tables):
+        for name, rows in tables.items():
+            inputs.land(name, rows)
+        return rows_of(QUERIES[query](spark, inputs.dir))
+
+    return land_and_run
+
+
 @pytest.fixture(scope="session")
 def sample_dir(data_root):
     return str(data_root / "sf0.01")

@@ -29,6 +29,10 @@ def test_a_day_of_operation(spark, inputs, run, tmp_path):
     assert "ad_week_snapshots" in run("init")
     assert "built_rows=2" in run("daily-job")
     run("grid")
+    assert "hit_pct" in run("table", "cohort_grid")
+    assert "no table" in run("table", "nothing", status=1)
+    assert "|  4|" in run("sql", "SELECT count(*) AS n FROM cohort_grid")
+    assert json.loads(run("page", 1, "--ad", "vid"))["ad_id"] == "new"
     assert "|Total    |2     |10  |50.0" in run("show-dashboard")
     run("export-weeks", "--ad", "vid", "--out", tmp_path / "weeks")
     assert json.loads((tmp_path / "weeks/manifest.json").read_text())["count"] == 1
@@ -52,6 +56,9 @@ def test_the_other_ways_of_loading(inputs, run, tmp_path):
     inputs.land("raw_insights", [landed_row(99, "streamed", on_day(0))])
     run("stream", "daily")
     assert all(ad in run("query", "first_spend_date") for ad in ("row", "paged", "streamed"))
+    assert "rejected_pages" in run("catch-up")
+    run("stream", "launches")
+    assert "streamed" in run("table", "launches")
     run("audit", *period, "--out", tmp_path / "audit")
     assert (tmp_path / "audit/ad_weeks/_SUCCESS").exists()
 
@@ -70,7 +77,9 @@ def test_saved_responses_load_when_their_pull_is_whole(run, tmp_path):
     assert "Crème" in run("query", "scan_table")
 
 
-def test_a_failed_check_is_an_exit_status(run):
+def test_a_failed_check_is_an_exit_status(inputs, run):
+    inputs.land("audit_rows", [{"line_id": 1, "frame_id": 1, "record_json": '{"date_start": "x"}'}])
+    assert "has the date 'x'" in run("build-frame", "--frame", 1, status=1)
     assert "No daily rows" in run("refresh", status=1)
 
 

@@ -3,17 +3,21 @@
 import json
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql.types import ArrayType
 
 from launchlens.functions import actions, dates, metrics, names, parsing
 from launchlens.functions.documents import read_json
 from launchlens.functions.sqltext import literal
+from launchlens.schemas import TEXT, schema_of
 
 AS_NUMBERS = (parsing.to_count("t"), parsing.to_money("t"), parsing.to_rate("t"))
+DOCUMENT = read_json("t", schema_of(a=TEXT, list=ArrayType(schema_of(b=TEXT))))
 
 
 def evaluate(spark, texts, *expressions):
@@ -30,6 +34,8 @@ def any_ansi_mode(request, configure):
 def test_numbers_agree_with_exact_arithmetic(spark, any_ansi_mode):
     texts = ["0", "12.9", "-1.9", " 3 ", "+.5", "5.", "1.e2", "25E-1", "0e99", "1e-999999999"]
     texts += ["0.0000005", "-0.0000005", "0.00000049999999999999", "0.99999999999999999999"]
+    nines = "9" * 27
+    texts += [f"0.{nines}", f"-19.{nines}", f"{nines}e-26", f"1.{'0' * 50}1", "0.0120e4", "100.0"]
     texts += ["999999999999", "-999999999999.999999", "0000000000000000007", "123456789012.3456785"]
     assert evaluate(spark, texts, *AS_NUMBERS) == [
         (int(Decimal(text)), Decimal(text).quantize(Decimal("1e-6"), ROUND_HALF_UP), float(text))
@@ -37,6 +43,19 @@ def test_numbers_agree_with_exact_arithmetic(spark, any_ansi_mode):
     ]
 
 
+def test_the_size_limit_is_exact(spark):
+    texts = [f"999999999999.{'9' * 40}", f"1000000000000.{'0' * 40}"]
+    found = evaluate(spark, texts, parsing.is_number("t"), parsing.to_count("t"))
+    assert found == [(True, 999999999999), (False, None)]
+
+
+@pytest.mark.parametrize("digits", [18, 28, 38])
+def test_the_return_threshold_is_exact_at_every_width(spark, digits):
+    revenue, spend = (f"CAST({amount} AS DECIMAL({digits}, 6))" for amount in ("t", "100.000001"))
+    pays = metrics.pays(Decimal("1.4"), revenue, spend)
+    assert evaluate(spark, ["140.000001", "140.000002"], pays) == [False, True]
+
+
 def test_other_text_is_no_number(spark, any_ansi_mode):
     # Deliberately corrupted numbers, made up for the test.
     texts = [None, "", " ", ".", "e5", "1e", "1,5", "1_0", "0x10", "1d", "1f", "--1", "1 2", "\t1"]
@@ -64,8 +83,8 @@ def test_purchases_truncate_one_by_one_and_skip_what_is_no_number(spark):
         '[{"action_type": "purchase", "value": "3"}': (0, "0"),
         None: (0, "0"),
     }
-    matching = actions.types_containing(actions.action_list("t"), "Purchase")
-    found = evaluate(spark, cases, actions.total_count(matching), actions.total_money(matching))
+    chosen = actions.action_list("t"), actions.type_contains("Purchase")
+    found = evaluate(spark, cases, actions.total_count(*chosen), actions.total_money(*chosen))
     assert found == [(count, Decimal(value)) for count, value in cases.values()]
 
 
@@ -73,18 +92,37 @@ def test_a_document_must_be_one_well_formed_value(spark):
     # Deliberately corrupted JSON, made up for the test.
     texts = ['{"a":"x"} x', '{"a":"x"}{"a":"y"}', '{"a":"x"},{"a":"y"}', '{"a":"x"}]}']
     texts += ["{'a':'x'}", '{"a":NaN}', '{"a":01}', '{"a":"x"', '{"a":[1', '{"a":"x",}']
-    texts += ['[{"a":"x"}]', "", "null"]
-    assert set(evaluate(spark, texts, read_json("t", "STRUCT<a: STRING>", ["a"]))) == {None}
+    texts += ['[{"a":"x"}]', "", "null", json.dumps('{"a":"x"}'), '{"list":[1]} x']
+    assert set(evaluate(spark, texts, DOCUMENT)) == {None}
 
 
 def test_bare_numbers_keep_their_digits_and_strings_stay_whole(spark):
     numbers = ["12.50", "1e3", "-0", "730000000000000001", "1" * 50]
     tricky = 'say "a": 1.50, or :2'
-    texts = [f'{{"a" :\n {n}, "list": {shape}}}' for n in numbers for shape in ("[]", "5")]
+    gap = " " * 100
+    texts = [f'{{"a"{gap}:\n {n}, "list": {shape}}}' for n in numbers for shape in ("[]", "5")]
     texts += [json.dumps({"a": tricky, "list": "[{}]"})]
-    document = read_json("t", "STRUCT<a: STRING, list: ARRAY<STRUCT<b: STRING>>>", ["a"])
     expected = [(number, size) for number in numbers for size in (0, None)] + [(tricky, None)]
-    assert evaluate(spark, texts, f"{document}.a", f"array_size({document}.list)") == expected
+    assert evaluate(spark, texts, f"{DOCUMENT}.a", f"array_size({DOCUMENT}.list)") == expected
+
+
+def test_repeated_keys_and_misshapen_elements_cost_nothing_else(spark):
+    elements = '{"b": 1, "b": 1.23456789012345678e11}, {"c": {"d": 1, "d": 2}, "b": 1e999}'
+    posing = json.dumps('{"b": "x"}')
+    texts = [f'{{"a": 0, "a": ":1.50", "list": [{elements}{more}]}}' for more in ("", f",{posing},[]")]
+    numbers = ["1.23456789012345678e11", "1e999"]
+    assert evaluate(spark, texts, f"{DOCUMENT}.a", f"{DOCUMENT}.list.b") == [
+        (":1.50", numbers),
+        (":1.50", [*numbers, None, None]),
+    ]
+
+
+def test_threads_that_plan_one_name_filter_agree(spark):
+    rows = spark.range(10, numPartitions=1).selectExpr("concat('Testing ', id) AS name")
+    matching = rows.where(names.name_matches("name", r"t\est*g"))
+    assert "regexp_replace" not in matching._jdf.queryExecution().analyzed().toString()
+    with ThreadPoolExecutor(4) as pool:
+        assert set(pool.map(lambda _: matching.count(), range(100))) == {10}
 
 
 def _matches_in_python(name, text):

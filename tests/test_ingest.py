@@ -3,14 +3,26 @@
 import json
 from decimal import Decimal
 
+import pytest
+
 from launchlens.operators import audits, queries, reports
+from launchlens.plans.extracts import export_frame_weeks
 from launchlens.plans.queries import ingest_rejects
 from launchlens.settings import DEFAULTS
+from launchlens.sources.inputs import read_table
 from launchlens.sources.views import read_reports
-from tests.builders import YESTERDAY, actions, landed_row, page, report
+from tests.builders import MONDAY, YESTERDAY, actions, landed_row, listed, on_day, page, report
 from tests.comparing import plan_of, rows_of
 
 
+def audit_lines(records):
+    """Rows of `audit_rows` from (frame, record) pairs, numbered from 0."""
+    return [
+        {"line_id": n, "frame_id": frame, "record_json": json.dumps(record)}
+        for n, (frame, record) in enumerate(records)
+    ]
+
+
 def test_blank_metrics_are_zero_and_non_finite_ones_null(spark, inputs):
     rows = [
         landed_row(1, spend="", impressions="12.9", actions=actions("1.9", "1.9")),
@@ -109,10 +121,7 @@ def test_metrics_are_derived_only_in_frames_that_never_state_them(spark, inputs)
         (2, listed | {"purchases": None}),
         (2, listed | {"ad_id": None, "revenue": "1"}),
     ]
-    lines = [
-        {"line_id": n, "frame_id": frame, "record_json": json.dumps(record)}
-        for n, (frame, record) in enumerate(records)
-    ]
+    lines = audit_lines(records)
     conformed = queries.conform_audit_frames(spark, inputs.land("audit_rows", lines).dir)
     assert rows_of(conformed, "line_id", "spend", "purchases", "revenue") == [
         (0, 1, 3, 70),
@@ -130,3 +139,56 @@ def test_any_dataframe_can_be_conformed(spark):
     )
     expected = ("7", None, None, None, None, None, YESTERDAY, 0, 0, 2, 0)
     assert rows_of(audits.conform_table(loose, DEFAULTS)) == [expected]
+
+
+def test_a_repeated_key_costs_no_page_pull_or_audit_line(answer):
+    record = json.dumps(report(actions=actions("2") + [5], action_values=listed("9")))
+    record = record.replace('"value": "2"', '"value": "2", "1d_view": 1, "1d_view": 2')
+    landed = [page(1, f'{{"data": [{record}, 5], "paging": {{"next": 1.5}}}}')]
+    assert answer("check_page_pulls", insight_pages=landed) == [(1, 1, 0, 1, 2, "complete")]
+    assert [row[-2:] for row in answer("scan_insight_pages")] == [(2, 0), (0, 0)]
+    assert [row[-2:] for row in answer("ingest_insight_pages")] == [(2, 0)]
+    lines = [{"line_id": 1, "frame_id": 1, "record_json": record}]
+    assert [row[-2:] for row in answer("conform_audit_frames", audit_rows=lines)] == [(2, 0)]
+
+
+def test_revenue_too_large_for_a_money_column_is_never_zero(answer):
+    huge = actions("6e11", "6e11")
+    rows = [landed_row(1, day="2024-11-01", action_values=huge)]
+    assert [row[10] for row in answer("audit_ad_week", raw_insights=rows)] == [1.2e12]
+    lines = audit_lines([(1, report(action_values=huge))])
+    assert [row[10] for row in answer("audit_frame_weeks", audit_rows=lines)] == [1.2e12]
+    assert [row[-1] for row in answer("conform_audit_frames")] == [None]
+
+
+def test_frames_are_built_apart_and_their_last_line_counts(answer):
+    records = [
+        (1, report(day=MONDAY, spend="99")),
+        (1, report(day=MONDAY, spend="10", purchases=10, revenue=14)),
+        (1, report(day=on_day(27), spend="junk")),
+        (1, report(day=on_day(28))),
+        (2, report(day=on_day(7), campaign_name=None)),
+    ]
+    found = answer("audit_frame_weeks", audit_rows=audit_lines(records))
+    assert [(*row[:2], *row[8:]) for row in found] == [
+        (MONDAY, 1, 10, 10, 14, 1.4, 1, 1, 1),
+        (MONDAY, 4, 0, 0, 0, 0, 0, 1, 1),
+        (on_day(7), 1, 1, 0, 0, 0, 0, 0, 2),
+    ]
+
+
+def test_the_strict_build_refuses_junk_dates_but_not_missing_ones(spark, inputs, answer, tmp_path):
+    records = [(1, report()), (1, report(day="")), (1, [5]), (1, report(None))]
+    records += [(2, report()), (2, report(None, day=" 2025-03-03")), (2, {"date_start": 20250303})]
+    assert answer("check_frame_dates", audit_rows=audit_lines(records)) == [
+        (1, "passed", 4, 2, 0, None, None, 1),
+        (2, "refused", 3, 0, 2, 5, " 2025-03-03", 0),
+    ]
+    lines, path = read_table(spark, inputs.dir, "audit_rows"), tmp_path / "weeks"
+    with pytest.raises(audits.JunkDate, match="Line 5 has the date ' 2025-03-03'"):
+        export_frame_weeks(lines, 2, str(path), DEFAULTS)
+    assert not path.exists()
+    lenient = [row for row in answer("audit_frame_weeks") if row[-1] == 1]
+    assert rows_of(export_frame_weeks(lines, 1, str(path), DEFAULTS)) == lenient
+    with pytest.raises(audits.JunkDate, match="n/a"):
+        audits.conform_table(spark.sql("SELECT 'n/a' AS date_start"), DEFAULTS, strict=True)

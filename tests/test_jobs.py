@@ -1,11 +1,12 @@
 """The batch jobs against a lasting warehouse: side effects, reruns and stops."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 
-from launchlens.plans import loads, snapshots
+from launchlens.plans import inventory, loads, snapshots
 from launchlens.plans.loads import LoadCounts
 from launchlens.schemas import AD_WEEKS, FACT_COLUMNS
 from launchlens.settings import DEFAULTS, DateRange
@@ -25,7 +26,7 @@ from tests.builders import (
     stored_day,
     stored_week,
 )
-from tests.comparing import QUERIES, assert_matches_sql, rows_of
+from tests.comparing import QUERIES, assert_matches_sql, executed_plans, rows_of
 from tests.failures import Stopped, losing_executors, stop_at
 
 
@@ -62,6 +63,43 @@ def test_a_daily_load_upserts_quarantines_counts_and_repeats(spark, inputs, ware
     assert [LoadCounts(**json.loads(path.read_text())) for path in kept] == [counts] * 2
 
 
+def test_rows_that_land_later_do_not_change_the_counts_of_a_rerun(spark, inputs, warehouse):
+    deliveries = [
+        [landed_row(1), landed_row(2, day="n/a", minute=5)],
+        [landed_row(3, day="n/a", minute=200 * 1440), landed_row(4, day=None, load_id=2)],
+    ]
+    for rows in deliveries:
+        reports = read_reports(spark, inputs.land("raw_insights", rows).dir)
+        assert loads.load_recent(warehouse, reports, DEFAULTS) == LoadCounts(2, 1, 0, 1)
+
+
+def test_amounts_too_large_to_store_are_counted(spark, inputs, warehouse):
+    rows = [
+        landed_row(1, "a", action_values=actions("6e11", "6e11")),
+        landed_row(2, "b", spend="999999999999.9999999"),
+        landed_row(3, "c", spend="nan"),
+    ]
+    reports = read_reports(spark, inputs.land("raw_insights", rows).dir)
+    assert loads.load_reports(warehouse, reports, DEFAULTS) == LoadCounts(3, 3, 0, 0, overflowed=2)
+
+
+def test_a_backfill_in_steps_scans_and_counts_each_row_once(spark, inputs, warehouse):
+    rows = [landed_row(n, day=on_day(n)) for n in range(3)] + [landed_row(9, day="n/a")]
+    reports = read_reports(spark, inputs.land("raw_insights", rows).dir)
+    with executed_plans(spark) as plans:
+        loads.backfill(warehouse, reports, DateRange(MONDAY, on_day(2)), DEFAULTS, 1, 1).collect()
+    assert sum("raw_insights" in plan for plan in plans) == 1
+    kept = Path(warehouse.root).glob("outputs/loads/*/counts.json")
+    assert sorted(json.loads(path.read_text())["total"] for path in kept) == [1, 1, 2]
+
+
+def test_page_bodies_are_read_once_and_never_shuffled(spark, odd_dir):
+    with executed_plans(spark) as plans:
+        QUERIES["ingest_insight_pages"](spark, odd_dir)
+    (reading,) = (plan for plan in plans if "insight_pages" in plan)
+    assert not re.search("Exchange|Aggregate", reading)
+
+
 def test_only_whole_pulls_load_and_lists_keep_their_extra_keys(spark, inputs, warehouse):
     listed = [{"action_type": "purchase", "value": "2", "7d_click": "1", "1d_view": 1}, None]
     landed = [
@@ -178,3 +216,18 @@ def test_the_grid_is_replaced_whole(inputs, warehouse):
     assert warehouse.cohort_grid.read().count() == 8
     snapshots.publish_grid(warehouse, DEFAULTS)
     assert rows_of(warehouse.cohort_grid.read(), "total_ads", "campaign_id") == [(2, None)] * 4
+
+
+def test_a_catch_up_can_be_stopped_and_its_tables_read_by_name(spark, odd_dir, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, odd_dir, period="month")
+    landed = read_reports(spark, odd_dir), read_table(spark, odd_dir, "insight_pages")
+    with stop_at("cohort_grid"), pytest.raises(Stopped):
+        inventory.catch_up(warehouse, *landed, DEFAULTS)
+    inventory.catch_up(warehouse, *landed, DEFAULTS)
+    assert_matches_sql(inventory.contents_by_date(warehouse), "warehouse_inventory", odd_dir)
+    warehouse.register_views()
+    for name, count in warehouse.row_counts().collect():
+        assert spark.table(name).count() == count > 0
+        assert QUERIES["scan_table"](spark, str(tmp_path), name).count() == count
+    with pytest.raises(ValueError, match="no table 'outputs'"):
+        warehouse.read("outputs")

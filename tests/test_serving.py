@@ -1,14 +1,15 @@
 """Filtered and paged reads of the snapshot, and numbering without a single partition."""
 
 from decimal import Decimal
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from launchlens.operators.queries import query_ad_weeks
 from launchlens.operators.ranking import number_rows
-from launchlens.operators.serving import ReadFilter
+from launchlens.operators.serving import SERVED_COLUMNS, ReadFilter, fetch_page
+from launchlens.sources.inputs import read_table
 from launchlens.steps.publishing import page_rows
 from tests.builders import MONDAY, on_day, stored_week
 from tests.comparing import QUERIES, plan_of, rows_of, run_sql, sql_for
@@ -36,7 +37,52 @@ def test_pages_neither_overlap_nor_lose_rows(spark, inputs, many_slices):
     inputs.land("ad_week_snapshots", [stored_week(ad) for ad in reversed(ads)])
     expected = [(n // 1000 + 1, ad) for n, ad in enumerate(ads)]
     assert rows_of(page_rows(spark, inputs.dir), "page_no", "ad_id") == expected
-    assert rows_of(page_rows(spark, inputs.dir, page_no=3), "page_no", "ad_id") == expected[2000:]
+    snapshot = read_table(spark, inputs.dir, "ad_week_snapshots")
+    assert [row.ad_id for row in fetch_page(snapshot, ReadFilter(), 3).collect()] == ads[2000:]
+
+
+def test_one_filtered_page_sorts_only_the_groups_it_falls_in(spark, inputs):
+    keys = list(product([on_day(7 * n) for n in range(3)], (1, 2), ("v10", "v2", "v3")))
+    weeks = [stored_week(ad, week, cohort, roas=float("nan")) for cohort, week, ad in keys]
+    unwanted = [stored_week("other"), stored_week("v0", 1, on_day(-7))]
+    inputs.land("ad_week_snapshots", weeks[::-1] + unwanted)
+    snapshot = read_table(spark, inputs.dir, "ad_week_snapshots")
+    wanted = ReadFilter(since=str(MONDAY), ad="V*")
+    for number in range(1, 7):
+        page = fetch_page(snapshot, wanted, number, page_size=4)
+        rows = page.collect()
+        assert [row[:3] for row in rows] == keys[4 * number - 4 : 4 * number]
+        assert page.columns == list(SERVED_COLUMNS) and all(row.roas is None for row in rows)
+        assert not rows or spark.read.parquet(*page.inputFiles()).count() <= 6
+    with pytest.raises(ValueError):
+        fetch_page(snapshot, ReadFilter(until="2025-02-30"), 1)
+
+
+def test_requests_are_answered_and_paged(answer):
+    weeks = [stored_week(f"{n:03}", ad_name_at_launch="50% off") for n in range(1000)]
+    unnamed = {"spend": float("inf"), "hit_bucket": 1, "ad_name_at_launch": None}
+    weeks += [stored_week("000", 2, on_day(7), **unnamed)]
+    filters = [
+        {"since_iso": "", "campaign_like": "T_ST*g"},
+        {"ad_like": "0\\% OFF", "until_iso": "2025-03-10"},
+        {"since_iso": "2025-03-10", "until_iso": "2025-03-03"},
+        {"since_iso": "2025-3-3"},
+    ]
+    requests = [{"request_id": n, **each} for n, each in enumerate(filters)]
+    assert answer("serve_read_requests", ad_week_snapshots=weeks, read_requests=requests) == [
+        (0, "ok", 1001, 1000, 1, 1000),
+        (1, "ok", 1000, 1000, 0, 1000),
+        (2, "ok", 0, 0, 0, 0),
+        (3, "bad_date", None, None, None, None),
+    ]
+    full, empty = (1000, MONDAY, 1, "000", MONDAY, 1, "999", 1000), (0, *[None] * 6, 0)
+    assert answer("page_read_requests") == [
+        (0, 1, 1001, *full),
+        (0, 2, 1001, 1, on_day(7), 2, "000", on_day(7), 2, "000", 0),
+        (1, 1, 1000, *full),
+        (1, 2, 1000, *empty),
+        (2, 1, 0, *empty),
+    ]
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from launchlens.analytics.queries import creative_families, launch_vs_campaign, top_ads_per_cohort
+from launchlens.models import wording
 from launchlens.operators.queries import conform_audit_frames
 from launchlens.quality.queries import audit_sample, conversion_lag
 from tests.builders import report, stored_day
@@ -33,7 +34,9 @@ def test_joins_split_a_hot_frame_creative_or_campaign(spark, inputs, like_a_larg
     record = json.dumps(report())
     lines = [{"line_id": n, "frame_id": g, "record_json": record} for n, g in groups.items()]
     days = [stored_day(str(n), 0, 1, ad_name=str(g), campaign_id=str(g)) for n, g in groups.items()]
-    inputs.land("audit_rows", lines).land("ad_daily", days)
+    # Spark splits a partition between the tasks that wrote it, so there must be several files.
+    for part in range(5):
+        inputs.land("audit_rows", lines[part::5]).land("ad_daily", days[part::5])
     result = query(spark, inputs.dir)
     assert len(result.collect()) == ROWS
     assert "skew=true" in plan_of(result)
@@ -43,3 +46,25 @@ def test_joins_split_a_hot_frame_creative_or_campaign(spark, inputs, like_a_larg
 def test_ranks_are_limited_before_the_shuffle(spark, odd_dir, query):
     limits = [line for line in plan_of(query(spark, odd_dir)).splitlines() if "GroupLimit" in line]
     assert any(line.endswith("Partial") for line in limits)
+
+
+def test_the_most_used_words_never_enter_a_shuffled_join(spark, tmp_path, like_a_large_cluster):
+    ads = spark.range(ROWS).selectExpr(
+        "string(id) AS ad_id",
+        "DATE'2025-03-03' AS cohort_week",
+        "int(id % 3 = 0) AS hit",
+        "concat('video ', id % 300) AS ad_name_at_launch",
+        "string(NULL) AS adset_name_at_launch",
+        "'Testing' AS campaign_name_at_launch",
+    )
+    wording.fit_word_model(ads, str(tmp_path / "model"))
+    scored, all_broadcast = (wording.score_wording(ads, str(tmp_path / "model"), n) for n in (2, 999))
+    assert sorted(scored.collect()) == sorted(all_broadcast.collect())
+    shuffled_side = plan_of(scored).split("SortMergeJoin")[1].split("Exchange hashpartitioning")[1]
+    assert "BroadcastHashJoin" in shuffled_side and "LeftAnti" in shuffled_side
+
+
+def test_the_rows_of_one_day_are_written_by_many_tasks(spark, warehouse, like_a_large_cluster):
+    day = spark.range(ROWS, numPartitions=8).selectExpr("id AS ad_id", "DATE'2025-03-03' date_start")
+    warehouse.ad_daily.overwrite(day)
+    assert len(warehouse.ad_daily.read().inputFiles()) >= 8

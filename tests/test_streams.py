@@ -1,10 +1,13 @@
 """Streams must end where the batch answer is, however files arrive and wherever they stop."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from launchlens.schemas import FACT_COLUMNS
 from launchlens.settings import DEFAULTS
+from launchlens.sources.tables import Table
 from launchlens.sources.warehouse import Warehouse
 from launchlens.streaming.ingest import DailyStream, PageStream, SnapshotStream
 from launchlens.streaming.launches import LaunchStream
@@ -12,7 +15,7 @@ from launchlens.streaming.monitor import LoadMonitorStream
 from launchlens.streaming.restatements import RestatementStream
 from launchlens.streaming.totals import CampaignTotalsStream
 from tests.builders import MONDAY, actions, landed_row, on_day, page, report, stored_day
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, executed_plans, rows_of
 from tests.failures import stop_at
 
 # Per query: its job, whether it starts from the stored tables, and the columns it shows.
@@ -79,6 +82,33 @@ def test_corrections_move_and_remove_ad_weeks(inputs, warehouse, deliver):
     assert deliver(job, landed_row(3, day=on_day(40), spend="nan")).isEmpty()
 
 
+def test_a_snapshot_stream_with_a_clock_shows_days_after_its_start(inputs, warehouse, deliver):
+    clock = [MONDAY]
+    job = SnapshotStream(warehouse, inputs.dir, DEFAULTS, today=lambda: clock[-1])
+    first = deliver(job, landed_row(1, "a", MONDAY), landed_row(2, "early", on_day(1)))
+    assert rows_of(first, "ad_id") == [("a",)]
+    clock.append(on_day(1))
+    second = deliver(job, landed_row(3, "b", on_day(1)))
+    assert rows_of(second, "ad_id") == [("a",), ("b",), ("early",)]
+
+
+@pytest.mark.parametrize("kind", [SnapshotStream, LaunchStream])
+def test_a_later_batch_reads_the_whole_output_once(inputs, warehouse, deliver, kind):
+    job = kind(warehouse, inputs.dir, DEFAULTS)
+    deliver(job, landed_row(1, day=on_day(7)))
+    inputs.land("raw_insights", [landed_row(2, day=MONDAY)])
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        job.start().awaitTermination()
+    assert [call.args[0].spec for call in read.call_args_list].count(job.output.spec) == 1
+    assert rows_of(job.output.read(), "cohort_week")[-1] == (MONDAY,)
+
+
+def test_a_batch_is_validated_once(spark, inputs, warehouse, deliver):
+    with executed_plans(spark) as plans:
+        deliver(DailyStream(warehouse, inputs.dir, DEFAULTS), landed_row(1))
+    assert sum("THEN bad_spend" in plan for plan in plans) == 1
+
+
 def test_launches_appear_move_and_are_withdrawn(inputs, warehouse, deliver):
     job = LaunchStream(warehouse, inputs.dir, DEFAULTS)
     reports = [(9, "5"), (2, "5"), (2, "0"), (9, "-1")]
