@@ -12,24 +12,34 @@ from __future__ import annotations
 import json
 import math
 from array import array
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
+from hashlib import sha256
 from pathlib import Path
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from launchlens.llm.columns import TEXT_BYTES
-from launchlens.llm.tasks import map_values, slices
+from launchlens.llm.columns import TEXT_BYTES, restore, set_aside
+from launchlens.llm.tasks import map_values
 
 # The pieces into which a byte-level tokenizer cuts a text; no token spans two of them.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The letters and numbers added to Unicode after 16.0. The `tokenizers` library splits by that
+# version, to which they are symbols.
+_NEWER = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D"
+    " 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F"
+    " 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA"
+    " 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24"
+    " 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED"
+    " 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479"
+)
+
 # The bytes that a tokenizer file writes as themselves. It writes the others as U+0100 onwards.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -62,7 +72,8 @@ class Vocabulary(NamedTuple):
         for name, token in (ids | added).items():
             plain = name in added
             tokens[token] = name.encode() if plain else name.translate(to_byte).encode("latin-1")
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        listed = spec["model"]["merges"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         _require_ordered(tokens, merges)
         return cls(tokens, merges, added)
@@ -96,43 +107,36 @@ def _require_ordered(tokens: list[bytes], merges: list[tuple[int, int, int]]) ->
         made.add(token)
 
 
-class Encoder:
-    """The tables of one task: token automaton, next shorter prefixes and pair compatibility."""
+def _piece_splitter() -> Callable[[str], list[str]]:
+    """Splits by `_PIECES`. Leaving out `_NEWER` is slower, so only texts that may need it do."""
+    newer = regex.sub(r"(\w+) ?", lambda point: chr(int(point[1], 16)), _NEWER)
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer}]]", _PIECES)
+    plain, careful = regex.compile(_PIECES), regex.compile(narrowed, regex.VERSION1)
+    high = regex.compile(f"[{newer[0]}-{newer[-1]}]")
+    return lambda text: (careful if high.search(text) else plain).findall(text)
+
+
+class MergeTable:
+    """How each token that merging can reach was made, and so which tokens may be neighbours."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        tokens, merges, self._added = vocabulary
-        self._lengths = [len(content) for content in tokens]
+        tokens, merges, _ = vocabulary
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        # The rank and parts of each token that merging can reach; single bytes have rank -1.
-        self._made = {token: (-1, 0, 0) for token, size in enumerate(self._lengths) if size == 1}
+        # The rank and the two parts of each token; single bytes have rank -1.
+        self.made = {token: (-1, 0, 0) for token, content in enumerate(tokens) if len(content) == 1}
         for rank, (left, right, token) in enumerate(merges):
-            if left in self._made and right in self._made and self._stay_apart(left, right, rank):
-                self._made[token] = rank, left, right
-
-        spelled = {tokens[token].decode("latin-1"): token for token in self._made}
-        self._automaton = ahocorasick.Automaton()
-        self._shorter = [None] * len(tokens)
-        for word, token in spelled.items():
-            self._automaton.add_word(word, (len(word) - 1, token))
-            prefixes = (word[:size] for size in range(len(word) - 1, 0, -1))
-            self._shorter[token] = next((spelled[p] for p in prefixes if p in spelled), None)
-        self._automaton.make_automaton()
+            if left in self.made and right in self.made and self.compatible(left, right, rank):
+                self.made[token] = rank, left, right
 
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-        self._known_piece = lru_cache(_CACHED_PIECES)(self._encode_piece)
-        self._pieces = regex.compile(_PIECES).findall
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split
-
-    def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
+    def compatible(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge of a rank below `until` would join bytes of `left` and `right`.
 
         The merges that made the two tokens are undone, latest first. That passes through every
         pair that ever met at their border, along with the rank at which it stopped doing so.
         """
-        while self._ranks.get((left, right), math.inf) >= until:
-            left_rank, _, left_tail = self._made[left]
-            right_rank, right_head, _ = self._made[right]
+        while self._ranks.get((left, right), until) >= until:
+            left_rank, _, left_tail = self.made[left]
+            right_rank, right_head, _ = self.made[right]
             if left_rank > right_rank:
                 left, until = left_tail, left_rank
             elif right_rank >= 0:
@@ -142,7 +146,26 @@ class Encoder:
                 return True
         return False
 
-    def _encode_piece(self, piece: str) -> bytes:
+
+class Backtracker:
+    """Encodes one piece with a token automaton, next shorter prefixes and a table of pairs."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        merges = MergeTable(vocabulary)
+        # The pair-compatibility table, filled as pairs are met.
+        self._compatible = lru_cache(_CACHED_PAIRS)(merges.compatible)
+        self._lengths = [len(content) for content in vocabulary.tokens]
+        self._shorter = [None] * len(vocabulary.tokens)
+        self._automaton = ahocorasick.Automaton()
+        spelled = {vocabulary.tokens[token].decode("latin-1"): token for token in merges.made}
+        for word, token in spelled.items():
+            self._automaton.add_word(word, (len(word) - 1, token))
+            prefixes = (word[:size] for size in range(len(word) - 1, 0, -1))
+            self._shorter[token] = next((spelled[p] for p in prefixes if p in spelled), None)
+        self._automaton.make_automaton()
+
+    def encode(self, piece: str) -> bytes:
+        """The token ids of a piece, packed as 32-bit integers."""
         word = piece.encode().decode("latin-1")
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
         size = len(word)
@@ -162,22 +185,48 @@ class Encoder:
                 position += lengths[token]
         return array("i", chosen).tobytes()
 
+
+class Encoder:
+    """From UTF-8 text to token ids: added tokens are set apart, and the rest is cut into pieces."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._fresh = Backtracker(vocabulary).encode
+        self._cached = lru_cache(_CACHED_PIECES)(self._fresh)
+        self._pieces = _piece_splitter()
+        self._added = vocabulary.added
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._around_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split
+
     def __call__(self, text: bytes) -> np.ndarray:
-        """The token ids of a UTF-8 text."""
-        decoded = text.decode(errors="replace")
+        decoded, cached, fresh = text.decode(errors="replace"), self._cached, self._fresh
         packed = []
         for part in self._around_added(decoded) if self._added else [decoded]:
             if part in self._added:
                 packed.append(array("i", [self._added[part]]).tobytes())
             else:
-                known, fresh = self._known_piece, self._encode_piece
                 packed += [
-                    known(piece) if len(piece) <= _CACHED_PIECE_CHARS else fresh(piece)
+                    cached(piece) if len(piece) <= _CACHED_PIECE_CHARS else fresh(piece)
                     for piece in self._pieces(part)
                 ]
         return np.frombuffer(b"".join(packed), np.int32)
 
 
+class Decoder:
+    """From token ids to text. All tokens lie end to end, and an offset table says where."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._content = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
+        self._offsets = np.cumsum([0, *map(len, vocabulary.tokens)])
+
+    def __call__(self, token_ids: Sequence[int]) -> str:
+        ids = np.asarray(token_ids, np.int64)
+        ids = ids[(ids >= 0) & (ids < len(self._offsets) - 1)]
+        ends = self._offsets[ids + 1]
+        sizes = ends - self._offsets[ids]
+        places = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        return self._content[places].tobytes().decode(errors="replace")
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, match_added: bool = True) -> DataFrame:
     """Every row with the `token_ids` of its whole `text`, without a shuffle.
 
@@ -187,37 +236,49 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, match_added: bool = True)
     Other columns pass through, and an empty table gives no rows.
     """
     chosen = vocabulary if match_added else vocabulary._replace(added={})
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(chosen))
-    token_ids = map_values(TEXT_BYTES, lambda: Encoder(Vocabulary(*shared.value)), "ARRAY<INT>")
-    return docs.withColumn("token_ids", token_ids)
+    return docs.withColumn("token_ids", _applied(docs, TEXT_BYTES, chosen, Encoder, "ARRAY<INT>"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row with the text of its `token_ids` as `decoded`, added tokens included.
 
-    The bytes of all tokens lie end to end, and a table of offsets says where each begins. A null
-    list gives the empty text. Null and unknown ids give nothing, and bytes that are not UTF-8 give
-    U+FFFD. Other columns pass through, and an empty table gives no rows.
+    A null list gives the empty text. Null and unknown ids give nothing, and bytes that are not
+    UTF-8 give U+FFFD. Other columns pass through, and an empty table gives no rows.
     """
-    content = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
-    offsets = np.cumsum([0, *map(len, vocabulary.tokens), 0])
-    shared = rows.sparkSession.sparkContext.broadcast((content, offsets))
-
-    @F.arrow_udf("STRING")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in slices(batches):
-            yield _gather_texts(lists, *shared.value)
-
-    return rows.withColumn("decoded", decoded(F.col("token_ids").cast("ARRAY<INT>")))
-
-
-def _gather_texts(lists: pa.Array, content: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    nothing = len(offsets) - 2
-    ids = lists.flatten().fill_null(nothing).to_numpy()
-    ids = np.where((ids >= 0) & (ids < nothing), ids, nothing)
-    sizes = offsets[ids + 1] - offsets[ids]
-    written = np.concatenate(([0], np.cumsum(sizes)))
-    data = content[np.repeat(offsets[ids] - written[:-1], sizes) + np.arange(written[-1])].tobytes()
-    ends = written[np.cumsum(lists.value_lengths().fill_null(0).to_numpy())].tolist()
-    texts = [data[start:end].decode(errors="replace") for start, end in zip([0, *ends], ends)]
-    return pa.array(texts, pa.string())
+    ids = "array_compact(coalesce(CAST(token_ids AS ARRAY<BIGINT>), array()))"
+    return rows.withColumn("decoded", _applied(rows, ids, vocabulary, Decoder, "STRING"))
+
+
+def encode_with_digests(
+    docs: DataFrame, vocabulary: Vocabulary, *, keep_ids: bool = True
+) -> DataFrame:
+    """`encode` and `decode` in one pass, with figures by which a reader can verify the tokens.
+
+    Adds `n_tokens`, the `ids_sha256` of the ids as little-endian 32-bit numbers and the
+    `decoded_sha256` of their text. Without `keep_ids`, `token_ids` is null.
+    """
+
+    def round_trip(encoder: Encoder, decoder: Decoder, text: bytes) -> tuple:
+        ids = encoder(text)
+        digests = (sha256(data).hexdigest() for data in (ids.astype("<u4"), decoder(ids).encode()))
+        return len(ids), *digests, ids if keep_ids else None
+
+    def prepare(shared: Vocabulary) -> Callable:
+        return partial(round_trip, Encoder(shared), Decoder(shared))
+
+    fields = {
+        "n_tokens": "BIGINT",
+        "ids_sha256": "STRING",
+        "decoded_sha256": "STRING",
+        "token_ids": "ARRAY<INT>",
+    }
+    result_type = f"STRUCT<{', '.join(map(': '.join, fields.items()))}>"
+    rows = set_aside(docs, tokens=_applied(docs, TEXT_BYTES, vocabulary, prepare, result_type))
+    return restore(rows, docs, **{name: f"tokens.{name}" for name in fields})
+
+
+def _applied(
+    rows: DataFrame, value: str, vocabulary: Vocabulary, prepare: Callable, result_type: str
+) -> Column:
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+    return map_values(value, lambda: prepare(Vocabulary(*shared.value)), result_type)

@@ -44,11 +44,6 @@ def restore(rows: DataFrame, docs: DataFrame, **results: str | Column) -> DataFr
     return rows.select(*(_column(value).alias(name) for name, value in [*chosen, *results.items()]))
 
 
-def let(name: str, value: str, body: str) -> str:
-    """`body` with `value` computed once and bound to `name`, also inside lambda functions."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def uniform(*keys: str) -> str:
     """A number in [0, 1) that looks random and depends on `keys` alone, so retries agree."""
     return f"(shiftrightunsigned(xxhash64({', '.join(keys)}), 11) / {literal(2.0**53)})"

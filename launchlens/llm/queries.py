@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from hashlib import sha256
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from launchlens.llm import bpe, exact, language_model, lines, mixing, sharding, simhash, toxicity
 from launchlens.llm.chunks import chunk_corpus
@@ -41,27 +37,10 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), max_epochs=3)
 
 
-def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's `token_ids`, with digests of the ids and of the text that they decode to.
-
-    The tokenizer is read from `tokenizer_dir`, by default the folder named in TOKENIZER_DIR.
-    """
-    path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    vocabulary = bpe.Vocabulary.from_file(path)
-
-    @F.arrow_udf("STRING")
-    def ids_digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-            yield pa.array([sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
-        "doc_id",
-        F.expr("bigint(size(token_ids)) AS n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.expr("sha2(decoded, 256) AS decoded_sha256"),
-        "token_ids",
-    )
+def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
+    """The tokenizer in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return bpe.Vocabulary.from_file(Path(folder, TOKENIZER_FILE))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +53,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the number of tokens and both digests."""
-    return tokenized(read_corpus(spark, data_dir)).drop("token_ids")
+    docs = read_corpus(spark, data_dir)
+    return bpe.encode_with_digests(docs, standard_vocabulary(), keep_ids=False).select(
+        "doc_id", "n_tokens", "ids_sha256", "decoded_sha256"
+    )
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

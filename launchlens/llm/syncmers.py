@@ -8,7 +8,8 @@ About 2 / (k - s + 1) of all k-mers are chosen, and at least one in any k - s in
 
 from __future__ import annotations
 
-from launchlens.llm.columns import WHITESPACE, let
+from launchlens.functions.sqltext import let
+from launchlens.llm.columns import WHITESPACE
 
 # Thai to Myanmar, kana and CJK ideographs: scripts without spaces, whose letters count as words.
 _UNSPACED = r"฀-႟぀-ヿ㐀-鿿"

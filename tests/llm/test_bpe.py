@@ -112,8 +112,8 @@ def test_other_kinds_of_tokenizer_are_refused():
         Vocabulary.from_file(TOKENIZER.with_name("word_bpe_49k.json"))
 
 
-def test_empty_table(spark):
-    assert queries.tokenized(frame(spark, [])).collect() == []
+def test_empty_table(spark, vocabulary):
+    assert decode(encode(frame(spark, []), vocabulary), vocabulary).collect() == []
 
 
 def test_the_query_digests_the_library_s_ids_without_a_shuffle(spark, sample_dir, library):
