@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchlens.llm import lines, mixing, queries, simhash, toxicity
+from launchlens.llm import bpe, lines, mixing, queries, simhash, toxicity
 from launchlens.llm.columns import restore, set_aside
 from launchlens.runtime import stage
 
@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, repeats included, with digests of them and of their decoding."""
-    return queries.tokenized(docs)
+    """Replace every row's text by its token ids, with digests of them and of their decoding."""
+    return bpe.encode_with_digests(docs, queries.standard_vocabulary()).drop("text")
 
 
 STAGES = [
