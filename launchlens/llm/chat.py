@@ -13,6 +13,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
+from launchlens.functions.sqltext import exprs, literal
 from launchlens.llm.columns import TEXT
 from launchlens.llm.tasks import Record, map_groups
 from launchlens.llm.templates import HEADINGS, REJECTED, RoleMachine, Template
@@ -75,6 +76,30 @@ def format_turns(
     )
 
 
+def training_texts(formatted: DataFrame, *, max_turns: int = 256) -> DataFrame:
+    """Join the output of `format_turns` into a `text` and its `loss_spans` per conversation.
+
+    Spans are code points from `start` to before `end`. A conversation of over `max_turns` turns
+    continues in further rows, numbered by `part`, so that no row grows without bound.
+    """
+    in_order = "flatten(sort_array(collect_list(struct(position, segments))).segments)"
+    end = "done.chars + length(piece.text)"
+    spans = f"""aggregate(
+        pieces,
+        struct(0 AS chars, CAST(array() AS ARRAY<STRUCT<start: INT, end: INT>>) AS spans),
+        (done, piece) -> struct(
+            {end} AS chars,
+            if(piece.loss, array_append(done.spans, struct(done.chars AS start, {end} AS end)),
+               done.spans) AS spans)).spans"""
+    return (
+        formatted.groupBy(*exprs("conv_id", f"position DIV {literal(max_turns)} AS part"))
+        .agg(*exprs("every(valid) AS valid", f"{in_order} AS pieces"))
+        .selectExpr(
+            "* EXCEPT (pieces)", "array_join(pieces.text, '') AS text", f"{spans} AS loss_spans"
+        )
+    )
+
+
 def read_back(formatted: DataFrame, template: Template = HEADINGS) -> DataFrame:
     r"""Parse the output of `format_turns` again, to prove per conversation that nothing was lost.
 

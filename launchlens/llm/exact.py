@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from launchlens.functions.sqltext import exprs
-from launchlens.llm.columns import TEXT, WHITESPACE
-from launchlens.operators.rows import join_totals
+from launchlens.llm.columns import TEXT, WHITESPACE, restore, set_aside
+from launchlens.operators.rows import join_totals, top_per_key
 from launchlens.runtime import shuffle_width, stage
 
 # A lone space is not matched, since it would only be replaced by itself.
@@ -59,6 +59,18 @@ def exact_duplicates(
     )
 
 
+def drop_exact_duplicates(
+    docs: DataFrame, *, normal_form: str = SINGLE_SPACED, compare_texts: bool = True
+) -> DataFrame:
+    """One row of each group of `exact_duplicates`, unchanged; of repeated rows, any one."""
+    groups = exact_duplicates(docs, normal_form=normal_form, compare_texts=compare_texts)
+    keepers = groups.where("kept").selectExpr("struct(doc_id, text_sha256) AS entry")
+    text_sha256 = f"sha2(coalesce({normal_form}, ''), 256) AS text_sha256"
+    rows = set_aside(docs, entry=f"struct(bigint(doc_id) AS doc_id, {text_sha256})")
+    staying = rows.join(keepers, "entry", "left_semi")
+    return restore(top_per_key(staying, ["entry"], "entry", 1), docs)
+
+
 def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
     """Merge (`doc_id`, `digest`, `witness`) rows into one `keep_id` and `group_size` per text."""
     strides = [1]

@@ -96,8 +96,8 @@ def fit_model(
 def score_corpus(corpus: DataFrame, model: SuffixModel) -> DataFrame:
     """The log10 probability of each document of a `chunk_corpus`, held out or not.
 
-    `score` is the model's and `base_score` that of its root, which ignores context. `n_known` counts
-    the tokens that were seen in training, and `train_tokens` is the size of the training text.
+    `score` is the model's and `base_score` that of its root, which ignores context. `n_known`
+    counts the tokens seen in training, and `train_tokens` is the size of the training text.
 
     A null or empty text is just its end token. Ids only label the result, so null and repeated
     ones are scored row by row. Other columns are ignored, and an empty table gives no rows.
@@ -220,7 +220,8 @@ def _send_counts(tree: Tree, buckets: int, records: Iterator[Record]) -> Iterato
 def _add_counts(records: Iterator[Record]) -> Iterator[tuple]:
     first = next(records)
     entries = Counts.unpacked(first)
-    for more in bundles(map(Counts.unpacked, records), lambda one: len(one.words), _ENTRIES_PER_SUM):
+    arriving = map(Counts.unpacked, records)
+    for more in bundles(arriving, lambda part: len(part.words), _ENTRIES_PER_SUM):
         entries = Counts.summed([entries, *more])
     states, which, followers = np.unique(entries.states, return_inverse=True, return_counts=True)
     totals = np.bincount(which, entries.counts).astype(np.int64)
@@ -302,4 +303,5 @@ def _score_chunk(tree: Tree, buckets: int, records: Iterator[Record]) -> Iterato
         for values in (np.sign(seen), np.log10(base), np.log10(probability))
     )
     trained = [int(tree.totals[ROOT])] * len(known)
-    yield from zip(record.doc_ids, record.held_out, record.lengths, known, trained, base_score, score)
+    labels = record.doc_ids, record.held_out, record.lengths
+    yield from zip(*labels, known, trained, base_score, score)

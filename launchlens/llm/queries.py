@@ -77,7 +77,13 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", "crc32(coalesce(text, '')) AS text_crc32"
     )
     return sharding.assign_shards(docs, SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

@@ -131,8 +131,8 @@ def _draw_splitters(
         f"floor(({middle}) / sum(weight) OVER (PARTITION BY part) * {pieces}) AS piece",
         f"if({heavy}, key, group_start) AS start",
     )
-    firsts = quantiles.where("piece > 0").groupBy("part", "piece").agg(*exprs("min(start) AS start"))
-    return {row.start for row in firsts.collect()}
+    later_pieces = quantiles.where("piece > 0").groupBy("part", "piece")
+    return {row.start for row in later_pieces.agg(*exprs("min(start) AS start")).collect()}
 
 
 def _fill_shards(ranges: list[KeyRange], shards: int) -> tuple[list[int], list[int]]:

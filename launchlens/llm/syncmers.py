@@ -8,25 +8,60 @@ About 2 / (k - s + 1) of all k-mers are chosen, and at least one in any k - s in
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from launchlens.functions.sqltext import let
 from launchlens.llm.columns import WHITESPACE
 
 # Thai to Myanmar, kana and CJK ideographs: scripts without spaces, whose letters count as words.
-_UNSPACED = r"฀-႟぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{0E00}-\x{109F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = f"[^{WHITESPACE}{_UNSPACED}]+|[{_UNSPACED}]"
 
 
-def anchors(text: str, k: int = 8, s: int = 2) -> str:
-    """SQL for the closed syncmers of `text`: an array of (`position` in words, 48-bit `hash`).
+def fingerprint_texts(
+    docs: DataFrame, text: str = "text", *, prefix: str = "", k: int = 8, s: int = 2
+) -> DataFrame:
+    """Every row with the `anchors` and the `fingerprint` of its column `text`, without a shuffle.
+
+    An anchor is a closed syncmer's `position` in words and 48-bit `hash`. The fingerprint spells
+    them out in order as `position:hash`, the hash in hexadecimal. Texts that share 2k - s - 1 words
+    in a row share an anchor. `prefix` goes before the names of both new columns.
 
-    Texts that share 2k - s - 1 words in a row share an anchor. An edge that ties with an inner
-    s-mer counts as least. A text too short to have a syncmer gets one anchor for all its words,
-    and a null, empty or blank text gets none. The expression reads nothing but `text`, so ids,
-    repeated rows and other columns play no part.
+    An edge that ties with an inner s-mer counts as least. A text too short to have a syncmer gets
+    one anchor for all its words, and a null, empty or blank text gets none. Ids are not read, so
+    null and repeated ones are handled row by row. Other columns pass through, and an empty table
+    gives no rows.
     """
     if not 0 < s < k:
         raise ValueError("s must be positive and less than k")
+    spelled = f"transform({prefix}anchors, one -> concat(one.position, ':', hex(one.hash)))"
+    return docs.withColumn(f"{prefix}anchors", F.expr(_anchors(text, k, s))).withColumn(
+        f"{prefix}fingerprint", F.expr(f"array_join({spelled}, ' ')")
+    )
+
+
+def compare_anchors(
+    pairs: DataFrame, left: str, right: str, *, prefix: str = "", k: int = 8
+) -> DataFrame:
+    """Every row with the `likeness` and the `shared_spans` of two anchor columns made with `k`.
+
+    Likeness is the share of all their distinct hashes that both have, and 1 if there are none. A
+    span is a passage in both texts: its `left_start`, `right_start` and length in `words`. A null
+    list counts as empty. `prefix` goes before the names of both new columns.
+    """
+    left, right = (f"coalesce({anchors}, array())" for anchors in (left, right))
+    both = f"size(array_intersect({left}.hash, {right}.hash))"
+    either = f"size(array_union({left}.hash, {right}.hash))"
+    return pairs.withColumns(
+        {
+            f"{prefix}likeness": F.expr(f"coalesce(try_divide({both}, {either}), 1D)"),
+            f"{prefix}shared_spans": F.expr(_shared_spans(left, right, k)),
+        }
+    )
+
 
+def _anchors(text: str, k: int, s: int) -> str:
     def starts(length: int) -> str:
         return f"if(size(words) < {length}, array(), sequence(0, size(words) - {length}))"
 
@@ -38,9 +73,8 @@ def anchors(text: str, k: int = 8, s: int = 2) -> str:
 
     inner = [f"smers[at + {offset}]" for offset in range(k - s + 1)]
     closed = f"least({inner[0]}, {inner[-1]}) = least({', '.join(inner)})"
-    chosen = let(
-        "smers", f"transform({starts(s)}, at -> {hashed(s)})", f"filter({starts(k)}, at -> {closed})"
-    )
+    smers = f"transform({starts(s)}, at -> {hashed(s)})"
+    chosen = let("smers", smers, f"filter({starts(k)}, at -> {closed})")
     found = (
         f"if(size(chosen) = 0 AND size(words) > 0, array({anchor('0', 'xxhash64(words)')}),"
         f" transform(chosen, at -> {anchor('at', hashed(k))}))"
@@ -49,21 +83,8 @@ def anchors(text: str, k: int = 8, s: int = 2) -> str:
     return let("words", words, let("chosen", chosen, found))
 
 
-def fingerprint(anchor_list: str) -> str:
-    """SQL for anchors as text: `position:hash` in order, space-separated, the hash in hexadecimal."""
-    spelled = f"transform({anchor_list}, anchor -> concat(anchor.position, ':', hex(anchor.hash)))"
-    return f"array_join({spelled}, ' ')"
-
-
-def likeness(left: str, right: str) -> str:
-    """SQL for the share of two anchor lists' distinct hashes that is in both; 1 if both are empty."""
-    both = f"size(array_intersect({left}.hash, {right}.hash))"
-    either = f"size(array_union({left}.hash, {right}.hash))"
-    return f"coalesce(try_divide({both}, {either}), 1D)"
-
-
-def shared_spans(left: str, right: str, k: int = 8) -> str:
-    """SQL for the passages that two anchor lists share: (`left_start`, `right_start`, `words`).
+def _shared_spans(left: str, right: str, k: int) -> str:
+    """Match anchors by position.
 
     A hash that occurs once in each text pairs two positions; repeated ones are ambiguous and pair
     nothing. Pairs at the same shift whose k-mers touch or overlap form one span. Spans come in the
@@ -81,8 +102,8 @@ def shared_spans(left: str, right: str, k: int = 8) -> str:
 
     def apart(step: int) -> str:
         other = f"get(pairs, at + {step})"
-        touching = f"{other}.shift = pairs[at].shift AND abs({other}.start - pairs[at].start) <= {k}"
-        return f"NOT coalesce({touching}, false)"
+        touching = f"abs({other}.start - pairs[at].start) <= {k}"
+        return f"NOT coalesce({other}.shift = pairs[at].shift AND {touching}, false)"
 
     unique = (
         f"{same_hash(1)} AND merged[at].side < merged[at + 1].side"

@@ -125,7 +125,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 def _originals(examples: DataFrame) -> DataFrame:
     """Without the examples that share most word triples with smaller ids of the same label."""
-    triples = "transform(words, (word, at) -> xxhash64(word, get(words, at + 1), get(words, at + 2)))"
+    triples = "transform(words, (word, n) -> xxhash64(word, get(words, n + 1), get(words, n + 2)))"
     marked = examples.selectExpr("doc_id", "toxic", "split(trim(text), ' ') AS words").selectExpr(
         "doc_id", "toxic", f"array_distinct(filter({triples}, hash -> hash % 8 = 0)) AS marks"
     )
@@ -187,7 +187,7 @@ def _exceptions(examples: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
 
 
 def _threshold(examples: DataFrame, lexicon: Lexicon) -> float:
-    """The middle one of the cuts with the fewest errors, on a scale of square-root densities."""
+    """The middle of the cuts within a standard error of the best, by square roots of densities."""
     histogram = (
         examples.select("toxic", _evidence(examples, lexicon).alias("evidence"))
         .groupBy(*exprs("int(toxic)", f"int(least(sqrt(evidence.density), 1) * {_DENSITY_BINS})"))
@@ -197,6 +197,6 @@ def _threshold(examples: DataFrame, lexicon: Lexicon) -> float:
     for toxic, level, count in histogram.collect():
         counts[toxic, level] = count
     clean_below, toxic_below = counts.cumsum(axis=1)
-    errors = toxic_below - clean_below
-    best = np.flatnonzero(errors == errors.min())
+    errors = toxic_below + clean_below[-1] - clean_below
+    best = np.flatnonzero(errors <= errors.min() + math.sqrt(errors.min()))
     return float((best[len(best) // 2] + 1) / _DENSITY_BINS) ** 2

@@ -50,7 +50,7 @@ def odd_rows():
         (6, "another text under a used id", "é"),
         (None, "Same text\there", None),
         (None, "nobody's text", ""),
-        (-9, "ÉCOLE İ ß     \x85 \x1c 漢字 👩‍👩‍👧 nul\x00 é", "web"),
+        (-9, "ÉCOLE İ ß \u00a0 \u2028 \x85 \x1c 漢字 👩\u200d👧 nul\x00 e\u0301", "web"),
         (2**63 - 1, prose(1, 70_000), "Books"),
         (-(2**63), "x" * 100_000, "web"),
     ]

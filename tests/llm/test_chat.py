@@ -3,13 +3,14 @@
 import pytest
 from hypothesis import given, settings, strategies
 
-from launchlens.llm.chat import format_turns, read_back
+from launchlens.llm.chat import format_turns, read_back, training_texts
 from launchlens.llm.templates import CHATML, HEADINGS, Template
 from tests.comparing import rows_of
 from tests.llm.corpora import digest, with_clashes
 
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "x": "narrator"}
-FRAGMENTS = ["\\", "0", "1", "#", "### ", ": ", ":", "</turn", ">", "\n", "<|im_end|>", "<|im_start|>"]
+FRAGMENTS = ["\\", "0", "1", "#", "### ", ": ", ":", "</turn", ">", "\n"]
+FRAGMENTS += [CHATML.opening, CHATML.closing]
 TRICKY_TEXT = strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join)
 
 
@@ -34,7 +35,8 @@ def test_the_template_decides_what_is_trained_on():
         ("</turn>", False),
         ("\n", False),
     ]
-    assert [text for text, loss in CHATML.segments("assistant", "hi") if loss] == ["hi", "<|im_end|>"]
+    trained = [text for text, loss in CHATML.segments("assistant", "hi") if loss]
+    assert trained == ["hi", "<|im_end|>"]
     assert not any(loss for _, loss in CHATML.segments("user", "hi"))
 
 
@@ -83,6 +85,13 @@ def test_odd_rows_are_all_formatted_and_read_back(spark):
     ]
 
 
+def test_training_texts_carry_their_loss_spans(spark):
+    rows = [(1, at, ROLES[letter], f"é{at}") for at, letter in enumerate("uauaa")]
+    first, second = sorted(training_texts(format_turns(turns(spark, rows)), max_turns=4).collect())
+    assert first.valid and [first.text[a:b] for a, b in first.loss_spans] == ["é1", "é3"]
+    assert tuple(second) == (1, 1, False, "### assistant: é4</turn>\n", [(15, 17)])
+
+
 def test_a_huge_conversation_is_formatted_by_many_tasks(spark, configure):
     configure({"adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(20_000).selectExpr(

@@ -25,6 +25,14 @@ def test_odd_rows(spark):
     assert Counter(rows_of(found)) == Counter(by_dictionary(odd_rows()))
 
 
+def test_one_row_of_each_group_stays(spark):
+    docs = with_clashes(frame(spark, odd_rows()))
+    staying = exact.drop_exact_duplicates(docs)
+    assert staying.columns == docs.columns
+    ids = [None, -(2**63), -9, 1, 3, 4, 5, 6, 2**63 - 1]
+    assert rows_of(staying, "doc_id") == [(doc_id,) for doc_id in ids]
+
+
 def test_spacing_is_collapsed_but_neither_trimmed_nor_case_folded(spark):
     docs = frame(spark, [(4, "a b"), (3, "a\t \nb"), (2, " a b"), (1, "A b"), (5, "\n\na\x0bb")])
     found = rows_of(exact.exact_duplicates(docs), "doc_id", "keep_id", "group_size")
@@ -39,7 +47,7 @@ def test_any_tree_gives_the_same_groups(spark, fan_in):
 
 
 def test_each_level_is_one_exchange_and_a_sorted_merge(spark):
-    entries = spark.range(9).selectExpr("id AS doc_id", "binary(string(id)) AS digest", "id witness")
+    entries = spark.range(9).selectExpr("id AS doc_id", "unhex(id) AS digest", "id AS witness")
     merged = exact.merge_runs(entries, fan_in=2)
     assert plan_of(merged).count("Exchange") == 3 and "HashAggregate" not in plan_of(merged)
     assert_scalable(merged)

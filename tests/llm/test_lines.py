@@ -15,7 +15,7 @@ def test_a_key_in_enough_documents_loses_all_its_lines(spark):
         (1, "MENU\nfirst\n\n menu\r\ntwice\nÉ"),
         (2, "twice\n\tMenu\x0b\n\né"),
         (3, "menu"),
-        (4, "own\nown\nown\n \n menu\né\n"),
+        (4, "own\nown\nown\n \n\u00a0menu\né\n"),
     ]
     assert rows_of(drop_common_lines(frame(spark, rows), min_documents=3), *REPORT) == [
         (1, "first\n\ntwice\nÉ", 6, 2),
@@ -45,7 +45,8 @@ def test_odd_rows_and_other_columns_come_back(spark):
     docs = with_clashes(frame(spark, odd_rows()))
     cleaned = drop_common_lines(docs)
     assert cleaned.columns == [*docs.columns, "n_dropped"]
-    expected = [(n, text or "", (text or "").count("\n") + 1, 0, "extra") for n, text, _ in odd_rows()]
+    texts = [(n, text or "") for n, text, _ in odd_rows()]
+    expected = [(n, text, text.count("\n") + 1, 0, "extra") for n, text in texts]
     assert Counter(rows_of(cleaned, *REPORT, "cut")) == Counter(expected)
     assert_scalable(cleaned)
 

@@ -28,7 +28,7 @@ def assert_near_targets(plan):
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    docs = frame(spark, [(1, "", source) for source in ("b", None, "é", "Z", "b", "src10", "src2")])
+    docs = frame(spark, [(1, "", name) for name in ("b", None, "é", "Z", "b", "src10", "src2")])
     assert dict(rows_of(cyclic_weights(docs, (5, 2, 1)))) == dict(
         zip(("Z", "b", "src10", "src2", "é", None), (5, 2, 1, 5, 2, 1))
     )
@@ -70,9 +70,8 @@ def test_odd_rows_are_emitted_as_planned(spark):
     assert Counter((row.doc_id, row.size) for row in planned) == sizes
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns
-    assert Counter((row.doc_id, row.source, len(words_of(row.text))) for row in mixed.collect()) == (
-        Counter((r.doc_id, r.source, r.size) for r in planned for _ in range(r.copies))
-    )
+    emitted = Counter((row.doc_id, row.source, len(words_of(row.text))) for row in mixed.collect())
+    assert emitted == Counter(row[:3] for row in planned for _ in range(row.copies))
 
 
 def test_empty_table(spark):

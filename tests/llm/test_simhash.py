@@ -69,7 +69,8 @@ def test_small_and_crowded_buckets_lose_no_link(spark, distance, bucket_limit):
             fingerprints.add((centre ^ flips) - 2**63)
     table = spark.createDataFrame([(each,) for each in fingerprints], "fingerprint BIGINT")
     links = rows_of(link_fingerprints(table, distance, bucket_limit))
-    assert classes(fingerprints, links) == classes(fingerprints, close_pairs(fingerprints, distance))
+    expected = classes(fingerprints, close_pairs(fingerprints, distance))
+    assert classes(fingerprints, links) == expected
 
 
 def test_odd_rows_and_a_chain_of_edits(spark):

@@ -3,7 +3,7 @@
 import pytest
 import xxhash
 
-from launchlens.llm.syncmers import anchors, fingerprint, likeness, shared_spans
+from launchlens.llm.syncmers import compare_anchors, fingerprint_texts
 from tests.comparing import assert_scalable
 from tests.llm.corpora import frame, odd_rows, prose, with_clashes, words_of
 
@@ -28,17 +28,16 @@ def by_definition(text, k=8, s=2):
 
 def compare(spark, *pairs):
     texts = spark.createDataFrame(pairs, "one STRING, other STRING")
-    marked = texts.selectExpr(f"{anchors('one')} AS ours", f"{anchors('other')} AS theirs")
-    return marked.selectExpr(
-        f"{likeness('ours', 'theirs')} AS near", f"{shared_spans('ours', 'theirs')} AS spans"
-    ).collect()
+    marked = fingerprint_texts(fingerprint_texts(texts, "one"), "other", prefix="other_")
+    compared = compare_anchors(marked, "anchors", "other_anchors")
+    return compared.select("likeness", "shared_spans").collect()
 
 
 @pytest.mark.parametrize(("k", "s"), [(8, 2), (5, 1), (2, 1)])
 def test_odd_rows_get_the_anchors_of_the_definition(spark, k, s):
     rows = odd_rows() + [(n, prose(n, n, vocabulary=3)) for n in range(30)]
-    marked = with_clashes(frame(spark, rows)).selectExpr("text", anchors("text", k, s))
-    found = marked.collect()
+    marked = fingerprint_texts(with_clashes(frame(spark, rows)), k=k, s=s)
+    found = marked.select("text", "anchors").collect()
     assert len(found) == len(rows)
     assert all(list(map(tuple, own)) == by_definition(text, k, s) for text, own in found)
     assert_scalable(marked)
@@ -51,8 +50,8 @@ def test_anchors_are_sparse_but_never_far_apart():
 
 
 def test_a_fingerprint_spells_out_the_anchors(spark):
-    docs = frame(spark, [(1, prose(3, 40)), (2, None)], 1).selectExpr("text", f"{anchors('text')} a")
-    for text, spelled in docs.selectExpr("text", fingerprint("a")).collect():
+    docs = frame(spark, [(1, prose(3, 40)), (2, None)], 1)
+    for text, spelled in fingerprint_texts(docs).select("text", "fingerprint").collect():
         assert spelled == " ".join(f"{at}:{value:X}" for at, value in by_definition(text))
 
 
@@ -81,4 +80,4 @@ def test_likeness_of_equal_unrelated_and_empty_texts(spark):
 
 
 def test_empty_table(spark):
-    assert frame(spark, []).selectExpr(anchors("text")).collect() == []
+    assert fingerprint_texts(frame(spark, [])).collect() == []

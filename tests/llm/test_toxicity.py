@@ -38,7 +38,7 @@ def labels(spark, rows):
         "ѕlіmеtоаd",
         "ｓｌｉｍｅｔｏａｄ",
         "𝐬𝐥𝐢𝐦𝐞𝐭𝐨𝐚𝐝",
-        "slime​toa̶d",
+        "slime\u200btoa\u0336d",
     ],
 )
 def test_disguises_are_seen_through(disguised):
@@ -46,7 +46,7 @@ def test_disguises_are_seen_through(disguised):
 
 
 def test_numbers_are_no_words_and_accents_stay():
-    assert Folder()("Room 455, 2nd café") == " room 2nd café "
+    assert Folder()("Room 455, 2nd cafe\u0301") == " room 2nd café "
 
 
 def test_terms_match_whole_words_and_the_heaviest_counts():
@@ -93,7 +93,8 @@ def test_stems_and_exceptions_are_learned_and_copies_teach_nothing(spark):
 
     insults = [f"grub{ending}" for ending in ("by", "worm", "face", "hound", "wart")]
     copied = text("bystander", *insults[:2])
-    toxic = [text(*rng.sample(insults, 2)) for _ in range(40)] + [f"{copied} {n}x" for n in range(40)]
+    toxic = [text(*rng.sample(insults, 2)) for _ in range(40)]
+    toxic += [f"{copied} {n}x" for n in range(40)]
     clean = [text() for _ in range(400)] + [text("grubstake") for _ in range(3)]
     docs = with_clashes(frame(spark, list(enumerate(toxic + clean))))
     known = [(n, int(n < 80)) for n in range(490)] + [(None, 1), (0, 0), (100, None)]
