@@ -61,7 +61,8 @@ def share_draws(dealt: DataFrame, resamples: int) -> DataFrame:
     def chain_binomials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cohort in (row for batch in batches for row in batch.to_pylist()):
             week, ads_left = cohort["cohort_week"], sum(size["count"] for size in cohort["sizes"])
-            chance, draws_left = np.random.default_rng(week.toordinal()), np.full(resamples, ads_left)
+            chance = np.random.default_rng(week.toordinal())
+            draws_left = np.full(resamples, ads_left)
             for size in cohort["sizes"]:
                 draws = chance.binomial(draws_left, size["count"] / ads_left)
                 draws_left, ads_left = draws_left - draws, ads_left - size["count"]

@@ -155,8 +155,8 @@ def purchase_value(settings: Settings, action_values: str = "action_values") ->
 def to_facts(reports: DataFrame, settings: Settings) -> DataFrame:
     """A typed fact for each report that can be loaded; copies stay.
 
-    Blank metrics are 0, and a spend or click-through rate that spells NaN or infinity is null. So is
-    an amount that reaches 1e12 by rounding or summing, and the fact is then marked `overflowed`.
+    Blank metrics are 0, and a spend or click-through rate that spells NaN or infinity is null.
+    So is an amount that reaches 1e12 by rounding or summing, which marks the fact `overflowed`.
     """
     return _typed(reports.where(ACCEPTED), settings)
 

@@ -217,7 +217,9 @@ def answer_requests(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def request_pages(requests: DataFrame, snapshot: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def request_pages(
+    requests: DataFrame, snapshot: DataFrame, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """The pages of every request with real dates: their first and last keys, rows and spend.
 
     A request's pages end with the first one that is not full, so the last one may be empty.

@@ -28,7 +28,7 @@ def audit_period(rows: DataFrame, period: DateRange, path: str, settings: Settin
 def export_frame_weeks(
     audit_rows: DataFrame, frame_id: int, path: str, settings: Settings
 ) -> DataFrame:
-    """Build one audit input's ad-weeks strictly and write them as CSV; a junk date writes nothing."""
+    """Write one audit input's ad-weeks as CSV; a junk date raises before anything is written."""
     weeks = audits.strict_frame_weeks(audit_rows, frame_id, settings)
     write_csv(weeks, path, HISTORY_ORDER)
     return read_csv(audit_rows.sparkSession, path, weeks.schema)

@@ -232,8 +232,9 @@ def test_spend_spikes(answer):
 
 def test_action_type_totals(answer):
     counts = [*actions("1.9", 1.9, kind="Purchase"), *actions("x", kind=""), None, {"value": 1}]
+    values = listed("2.0000005")
     days = [
-        stored_day("a", 0, 1, raw_actions=json.dumps(counts), raw_action_values=listed("2.0000005")),
+        stored_day("a", 0, 1, raw_actions=json.dumps(counts), raw_action_values=values),
         stored_day("a", 1, 1, raw_action_values=listed("1", kind=" purchase")),
         stored_day("a", 2, 1, raw_actions=listed("5")[:-1]),
     ]

@@ -42,7 +42,9 @@ def test_intervals_match_a_plain_bootstrap_in_one_block_and_in_many(spark):
 
 
 def test_draws_fall_into_blocks_as_in_one_plain_resample(spark):
-    dealt = spark.range(400).selectExpr("DATE'2025-03-03' AS cohort_week", "least(id DIV 100, 1) block")
+    dealt = spark.range(400).selectExpr(
+        "DATE'2025-03-03' AS cohort_week", "least(id DIV 100, 1) AS block"
+    )
     draws = np.array([draws for _, _, draws in rows_of(bootstrap.share_draws(dealt, 4000))])
     assert set(draws.sum(axis=0)) == {400}
     assert (draws[0].mean(), draws[0].var()) == pytest.approx((100, 75), rel=0.1)

@@ -109,7 +109,8 @@ def test_bare_numbers_keep_their_digits_and_strings_stay_whole(spark):
 def test_repeated_keys_and_misshapen_elements_cost_nothing_else(spark):
     elements = '{"b": 1, "b": 1.23456789012345678e11}, {"c": {"d": 1, "d": 2}, "b": 1e999}'
     posing = json.dumps('{"b": "x"}')
-    texts = [f'{{"a": 0, "a": ":1.50", "list": [{elements}{more}]}}' for more in ("", f",{posing},[]")]
+    lists = (elements, f"{elements}, {posing}, []")
+    texts = [f'{{"a": 0, "a": ":1.50", "list": [{each}]}}' for each in lists]
     numbers = ["1.23456789012345678e11", "1e999"]
     assert evaluate(spark, texts, f"{DOCUMENT}.a", f"{DOCUMENT}.list.b") == [
         (":1.50", numbers),

@@ -57,14 +57,15 @@ def test_the_most_used_words_never_enter_a_shuffled_join(spark, tmp_path, like_a
         "string(NULL) AS adset_name_at_launch",
         "'Testing' AS campaign_name_at_launch",
     )
-    wording.fit_word_model(ads, str(tmp_path / "model"))
-    scored, all_broadcast = (wording.score_wording(ads, str(tmp_path / "model"), n) for n in (2, 999))
+    model = str(tmp_path / "model")
+    wording.fit_word_model(ads, model)
+    scored, all_broadcast = (wording.score_wording(ads, model, common) for common in (2, 999))
     assert sorted(scored.collect()) == sorted(all_broadcast.collect())
     shuffled_side = plan_of(scored).split("SortMergeJoin")[1].split("Exchange hashpartitioning")[1]
     assert "BroadcastHashJoin" in shuffled_side and "LeftAnti" in shuffled_side
 
 
 def test_the_rows_of_one_day_are_written_by_many_tasks(spark, warehouse, like_a_large_cluster):
-    day = spark.range(ROWS, numPartitions=8).selectExpr("id AS ad_id", "DATE'2025-03-03' date_start")
-    warehouse.ad_daily.overwrite(day)
+    ads = spark.range(ROWS, numPartitions=8)
+    warehouse.ad_daily.overwrite(ads.selectExpr("id AS ad_id", "DATE'2025-03-03' AS date_start"))
     assert len(warehouse.ad_daily.read().inputFiles()) >= 8
