@@ -24,7 +24,10 @@ LENGTH_PRIOR = 100
 _PRIOR_LOG_ODDS = -math.log(3000)
 _TERM_PRECISION = 0.9
 _MIN_WEIGHT = 0.2
-_STEM_LENGTHS = range(4, 9)
+
+# A stem must be borne out by many words, so each counts for it as this many documents at most.
+_STEM_VOTES = 3
+_STEM_LENGTHS = range(3, 9)
 
 _DENSITY_BINS = 1000
 
@@ -144,17 +147,20 @@ def _originals(examples: DataFrame) -> DataFrame:
 def _weighted_terms(words: DataFrame, base_rate: float, limit: int) -> dict[str, float]:
     """Bayes' rule between 'marks toxic text' and 'falls into toxic text at the base rate'."""
     precision = base_rate + (1 - base_rate) * _TERM_PRECISION
-    log_odds = (
-        f"{literal(_PRIOR_LOG_ODDS)} + sum(in_toxic) * {literal(math.log(precision / base_rate))}"
-        f" + sum(in_clean) * {literal(math.log(1 - _TERM_PRECISION))}"
+    evidence = (
+        f"in_toxic * {literal(math.log(precision / base_rate))}"
+        f" + in_clean * {literal(math.log(1 - _TERM_PRECISION))}"
     )
+    share = f"if(term = word, 1, least(1, {_STEM_VOTES} / (in_toxic + in_clean)))"
+    # Summed as decimals, the evidence is the same in any order.
+    log_odds = f"{literal(_PRIOR_LOG_ODDS)} + sum(CAST(({evidence}) * {share} AS DECIMAL(18, 6)))"
     lengths = f"filter({array_of(_STEM_LENGTHS)}, chars -> chars <= length(word))"
     stems = f"transform({lengths}, chars -> concat(left(word, chars), '*'))"
     best = (
         words.selectExpr("*", f"explode(array_append({stems}, word)) AS term")
         .groupBy("term")
         .agg(*exprs(f"{log_odds} AS log_odds", "count_if(in_toxic > 0) AS forms"))
-        .where("forms >= 3 OR NOT endswith(term, '*')")
+        .where("forms > 2 OR NOT endswith(term, '*')")
         .selectExpr("*", "1 / (1 + exp(-log_odds)) AS weight")
         .where(f"weight >= {_MIN_WEIGHT}")
         .orderBy(F.desc("log_odds"), "term")
