@@ -133,7 +133,7 @@ def frame_weeks(lines: DataFrame, settings: Settings) -> DataFrame:
     return conform(weeks, pick(AD_WEEKS, AD_WEEKS.names, frame_id=LONG))
 
 
-def date_verdicts(audit_rows: DataFrame) -> DataFrame:
+def date_checks(audit_rows: DataFrame) -> DataFrame:
     """Per frame, whether the strict build takes it, and if not, the first line with a junk date."""
     frames = (
         read_lines(audit_rows, DAY_KEY, lists=())
@@ -163,7 +163,7 @@ def date_verdicts(audit_rows: DataFrame) -> DataFrame:
 def strict_frame_weeks(audit_rows: DataFrame, frame_id: int, settings: Settings) -> DataFrame:
     """The `frame_weeks` of one frame; raises `JunkDate` at once if it holds a junk date."""
     lines = audit_rows.where(F.col("frame_id") == frame_id)
-    if refused := date_verdicts(lines).where("status = 'refused'").first():
+    if refused := date_checks(lines).where("status = 'refused'").first():
         raise JunkDate(f"Line {refused.first_junk_line} has the date {refused.junk_value!r}")
     return frame_weeks(conform_frames(lines, settings), settings)
 

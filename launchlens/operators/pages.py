@@ -102,10 +102,8 @@ def pull_statuses(outlines: DataFrame) -> DataFrame:
     )
 
 
-def from_complete_pulls(rows: DataFrame, outlines: DataFrame) -> DataFrame:
-    """The reports of the last attempt of every pull that arrived whole."""
+def complete_pulls(outlines: DataFrame) -> DataFrame:
+    """The outlines of the last attempt of every pull that arrived whole."""
     whole = pull_statuses(outlines).where("status = 'complete'")
     attempts = whole.selectExpr("pull_id", "last_attempt AS attempt")
-    # Reports are joined by page, not by pull, so that a very long pull stays spread out.
-    wanted = outlines.join(attempts, ["pull_id", "attempt"], "left_semi")
-    return rows.join(wanted.selectExpr("page_id AS source_id"), "source_id", "left_semi")
+    return outlines.join(attempts, ["pull_id", "attempt"], "left_semi")

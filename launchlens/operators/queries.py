@@ -55,7 +55,7 @@ def conform_audit_frames(
 
 def check_frame_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refuse every audit input that holds a junk date, naming the line, instead of dropping it."""
-    return audits.date_verdicts(read_table(spark, data_dir, "audit_rows"))
+    return audits.date_checks(read_table(spark, data_dir, "audit_rows"))
 
 
 def audit_frame_weeks(

@@ -130,6 +130,12 @@ def screen(reports: DataFrame) -> DataFrame:
     return reports.selectExpr("*", f"{REASON} AS reason")
 
 
+def accepted(screened: DataFrame, days: DateRange | None = None) -> DataFrame:
+    """The screened reports that can be loaded, or those of them in `days`; copies stay."""
+    sound = screened.where("reason IS NULL")
+    return sound if days is None else sound.where(_text_between(days))
+
+
 def rejected(screened: DataFrame) -> DataFrame:
     """The screened reports that cannot be loaded, once each, with their `bad_value`."""
     return distinct_reports(screened.where("reason IS NOT NULL")).selectExpr(
@@ -161,17 +167,16 @@ def to_facts(reports: DataFrame, settings: Settings) -> DataFrame:
     return _typed(reports.where(ACCEPTED), settings)
 
 
-def winning_facts(screened: DataFrame, settings: Settings) -> DataFrame:
-    """`latest_facts` of `to_facts`, for a load: only the winners' lists are summed and encoded."""
-    accepted = screened.where("reason IS NULL")
-    return _typed(latest_per_key(accepted, DAY_KEY, REPORT_VERSION), settings)
+def winning_facts(sound: DataFrame, settings: Settings) -> DataFrame:
+    """The `latest_facts` of `accepted` reports; only their lists are summed and encoded."""
+    return _typed(latest_per_key(sound, DAY_KEY, REPORT_VERSION), settings)
 
 
-def _typed(accepted: DataFrame, settings: Settings) -> DataFrame:
+def _typed(sound: DataFrame, settings: Settings) -> DataFrame:
     def metric(field: str, value: str) -> str:
         return f"IF({is_blank(field)}, 0, {value}) AS {field}"
 
-    return accepted.selectExpr(
+    return sound.selectExpr(
         "ad_id",
         "try_cast(date_start AS DATE) AS date_start",
         *DIMENSIONS,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -59,30 +59,42 @@ def screen_pages(
     return outlines, pages.report_lines(lines).where(wanted)
 
 
-def count_outcomes(screened: DataFrame) -> LoadCounts:
-    """Count screened reports by outcome, each once however often it was delivered."""
-    outcomes = screened.selectExpr(*reports.SOURCE, f"{reports.OUTCOME} AS outcome").distinct()
-    tallies = [f"count_if(outcome = '{kind}') AS {kind}" for kind in reports.OUTCOMES]
-    return LoadCounts(**outcomes.selectExpr("count(*) AS total", *tallies).first().asDict())
+def report_overflows(count: int) -> None:
+    """Warn of the ad-days that lost an amount for its size, if there are any."""
+    if count:
+        log.warning("%d ad-days have a spend or revenue too large to store", count)
 
 
-def count_overflows(facts: DataFrame) -> int:
-    """The number of facts that lost an amount for its size; any at all are logged as a warning."""
-    if overflowed := facts.where("overflowed").count():
-        log.warning("%d ad-days have a spend or revenue too large to store", overflowed)
-    return overflowed
+def _count_outcomes(accepted: DataFrame, rejected: DataFrame, winners: DataFrame) -> LoadCounts:
+    outcomes = stack_rows(
+        accepted.select(*reports.SOURCE).distinct().selectExpr("'sent' AS outcome"),
+        rejected.selectExpr(f"{reports.OUTCOME} AS outcome"),
+        winners.where("overflowed").select("overflowed"),
+    )
+    tallies = outcomes.selectExpr(
+        "count(outcome) AS total",
+        *(f"count_if(outcome = '{kind}') AS {kind}" for kind in reports.OUTCOMES),
+        "count(overflowed) AS overflowed",
+    )
+    return LoadCounts(**tallies.first().asDict())
 
 
-def load_screened(warehouse: Warehouse, screened: DataFrame, settings: Settings) -> LoadCounts:
+def load_screened(
+    warehouse: Warehouse, screened: DataFrame, settings: Settings, days: DateRange | None = None
+) -> LoadCounts:
     """Upsert the latest fact of each ad and day, and quarantine the reports that give none.
 
-    A load is authoritative: its facts replace stored rows however recent those are. Its counts
-    are returned, logged and kept in the warehouse's outputs.
+    With `days`, only the reports that belong to them are loaded. A load is authoritative: its facts
+    replace stored rows however recent those are. Its counts are returned, logged and kept in the
+    warehouse's outputs.
     """
-    warehouse.rejected_rows.insert_new(reports.rejected(screened))
-    with cached(reports.winning_facts(screened, settings)) as winners:
+    accepted = reports.accepted(screened, days)
+    faulty = reports.rejected(screened if days is None else reports.belonging_to(screened, days))
+    with cached(faulty) as rejected, cached(reports.winning_facts(accepted, settings)) as winners:
+        warehouse.rejected_rows.insert_new(rejected)
         warehouse.ad_daily.upsert(winners)
-        counts = replace(count_outcomes(screened), overflowed=count_overflows(winners))
+        counts = _count_outcomes(accepted, rejected, winners)
+    report_overflows(counts.overflowed)
     Folder(warehouse.spark, warehouse.new_output_path("loads")).publish_text(
         "counts.json", json.dumps(asdict(counts))
     )
@@ -106,13 +118,15 @@ def load_recent(
         raise ValueError(f"rolling_days must be positive, got {rolling_days}")
     days = settings.past_days(rolling_days)
     recent = screen_once(reports.possibly_dated_in(reports.in_campaigns(rows, settings), days))
-    return load_screened(warehouse, reports.belonging_to(recent, days), settings)
+    return load_screened(warehouse, recent, settings, days)
 
 
 def load_pages(warehouse: Warehouse, landed: DataFrame, settings: Settings) -> LoadCounts:
     """Load the last attempt of every pull that arrived whole, and quarantine unreadable pages."""
     outlines, screened = screen_pages(warehouse, landed, settings)
-    return load_screened(warehouse, pages.from_complete_pulls(screened, outlines), settings)
+    # Reports are joined by page, not by pull, so that a very long pull stays spread out.
+    with cached(pages.complete_pulls(outlines).selectExpr("page_id AS source_id")) as whole:
+        return load_screened(warehouse, screened.join(whole, "source_id", "left_semi"), settings)
 
 
 def backfill(
@@ -135,7 +149,7 @@ def backfill(
     before = warehouse.ad_daily.read(days)
     screened = screen_once(reports.possibly_dated_in(reports.in_campaigns(rows, settings), days))
     for stretch in days.split(window_days * (windows_per_write or max(days.day_count, 1))):
-        load_screened(warehouse, reports.belonging_to(screened, stretch), settings)
+        load_screened(warehouse, screened, settings, stretch)
         log.info("Backfilled up to %s", stretch.last)
     fetched = reports.dated_in(screened, days)
     tallies = _daily_tallies(fetched, before, warehouse.ad_daily.read(days))

@@ -34,9 +34,9 @@ class DailyStream(StreamJob):
 
     def _load(self, screened: DataFrame) -> None:
         self.warehouse.rejected_rows.insert_new(reports.rejected(screened))
-        with cached(reports.winning_facts(screened, self.settings)) as winners:
+        with cached(reports.winning_facts(reports.accepted(screened), self.settings)) as winners:
             self._store(winners)
-            loads.count_overflows(winners)
+            loads.report_overflows(winners.where("overflowed").count())
 
     def _store(self, winners: DataFrame) -> None:
         upsert_newer(self.warehouse.ad_daily, winners)
