@@ -136,9 +136,9 @@ def _format_block(template: Template, records: Iterator[Record]) -> Iterator[tup
     state = entry.state
     for position, turn in enumerate(records, entry.position):
         state = machine.step(state, turn.role)
-        verdict = state, state != REJECTED, state in machine.accepting
+        standing = state, state != REJECTED, state in machine.accepting
         segments = template.segments(turn.role, turn.text)
-        yield turn.conv_id, position, turn.turn, turn.role, *verdict, segments
+        yield turn.conv_id, position, turn.turn, turn.role, *standing, segments
 
 
 def _read_conversation(template: Template, turns: Iterator[Record]) -> Iterator[tuple]:

@@ -98,9 +98,9 @@ def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
 
 
 def _compared_with_keepers(members: DataFrame) -> DataFrame:
-    verdict = ("doc_id", *_ENTRY, "group_size")
+    columns = ("doc_id", *_ENTRY, "group_size")
     members = stage(
-        members.selectExpr(*verdict, "keep_id", "if(group_size > 1, normal, NULL) AS normal"),
+        members.selectExpr(*columns, "keep_id", "if(group_size > 1, normal, NULL) AS normal"),
         "copies",
     )
     keepers = (
@@ -110,5 +110,5 @@ def _compared_with_keepers(members: DataFrame) -> DataFrame:
     )
     collision = "raise_error(concat('Different texts share the digest ', hex(digest)))"
     return join_totals(members, keepers, _ENTRY).selectExpr(
-        *verdict, f"if(normal <=> kept_text, keep_id, {collision}) AS keep_id"
+        *columns, f"if(normal <=> kept_text, keep_id, {collision}) AS keep_id"
     )

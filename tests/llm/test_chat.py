@@ -48,7 +48,7 @@ def test_ambiguous_markers_are_refused(closing):
 
 @pytest.mark.parametrize("block_turns", [1, 3, 1024])
 def test_turn_order_is_checked_across_blocks(spark, block_turns):
-    verdicts = {
+    expected = {
         "suaua": (True, True, None),
         "uattau": (True, False, None),
         "a": (False, False, 0),
@@ -58,12 +58,12 @@ def test_turn_order_is_checked_across_blocks(spark, block_turns):
     }
     rows = [
         (conv_id, 2 * at - 3, ROLES[letter], "words")
-        for conv_id, letters in enumerate(verdicts)
+        for conv_id, letters in enumerate(expected)
         for at, letter in enumerate(letters)
     ]
     summary = read_back(format_turns(turns(spark, rows[::-1]), block_turns=block_turns))
     found = rows_of(summary, "conv_id", "valid", "complete", "first_illegal_position")
-    assert [row[1:] for row in found] == list(verdicts.values())
+    assert [row[1:] for row in found] == list(expected.values())
 
 
 def test_odd_rows_are_all_formatted_and_read_back(spark):
