@@ -6,6 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +45,12 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder shared by all executors")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="launchlens-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="launchlens-")).as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
