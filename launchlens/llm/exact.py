@@ -47,6 +47,8 @@ def exact_duplicates(
     entries = docs.selectExpr(
         "bigint(doc_id) AS doc_id", f"coalesce({normal_form}, '') AS normal"
     ).selectExpr("*", f"{_DIGEST} AS digest", f"{_WITNESS} AS witness")
+    if not compare_texts:
+        entries = stage(entries.drop("normal"), "digests")
     members = join_totals(entries, merge_runs(entries, fan_in), _ENTRY)
     if compare_texts:
         members = _compared_with_keepers(members)
