@@ -2,36 +2,32 @@
 
 A context is a candidate if it precedes at least a given share of all training tokens. That bounds
 the number of states whatever the size of the corpus, so the tree's shape can be broadcast. The
-vocabulary and the counts of what follows each state grow with the corpus. They stay in a table
-that is spread over buckets by word and is never collected.
-
-Each chunk of the corpus sends a bucket its distinct (word, state) pairs, so a hot word or phrase
-costs one entry per chunk. In training the buckets add them up. In scoring they answer with their
-counts, from which the chunk works out each token's probability in its longest retained context.
+vocabulary and the counts of what follows each state grow with the corpus, and stay in a distributed
+table. From the counts that it looks up there, a chunk of the corpus works out the probability of
+each of its tokens in the longest retained context.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from launchlens.functions.sqltext import exprs, literal
-from launchlens.llm.chunks import Chunk, pack, unpack
-from launchlens.llm.suffix_tree import ROOT, Contexts, Counts, Tree, combine, index_of
-from launchlens.llm.tasks import Record, Work, bundles, map_groups, map_records
+from launchlens.llm import count_table
+from launchlens.llm.chunks import Chunk, unpack
+from launchlens.llm.count_table import ENTRIES, MESSAGES, Counts, Hop
+from launchlens.llm.suffix_tree import ROOT, Contexts, Tree, combine, index_of
+from launchlens.llm.tasks import Record, map_groups, map_records
 from launchlens.runtime import shuffle_width, stage
 
-# These bound the memory of a task and never change a result.
+# This bounds the memory of a task and never changes a result.
 _TOKENS_PER_BUCKET = 2_000_000
-_ENTRIES_PER_SUM = 1_000_000
 
-_BUCKETED = f"bucket INT, {Counts.COLUMNS}"
 _SCORES = (
     "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT,"
     " base_score DOUBLE, score DOUBLE"
@@ -40,11 +36,11 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class SuffixModel:
-    """A tree, and its counts as one row for each of `buckets` buckets."""
+    """A tree, its table of counts and the route into that table."""
 
     tree: Tree
     counts: DataFrame
-    buckets: int
+    route: list[Hop]
 
 
 def fit_model(
@@ -54,34 +50,29 @@ def fit_model(
     min_share: float = 1e-5,
     min_count: int = 10,
     min_divergence: float = 0.05,
+    fan_out: int = 512,
 ) -> SuffixModel:
     """Learn from all documents of a `chunk_corpus` that are not held out.
 
     Candidates are the contexts of up to `max_depth` tokens that occur `min_count` times and before
     `min_share` of all tokens; at most 2 * `max_depth` / `min_share` are ever collected. One is
     retained if its distribution diverges from its parent's by `min_divergence` nats, or if a longer
-    one that ends in it is. Counts are exact, and the model does not depend on the partitioning.
+    one that ends in it is. Counts are exact, whatever the partitioning and the `fan_out`.
 
     Repeated rows count each time. Without training documents every token has probability 1.
     """
-    if max_depth < 0 or not 0 < min_share <= 1:
-        raise ValueError("max_depth must not be negative, and min_share must lie in (0, 1]")
-    spark = corpus.sparkSession
-    tokens = corpus.agg(F.sum("train_tokens")).first()[0] or 0
+    if max_depth < 0 or not 0 < min_share <= 1 or fan_out < 2:
+        raise ValueError("max_depth must be at least 0, fan_out at least 2, min_share in (0, 1]")
+    chunks, tokens = corpus.agg(*exprs("count(*)", "coalesce(sum(train_tokens), 0)")).first()
     needed = max(1, min_count, min_share * tokens)
     tree = _candidates(corpus, max_depth, min_share / 2, needed - min_share / 2 * tokens)
 
+    spark = corpus.sparkSession
     buckets = max(shuffle_width(spark), math.ceil(tokens / _TOKENS_PER_BUCKET))
-    sent = map_records(corpus, _with_tree(spark, tree, _send_counts, buckets), _BUCKETED)
-    summed = map_groups(
-        sent.repartitionById(buckets, "bucket"),
-        ["bucket"],
-        [],
-        _add_counts,
-        f"{_BUCKETED}, state ARRAY<BIGINT>, total ARRAY<BIGINT>, followers ARRAY<BIGINT>",
-    )
-    summed = stage(summed, "counts")
-    counts = summed.select(*sent.columns)
+    route = count_table.plan_route(buckets, fan_out)
+    sent = map_records(corpus, tree.in_tasks(spark, _send_counts, route[0]), MESSAGES)
+    summed = stage(count_table.add_up(sent, chunks, tree, route), "counts")
+    counts = summed.select("bucket", *ENTRIES)
 
     totals, followers = _sums_by_state(summed, len(tree.keys), "total", "followers")
     backoff = np.divide(followers, totals, out=np.ones(len(totals)), where=totals > 0)
@@ -90,7 +81,7 @@ def fit_model(
     for depth in range(max_depth, 0, -1):
         retained[tree.parents[retained & (tree.depths == depth)]] = True
     retained[ROOT] = True
-    return SuffixModel(tree._replace(retained=retained), counts, buckets)
+    return SuffixModel(tree._replace(retained=retained), counts, route)
 
 
 def score_corpus(corpus: DataFrame, model: SuffixModel) -> DataFrame:
@@ -102,33 +93,20 @@ def score_corpus(corpus: DataFrame, model: SuffixModel) -> DataFrame:
     A null or empty text is just its end token. Ids only label the result, so null and repeated
     ones are scored row by row. Other columns are ignored, and an empty table gives no rows.
     """
-    spark, tree, buckets = corpus.sparkSession, model.tree, model.buckets
-    questions = map_records(
-        corpus, _with_tree(spark, tree, _ask, buckets), f"chunk BIGINT, {_BUCKETED}"
-    )
-    # In both unions, the row that a group is about has a null in the order and so comes first.
-    asked = questions.unionByName(model.counts, allowMissingColumns=True)
-    answers = map_groups(
-        asked.repartitionById(buckets, "bucket"),
-        ["bucket"],
-        ["chunk"],
-        _answer,
-        "chunk BIGINT, bucket INT, counts BINARY",
-    )
+    spark, tree, route = corpus.sparkSession, model.tree, model.route
+    questions = map_records(corpus, tree.in_tasks(spark, _ask, route[0]), MESSAGES)
+    answers = count_table.look_up(questions, corpus.count(), model.counts, tree, route)
+    returned = answers.selectExpr("sender AS chunk", "bucket", "counts")
+    # A chunk has no bucket, and so comes before its answers.
     return map_groups(
-        corpus.unionByName(answers, allowMissingColumns=True).repartition("chunk"),
+        corpus.unionByName(returned, allowMissingColumns=True).repartition("chunk"),
         ["chunk"],
         ["bucket"],
-        _with_tree(spark, tree, _score_chunk, buckets),
+        tree.in_tasks(spark, _score_chunk, route[0]),
         _SCORES,
     )
 
 
-def _with_tree(spark: SparkSession, tree: Tree, work: Callable, *arguments: int) -> Work:
-    shared = spark.sparkContext.broadcast(tuple(tree))
-    return lambda records: work(Tree(*shared.value), *arguments, records)
-
-
 def _sums_by_state(rows: DataFrame, states: int, *names: str) -> list[np.ndarray]:
     """Add up array columns that run parallel to the array `state`."""
     sums = (
@@ -185,50 +163,21 @@ def _pairs(chunk: Chunk, at: np.ndarray, states: np.ndarray) -> np.ndarray:
     return chunk.codes[at] << 32 | states
 
 
-def _route(tree: Tree, buckets: int, chunk: Chunk, pairs: np.ndarray) -> np.ndarray:
-    """The bucket of each pair: by word, and for a frequent word also by the token before it.
-
-    That splits hot words, while a word's counts under a state and its ancestors stay together.
-    """
-    branch = np.arange(len(tree.keys))
-    for _ in range(1, tree.depths.max()):
-        branch = np.where(tree.depths[branch] > 1, tree.parents[branch], branch)
+def _entries(chunk: Chunk, pairs: np.ndarray, counts: np.ndarray) -> Counts:
     codes, states = np.divmod(pairs, 1 << 32)
-    frequent = tree.find(chunk.words) >= 0
-    salt = np.where(frequent[codes], tree.keys[branch[states]], 0)
-    return (combine(salt, chunk.words[codes]) % buckets).astype(np.min_scalar_type(buckets))
+    return Counts(chunk.words[codes], states, counts)
 
 
-def _by_bucket(tree: Tree, buckets: int, chunk: Chunk) -> Iterator[tuple[int, Counts]]:
-    levels = [_pairs(chunk, at, states) for at, states in tree.walk(chunk)]
-    pairs, counts = np.unique(np.concatenate(levels), return_counts=True)
-    routes = _route(tree, buckets, chunk, pairs)
-    codes, states = np.divmod(pairs, 1 << 32)
-    entries = Counts(chunk.words[codes], states, counts).take(np.argsort(routes, kind="stable"))
-    used, sizes = np.unique(routes, return_counts=True)
-    for bucket, size, end in zip(used.tolist(), sizes, np.cumsum(sizes)):
-        yield bucket, entries.take(slice(end - size, end))
+def _counted(tree: Tree, chunk: Chunk) -> Counts:
+    """Every word of a chunk under every state that its context reaches, ordered by `_pairs`."""
+    pairs = np.concatenate([_pairs(chunk, at, states) for at, states in tree.walk(chunk)])
+    return _entries(chunk, *np.unique(pairs, return_counts=True))
 
 
-def _send_counts(tree: Tree, buckets: int, records: Iterator[Record]) -> Iterator[tuple]:
+def _send_counts(tree: Tree, hop: Hop, records: Iterator[Record]) -> Iterator[tuple]:
     for record in records:
         if record.train_tokens:
-            for bucket, entries in _by_bucket(tree, buckets, Chunk.training(record)):
-                yield bucket, *entries.packed()
-
-
-def _add_counts(records: Iterator[Record]) -> Iterator[tuple]:
-    first = next(records)
-    entries = Counts.unpacked(first)
-    arriving = map(Counts.unpacked, records)
-    for more in bundles(arriving, lambda part: len(part.words), _ENTRIES_PER_SUM):
-        entries = Counts.summed([entries, *more])
-    states, which, followers = np.unique(entries.states, return_inverse=True, return_counts=True)
-    totals = np.bincount(which, entries.counts).astype(np.int64)
-    # Below the root a count of one is discounted to nothing, so it need not be stored.
-    stored = entries.take((entries.states == ROOT) | (entries.counts > 1))
-    stored = stored.take(np.lexsort((stored.states, stored.words)))
-    yield first.bucket, *stored.packed(), states, totals, followers
+            yield from hop.messages(tree, record.chunk, _counted(tree, Chunk.training(record)))
 
 
 def _divergences(counts: DataFrame, tree: Tree) -> np.ndarray:
@@ -239,7 +188,7 @@ def _divergences(counts: DataFrame, tree: Tree) -> np.ndarray:
     """
     corrections = map_records(
         counts,
-        _with_tree(counts.sparkSession, tree, _divergence_corrections),
+        tree.in_tasks(counts.sparkSession, _divergence_corrections),
         "state ARRAY<BIGINT>, correction ARRAY<DOUBLE>",
     )
     (correction,) = _sums_by_state(corrections, len(tree.keys), "correction")
@@ -264,33 +213,21 @@ def _divergence_corrections(tree: Tree, records: Iterator[Record]) -> Iterator[t
             yield present, np.bincount(which, terms).astype(float)
 
 
-def _ask(tree: Tree, buckets: int, records: Iterator[Record]) -> Iterator[tuple]:
-    for record in records:
-        for bucket, entries in _by_bucket(tree, buckets, Chunk.whole(record)):
-            yield record.chunk, bucket, *entries.packed()[:-1], None
-
-
-def _answer(records: Iterator[Record]) -> Iterator[tuple]:
-    # The zero after the last count answers for the pairs that are not found.
-    locate, counts = index_of(np.empty(0, np.int64)), np.zeros(1, np.int64)
+def _ask(tree: Tree, hop: Hop, records: Iterator[Record]) -> Iterator[tuple]:
     for record in records:
-        entries = Counts.unpacked(record)
-        keys = combine(entries.states, entries.words)
-        if record.chunk is None:
-            locate, counts = index_of(keys), np.append(entries.counts, 0)
-        else:
-            yield record.chunk, record.bucket, pack(counts[locate(keys)])
+        words, states, counts = _counted(tree, Chunk.whole(record))
+        yield from hop.messages(tree, record.chunk, Counts(words, states, np.zeros_like(counts)))
 
 
-def _score_chunk(tree: Tree, buckets: int, records: Iterator[Record]) -> Iterator[tuple]:
+def _score_chunk(tree: Tree, hop: Hop, records: Iterator[Record]) -> Iterator[tuple]:
     record = next(records)
     chunk = Chunk.whole(record)
     levels = list(tree.walk(chunk))
     pairs, which = np.unique(
         np.concatenate([_pairs(chunk, at, states) for at, states in levels]), return_inverse=True
     )
-    counts = np.empty_like(pairs)
-    as_asked = np.argsort(_route(tree, buckets, chunk, pairs), kind="stable")
+    counts = np.zeros_like(pairs)
+    as_asked = np.argsort(hop.addresses(tree, _entries(chunk, pairs, counts)), kind="stable")
     counts[as_asked] = np.concatenate([unpack(answer.counts) for answer in records])
     seen, *deeper = np.split(counts[which], np.cumsum([len(at) for at, _ in levels[:-1]]))
 

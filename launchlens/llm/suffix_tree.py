@@ -1,16 +1,17 @@
-"""The states of a probabilistic suffix tree, and the batches of counts that belong to them."""
+"""The states of a probabilistic suffix tree, and how a text walks through them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-from launchlens.llm.chunks import Chunk, pack, unpack
-from launchlens.llm.tasks import Record
+from launchlens.llm.chunks import Chunk
+from launchlens.llm.tasks import Work
 
 ROOT = 0
 
@@ -95,33 +96,17 @@ class Tree(NamedTuple):
         """Absolute discounting: each word seen gives up one count to the parent's distribution."""
         return np.maximum(counts - 1, 0) / self.totals[states] + self.backoff[states] * parent
 
+    def bucket_hashes(self, words: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """What decides a count's bucket: its word, and for a frequent word the token before it.
 
-class Counts(NamedTuple):
-    """How often each word followed each state."""
+        That splits hot words, while a word's counts under a state and its ancestors stay together.
+        """
+        branch = np.arange(len(self.keys))
+        for _ in range(1, self.depths.max()):
+            branch = np.where(self.depths[branch] > 1, self.parents[branch], branch)
+        return combine(np.where(self.find(words) >= 0, self.keys[branch[states]], 0), words)
 
-    words: np.ndarray
-    states: np.ndarray
-    counts: np.ndarray
-
-    COLUMNS = "words BINARY, runs BINARY, states BINARY, counts BINARY"
-
-    @classmethod
-    def unpacked(cls, record: Record) -> Counts:
-        words = np.repeat(np.frombuffer(record.words, np.int64), unpack(record.runs))
-        counts = unpack(record.counts) if record.counts else np.zeros_like(words)
-        return cls(words, unpack(record.states), counts)
-
-    def packed(self) -> tuple[bytes, ...]:
-        """The values of `COLUMNS`. A word is written once for a run of entries."""
-        firsts = np.flatnonzero(np.diff(self.words, prepend=~self.words[:1]))
-        runs = np.diff(firsts, append=len(self.words))
-        return self.words[firsts].tobytes(), pack(runs), pack(self.states), pack(self.counts)
-
-    @classmethod
-    def summed(cls, parts: Sequence[Counts]) -> Counts:
-        table = pa.table(list(map(pa.chunked_array, zip(*parts))), names=cls._fields)
-        sums = table.group_by(["words", "states"], use_threads=False).aggregate([("counts", "sum")])
-        return cls(*(sums[name].to_numpy() for name in ("words", "states", "counts_sum")))
-
-    def take(self, chosen: np.ndarray | slice) -> Counts:
-        return Counts(*(column[chosen] for column in self))
+    def in_tasks(self, spark: SparkSession, work: Callable, *arguments: object) -> Work:
+        """`work(tree, *arguments, records)` with this tree, whose size is bounded, broadcast."""
+        shared = spark.sparkContext.broadcast(tuple(self))
+        return lambda records: work(Tree(*shared.value), *arguments, records)

@@ -73,19 +73,19 @@ def test_packing_is_reversible(numbers):
 
 
 @pytest.mark.parametrize(
-    ("chunk_bytes", "options"),
+    ("chunk_bytes", "fan_out", "options"),
     [
-        (1 << 20, {"min_share": 0.003, "min_divergence": 0.2}),
-        (5000, {"min_share": 0.003, "min_divergence": 0.2}),
-        (5000, {"max_depth": 5}),
-        (5000, {"max_depth": 0}),
+        (1 << 20, 512, {"min_share": 0.003, "min_divergence": 0.2}),
+        (5000, 2, {"min_share": 0.003, "min_divergence": 0.2}),
+        (5000, 3, {"max_depth": 5}),
+        (5000, 512, {"max_depth": 0}),
     ],
 )
-def test_states_and_scores_equal_those_of_a_plain_tree(spark, chunk_bytes, options):
+def test_states_and_scores_equal_those_of_a_plain_tree(spark, chunk_bytes, fan_out, options):
     rows = [(n, markov_text(n)) for n in range(250)]
     plain = PlainTree([text for n, text in rows if n % 5], **options)
     corpus = chunk_corpus(frame(spark, rows), held_out="doc_id % 5 = 0", chunk_bytes=chunk_bytes)
-    model = fit_model(corpus, **options)
+    model = fit_model(corpus, fan_out=fan_out, **options)
     assert Counter(model.tree.depths[model.tree.retained]) == Counter(map(len, plain.states))
     expected = [(n, n % 5 == 0, *plain.figures(text)) for n, text in rows]
     assert rows_of(score_corpus(corpus, model)) == expected
