@@ -63,7 +63,7 @@ class Chunk(NamedTuple):
 
 
 def chunk_corpus(
-    docs: DataFrame, *, held_out: str = "false", chunk_bytes: int = 8 << 20
+    docs: DataFrame, *, held_out: str = "false", chunk_bytes: int = 6 << 20
 ) -> DataFrame:
     """Stage `docs` as one row for about every `chunk_bytes` of text; no document is cut.
 

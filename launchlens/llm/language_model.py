@@ -223,13 +223,13 @@ def _score_chunk(tree: Tree, hop: Hop, records: Iterator[Record]) -> Iterator[tu
     record = next(records)
     chunk = Chunk.whole(record)
     levels = list(tree.walk(chunk))
-    pairs, which = np.unique(
-        np.concatenate([_pairs(chunk, at, states) for at, states in levels]), return_inverse=True
-    )
+    distinct = [np.unique(_pairs(chunk, *level), return_inverse=True) for level in levels]
+    pairs = np.concatenate([own for own, _ in distinct])
     counts = np.zeros_like(pairs)
-    as_asked = np.argsort(hop.addresses(tree, _entries(chunk, pairs, counts)), kind="stable")
+    as_asked = np.lexsort((pairs, hop.addresses(tree, _entries(chunk, pairs, counts))))
     counts[as_asked] = np.concatenate([unpack(answer.counts) for answer in records])
-    seen, *deeper = np.split(counts[which], np.cumsum([len(at) for at, _ in levels[:-1]]))
+    by_level = np.split(counts, np.cumsum([len(own) for own, _ in distinct]))
+    seen, *deeper = (answered[which] for answered, (_, which) in zip(by_level, distinct))
 
     base = tree.base(seen)
     probability = base.copy()

@@ -52,6 +52,8 @@ def map_records(rows: DataFrame, work: Work, schema: str) -> DataFrame:
         records = (Record(**row) for part in slices(batches) for row in part.to_pylist())
         for results in bundles(work(records), _rough_bytes, _SLICE_BYTES):
             yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+        # Workers are reused, and Arrow would hold on to what it has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(each_partition, schema)
 
