@@ -66,11 +66,10 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """One row of each group of `exact_duplicates`, unchanged; of repeated rows, any one."""
     groups = exact_duplicates(docs, normal_form=normal_form, compare_texts=compare_texts)
-    keepers = groups.where("kept").selectExpr("struct(doc_id, text_sha256) AS entry")
+    keepers = groups.where("kept").selectExpr("struct(doc_id, text_sha256) AS entry").distinct()
     text_sha256 = f"sha2(coalesce({normal_form}, ''), 256) AS text_sha256"
     rows = set_aside(docs, entry=f"struct(bigint(doc_id) AS doc_id, {text_sha256})")
-    staying = rows.join(keepers, "entry", "left_semi")
-    return restore(top_per_key(staying, ["entry"], "entry", 1), docs)
+    return restore(top_per_key(rows.join(keepers, "entry"), ["entry"], "entry", 1), docs)
 
 
 def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:

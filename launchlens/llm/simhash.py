@@ -67,8 +67,8 @@ def drop_near_duplicates(
     text, any one stays.
     """
     members = _with_leaders(docs, shingle_words, max_distance, bucket_limit)
-    leaders = members.where("document = leader").select("document").hint("merge")
-    staying = set_aside(docs, document=DOCUMENT).join(leaders, "document", "left_semi")
+    leaders = members.where("document = leader").select("document").distinct()
+    staying = set_aside(docs, document=DOCUMENT).join(leaders, "document")
     return restore(top_per_key(staying, ["document"], "document", 1), docs)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from launchlens.runtime import stage
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpora import digest, frame, odd_rows, prose, with_clashes
 
 TOXIC, CLEAN = range(20), range(20, 140)
@@ -40,6 +40,13 @@ def test_every_stage_takes_effect(spark, corpus_dir):
     assert [copies[n] for n in range(20, 40)] == [3] * 20 and len(rows) == 120
 
 
+@pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES[1:4])
+def test_texts_are_shuffled_for_one_join_and_not_again(spark, corpus_dir, configure, name, apply):
+    configure({"autoBroadcastJoinThreshold": "-1"})
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    assert "Exchange" not in plan_of(apply(spark, docs, corpus_dir)).split("SortMergeJoin")[0]
+
+
 def test_lengths_follow_the_cut_texts(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     cleaned = corpus_pipeline.remove_common_lines(spark, docs, corpus_dir).collect()
