@@ -21,7 +21,6 @@ def start_session(app_name: str = "launchlens") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.variant.allowDuplicateKeys", "true")
         # A stream batch generates more classes than the default cache holds, and reuses them all.
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .getOrCreate()
