@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchlens.functions.sqltext import array_of, exprs, literal
-from launchlens.runtime import stage
+from launchlens.runtime import shuffle_width, stage
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], amount: str = "0") -> DataFrame:
@@ -37,7 +37,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], amount: str = "0
         amount_before = list(accumulate((total for _, total in slices), initial=Decimal(0)))
 
     so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = sliced.withColumns(
+    # Hashing so few slices would give some tasks several and leave a third of them idle.
+    numbered = sliced.repartitionById(shuffle_width(rows.sparkSession), "slice").withColumns(
         {"position": F.row_number().over(so_far), "running_amount": F.sum("amount").over(so_far)}
     )
     return numbered.selectExpr(
