@@ -14,7 +14,7 @@ TEXT = "coalesce(string(text), '')"
 TEXT_BYTES = f"binary({TEXT})"
 
 # Tells documents apart even where ids repeat or are null. It sorts by id, null last. The cast gives
-# it the type that it has once staged, so a join on it and a window after that share one shuffle.
+# it the type that it has once staged, so a window on it and a join after that share one shuffle.
 DOCUMENT = (
     f"CAST(struct(doc_id IS NULL, doc_id, xxhash64({TEXT}))"
     " AS STRUCT<unnamed: BOOLEAN, doc_id: BIGINT, text_hash: BIGINT>)"

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from launchlens.functions.sqltext import exprs
 from launchlens.llm.columns import TEXT, WHITESPACE, restore, set_aside
-from launchlens.operators.rows import join_totals, top_per_key
+from launchlens.llm.repeats import one_row_each
+from launchlens.operators.rows import join_totals
 from launchlens.runtime import shuffle_width, stage
 
 # A lone space is not matched, since it would only be replaced by itself.
@@ -66,10 +67,10 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """One row of each group of `exact_duplicates`, unchanged; of repeated rows, any one."""
     groups = exact_duplicates(docs, normal_form=normal_form, compare_texts=compare_texts)
-    keepers = groups.where("kept").selectExpr("struct(doc_id, text_sha256) AS entry").distinct()
+    keepers = groups.where("kept").selectExpr("struct(doc_id, text_sha256) AS entry")
     text_sha256 = f"sha2(coalesce({normal_form}, ''), 256) AS text_sha256"
     rows = set_aside(docs, entry=f"struct(bigint(doc_id) AS doc_id, {text_sha256})")
-    return restore(top_per_key(rows.join(keepers, "entry"), ["entry"], "entry", 1), docs)
+    return restore(one_row_each(rows, keepers, "entry"), docs)
 
 
 def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from launchlens.functions.sqltext import exprs, literal, once
 from launchlens.llm.columns import DOCUMENT, TEXT, restore, set_aside
+from launchlens.operators.rows import join_totals
 from launchlens.runtime import stage
 
 _LINES = rf"split({TEXT}, '\n')"
@@ -41,10 +42,8 @@ def drop_common_lines(docs: DataFrame, *, min_documents: int = 10, min_chars: in
         .groupBy("document")
         .agg(*exprs("collect_set(position) AS cut"))
     )
-    rows = (
-        set_aside(docs, document=DOCUMENT)
-        .join(cuts, "document", "left")
-        .selectExpr("*", f"{_LINES} AS lines", "coalesce(cut, array()) AS dropped")
+    rows = join_totals(set_aside(docs, document=DOCUMENT), cuts, ["document"]).selectExpr(
+        "*", f"{_LINES} AS lines", "coalesce(cut, array()) AS dropped"
     )
     staying = "array_except(sequence(0, size(lines) - 1), dropped)"
     return restore(

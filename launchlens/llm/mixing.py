@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from launchlens.functions.sqltext import array_of, exprs, literal
 from launchlens.llm.columns import DOCUMENT, TEXT, WHITESPACE, restore, set_aside, uniform
+from launchlens.llm.repeats import number_with_ties
 from launchlens.operators.ranking import number_rows
 from launchlens.operators.rows import join_totals
 from launchlens.runtime import stage
@@ -58,7 +59,7 @@ def plan_mix(
         f"bigint(regexp_count({TEXT}, r'[^{WHITESPACE}]+')) AS size",
     )
     order = exprs("origin", "size", f"xxhash64({literal(seed)}, document)", "document")
-    lined_up = number_rows(stage(sized, "sizes"), order).select(*sized.columns, "position")
+    lined_up = number_with_ties(sized, order)
     sources = lined_up.groupBy("origin").agg(
         *exprs("sum(size) AS source_size", "min(position) AS first_position")
     )
@@ -83,23 +84,24 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of `docs`, unchanged, as many times as the `plan` made from `docs` says.
 
-    Rows equal in id, source and text, nulls included, share their copies evenly.
+    Rows equal in id, source and text, nulls included, share their copies evenly. They never have
+    to meet in one task for that: they are numbered, and the number says who takes one copy more.
     """
     key = ["document", "origin"]
-    taken = (
+    taken = stage(
         plan.selectExpr("document", f"{_ORIGIN} AS origin", "copies")
         .groupBy(*key)
         .agg(*exprs("sum(copies) AS copies", "count(*) AS repeats"))
-        .where("copies > 0")
+        .where("copies > 0"),
+        "taken",
     )
-    repeat = "row_number() OVER (PARTITION BY document, origin ORDER BY document)"
-    rows = (
-        set_aside(docs, document=DOCUMENT, origin=_ORIGIN)
-        .join(taken, key)
-        .selectExpr("*", f"int((copies + {repeat} - 1) DIV repeats) AS own_copies")
-        .selectExpr("*", "explode(array_repeat(0, own_copies))")
-    )
-    return restore(rows, docs)
+    keyed = set_aside(docs, document=DOCUMENT, origin=_ORIGIN)
+    rows = keyed.join(taken.where("copies % repeats = 0"), key).selectExpr("*", "0L AS position")
+    uneven = taken.where("copies % repeats > 0")
+    if not uneven.isEmpty():
+        rows = rows.unionByName(number_with_ties(keyed.join(uneven, key), key))
+    own_copies = "int((copies + position % repeats) DIV repeats)"
+    return restore(rows.selectExpr("*", f"explode(array_repeat(0, {own_copies}))"), docs)
 
 
 def _with_targets(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from launchlens.functions.sqltext import exprs, literal
 from launchlens.llm.columns import TEXT, constants, range_of, restore, set_aside, uniform
+from launchlens.llm.repeats import number_with_ties
 from launchlens.runtime import stage
 
 # Bytes that a record takes besides its text: its id.
@@ -51,8 +52,8 @@ def assign_shards(
     the rows and `seed`, not on their partitioning.
 
     A null text counts as empty, and a null id is hashed like any other. Repeated rows get
-    consecutive slots of one shard. With few or very long records, some shards may be empty. Other
-    columns pass through, and an empty table gives no rows.
+    consecutive slots, and are parted like a group if they outweigh a range. With few or very long
+    records, some shards may be empty. Other columns pass through, and an empty table gives no rows.
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("shards and ranges_per_shard must be positive")
@@ -65,7 +66,7 @@ def assign_shards(
         key=f"concat({digits(group)}, {digits('bigint(doc_id)')})",
         size=f"bigint(octet_length({TEXT})) + {RECORD_OVERHEAD}",
     )
-    ranges = balanced_ranges(stage(rows.select("key", "size"), "keys"), shards * ranges_per_shard)
+    rows, ranges = _cut_into_ranges(rows, shards * ranges_per_shard)
     owners, first_slots = _fill_shards(ranges, shards)
     place = "row_number() OVER (PARTITION BY part ORDER BY key, size)"
     return restore(
@@ -99,6 +100,22 @@ def balanced_ranges(records: DataFrame, wanted: int) -> list[KeyRange]:
         ranges = _measure(records, sorted(starts | splitters))
 
 
+def _cut_into_ranges(rows: DataFrame, wanted: int) -> tuple[DataFrame, list[KeyRange]]:
+    """The rows and their ranges. Where equal keys overfill a range, a number tells them apart."""
+    ranges = balanced_ranges(stage(rows.select("key", "size"), "keys"), wanted)
+    target = sum(each.size for each in ranges) / wanted
+    overfull = [each.pieces(target) > 1 for each in ranges]
+    if not any(overfull):
+        return rows, ranges
+    part = range_of("key", [each.start for each in ranges], "STRING")
+    crowded = f"{constants(overfull, 'BOOLEAN')}[{part}]"
+    numbered = number_with_ties(rows.where(crowded), ["key"]).selectExpr(
+        "* EXCEPT (key, position)", f"key || lpad(hex(position), {_HASH_DIGITS}, '0') AS key"
+    )
+    rows = rows.where(f"NOT {crowded}").unionByName(numbered)
+    return rows, balanced_ranges(stage(rows.select("key", "size"), "keys"), wanted)
+
+
 def _with_part(records: DataFrame, starts: list[str]) -> DataFrame:
     return records.selectExpr("*", f"{range_of('key', starts, 'STRING')} AS part")
 

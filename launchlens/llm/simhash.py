@@ -13,9 +13,10 @@ from xxhash import xxh64_intdigest
 from launchlens.functions.sqltext import array_of, exprs, literal
 from launchlens.llm.columns import DOCUMENT, TEXT_BYTES, restore, set_aside
 from launchlens.llm.golay import MAX_DISTANCE, GolayKeys
+from launchlens.llm.repeats import one_row_each
 from launchlens.llm.tasks import map_values
 from launchlens.operators.components import connected_components
-from launchlens.operators.rows import join_totals, top_per_key
+from launchlens.operators.rows import join_totals
 from launchlens.runtime import stage
 
 _HASH_SEED = 42
@@ -67,9 +68,8 @@ def drop_near_duplicates(
     text, any one stays.
     """
     members = _with_leaders(docs, shingle_words, max_distance, bucket_limit)
-    leaders = members.where("document = leader").select("document").distinct()
-    staying = set_aside(docs, document=DOCUMENT).join(leaders, "document")
-    return restore(top_per_key(staying, ["document"], "document", 1), docs)
+    leaders = members.where("document = leader")
+    return restore(one_row_each(set_aside(docs, document=DOCUMENT), leaders, "document"), docs)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:

@@ -60,8 +60,14 @@ def test_odd_rows(spark):
     assert Counter((row.doc_id, row.text, row.size, row.key) for row in rows) == Counter(expected)
 
 
-def test_one_row_repeated_many_times_fills_consecutive_slots(spark):
-    assert len(shard_sizes(assign_shards(frame(spark, [(1, "a")] * 500), 3).collect())) == 1
+def test_one_row_repeated_many_times_does_not_unbalance_the_shards(spark):
+    rows = [(None, "the same") if n % 2 else (n, f"text {n}") for n in range(3000)]
+    assigned = assign_shards(frame(spark, rows), 6, ranges_per_shard=64)
+    sizes = shard_sizes(assigned.collect())
+    assert all(abs(sizes[shard] * 6 / sizes.total() - 1) < 0.03 for shard in range(6))
+    assert Counter(rows_of(assigned, "doc_id", "text")) == Counter(rows)
+    again = assign_shards(frame(spark, rows[::-1], 7), 6, ranges_per_shard=64)
+    assert rows_of(again) == rows_of(assigned)
 
 
 def test_empty_table(spark):
