@@ -10,19 +10,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
+from itertools import chain, count, groupby, pairwise
 
+import zstandard
 from pyspark.sql import DataFrame
 
 from launchlens.functions.sqltext import exprs, literal
 from launchlens.llm.columns import TEXT
-from launchlens.llm.tasks import Record, map_groups
+from launchlens.llm.tasks import Record, bundles, map_groups, map_records
 from launchlens.llm.templates import HEADINGS, REJECTED, RoleMachine, Template
 
 _BLOCK = ("conv_id", "block")
 _TURN_ORDER = ("turn", "role")
 _FORMATTED = (
-    "conv_id BIGINT, position BIGINT, turn BIGINT, role STRING, state STRING, valid BOOLEAN,"
-    " complete BOOLEAN, segments ARRAY<STRUCT<text: STRING, loss: BOOLEAN>>"
+    "conv_id BIGINT, position BIGINT, final BOOLEAN, turn BIGINT, role STRING, state STRING,"
+    " valid BOOLEAN, complete BOOLEAN, segments ARRAY<STRUCT<text: STRING, loss: BOOLEAN>>"
+)
+_RUN_CHARS = 1 << 20
+_RUN = (
+    "conv_id BIGINT, position BIGINT, whole BOOLEAN, said BINARY, trained BINARY, n_turns BIGINT,"
+    " loss_chars BIGINT, formatted_chars BIGINT, complete BOOLEAN, first_illegal BIGINT"
 )
 _READ_BACK = (
     "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING,"
@@ -35,9 +42,10 @@ def format_turns(
 ) -> DataFrame:
     """For each (`conv_id`, `turn`, `role`, `text`) row, its `segments`: pieces with loss flags.
 
-    `position` counts a conversation's turns from 0, and `state` is the machine's after the turn.
-    `valid` says that all turns so far were legal, `complete` that the conversation may end here.
-    Illegal turns are formatted too, which leaves it to the caller to drop or cut a conversation.
+    `position` counts a conversation's turns from 0, `final` marks its last, and `state` is the
+    machine's after the turn. `valid` says that all turns so far were legal, `complete` that the
+    conversation may end here. Illegal turns are formatted too, which leaves it to the caller to
+    drop or cut a conversation.
 
     Turns go by `turn`, null last, with ties ordered by role and text; repeated rows are separate
     turns. A null role or text is empty, and rows without a `conv_id` form one conversation. Other
@@ -65,7 +73,8 @@ def format_turns(
         ["conv_id"],
         ["block"],
         partial(_chain_blocks, template.machine),
-        "conv_id BIGINT, block BIGINT, is_turn BOOLEAN, position BIGINT, state STRING",
+        "conv_id BIGINT, block BIGINT, is_turn BOOLEAN, position BIGINT, state STRING,"
+        " final_position BIGINT",
     )
     return map_groups(
         rows.unionByName(entries, allowMissingColumns=True).repartition(*_BLOCK),
@@ -104,30 +113,30 @@ def read_back(formatted: DataFrame, template: Template = HEADINGS) -> DataFrame:
     r"""Parse the output of `format_turns` again, to prove per conversation that nothing was lost.
 
     `turns_sha256` covers role, \n, text, \n of each parsed turn. `loss_chars` and `loss_sha256`
-    cover all text under the loss mask, unescaped. A SHA-256 cannot be computed in parts, so each
-    conversation is streamed through one task, a turn at a time.
+    cover all text under the loss mask, unescaped. The rows may come in any order.
+
+    Runs of consecutive turns are parsed where they lie, and a run that is a whole conversation is
+    hashed there too. A SHA-256 cannot be computed in parts, so the runs of a longer conversation
+    are compressed and streamed through one task, which does nothing but hash them.
     """
-    return map_groups(
-        formatted.drop("turn", "role", "state").repartition("conv_id"),
-        ["conv_id"],
-        ["position"],
-        partial(_read_conversation, template),
-        _READ_BACK,
-    )
+    turns = formatted.drop("turn", "role", "state")
+    runs = map_records(turns, partial(_read_runs, template), _RUN).repartition("conv_id")
+    return map_groups(runs, ["conv_id"], ["position"], _join_runs, _READ_BACK)
 
 
 def _summarise_block(machine: RoleMachine, turns: Iterator[Record]) -> Iterator[tuple]:
-    exits, count = {state: state for state in machine.moves}, 0
+    exits, n_turns = {state: state for state in machine.moves}, 0
     for turn in turns:
         exits = {entry: machine.step(state, turn.role) for entry, state in exits.items()}
-        count += 1
-    yield turn.conv_id, turn.block, count, list(exits.items())
+        n_turns += 1
+    yield turn.conv_id, turn.block, n_turns, list(exits.items())
 
 
 def _chain_blocks(machine: RoleMachine, blocks: Iterator[Record]) -> Iterator[tuple]:
     position, state = 0, machine.start
-    for block in blocks:
-        yield block.conv_id, block.block, False, position, state
+    for block, following in pairwise(chain(blocks, [None])):
+        final_position = None if following else position + block.turns - 1
+        yield block.conv_id, block.block, False, position, state, final_position
         position, state = position + block.turns, dict(block.exits).get(state, REJECTED)
 
 
@@ -136,25 +145,51 @@ def _format_block(template: Template, records: Iterator[Record]) -> Iterator[tup
     state = entry.state
     for position, turn in enumerate(records, entry.position):
         state = machine.step(state, turn.role)
+        place = position, position == entry.final_position
         standing = state, state != REJECTED, state in machine.accepting
         segments = template.segments(turn.role, turn.text)
-        yield turn.conv_id, position, turn.turn, turn.role, *standing, segments
+        yield turn.conv_id, *place, turn.turn, turn.role, *standing, segments
+
 
+def _read_runs(template: Template, turns: Iterator[Record]) -> Iterator[tuple]:
+    # Along consecutive turns, the position and the row number rise together.
+    rows = count()
+    for _, consecutive in groupby(turns, lambda turn: (turn.conv_id, turn.position - next(rows))):
+        for run in bundles(consecutive, _formatted_chars, _RUN_CHARS):
+            yield _read_run(template, run)
 
-def _read_conversation(template: Template, turns: Iterator[Record]) -> Iterator[tuple]:
-    turn_digest, loss_digest = sha256(), sha256()
+
+def _formatted_chars(turn: Record) -> int:
+    return sum(len(segment["text"]) for segment in turn.segments)
+
+
+def _read_run(template: Template, run: list[Record]) -> tuple:
+    """A run's counts and its two texts: hashed if it is a whole conversation, else compressed."""
+    segments = [segment for turn in run for segment in turn.segments]
+    formatted = "".join(segment["text"] for segment in segments)
+    said = [f"{role}\n{text}\n" for role, text in template.read_turns([formatted])]
+    trained = template.unescape("".join(each["text"] for each in segments if each["loss"]))
+    whole = run[0].position == 0 and run[-1].final
+    texts = "".join(said).encode(), trained.encode()
+    packed = [sha256(text).digest() if whole else zstandard.compress(text) for text in texts]
+    counts = len(said), len(trained), len(formatted)
+    standing = run[-1].complete, next((turn.position for turn in run if not turn.valid), None)
+    return run[0].conv_id, run[0].position, whole, *packed, *counts, *standing
+
+
+def _join_runs(runs: Iterator[Record]) -> Iterator[tuple]:
+    said, trained = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = 0
     first_illegal = None
-    for turn in turns:
-        formatted = "".join(segment["text"] for segment in turn.segments)
-        for role, text in template.read_turns([formatted]):
-            turn_digest.update(f"{role}\n{text}\n".encode())
-            n_turns += 1
-        trained = template.unescape("".join(each["text"] for each in turn.segments if each["loss"]))
-        loss_digest.update(trained.encode())
-        loss_chars += len(trained)
-        formatted_chars += len(formatted)
-        if first_illegal is None and not turn.valid:
-            first_illegal = turn.position
-    digests = turn_digest.hexdigest(), loss_chars, loss_digest.hexdigest()
-    yield turn.conv_id, n_turns, *digests, formatted_chars, turn.valid, turn.complete, first_illegal
+    for run in runs:
+        if not run.whole:
+            said.update(zstandard.decompress(run.said))
+            trained.update(zstandard.decompress(run.trained))
+        n_turns += run.n_turns
+        loss_chars += run.loss_chars
+        formatted_chars += run.formatted_chars
+        if first_illegal is None:
+            first_illegal = run.first_illegal
+    digests = (run.said, run.trained) if run.whole else (said.digest(), trained.digest())
+    contents = n_turns, digests[0].hex(), loss_chars, digests[1].hex(), formatted_chars
+    yield run.conv_id, *contents, first_illegal is None, run.complete, first_illegal

@@ -3,6 +3,7 @@
 import pytest
 from hypothesis import given, settings, strategies
 
+from launchlens.functions.sqltext import exprs
 from launchlens.llm.chat import format_turns, read_back, training_texts
 from launchlens.llm.templates import CHATML, HEADINGS, Template
 from tests.comparing import rows_of
@@ -85,6 +86,20 @@ def test_odd_rows_are_all_formatted_and_read_back(spark):
     ]
 
 
+def test_reading_back_does_not_depend_on_how_the_turns_lie(spark):
+    rows = [(n, at, ROLES["ua"[at % 2]], f"\\{n} {at}") for n in range(9) for at in range(n)]
+    formatted = format_turns(turns(spark, rows), block_turns=4)
+    finals = rows_of(formatted.where("final"), "conv_id", "position")
+    assert finals == [(n, n - 1) for n in range(1, 9)]
+    expected = [
+        (n, n, digest("".join(f"{role}\n{text}\n" for m, _, role, text in rows if m == n)))
+        for n in range(1, 9)
+    ]
+    ends_first = formatted.coalesce(1).sortWithinPartitions(*exprs("conv_id", "position = 1"))
+    for layout in (formatted, formatted.repartition(5), ends_first):
+        assert [row[:3] for row in rows_of(read_back(layout))] == expected
+
+
 def test_training_texts_carry_their_loss_spans(spark):
     rows = [(1, at, ROLES[letter], f"é{at}") for at, letter in enumerate("uauaa")]
     first, second = sorted(training_texts(format_turns(turns(spark, rows)), max_turns=4).collect())
