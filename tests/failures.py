@@ -5,7 +5,9 @@ from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
-from launchlens.sources.tables import Contents, Table
+from pyspark.sql import DataFrameWriter
+
+from launchlens.sources.tables import Contents
 
 
 class Stopped(Exception):
@@ -31,17 +33,17 @@ def stop_at(table: str, after_publishing: bool = False, passing: int = 0):
 
 @contextmanager
 def losing_executors(spark):
-    """Before every table write, forget all shuffle files and cached blocks, as lost nodes would."""
-    write = Table._write
+    """Before every write, forget all shuffle files and cached blocks, as lost nodes would."""
+    write = DataFrameWriter.parquet
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
 
-    def after_a_loss(table, *arguments, **options):
+    def after_a_loss(writer, *arguments, **options):
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         for cache_id in list(spark._jsc.getPersistentRDDs()):
             environment.blockManager().master().removeRdd(cache_id, True)
-        write(table, *arguments, **options)
+        write(writer, *arguments, **options)
 
-    with patch.object(Table, "_write", after_a_loss):
+    with patch.object(DataFrameWriter, "parquet", after_a_loss):
         yield
 
 
