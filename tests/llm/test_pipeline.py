@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from launchlens.runtime import stage
 from tests.comparing import plan_of, rows_of
+from tests.failures import losing_executors
 from tests.llm.corpora import digest, frame, odd_rows, prose, with_clashes
 
 TOXIC, CLEAN = range(20), range(20, 140)
@@ -30,8 +31,19 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, corpus_dir):
-    rows = corpus_pipeline.run(spark, corpus_dir).collect()
+@pytest.fixture(scope="module")
+def tokens(spark, corpus_dir):
+    return corpus_pipeline.run(spark, corpus_dir)
+
+
+def test_lost_executors_and_other_partitions_change_nothing(spark, corpus_dir, tokens, configure):
+    configure({"shuffle.partitions": 3, "autoBroadcastJoinThreshold": "-1"})
+    with losing_executors(spark):
+        assert rows_of(corpus_pipeline.run(spark, corpus_dir)) == rows_of(tokens)
+
+
+def test_every_stage_takes_effect(tokens):
+    rows = tokens.collect()
     copies = Counter(row.doc_id for row in rows)
     assert set(copies) <= set(CLEAN)
     assert all(row.decoded_sha256 == digest(body(row.doc_id)) for row in rows)
