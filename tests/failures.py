@@ -47,5 +47,28 @@ def losing_executors(spark):
         yield
 
 
+@contextmanager
+def losing_some_outputs(spark):
+    """After the block, forget every other map output of the shuffles that it ran.
+
+    Collecting one of its DataFrames again then mixes repeated tasks with surviving outputs, which
+    is where a result that depends on the attempt shows. Yields a function that counts the
+    outputs made again.
+    """
+    context = spark._jsc.sc()
+    tracker = context.env().mapOutputTracker()
+    address = context.env().blockManager().blockManagerId()
+    first, lost = context.newShuffleId(), []
+    yield lambda: sum(status.mapStatuses()[task] is not None for status, task in lost)
+    for shuffle in range(first, context.newShuffleId()):
+        found = tracker.shuffleStatuses().get(shuffle)
+        if found.isDefined():
+            status = found.get()
+            lost += [(status, task) for task in range(0, len(status.mapStatuses()), 2)]
+    for status, task in lost:
+        status.removeMapOutput(task, address)
+    tracker.incrementEpoch()
+
+
 def data_files(root) -> set[Path]:
     return set(Path(root).rglob("*.parquet"))
