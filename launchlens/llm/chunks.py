@@ -18,6 +18,7 @@ from launchlens.runtime import stage
 
 # No word is empty, so the empty one can mark the end of a text, and with it the start of the next.
 _END = b""
+END_HASH = np.uint64(xxh3_64_intdigest(_END)).astype(np.int64)
 
 _CHUNKS = (
     "doc_ids ARRAY<BIGINT>, held_out ARRAY<BOOLEAN>, lengths ARRAY<BIGINT>, words BINARY,"

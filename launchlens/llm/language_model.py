@@ -1,10 +1,10 @@
 """Scoring texts with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-A context is a candidate if it precedes at least a given share of all training tokens. That bounds
-the number of states whatever the size of the corpus, so the tree's shape can be broadcast. The
-vocabulary and the counts of what follows each state grow with the corpus, and stay in a distributed
-table. From the counts that it looks up there, a chunk of the corpus works out the probability of
-each of its tokens in the longest retained context.
+A context is a candidate if it occurs a fixed number of times. Those that precede a given share of
+all training tokens are bounded in number whatever the size of the corpus, so that top of the tree
+can be broadcast. All other contexts, the vocabulary and the counts of what follows each state grow
+with the corpus, and stay in distributed tables. From the counts that it looks up there, a chunk of
+the corpus works out the probability of each of its tokens in the longest retained context.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from launchlens.functions.sqltext import exprs, literal
-from launchlens.llm import count_table
+from launchlens.llm import count_table, rare_contexts
 from launchlens.llm.chunks import Chunk, unpack
 from launchlens.llm.count_table import ENTRIES, MESSAGES, Counts, Hop
+from launchlens.llm.rare_contexts import Layout
 from launchlens.llm.suffix_tree import ROOT, Contexts, Tree, combine, index_of
 from launchlens.llm.tasks import Record, map_groups, map_records
-from launchlens.runtime import shuffle_width, stage
+from launchlens.runtime import shuffle_width, stage_and_release
 
 # This bounds the memory of a task and never changes a result.
 _TOKENS_PER_BUCKET = 2_000_000
@@ -36,11 +37,13 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class SuffixModel:
-    """A tree, its table of counts and the route into that table."""
+    """The top of a tree, its counts and the route to them, and the `rare` contexts below it."""
 
     tree: Tree
     counts: DataFrame
     route: list[Hop]
+    rare: DataFrame
+    layout: Layout
 
 
 def fit_model(
@@ -54,11 +57,13 @@ def fit_model(
 ) -> SuffixModel:
     """Learn from all documents of a `chunk_corpus` that are not held out.
 
-    Candidates are the contexts of up to `max_depth` tokens that occur `min_count` times and before
-    `min_share` of all tokens; at most 2 * `max_depth` / `min_share` are ever collected. One is
+    Candidates are all contexts of up to `max_depth` tokens that occur `min_count` times. One is
     retained if its distribution diverges from its parent's by `min_divergence` nats, or if a longer
     one that ends in it is. Counts are exact, whatever the partitioning and the `fan_out`.
 
+    `min_share` never changes a result. Contexts that precede that share of all tokens are
+    broadcast, 2 * `max_depth` / `min_share` at most, and the others are never collected.
+
     Repeated rows count each time. Without training documents every token has probability 1.
     """
     if max_depth < 0 or not 0 < min_share <= 1 or fan_out < 2:
@@ -71,17 +76,22 @@ def fit_model(
     buckets = max(shuffle_width(spark), math.ceil(tokens / _TOKENS_PER_BUCKET))
     route = count_table.plan_route(buckets, fan_out)
     sent = map_records(corpus, tree.in_tasks(spark, _send_counts, route[0]), MESSAGES)
-    summed = stage(count_table.add_up(sent, chunks, tree, route), "counts")
+    summed = stage_and_release(count_table.add_up(sent, chunks, tree, route), "counts")
     counts = summed.select("bucket", *ENTRIES)
 
     totals, followers = _sums_by_state(summed, len(tree.keys), "total", "followers")
     backoff = np.divide(followers, totals, out=np.ones(len(totals)), where=totals > 0)
     tree = tree._replace(totals=totals, backoff=backoff, vocabulary=int(followers[ROOT]))
-    retained = (_divergences(counts, tree) >= min_divergence) & (totals >= needed)
+    layout = Layout.of(corpus, tokens, max_depth)
+    rare = rare_contexts.learn(corpus, tree, counts, route, layout, min_count, min_divergence)
+
+    retained = (_divergences(counts, tree) >= min_divergence) & (totals >= min_count)
+    above_rare = rare.selectExpr("explode(parent_states) AS state").distinct().toArrow()
+    retained[above_rare["state"].to_numpy()] = True
     for depth in range(max_depth, 0, -1):
         retained[tree.parents[retained & (tree.depths == depth)]] = True
     retained[ROOT] = True
-    return SuffixModel(tree._replace(retained=retained), counts, route)
+    return SuffixModel(tree._replace(retained=retained), counts, route, rare, layout)
 
 
 def score_corpus(corpus: DataFrame, model: SuffixModel) -> DataFrame:
@@ -97,12 +107,14 @@ def score_corpus(corpus: DataFrame, model: SuffixModel) -> DataFrame:
     questions = map_records(corpus, tree.in_tasks(spark, _ask, route[0]), MESSAGES)
     answers = count_table.look_up(questions, corpus.count(), model.counts, tree, route)
     returned = answers.selectExpr("sender AS chunk", "bucket", "counts")
+    rare = rare_contexts.look_up(corpus, tree, model.rare, model.layout)
+    returned = returned.unionByName(rare, allowMissingColumns=True)
     # A chunk has no bucket, and so comes before its answers.
     return map_groups(
         corpus.unionByName(returned, allowMissingColumns=True).repartition("chunk"),
         ["chunk"],
         ["bucket"],
-        tree.in_tasks(spark, _score_chunk, route[0]),
+        tree.in_tasks(spark, _score_chunk, route[0], model.layout),
         _SCORES,
     )
 
@@ -219,15 +231,19 @@ def _ask(tree: Tree, hop: Hop, records: Iterator[Record]) -> Iterator[tuple]:
         yield from hop.messages(tree, record.chunk, Counts(words, states, np.zeros_like(counts)))
 
 
-def _score_chunk(tree: Tree, hop: Hop, records: Iterator[Record]) -> Iterator[tuple]:
-    record = next(records)
+def _score_chunk(
+    tree: Tree, hop: Hop, layout: Layout, records: Iterator[Record]
+) -> Iterator[tuple]:
+    record, *answers = records
+    frequent = [answer for answer in answers if answer.totals is None]
+    rare = [answer for answer in answers if answer.totals is not None]
     chunk = Chunk.whole(record)
     levels = list(tree.walk(chunk))
     distinct = [np.unique(_pairs(chunk, *level), return_inverse=True) for level in levels]
     pairs = np.concatenate([own for own, _ in distinct])
     counts = np.zeros_like(pairs)
     as_asked = np.lexsort((pairs, hop.addresses(tree, _entries(chunk, pairs, counts))))
-    counts[as_asked] = np.concatenate([unpack(answer.counts) for answer in records])
+    counts[as_asked] = np.concatenate([unpack(answer.counts) for answer in frequent])
     by_level = np.split(counts, np.cumsum([len(own) for own, _ in distinct]))
     seen, *deeper = (answered[which] for answered, (_, which) in zip(by_level, distinct))
 
@@ -235,6 +251,7 @@ def _score_chunk(tree: Tree, hop: Hop, records: Iterator[Record]) -> Iterator[tu
     probability = base.copy()
     for (at, states), followed in zip(levels[1:], deeper):
         probability[at] = tree.smoothed(states, followed, probability[at])
+    rare_contexts.refine(tree, layout, chunk, rare, probability)
     known, base_score, score = (
         np.add.reduceat(values, chunk.starts).tolist()
         for values in (np.sign(seen), np.log10(base), np.log10(probability))

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def start_session(app_name: str = "launchlens") -> SparkSession:
@@ -75,6 +76,17 @@ def stage_for_passes(rows: DataFrame, label: str) -> DataFrame:
     return stage(rows.hint("rebalance"), label)
 
 
+def stage_and_release(rows: DataFrame, label: str) -> DataFrame:
+    """`stage`, after which Spark at once frees the disk that the write's own shuffles took."""
+    conf = rows.sparkSession.conf
+    previous = conf.get(_RELEASE_SETTING)
+    conf.set(_RELEASE_SETTING, "true")
+    try:
+        return stage(rows, label)
+    finally:
+        conf.set(_RELEASE_SETTING, previous)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory or on disk for the block; a lost part is recomputed from lineage."""

@@ -11,6 +11,7 @@ import pytest
 from launchlens.llm import queries
 from launchlens.llm.chunks import chunk_corpus, pack, unpack
 from launchlens.llm.language_model import fit_model, score_corpus
+from launchlens.llm.rare_contexts import Level
 from tests.comparing import rows_of
 from tests.llm.corpora import ascii_lower, frame, odd_rows, with_clashes, words_of
 
@@ -18,15 +19,14 @@ END = ""
 
 
 class PlainTree:
-    def __init__(self, texts, max_depth=3, min_share=1e-5, min_count=10, min_divergence=0.05):
+    def __init__(self, texts, max_depth=3, min_count=10, min_divergence=0.05):
         self.depth, self.after = max_depth, defaultdict(Counter)
         for text in texts:
             for history, word in self.events(text):
                 for start in range(len(history) + 1):
                     self.after[history[start:]][word] += 1
         self.totals = Counter({context: after.total() for context, after in self.after.items()})
-        needed = max(min_count, min_share * self.totals[()])
-        frequent = [context for context, n in self.totals.items() if context and n >= needed]
+        frequent = [context for context, n in self.totals.items() if context and n >= min_count]
         passing = [context for context in frequent if self.divergence(context) >= min_divergence]
         self.states = {()} | {context[at:] for context in passing for at in range(len(context))}
 
@@ -67,6 +67,13 @@ def markov_text(seed):
     return " ".join(rng.choice("Ww") + str(word) for word in words[2:])
 
 
+def states_by_depth(model):
+    found = Counter(model.tree.depths[model.tree.retained])
+    for row in model.rare.collect():
+        found[row.depth] += len(Level.unpacked(row).keys)
+    return found
+
+
 @pytest.mark.parametrize("numbers", [[], [0], [255, 256, 0], [2**62, 5]])
 def test_packing_is_reversible(numbers):
     assert unpack(pack(np.array(numbers, np.int64))).tolist() == numbers
@@ -79,18 +86,28 @@ def test_packing_is_reversible(numbers):
         (5000, 2, {"min_share": 0.003, "min_divergence": 0.2}),
         (5000, 3, {"max_depth": 5}),
         (5000, 512, {"max_depth": 0}),
+        (5000, 512, {"max_depth": 5, "min_share": 1, "min_count": 2}),
     ],
 )
 def test_states_and_scores_equal_those_of_a_plain_tree(spark, chunk_bytes, fan_out, options):
     rows = [(n, markov_text(n)) for n in range(250)]
-    plain = PlainTree([text for n, text in rows if n % 5], **options)
+    defining = {name: value for name, value in options.items() if name != "min_share"}
+    plain = PlainTree([text for n, text in rows if n % 5], **defining)
     corpus = chunk_corpus(frame(spark, rows), held_out="doc_id % 5 = 0", chunk_bytes=chunk_bytes)
     model = fit_model(corpus, fan_out=fan_out, **options)
-    assert Counter(model.tree.depths[model.tree.retained]) == Counter(map(len, plain.states))
+    assert states_by_depth(model) == Counter(map(len, plain.states))
     expected = [(n, n % 5 == 0, *plain.figures(text)) for n, text in rows]
     assert rows_of(score_corpus(corpus, model)) == expected
 
 
+def test_a_phrase_too_rare_to_broadcast_still_predicts_its_next_word(spark):
+    rows = [(n, markov_text(n) + " p1 p2 p3" * (n < 12)) for n in range(250)]
+    model = fit_model(chunk_corpus(frame(spark, rows)), min_share=0.02)
+    (row,) = score_corpus(chunk_corpus(frame(spark, [(1, "p1 p2 p3")])), model).collect()
+    assert row.score > row.base_score + 6
+    assert row[2:] == PlainTree([text for _, text in rows]).figures("p1 p2 p3")
+
+
 def test_odd_rows_and_another_corpus_are_scored(spark):
     rows = [(n, text and text[:2000] * 30) for n, text, _ in odd_rows()]
     plain = PlainTree([text for _, text in rows])
