@@ -86,9 +86,10 @@ def _anchors(text: str, k: int, s: int) -> str:
 def _shared_spans(left: str, right: str, k: int) -> str:
     """Match anchors by position.
 
-    A hash that occurs once in each text pairs two positions; repeated ones are ambiguous and pair
-    nothing. Pairs at the same shift whose k-mers touch or overlap form one span. Spans come in the
-    order of the left text. Matching takes two sorts and never compares all anchors with all.
+    The occurrences of a hash are paired in order, and the text that has fewer starts over, so every
+    shared anchor of either text lies in a span. Pairs at the same shift whose k-mers touch or
+    overlap form one span. Spans come in the order of the left text. Matching takes two sorts and
+    never makes more pairs than there are anchors.
     """
 
     def tagged(anchor_list: str, side: int) -> str:
@@ -97,26 +98,31 @@ def _shared_spans(left: str, right: str, k: int) -> str:
     def places(array: str, condition: str) -> str:
         return f"filter(transform({array}, (one, at) -> at), at -> {condition})"
 
-    def same_hash(step: int) -> str:
-        return f"get(merged, at + {step}).hash <=> merged[at].hash"
+    def occurrences(side: int) -> str:
+        return f"(runs[at + {side + 1}] - runs[at + {side}])"
+
+    def position(side: int) -> str:
+        return f"merged[runs[at + {side}] + nth % {occurrences(side)}].position"
 
     def apart(step: int) -> str:
         other = f"get(pairs, at + {step})"
         touching = f"abs({other}.start - pairs[at].start) <= {k}"
         return f"NOT coalesce({other}.shift = pairs[at].shift AND {touching}, false)"
 
-    unique = (
-        f"{same_hash(1)} AND merged[at].side < merged[at + 1].side"
-        f" AND NOT {same_hash(-1)} AND NOT {same_hash(2)}"
-    )
-    pair = (
-        "struct(merged[at + 1].position - merged[at].position AS shift,"
-        " merged[at].position AS start)"
+    # A run is one hash in one text, so a shared hash has its left run just before its right one.
+    opens = (
+        "at = 0 OR merged[at - 1].hash != merged[at].hash"
+        " OR merged[at - 1].side != merged[at].side"
     )
+    runs = f"concat({places('merged', opens)}, array(size(merged)))"
+    shared = places("runs", "get(merged, runs[at]).hash = get(merged, get(runs, at + 1)).hash")
+    pair = f"struct({position(1)} - {position(0)} AS shift, {position(0)} AS start)"
+    turns = f"sequence(0, greatest({occurrences(0)}, {occurrences(1)}) - 1)"
+    paired = f"flatten(transform({shared}, at -> transform({turns}, nth -> {pair})))"
     pairs = let(
         "merged",
         f"sort_array(concat({tagged(left, 0)}, {tagged(right, 1)}))",
-        f"sort_array(transform({places('merged', unique)}, at -> {pair}))",
+        let("runs", runs, f"sort_array({paired})"),
     )
     span = (
         "struct(pairs[head].start AS left_start,"

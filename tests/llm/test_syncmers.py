@@ -72,11 +72,20 @@ def test_swapped_passages_are_matched_by_position(spark):
     assert 90 <= spans[0].words <= 100 and 290 <= spans[1].words <= 300
 
 
+def test_a_repeated_passage_is_reported_wherever_it_stands(spark):
+    passage = prose(8, 100)
+    twice = f"{passage} {prose(9, 50)} {passage}"
+    found = compare(spark, (twice, passage), (passage, twice), (twice, twice))
+    shifts = [[span.right_start - span.left_start for span in spans] for _, spans in found]
+    assert shifts == [[0, -150], [0, 150], [0]]
+    assert all(span.words >= 90 for _, spans in found for span in spans)
+
+
 def test_likeness_of_equal_unrelated_and_empty_texts(spark):
     text, refrain = prose(6, 200), "la " * 50
     pairs = [(text, text), (text, prose(7, 200)), (None, ""), (text, None), (refrain, refrain)]
     found = [(near, len(spans)) for near, spans in compare(spark, *pairs)]
-    assert found == [(1, 1), (0, 0), (1, 0), (0, 0), (1, 0)]
+    assert found == [(1, 1), (0, 0), (1, 0), (0, 0), (1, 1)]
 
 
 def test_empty_table(spark):
