@@ -4,6 +4,9 @@ A k-mer is k consecutive words. It is a closed syncmer when, of all the s-mers i
 the least hash is its first or its last. That depends on nothing outside the k-mer, so a passage
 gets the same anchors wherever it stands, and an edit disturbs only the anchors that it touches.
 About 2 / (k - s + 1) of all k-mers are chosen, and at least one in any k - s in a row.
+
+One edit can touch every k-mer of a short text, or of one that is a few very long words. These also
+get syncmers over their characters.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ from launchlens.llm.columns import WHITESPACE
 _UNSPACED = r"\x{0E00}-\x{109F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = f"[^{WHITESPACE}{_UNSPACED}]+|[{_UNSPACED}]"
 
+_CHARACTER_K, _CHARACTER_S = 5, 2
+_LONG_WORD = 32
+
 
 def fingerprint_texts(
     docs: DataFrame, text: str = "text", *, prefix: str = "", k: int = 8, s: int = 2
@@ -28,7 +34,11 @@ def fingerprint_texts(
     them out in order as `position:hash`, the hash in hexadecimal. Texts that share 2k - s - 1 words
     in a row share an anchor. `prefix` goes before the names of both new columns.
 
-    An edge that ties with an inner s-mer counts as least. A text too short to have a syncmer gets
+    Anchors over characters follow: for the whole of a text with fewer than three times that many
+    words, and otherwise for each word of over 32 characters. Seven characters in a row that two
+    such pieces share give a shared anchor. Their positions count down from -1 in each piece.
+
+    An edge that ties with an inner s-mer counts as least. A text without a syncmer of words gets
     one anchor for all its words, and a null, empty or blank text gets none. Ids are not read, so
     null and repeated ones are handled row by row. Other columns pass through, and an empty table
     gives no rows.
@@ -47,8 +57,9 @@ def compare_anchors(
     """Every row with the `likeness` and the `shared_spans` of two anchor columns made with `k`.
 
     Likeness is the share of all their distinct hashes that both have, and 1 if there are none. A
-    span is a passage in both texts: its `left_start`, `right_start` and length in `words`. A null
-    list counts as empty. `prefix` goes before the names of both new columns.
+    span is a passage in both texts: its `left_start`, `right_start` and length in `words`, so
+    anchors over characters count for likeness alone. A null list counts as empty. `prefix` goes
+    before the names of both new columns.
     """
     left, right = (f"coalesce({anchors}, array())" for anchors in (left, right))
     both = f"size(array_intersect({left}.hash, {right}.hash))"
@@ -61,26 +72,43 @@ def compare_anchors(
     )
 
 
-def _anchors(text: str, k: int, s: int) -> str:
+def _anchor(position: str, hash_value: str) -> str:
+    return f"struct({position} AS position, shiftrightunsigned({hash_value}, 16) AS hash)"
+
+
+def _syncmers(units: str, k: int, s: int, position: str) -> str:
+    """The anchors of the array `units`, each with a `position` worked out from its index `at`."""
+
     def starts(length: int) -> str:
-        return f"if(size(words) < {length}, array(), sequence(0, size(words) - {length}))"
+        return f"if(size({units}) < {length}, array(), sequence(0, size({units}) - {length}))"
 
     def hashed(length: int) -> str:
-        return f"xxhash64({', '.join(f'words[at + {offset}]' for offset in range(length))})"
-
-    def anchor(position: str, hash_value: str) -> str:
-        return f"struct({position} AS position, shiftrightunsigned({hash_value}, 16) AS hash)"
+        return f"xxhash64({', '.join(f'{units}[at + {offset}]' for offset in range(length))})"
 
     inner = [f"smers[at + {offset}]" for offset in range(k - s + 1)]
     closed = f"least({inner[0]}, {inner[-1]}) = least({', '.join(inner)})"
     smers = f"transform({starts(s)}, at -> {hashed(s)})"
     chosen = let("smers", smers, f"filter({starts(k)}, at -> {closed})")
-    found = (
-        f"if(size(chosen) = 0 AND size(words) > 0, array({anchor('0', 'xxhash64(words)')}),"
-        f" transform(chosen, at -> {anchor('at', hashed(k))}))"
+    return f"transform({chosen}, at -> {_anchor(position, hashed(k))})"
+
+
+def _anchors(text: str, k: int, s: int) -> str:
+    whole = f"array({_anchor('0', 'xxhash64(words)')})"
+    of_words = let(
+        "found",
+        _syncmers("words", k, s, "at"),
+        f"if(size(found) = 0 AND size(words) > 0, {whole}, found)",
+    )
+    pieces = (
+        f"if(size(words) < {3 * (2 * k - s - 1)}, array(array_join(words, ' ')),"
+        f" filter(words, word -> length(word) > {_LONG_WORD}))"
+    )
+    of_piece = let(
+        "letters", "split(piece, '')", _syncmers("letters", _CHARACTER_K, _CHARACTER_S, "-1 - at")
     )
+    of_characters = f"flatten(transform({pieces}, piece -> {of_piece}))"
     words = f"regexp_extract_all(coalesce(string({text}), ''), r'{_WORD}', 0)"
-    return let("words", words, let("chosen", chosen, found))
+    return let("words", words, f"concat({of_words}, {of_characters})")
 
 
 def _shared_spans(left: str, right: str, k: int) -> str:
@@ -93,7 +121,8 @@ def _shared_spans(left: str, right: str, k: int) -> str:
     """
 
     def tagged(anchor_list: str, side: int) -> str:
-        return f"transform({anchor_list}, one -> struct(one.hash, {side} AS side, one.position))"
+        of_words = f"filter({anchor_list}, one -> one.position >= 0)"
+        return f"transform({of_words}, one -> struct(one.hash, {side} AS side, one.position))"
 
     def places(array: str, condition: str) -> str:
         return f"filter(transform({array}, (one, at) -> at), at -> {condition})"

@@ -15,15 +15,23 @@ def chained_hash(words):
     return value
 
 
-def by_definition(text, k=8, s=2):
-    words = words_of((text or "").replace("漢字", "漢 字"))
-    smers = [chained_hash(words[at : at + s]) ^ 2**63 for at in range(len(words) - s + 1)]
-    chosen = [
-        (at, chained_hash(words[at : at + k]) >> 16)
-        for at in range(len(words) - k + 1)
+def closed_syncmers(units, k, s):
+    smers = [chained_hash(units[at : at + s]) ^ 2**63 for at in range(len(units) - s + 1)]
+    return [
+        (at, chained_hash(units[at : at + k]) >> 16)
+        for at in range(len(units) - k + 1)
         if min(smers[at : at + k - s + 1]) in (smers[at], smers[at + k - s])
     ]
-    return chosen if chosen or not words else [(0, chained_hash(words) >> 16)]
+
+
+def by_definition(text, k=8, s=2):
+    words = words_of((text or "").replace("漢字", "漢 字"))
+    chosen = closed_syncmers(words, k, s)
+    chosen = chosen if chosen or not words else [(0, chained_hash(words) >> 16)]
+    short = len(words) < 3 * (2 * k - s - 1)
+    for piece in [" ".join(words)] if short else [word for word in words if len(word) > 32]:
+        chosen += [(-1 - at, value) for at, value in closed_syncmers(piece, 5, 2)]
+    return chosen
 
 
 def compare(spark, *pairs):
@@ -81,6 +89,17 @@ def test_a_repeated_passage_is_reported_wherever_it_stands(spark):
     assert all(span.words >= 90 for _, spans in found for span in spans)
 
 
+def test_short_and_unspaced_texts_stay_alike_after_an_edit(spark):
+    # Made up for the test: texts without spaces, and copies whose last third is overwritten.
+    unspaced = prose(10, 400).replace(" ", "")
+    texts = [prose(n, n) for n in range(3, 45)] + [unspaced]
+    pairs = [(text, text[: -(len(text) // 3)] + "x" * (len(text) // 3)) for text in texts]
+    pairs += [(unspaced, f"{unspaced[:1300]} {prose(11, 100)}"), ("one two three", "four five six")]
+    *edited, unrelated = (near for near, _ in compare(spark, *pairs))
+    assert min(edited) > 0 == unrelated
+    assert min(edited[-2:]) > 0.5
+
+
 def test_likeness_of_equal_unrelated_and_empty_texts(spark):
     text, refrain = prose(6, 200), "la " * 50
     pairs = [(text, text), (text, prose(7, 200)), (None, ""), (text, None), (refrain, refrain)]
