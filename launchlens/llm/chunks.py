@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
@@ -29,14 +30,19 @@ _CHUNKS = (
 def pack(numbers: np.ndarray) -> bytes:
     """Non-negative integers, compressed with their bytes of equal significance side by side."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    whole = numbers.astype(np.int64, copy=False)
+    planes = ((whole >> 8 * place if place else whole).astype(np.uint8) for place in range(width))
+    return bytes([width]) + zstandard.compress(b"".join(planes), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The numbers given to `pack`."""
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
+    numbers = planes[-1].astype(np.int64)
+    for plane in planes[-2::-1]:
+        numbers <<= 8
+        numbers |= plane
+    return numbers
 
 
 class Chunk(NamedTuple):
@@ -83,9 +89,11 @@ def chunk_corpus(
 
 def _code_words(chunk_bytes: int, records: Iterator[Record]) -> Iterator[tuple]:
     for docs in bundles(records, lambda doc: len(doc.text) + 64, chunk_bytes):
-        tokens = [pa.array([*doc.text.lower().split(), _END], pa.large_binary()) for doc in docs]
-        lengths = [len(each) for each in tokens]
-        coded = pa.concat_arrays(tokens).dictionary_encode()
+        # A space after the last word makes the split end in the empty token.
+        texts = pa.array([(doc.text.lower() + b" ").lstrip() for doc in docs], pa.large_binary())
+        tokens = pc.ascii_split_whitespace(texts.view(pa.large_string()))
+        lengths = tokens.value_lengths().to_pylist()
+        coded = tokens.flatten().dictionary_encode()
         codes = coded.indices.to_numpy()
         hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
         # Frequent words get small codes, which pack best.

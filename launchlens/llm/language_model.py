@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,13 +22,16 @@ from launchlens.llm import count_table, rare_contexts
 from launchlens.llm.chunks import Chunk, unpack
 from launchlens.llm.count_table import ENTRIES, MESSAGES, Counts, Hop
 from launchlens.llm.rare_contexts import Layout
-from launchlens.llm.suffix_tree import ROOT, Contexts, Tree, combine, index_of
+from launchlens.llm.suffix_tree import ROOT, Contexts, Tree, combine, distinct, index_of
 from launchlens.llm.tasks import Record, map_groups, map_records
 from launchlens.runtime import shuffle_width, stage_and_release
 
 # This bounds the memory of a task and never changes a result.
 _TOKENS_PER_BUCKET = 2_000_000
 
+# This divides the disk that scoring takes at one time and never changes a result.
+_SCORING_PASSES = 3
+
 _SCORES = (
     "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT,"
     " base_score DOUBLE, score DOUBLE"
@@ -102,12 +105,22 @@ def score_corpus(corpus: DataFrame, model: SuffixModel) -> DataFrame:
 
     A null or empty text is just its end token. Ids only label the result, so null and repeated
     ones are scored row by row. Other columns are ignored, and an empty table gives no rows.
+
+    The look-ups outweigh the text, so the chunks are scored in a few passes, and the shuffle files
+    of one are freed before the next begins. All passes but the last run during this call.
     """
+    turn = f"pmod(xxhash64(chunk), {_SCORING_PASSES})"
+    *earlier, last = (corpus.where(f"{turn} = {n}") for n in range(_SCORING_PASSES))
+    scores = [stage_and_release(_score_share(share, model), "scores") for share in earlier]
+    return reduce(DataFrame.unionByName, scores, _score_share(last, model))
+
+
+def _score_share(corpus: DataFrame, model: SuffixModel) -> DataFrame:
     spark, tree, route = corpus.sparkSession, model.tree, model.route
     questions = map_records(corpus, tree.in_tasks(spark, _ask, route[0]), MESSAGES)
     answers = count_table.look_up(questions, corpus.count(), model.counts, tree, route)
     returned = answers.selectExpr("sender AS chunk", "bucket", "counts")
-    rare = rare_contexts.look_up(corpus, tree, model.rare, model.layout)
+    rare = rare_contexts.look_up(corpus, tree, model.rare, model.layout, _SCORING_PASSES)
     returned = returned.unionByName(rare, allowMissingColumns=True)
     # A chunk has no bucket, and so comes before its answers.
     return map_groups(
@@ -121,12 +134,12 @@ def score_corpus(corpus: DataFrame, model: SuffixModel) -> DataFrame:
 
 def _sums_by_state(rows: DataFrame, states: int, *names: str) -> list[np.ndarray]:
     """Add up array columns that run parallel to the array `state`."""
-    sums = (
+    summed = (
         rows.selectExpr(f"inline(arrays_zip(state, {', '.join(names)}))")
         .groupBy("state")
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in names)))
-        .toArrow()
     )
+    sums = stage_and_release(summed, "sums").toArrow()
     return [np.bincount(sums["state"].to_numpy(), sums[name].to_numpy(), states) for name in names]
 
 
@@ -141,19 +154,19 @@ def _candidates(corpus: DataFrame, max_depth: int, slack: float, needed: float)
         partial(_context_surpluses, max_depth, slack),
         "depth INT, key ARRAY<BIGINT>, parent ARRAY<BIGINT>, surplus ARRAY<BIGINT>",
     )
-    found = (
+    frequent = (
         surpluses.selectExpr("depth", "inline(arrays_zip(key, parent, surplus))")
         .groupBy("depth", "key", "parent")
         .agg(*exprs("sum(surplus) AS surplus"))
         .where(f"surplus >= {literal(float(needed))}")
-        .toArrow()
-        .sort_by([("depth", "ascending"), ("surplus", "descending"), ("key", "ascending")])
     )
+    order = [("depth", "ascending"), ("surplus", "descending"), ("key", "ascending")]
+    found = stage_and_release(frequent, "frequent").toArrow().sort_by(order)
     keys, parent_keys, depths = (
         np.insert(found[name].to_numpy(), ROOT, 0) for name in ("key", "parent", "depth")
     )
     unknown = np.ones(len(keys))
-    return Tree(keys, index_of(keys)(parent_keys), depths, unknown, unknown, unknown > 0)
+    return Tree(keys, index_of(keys)(parent_keys), depths, unknown, unknown, unknown > 0).indexed()
 
 
 def _context_surpluses(max_depth: int, slack: float, records: Iterator[Record]) -> Iterator[tuple]:
@@ -162,9 +175,9 @@ def _context_surpluses(max_depth: int, slack: float, records: Iterator[Record])
         latest, frequent = contexts.keys.copy(), np.ones(len(chunk.codes), bool)
         for depth in range(1, max_depth + 1):
             contexts = contexts.longer(frequent)
-            keys, which, counts = np.unique(contexts.keys, return_inverse=True, return_counts=True)
-            parents = np.empty_like(keys)
-            parents[which], latest[contexts.at] = latest[contexts.at], contexts.keys
+            one, which = distinct(contexts.keys)
+            keys, parents, counts = contexts.keys[one], latest[contexts.at[one]], np.bincount(which)
+            latest[contexts.at] = contexts.keys
             surplus = counts - int(slack * len(chunk.codes))
             yield depth, keys[surplus > 0], parents[surplus > 0], surplus[surplus > 0]
             frequent = surplus[which] > 0
@@ -175,6 +188,12 @@ def _pairs(chunk: Chunk, at: np.ndarray, states: np.ndarray) -> np.ndarray:
     return chunk.codes[at] << 32 | states
 
 
+def _distinct_pairs(chunk: Chunk, at: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different `_pairs` in order, and which of them each position has."""
+    one, which = distinct(chunk.codes[at] * (states.max(initial=0) + 1) + states)
+    return _pairs(chunk, at[one], states[one]), which
+
+
 def _entries(chunk: Chunk, pairs: np.ndarray, counts: np.ndarray) -> Counts:
     codes, states = np.divmod(pairs, 1 << 32)
     return Counts(chunk.words[codes], states, counts)
@@ -239,13 +258,13 @@ def _score_chunk(
     rare = [answer for answer in answers if answer.totals is not None]
     chunk = Chunk.whole(record)
     levels = list(tree.walk(chunk))
-    distinct = [np.unique(_pairs(chunk, *level), return_inverse=True) for level in levels]
-    pairs = np.concatenate([own for own, _ in distinct])
+    asked = [_distinct_pairs(chunk, *level) for level in levels]
+    pairs = np.concatenate([own for own, _ in asked])
     counts = np.zeros_like(pairs)
     as_asked = np.lexsort((pairs, hop.addresses(tree, _entries(chunk, pairs, counts))))
     counts[as_asked] = np.concatenate([unpack(answer.counts) for answer in frequent])
-    by_level = np.split(counts, np.cumsum([len(own) for own, _ in distinct]))
-    seen, *deeper = (answered[which] for answered, (_, which) in zip(by_level, distinct))
+    by_level = np.split(counts, np.cumsum([len(own) for own, _ in asked]))
+    seen, *deeper = (answered[which] for answered, (_, which) in zip(by_level, asked))
 
     base = tree.base(seen)
     probability = base.copy()

@@ -14,13 +14,20 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from launchlens.llm import count_table
 from launchlens.llm.chunks import END_HASH, Chunk, pack, unpack
 from launchlens.llm.count_table import ENTRIES, MESSAGES, Counts, Hop
-from launchlens.llm.suffix_tree import Contexts, Tree, combine, index_of
+from launchlens.llm.suffix_tree import (
+    Contexts,
+    Tree,
+    combine,
+    distinct,
+    index_of,
+    runs,
+    sorting_order,
+)
 from launchlens.llm.tasks import Record, map_groups, map_records
 from launchlens.runtime import shuffle_width, stage_and_release
 
@@ -108,19 +115,33 @@ class Grams(NamedTuple):
         for _ in range(layout.max_depth):
             contexts = contexts.longer(inside)
             states = tree.find(contexts.keys)
-            outside.append((contexts.at[states < 0], contexts.keys[states < 0]))
+            left = np.flatnonzero(states < 0)
+            outside.append((contexts.at[left], contexts.keys[left]))
             inside = (states >= 0) & tree.retained[states]
         at, keys = map(np.concatenate, zip(*outside))
-        reach, steps = contexts.history[at] + 1, np.arange(layout.max_depth + 1)
-        tokens = (contexts.tokens[at - np.minimum(step, reach)] for step in steps)
-        one, which = _distinct(reduce(combine, tokens))
-        codes = chunk.codes.astype(np.int32)[at[one] - np.minimum(steps[:, None], reach[one])]
-        buckets = (keys[one] % layout.buckets).astype(np.min_scalar_type(layout.buckets))
-        # Like histories pack best side by side, and 16 bits of their codes sort fastest.
-        order = np.lexsort((*codes[:0:-1].astype(np.uint16), buckets))
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return cls(codes.take(order, axis=1), buckets[order], at, places[which])
+        codes = _histories(chunk, layout.max_depth).take(at, axis=1)
+        hashes = reduce(combine, map(chunk.words.take, codes))
+        buckets = keys % layout.buckets
+        # Like histories pack best side by side, and the hash brings equal grams together.
+        rank, free = buckets.copy(), 63 - layout.buckets.bit_length()
+        for history, bits in zip(codes[1:], (14, 12)):
+            rank <<= bits
+            rank |= history & (1 << bits) - 1
+            free -= bits
+        order = sorting_order(rank << free | hashes & (1 << free) - 1)
+        one, which = runs(order, hashes[order])
+        buckets = buckets.astype(np.min_scalar_type(layout.buckets))
+        return cls(codes.take(one, axis=1), buckets[one], at, which)
+
+
+def _histories(chunk: Chunk, max_depth: int) -> np.ndarray:
+    """The rows of `Grams.codes` for every token. The end of the last text gives the start mark."""
+    codes = np.empty((max_depth + 1, len(chunk.codes)), np.int32)
+    codes[0] = chunk.codes
+    for depth in range(1, max_depth + 1):
+        codes[depth, 1:] = codes[depth - 1, :-1]
+        codes[depth, chunk.starts] = chunk.codes[-1:]
+    return codes
 
 
 def learn(
@@ -157,19 +178,23 @@ def learn(
     return stage_and_release(retained, "contexts")
 
 
-def look_up(corpus: DataFrame, tree: Tree, table: DataFrame, layout: Layout) -> DataFrame:
-    """What each `bucket` of a table from `learn` knows about the grams of each `chunk`."""
+def look_up(
+    corpus: DataFrame, tree: Tree, table: DataFrame, layout: Layout, passes: int = 1
+) -> DataFrame:
+    """What each `bucket` of a table from `learn` knows about the grams of each `chunk`.
+
+    For a `corpus` that is the share of one of several `passes`, a task serves as many buckets.
+    """
     spark = corpus.sparkSession
     questions = map_records(corpus, tree.in_tasks(spark, _send_grams, layout, False), _GRAMS)
     together = questions.unionByName(table.drop("parent_states"), allowMissingColumns=True)
-    answers = map_groups(
-        together.repartitionById(layout.buckets, "bucket"),
+    return map_groups(
+        together.repartitionById(math.ceil(layout.buckets / passes), "bucket"),
         ["bucket"],
         ["chunk", "depth"],
         tree.in_tasks(spark, _answer, layout),
         _ANSWERS,
     )
-    return stage_and_release(answers, "answers")
 
 
 def refine(
@@ -197,15 +222,6 @@ def _weights(layout: Layout, answer: Record) -> tuple[np.ndarray, np.ndarray]:
     return given[-1], left.prod(axis=0)
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct key, and for every key the number of its group."""
-    coded = pa.array(keys).dictionary_encode()
-    which = coded.indices.to_numpy().astype(np.int64)
-    one = np.empty(len(coded.dictionary), np.int64)
-    one[which] = np.arange(len(keys))
-    return one, which
-
-
 def _send_grams(
     tree: Tree, layout: Layout, training: bool, records: Iterator[Record]
 ) -> Iterator[tuple]:
@@ -217,9 +233,9 @@ def _send_grams(
         used, sizes = np.unique(grams.buckets, return_counts=True)
         for bucket, size, end in zip(used.tolist(), sizes, np.cumsum(sizes)):
             codes = grams.codes[:, end - size : end].ravel()
-            short = states[codes]
+            short = states.take(codes)
             repeats = pack(counts[end - size : end]) if training else None
-            hashes = chunk.words[codes[short == 0]]
+            hashes = chunk.words.take(codes.compress(short == 0))
             yield record.chunk, bucket, pack(short), hashes.tobytes(), repeats
 
 
@@ -227,7 +243,7 @@ def _received(tree: Tree, layout: Layout, record: Record) -> np.ndarray:
     """The hashed tokens of a message's grams, in the rows of `Grams.codes`."""
     states = unpack(record.codes)
     tokens = tree.keys[states]
-    tokens[states == 0] = np.frombuffer(record.words, np.int64)
+    tokens[np.flatnonzero(states == 0)] = np.frombuffer(record.words, np.int64)
     return tokens.reshape(layout.max_depth + 1, -1)
 
 
@@ -240,12 +256,12 @@ def _count_bucket(
     at, parents = np.arange(len(counts)), np.zeros_like(counts)
     for depth in range(1, layout.max_depth + 1):
         keys = combine(parents, tokens[depth, at])
-        one, which = _distinct(keys)
+        one, which = distinct(keys)
         totals = np.bincount(which, counts[at])
         candidates = (totals >= min_count) & (tree.find(keys[one]) < 0)
         under = np.flatnonzero(candidates[which])
         words = tokens[0, at[under]]
-        pair, which_pair = _distinct(combine(keys[under], words))
+        pair, which_pair = distinct(combine(keys[under], words))
         owners, followed = which[under[pair]], np.bincount(which_pair, counts[at[under]])
         followers = np.bincount(owners, minlength=len(one))
         level = Level(keys[one], parents[one], words[pair], totals, followers, owners, followed)
@@ -268,7 +284,7 @@ def _ask_parents(tree: Tree, hop: Hop, records: Iterator[Record]) -> Iterator[tu
         level = Level.unpacked(record)
         attached, path = _paths(tree, level, record.depth)
         words, states = np.tile(level.words[attached], record.depth), path.ravel()
-        one, _ = _distinct(combine(states, words))
+        one, _ = distinct(combine(states, words))
         asked = Counts(words, states, np.zeros_like(words)).take(one[np.argsort(words[one])])
         yield from hop.messages(tree, record.bucket, asked)
 

@@ -6,8 +6,6 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from launchlens.llm.chunks import Chunk
@@ -25,17 +23,61 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def index_of(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A lookup that gives the place of each wanted value among `keys`, or -1."""
+    """A lookup that gives the place of each wanted hash among `keys`, or -1.
+
+    Hashes are spread evenly, so their leading bits tell within a few steps where they sort.
+    """
     order = np.argsort(keys)
-    ordered, places = np.append(keys[order], 0), np.append(order, -1)
+    ordered, places = np.append(keys[order], np.iinfo(np.int64).max), np.append(order, -1)
+    bits = len(keys).bit_length() + 2
+    shift, middle = 64 - bits, 1 << bits - 1
+    sizes = np.bincount((ordered[:-1] >> shift) + middle, minlength=1 << bits)
+    # Negative hashes sort first, but index from the end.
+    starts = np.roll(np.cumsum(sizes) - sizes, middle)
 
     def locate(wanted: np.ndarray) -> np.ndarray:
-        found = np.searchsorted(ordered[:-1], wanted)
-        return np.where(ordered[found] == wanted, places[found], -1)
+        flat = wanted.ravel()
+        found = starts[flat >> shift]
+        reached = ordered[found]
+        behind = np.flatnonzero(reached < flat)
+        while len(behind):
+            found[behind] = step = found[behind] + 1
+            reached[behind] = key = ordered[step]
+            behind = behind.compress(key < flat[behind])
+        found[np.flatnonzero(reached != flat)] = len(keys)
+        return places[found].reshape(wanted.shape)
 
     return locate
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort. Plain numbers sort much faster, so each key carries its place along."""
+    bits = len(keys).bit_length()
+    spare = 63 - max(int(keys.max(initial=0)), ~int(keys.min(initial=0))).bit_length()
+    order = keys >> max(0, bits - spare)
+    order <<= bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= (1 << bits) - 1
+    # Keys that gave up their last bits for it are only nearly in order.
+    return order if bits <= spare else order[np.argsort(keys[order], kind="stable")]
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each distinct key, in order of keys, and for every key its group."""
+    order = sorting_order(keys)
+    return runs(order, keys[order])
+
+
+def runs(order: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For values taken in `order`: the first place of each run of equals, and each place's run."""
+    new = np.ones(len(order), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    which = np.empty_like(order)
+    which[order] = np.cumsum(new) - 1
+    return order.compress(new), which
+
+
 class Contexts(NamedTuple):
     """The hashed contexts of one length, for the token positions `at` of a chunk."""
 
@@ -53,7 +95,9 @@ class Contexts(NamedTuple):
 
     def longer(self, chosen: np.ndarray) -> Contexts:
         """The chosen contexts, extended one token into the past but not beyond the start mark."""
-        chosen = chosen & (self.history[self.at] >= self.depth)
+        if not self.depth and chosen.all():
+            return self._replace(depth=1, keys=np.roll(self.tokens, 1))
+        chosen = np.flatnonzero(chosen & (self.history >= self.depth)[self.at])
         at, depth = self.at[chosen], self.depth + 1
         return self._replace(
             depth=depth, at=at, keys=combine(self.keys[chosen], self.tokens[at - depth])
@@ -64,7 +108,8 @@ class Tree(NamedTuple):
     """Contexts by state number. A parent is its child without the oldest token, and comes first.
 
     `totals` counts each context's occurrences, `backoff` is the probability that it leaves to its
-    parent, and `retained` marks the states that scoring uses.
+    parent, and `retained` marks the states that scoring uses. Once the tree is `indexed`, `find`
+    gives the state of each context's key, or -1. The key of a one-word context is the word's hash.
     """
 
     keys: np.ndarray
@@ -74,18 +119,18 @@ class Tree(NamedTuple):
     backoff: np.ndarray
     retained: np.ndarray
     vocabulary: int = 0
+    find: Callable[[np.ndarray], np.ndarray] | None = None
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The state of each context, or -1. The key of a one-word context is the word's hash."""
-        return pc.index_in(keys, value_set=pa.array(self.keys)).fill_null(-1).to_numpy()
+    def indexed(self) -> Tree:
+        return self._replace(find=index_of(self.keys))
 
     def walk(self, chunk: Chunk) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """From the root down: the positions whose context reaches each depth, and their states."""
         contexts = Contexts.empty(chunk)
         while len(contexts.at):
-            states = self.find(contexts.keys)
+            states = self.find(contexts.keys) if contexts.depth else np.full_like(contexts.at, ROOT)
             known = (states >= 0) & self.retained[states]
-            yield contexts.at[known], states[known]
+            yield contexts.at.compress(known), states.compress(known)
             contexts = contexts.longer(known)
 
     def base(self, counts: np.ndarray) -> np.ndarray:
@@ -108,5 +153,5 @@ class Tree(NamedTuple):
 
     def in_tasks(self, spark: SparkSession, work: Callable, *arguments: object) -> Work:
         """`work(tree, *arguments, records)` with this tree, whose size is bounded, broadcast."""
-        shared = spark.sparkContext.broadcast(tuple(self))
-        return lambda records: work(Tree(*shared.value), *arguments, records)
+        shared = spark.sparkContext.broadcast(tuple(self._replace(find=None)))
+        return lambda records: work(Tree(*shared.value).indexed(), *arguments, records)

@@ -4,14 +4,16 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from launchlens.llm import queries
+from launchlens.llm import count_table, language_model, queries
 from launchlens.llm.chunks import chunk_corpus, pack, unpack
 from launchlens.llm.language_model import fit_model, score_corpus
 from launchlens.llm.rare_contexts import Level
+from launchlens.llm.suffix_tree import distinct, index_of
 from tests.comparing import rows_of
 from tests.llm.corpora import ascii_lower, frame, odd_rows, with_clashes, words_of
 
@@ -138,3 +140,24 @@ def test_context_helps_on_held_out_documents(spark, sample_dir):
     ]
     better = [row.score > row.base_score for row in rows if row.held_out]
     assert sum(better) > 0.8 * len(better)
+
+
+def test_no_look_up_carries_most_of_the_corpus(spark):
+    rows = [(n, markov_text(n)) for n in range(120)]
+    corpus = chunk_corpus(frame(spark, rows), chunk_bytes=1)
+    model = fit_model(corpus)
+    with patch.object(language_model, "count_table", wraps=count_table) as table:
+        scores = score_corpus(corpus, model)
+    questions = [call.args[0] for call in table.look_up.call_args_list]
+    shares = [asked.select("sender").distinct().count() for asked in questions]
+    assert sum(shares) == len(rows) > 2 * max(shares)
+    assert rows_of(scores, "doc_id") == [(n,) for n, _ in rows]
+
+
+@pytest.mark.parametrize("numbers", [[], [3, 0, 3], [2**63 - 1, -(2**63), 1, 0, -1, 1, 2**63 - 2]])
+def test_keys_that_differ_only_in_their_last_bits_are_told_apart(numbers):
+    keys, different = np.array(numbers, np.int64), sorted(set(numbers))
+    one, which = distinct(keys)
+    assert keys[one].tolist() == different and keys[one][which].tolist() == numbers
+    found = index_of(keys[one])(np.array([*numbers, 2], np.int64))
+    assert found.tolist() == [*map(different.index, numbers), -1]
