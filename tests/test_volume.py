@@ -7,7 +7,7 @@ import pytest
 from launchlens.operators.rows import thin_hot_keys
 from launchlens.schemas import DATE, LONG, TEXT, schema_of
 from launchlens.sources.tables import TableSpec
-from tests.builders import MONDAY, landed_row, on_day, stored_day
+from tests.builders import MONDAY, landed_row, on_day, page, report, stored_day
 from tests.comparing import QUERIES, executed_plans, rows_of
 
 SPEC = TableSpec("clicks", schema_of(ad=TEXT, day=DATE, clicks=LONG), ("ad", "day"), day="day")
@@ -64,3 +64,11 @@ def test_later_changes_win_and_untouched_rows_stay_as_they_are(spark, warehouse)
     table.upsert_in_turn([first, frame(("c", on_day(1), None))], ["clicks"])
     changed = [("b", MONDAY, 29), ("c", on_day(1), None)]
     assert rows_of(table.read()) == [(None, MONDAY, 0), *untouched, *changed]
+
+
+def test_a_catch_up_writes_the_daily_table_once_and_older_pages_prevail(spark, restated):
+    restated.land("insight_pages", [page(1, [report("0", MONDAY, "103")], minute=-5)])
+    with executed_plans(spark) as plans:
+        listed = QUERIES["warehouse_inventory"](spark, restated.dir)
+    assert shuffles_of(plans, "raw_actions", "purchases") == 1
+    assert rows_of(listed.where("table_name = 'ad_daily'"), "row_count", "spend") == [(40, 180)]
