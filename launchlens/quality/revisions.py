@@ -12,7 +12,8 @@ from launchlens.functions.metrics import METRICS
 from launchlens.functions.sqltext import array_of, differs, exprs, literal
 from launchlens.operators import cohorts, grid, reports
 from launchlens.operators.rows import latest_per_key
-from launchlens.schemas import COHORT_INPUT, DAY_KEY, DIMENSIONS
+from launchlens.runtime import stage, task_count
+from launchlens.schemas import DAY_KEY, DIMENSIONS
 from launchlens.settings import Settings
 
 
@@ -74,22 +75,29 @@ def _days_by_step(facts: DataFrame, daily: DataFrame, cutoffs: Sequence[date]) -
     """The daily table as it stood at each `step`, the index of a cutoff in the sorted `cutoffs`.
 
     An ad appears up to its `last_step`, after which nothing more was fetched for it. Each version
-    of an ad-day is shuffled once and copied to its steps only inside its ad's partition.
+    of an ad-day is copied to its steps only inside its ad's partition. The dimensions are null,
+    since the grid shows none and every sort of the cohort build would hold them.
     """
     fetched = utc_day("updated_at")
     steps = " ".join(f"WHEN {fetched} < {literal(day)} THEN {n}" for n, day in enumerate(cutoffs))
     visible = facts.selectExpr("*", f"CASE {steps} END AS since").where("since IS NOT NULL")
     loaded = latest_per_key(visible, (*DAY_KEY, "since"), reports.VERSION)
-    versions = loaded.select(*COHORT_INPUT, "since").unionByName(
-        daily.selectExpr(*COHORT_INPUT, "-1 AS since")
-    )
+    figures = (*DAY_KEY, *METRICS)
+    stored = daily.selectExpr(*figures, "-1 AS since")
+    staged = stage(loaded.select(*figures, "since").unionByName(stored), "versions")
+    # These rows are small in a shuffle and large in the sorts after it, so tasks go by their count.
+    tasks = max(2, task_count(staged.sparkSession, staged.count()))
+    versions = staged.repartition(tasks, "ad_id")
     replaced_at = "lead(since) OVER (PARTITION BY ad_id, date_start ORDER BY since)"
     return (
         versions.selectExpr("*", "greatest(max(since) OVER (PARTITION BY ad_id), 0) AS last_step")
         .selectExpr("*", f"coalesce({replaced_at} - 1, last_step) AS valid_to")
         .where("valid_to >= 0")
         .selectExpr(
-            *COHORT_INPUT, "last_step", "explode(sequence(greatest(since, 0), valid_to)) AS step"
+            *figures,
+            *(f"string(NULL) AS {name}" for name in DIMENSIONS),
+            "last_step",
+            "explode(sequence(greatest(since, 0), valid_to)) AS step",
         )
     )
 

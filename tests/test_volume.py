@@ -72,3 +72,13 @@ def test_a_catch_up_writes_the_daily_table_once_and_older_pages_prevail(spark, r
         listed = QUERIES["warehouse_inventory"](spark, restated.dir)
     assert shuffles_of(plans, "raw_actions", "purchases") == 1
     assert rows_of(listed.where("table_name = 'ad_daily'"), "row_count", "spend") == [(40, 180)]
+
+
+def test_grid_history_sorts_no_names_and_takes_more_tasks_for_more_rows(spark, restated):
+    for tasks, ads in ((3, 40), (6, 100)):
+        with executed_plans(spark) as plans:
+            totals = rows_of(QUERIES["cohort_grid_history"](spark, restated.dir), "total_ads")
+        assert totals == [(ads,)] * 16
+        assert shuffles_of(plans, "ad_name") == 0
+        assert re.search(rf"hashpartitioning\(ad_id#\d+, {tasks}\), REPARTITION_BY_NUM", plans[0])
+        restated.land("ad_daily", [stored_day(f"{ads}-{n}", 0, 1) for n in range(60)])
