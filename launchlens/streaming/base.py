@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from launchlens.operators.reports import VERSION
+from launchlens.operators.reports import VERSION, latest_facts
 from launchlens.runtime import cached
 from launchlens.schemas import DAY_KEY
 from launchlens.settings import Settings
@@ -81,14 +81,15 @@ class StreamJob(ABC):
         return self.output.read()
 
 
-def upsert_newer(table: Table, winners: DataFrame) -> None:
-    """Upsert a batch's winning facts, except where the same or a later report is already stored.
+def upsert_newer(table: Table, facts: DataFrame) -> None:
+    """Upsert the latest of a batch's facts, except where the same or a later report is stored.
 
     Rows that the table was started from came from no report and always give way.
     """
     if not table.exists():
-        table.upsert(winners)
+        table.upsert_in_turn([facts], VERSION)
         return
+    winners = latest_facts(facts)
     version = f"struct({', '.join(VERSION)})"
     with cached(winners), cached(winners.select("date_start").distinct()) as days:
         reported = table.read_matching(days).where("source_id IS NOT NULL")

@@ -34,12 +34,13 @@ class DailyStream(StreamJob):
 
     def _load(self, screened: DataFrame) -> None:
         self.warehouse.rejected_rows.insert_new(reports.rejected(screened))
-        with cached(reports.winning_facts(reports.accepted(screened), self.settings)) as winners:
-            self._store(winners)
-            loads.report_overflows(winners.where("overflowed").count())
+        accepted = reports.accepted(screened)
+        self._store(reports.typed_facts(accepted, self.settings))
+        winners = reports.winning_facts(accepted, self.settings)
+        loads.report_overflows(winners.where("overflowed").count())
 
-    def _store(self, winners: DataFrame) -> None:
-        upsert_newer(self.warehouse.ad_daily, winners)
+    def _store(self, facts: DataFrame) -> None:
+        upsert_newer(self.warehouse.ad_daily, facts)
 
 
 class PageStream(DailyStream):
@@ -70,12 +71,12 @@ class SnapshotStream(DailyStream):
         spec = replace(AD_WEEKS, name=f"live_ad_weeks_{self.settings.run_date:%Y%m%d}")
         return self.warehouse.table(spec, seed=self._full_build)
 
-    def _store(self, winners: DataFrame) -> None:
-        super()._store(winners)
+    def _store(self, facts: DataFrame) -> None:
+        super()._store(facts)
         if not self.output.exists():
             self.output.create_if_absent()
             return
-        with cached(self._affected_ads(winners)) as ads:
+        with cached(self._affected_ads(facts)) as ads:
             (earliest,) = ads.selectExpr("min(needed_from)").first()
             if earliest is not None:
                 daily = self.warehouse.ad_daily.read(DateRange(earliest, self.settings.run_date))
@@ -85,15 +86,15 @@ class SnapshotStream(DailyStream):
         daily = self.warehouse.ad_daily.read(self.settings.scan_range)
         return cohorts.ad_weeks(daily, self.settings)
 
-    def _affected_ads(self, winners: DataFrame) -> DataFrame:
+    def _affected_ads(self, facts: DataFrame) -> DataFrame:
         """The ads whose weeks the batch can change, their cohort and the first day needed.
 
         A report from after an ad's last tracked week changes nothing, and the new launch is not
         before both the old one and the earliest reported day. So a batch of recent reports costs
         about five weeks of the daily table instead of the whole lookback.
         """
-        facts = winners.where(self.settings.scan_range.covers("date_start"))
-        reported = facts.groupBy("ad_id").agg(*exprs("min(date_start) AS first_day"))
+        scanned = facts.where(self.settings.scan_range.covers("date_start"))
+        reported = scanned.groupBy("ad_id").agg(*exprs("min(date_start) AS first_day"))
         launched = self.output.read().where("week_offset = 1").select("ad_id", "cohort_week")
         return (
             reported.join(launched, "ad_id", "left")

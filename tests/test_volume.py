@@ -82,3 +82,10 @@ def test_grid_history_sorts_no_names_and_takes_more_tasks_for_more_rows(spark, r
         assert shuffles_of(plans, "ad_name") == 0
         assert re.search(rf"hashpartitioning\(ad_id#\d+, {tasks}\), REPARTITION_BY_NUM", plans[0])
         restated.land("ad_daily", [stored_day(f"{ads}-{n}", 0, 1) for n in range(60)])
+
+
+def test_a_stream_shuffles_its_backlog_once(spark, restated):
+    with executed_plans(spark) as plans:
+        weeks = QUERIES["stream_cohort_snapshot"](spark, restated.dir)
+    assert shuffles_of(plans, "raw_actions", "purchases") == 1
+    assert rows_of(weeks, "spend") == [(1,)] * 20 + [(3,)] * 20
